@@ -1,13 +1,17 @@
 """Errors that callers are expected to handle."""
 
 
-class ConstraintViolation(ValueError):
+class StarloomError(Exception):
+    """The base of this library's errors."""
+
+
+class ConstraintViolation(StarloomError):
     """Rows break a table's declared constraints. Nothing was published."""
 
 
-class CommitConflict(RuntimeError):
+class CommitConflict(StarloomError):
     """Another writer committed first. Open the tables again and repeat the work."""
 
 
-class TableNotFound(LookupError):
-    """A location does not hold the table that was asked for."""
+class TableNotFound(StarloomError):
+    """A location does not hold the table or the version that was asked for."""

@@ -120,6 +120,15 @@ def check_entry_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.domain_violations(entries, STAGE, "entry_id")
 
 
+def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every constraint that the six warehouse tables declare.
+
+    Loads keep these constraints, but Parquet does not. Run this on tables from elsewhere.
+    """
+    counts = constraints.violation_counts(ORDER_STAR, open_tables(spark, data_dir).read)
+    return counts.withColumn("passed", F.col("violations") == 0)
+
+
 def reconcile_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows without exactly one logged insert, and log entries without their row.
 

@@ -72,6 +72,70 @@ FROM {table}"""
 
 CHECK_ENTRY_DOMAINS = f"WITH {FROM_ENTRIES} FROM bad_value"
 
+
+def _repeated(columns: str) -> str:
+    return f"GROUP BY {columns} HAVING count(*) > 1"
+
+
+def _null(*columns: str) -> str:
+    return "WHERE " + " OR ".join(f"{column} IS NULL" for column in columns)
+
+
+def _longer(**widths: int) -> str:
+    return "WHERE " + " OR ".join(f"length(rtrim({name}, ' ')) > {n}" for name, n in widths.items())
+
+
+_DANGLING = "WHERE " + " OR ".join(
+    f"{name}_key NOT IN (SELECT {name}_key FROM dim_{name})"
+    for name in ("customer", "date", "product")
+)
+
+_RULES = {
+    "dim_customer": {
+        "primary_key": _repeated("customer_key"),
+        "required": _null("customer_key"),
+        "width": _longer(
+            full_name=64, address_line1=32, city=32, postal_code=16, state_province=32
+        ),
+        "version_key": _repeated("customer_id, address_line1, postal_code"),
+    },
+    "dim_date": {
+        "primary_key": _repeated("date_key"),
+        "required": _null("date_key"),
+        "width": _longer(month_name=32),
+        "version_key": _repeated("calendar_date"),
+    },
+    "dim_product": {
+        "primary_key": _repeated("product_key"),
+        "required": _null("product_key"),
+        "width": _longer(description=64),
+        "version_key": _repeated("product_id, price"),
+    },
+    "fact_order": {
+        "primary_key": _repeated("order_number"),
+        "required": _null("order_number", "customer_key", "date_key", "product_key", "amount"),
+        "foreign_keys": _DANGLING,
+    },
+    "stage_change_set": {
+        "primary_key": _repeated("order_number"),
+        "required": _null("order_number"),
+        "width": f"WHERE {TOO_LONG}",
+    },
+    "change_audit": {
+        "primary_key": _repeated("audit_seq"),
+        "required": _null("audit_seq", "audit_time"),
+        "width": _longer(change_type=32, table_name=128),
+    },
+}
+
+VERIFY_WAREHOUSE = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violations, violations = 0 AS passed
+FROM (SELECT 1 FROM {table} {offending})"""
+    for table, rules in _RULES.items()
+    for rule, offending in rules.items()
+)
+
 RECONCILE_AUDIT_LOG = f"""
 WITH stored AS (
   SELECT 'DimCustomer' AS table_name, customer_key AS row_id, true AS found FROM dim_customer

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation
 from starloom.functions.compare import any_of
-from starloom.model.specs import Dimension, Table
+from starloom.functions.text import over_width
+from starloom.model.specs import Dimension, Star, Table
 from starloom.operators.coercion import domain_problems
 from starloom.operators.facts import Members
 from starloom.operators.joins import lookup
-from starloom.operators.shapes import one_row_each
+from starloom.operators.shapes import one_row_each, union_all
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -60,6 +61,10 @@ def lacks_any(columns: Sequence[str]) -> Column:
     return any_of(F.col(column).isNull() for column in columns)
 
 
+def exceeds_any_width(table: Table) -> Column:
+    return any_of(over_width(item.name, item.width) for item in table.fields if item.width)
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, from a single scan: ``column_name``, ``row_count`` and ``null_rows``."""
     per_column = (
@@ -89,6 +94,34 @@ def key_violations(rows: DataFrame, *key: str) -> DataFrame:
     return counted.where(lacks_any(key) | (F.col("row_count") > 1))
 
 
+def violation_counts(star: Star, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """``table_name``, ``rule`` and ``violations`` for each kind of constraint on each table.
+
+    A repeated key or version counts once; under the other rules each offending row does.
+    """
+    offending = {}
+    for table in star.tables:
+        rows = read(table)
+        offending[table, "primary_key"] = key_violations(rows, table.key)
+        offending[table, "required"] = rows.where(lacks_any(table.required_columns))
+        if any(item.width for item in table.fields):
+            offending[table, "width"] = rows.where(exceeds_any_width(table))
+    for item in star.dimensions:
+        offending[item.table, "version_key"] = repeated_versions(read(item.table), item)
+    if star.fact is not None:
+        members = {item.key: read(item.table) for item in star.dimensions}
+        checked = with_dangling_keys(read(star.fact.table), members)
+        offending[star.fact.table, "foreign_keys"] = checked.where(F.size("dangling") > 0)
+    return union_all(
+        rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("violations"),
+        )
+        for (table, rule), rows in offending.items()
+    )
+
+
 def forbid(violations: DataFrame, what: str) -> None:
     """Raise ``ConstraintViolation``, quoting a few of the rows, unless there are none."""
     examples = violations.take(_EXAMPLES_IN_ERROR)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.compare import any_of
-from starloom.functions.text import over_width
 from starloom.model.orders import STAGE
 from starloom.model.specs import Table
 from starloom.operators.changes import BATCH
 from starloom.operators.coercion import bad_columns, coerce, described_problems
+from starloom.operators.constraints import exceeds_any_width
 from starloom.operators.joins import lookup
 from starloom.operators.picks import earliest
 
@@ -25,19 +24,27 @@ def sent_rows(feed: DataFrame) -> DataFrame:
 
 def _own_fault(stage: Table) -> Column:
     """Why a feed row is refused whatever else is in its batch, or null."""
-    too_long = any_of(over_width(item.name, item.width) for item in stage.fields if item.width)
     faults = [F.when(F.col(name).isNull(), f"missing_{name}") for name in stage.required_columns]
-    return F.coalesce(*faults, F.when(too_long, "too_long"))
+    return F.coalesce(*faults, F.when(exceeds_any_width(stage), "too_long"))
 
 
 def accepted_rows(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
     """The feed rows that get staged, as they were sent: per batch and key, the first valid one.
 
-    ``contested`` is true if the batch holds a later valid row for the same key.
+    ``contested`` is true if the batch holds another valid row for the key, be it only a copy.
+
+    Spark applies a rank limit on both sides of the shuffle, so each task sends on two rows per key
+    at most, however often one was sent. For rows this wide that is twice as fast as ``min_by``.
     """
-    valid = feed.where(_own_fault(stage).isNull())
-    contested = (F.max("feed_seq") > F.min("feed_seq")).alias("contested")
-    return earliest(valid, [stage.key, BATCH], "feed_seq", contested)
+    as_sent = Window.partitionBy(stage.key, BATCH).orderBy("feed_seq")
+    return (
+        feed.where(_own_fault(stage).isNull())
+        .withColumn("_rank", F.row_number().over(as_sent))
+        .where(F.col("_rank") <= 2)
+        .withColumn("contested", F.lead("_rank").over(as_sent).isNotNull())
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
 
 
 def accepted_images(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
@@ -46,7 +53,7 @@ def accepted_images(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
 
 
 def contest_winners(accepted: DataFrame, stage: Table = STAGE) -> DataFrame:
-    """Batch, key and ``kept_seq`` of the accepted rows that displaced another. Usually few."""
+    """Batch, key and ``kept_seq`` of the accepted rows that had a rival. Usually few."""
     return accepted.where("contested").select(BATCH, stage.key, F.col("feed_seq").alias("kept_seq"))
 
 

@@ -157,5 +157,6 @@ def _log_changes(
         for target in warehouse.star.targets
         if target.table.name in changed
     ]
-    numbered = audit.sequence(entries, warehouse.last_key(BATCH_AUDIT), now)
-    return numbered.last, warehouse.appended(BATCH_AUDIT, numbered.rows)
+    after = warehouse.last_key(BATCH_AUDIT)
+    numbered, last = audit.sequence(entries, after, now)
+    return last, warehouse.appended(BATCH_AUDIT, numbered) if last > after else {}

@@ -55,6 +55,8 @@ class Snapshot:
         version = _latest_version(spark, root) if version is None else version
         if version == 0:
             return cls(spark, root)
+        if not files.exists(spark, _commit_path(root, version)):
+            raise TableNotFound(f"{root} has no version {version}")
         listed = json.loads(files.read_text(spark, _commit_path(root, version)))
         tables = {
             name: [root + path[1:] if path.startswith("./") else path for path in paths]

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from starloom import build_session
-from tests import awkward_tables
+from starloom import Warehouse, build_session
+from starloom.sources.tables import open_tables
+from tests import awkward_tables, bookshop
 from tests.helpers import LIKE_A_CLUSTER, settings
 
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On tables this small the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -45,3 +48,20 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.generate(seed=1))
+
+
+@pytest.fixture(scope="session")
+def bookshop_dir(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("bookshop"), bookshop.EXPECTED)
+
+
+@pytest.fixture
+def new_shop(spark, tmp_path):
+    """An empty warehouse, at a path that needs escaping in a URL."""
+    return Warehouse.create(spark, str(tmp_path / "new shop"))
+
+
+@pytest.fixture
+def shop(spark, bookshop_dir, tmp_path):
+    """The bookshop's warehouse after its five change sets."""
+    return Warehouse.clone(open_tables(spark, bookshop_dir), str(tmp_path / "shop"))
