@@ -25,9 +25,13 @@ def over_width(text: Column | str, width: int) -> Column:
     return (F.octet_length(text) > width) & (text_length(text) > width)
 
 
-def fold_case(text: Column | str) -> Column:
-    """Text as a case-insensitive database compares it: lower case, without trailing spaces."""
-    return F.lower(F.rtrim(text))
+def fold_case_sql(text: str) -> str:
+    """SQL for text as a case-insensitive database compares it: lower case, no trailing spaces."""
+    return f"lower(rtrim({text}))"
+
+
+def fold_case(column: str) -> Column:
+    return F.expr(fold_case_sql(column))
 
 
 def fold_spelling(text: Column | str) -> Column:

@@ -123,15 +123,16 @@ def null_safe_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each stored customer version in the stage whether its name, city or state differs."""
-    is_changed = dimensions.merge_rule(CUSTOMER).is_update("stored", "offer").alias("is_changed")
-    return _matched_customers(spark, data_dir).select("customer_key", is_changed)
+    is_changed = F.expr(dimensions.merge_rule(CUSTOMER).is_update("stored", "offer"))
+    matched = _matched_customers(spark, data_dir)
+    return matched.select("customer_key", is_changed.alias("is_changed"))
 
 
 def _matched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, members = read_tables(spark, data_dir, STAGE, DIM_CUSTOMER)
     same_version = dimensions.merge_rule(CUSTOMER).same_row("offer", "stored")
     offered = dimensions.offers(staged, CUSTOMER).alias("offer")
-    return offered.join(members.alias("stored"), same_version)
+    return offered.join(members.alias("stored"), F.expr(same_version))
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:

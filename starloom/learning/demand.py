@@ -2,11 +2,12 @@
 
 Most products sell too rarely to show a trend or a season of their own, so the model is
 
-    orders = the whole shop's orders  x  the product's appeal  x  price ^ elasticity
+    orders = the shop's traffic  x  the product's appeal  x  (price / first price) ^ elasticity
 
-The shop's total carries growth and seasons. A product's appeal is estimated from its past months,
-older ones discounted by a *decay*. Decay and elasticity are shared by all products and are chosen
-by how well they predict the last month from the months before it.
+A month's *traffic* is what the whole shop would have sold had no price changed; it carries growth
+and seasons. A product's *appeal* is estimated from its past months, older ones discounted by a
+*decay*. Decay and elasticity are shared by all products and are chosen by how well they predict
+the last month from the months before it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.runtime import materialize
+from starloom.runtime import checkpoint
 
 DECAYS = (0.95, 0.85, 0.7, 0.5)
 ELASTICITIES = (0.0, -0.5, -1.0, -2.0)
@@ -36,25 +37,26 @@ def forecast_orders(sales: DataFrame, months_ahead: int) -> DataFrame:
     """
     if not 1 <= months_ahead <= 12:
         raise ValueError("months_ahead must be from 1 to 12")
-    monthly = materialize(_monthly(sales))
+    monthly = checkpoint(_monthly(sales))
     # One row per calendar month, however many orders there are.
     shop = dict(monthly.groupBy("month").agg(F.sum("orders")).collect())
     enough = _REAL_MONTH_SHARE * max(shop.values(), default=0)
     last = max((month for month, orders in shop.items() if orders >= enough), default=0)
 
-    history = materialize(_history(monthly, shop, last))
+    history = _with_exposures(checkpoint(_history(monthly, last)))
     decay, elasticity = _best_parameters(history, last)
+    level = _appeal(decay, elasticity, last) * _in_month(last, _exposure(elasticity))
     fitted = history.groupBy("product_id").agg(
-        _appeal(decay, elasticity, last).alias("appeal"), F.max_by("price", "month").alias("price")
+        level.alias("level"), F.max_by("price", "month").alias("price")
     )
-    outlook = F.lit([shop_forecast(shop, last, step + 1) for step in range(months_ahead)])
+    growth = [shop_forecast(shop, last, n + 1) / shop.get(last, 1) for n in range(months_ahead)]
     month = F.col("step") + last + 1
-    return fitted.select("*", F.posexplode(outlook).alias("step", "shop_orders")).select(
+    return fitted.select("*", F.posexplode(F.lit(growth)).alias("step", "growth")).select(
         "product_id",
         F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("forecast_month"),
         (F.col("step") + 1).alias("months_ahead"),
         "price",
-        (F.col("appeal") * _exposure(elasticity)).alias("expected_orders"),
+        (F.col("level") * F.col("growth")).alias("expected_orders"),
     )
 
 
@@ -78,32 +80,40 @@ def _monthly(sales: DataFrame) -> DataFrame:
     )
 
 
-def _history(monthly: DataFrame, shop: Mapping[int, int], last: int) -> DataFrame:
+def _history(monthly: DataFrame, last: int) -> DataFrame:
     """Each product's months from its first sale to ``last``, those without a sale included."""
     by_month = Window.partitionBy("product_id").orderBy("month")
-    all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known_price = F.last("price", ignorenulls=True).over(by_month)
-    first_price = F.first("price", ignorenulls=True).over(all_months)
+    first_price = F.first("price", ignorenulls=True).over(by_month)
     spans = monthly.where(F.col("month") <= last).select(
         "product_id",
         "orders",
-        F.coalesce(known_price, first_price).alias("price"),
+        known_price.alias("price"),
+        F.coalesce(known_price.cast("double") / first_price, F.lit(1.0)).alias("price_ratio"),
         F.col("month").alias("sold_in"),
         (F.lead("month", default=last + 1).over(by_month) - 1).alias("until"),
     )
-    totals = ", ".join(f"{month}, {orders}D" for month, orders in {last: 0, **shop}.items())
-    return spans.withColumn("month", F.explode(F.sequence("sold_in", "until"))).select(
-        "product_id",
-        "month",
-        "price",
-        F.when(F.col("month") == F.col("sold_in"), F.col("orders")).otherwise(0).alias("orders"),
-        F.expr(f"coalesce(try_element_at(map({totals}), month), 0D)").alias("shop_orders"),
-    )
+    orders = F.when(F.col("month") == F.col("sold_in"), F.col("orders")).otherwise(0)
+    months = spans.withColumn("month", F.explode(F.sequence("sold_in", "until")))
+    return months.withColumn("orders", orders).drop("sold_in", "until")
+
+
+def _with_exposures(history: DataFrame) -> DataFrame:
+    """Add, for each elasticity, the orders that an appeal of 1 would have brought in that month."""
+    effects = [F.pow("price_ratio", elasticity) for elasticity in ELASTICITIES]
+    at_first_prices = F.array(*(F.sum(F.col("orders") / effect) for effect in effects))
+    traffic = history.groupBy("month").agg(at_first_prices.alias("traffic"))
+    exposures = F.array(*(F.col("traffic")[index] * effect for index, effect in enumerate(effects)))
+    # The calendar bounds this broadcast: one row per month.
+    return history.join(F.broadcast(traffic), "month").withColumn("exposures", exposures)
 
 
 def _exposure(elasticity: float) -> Column:
-    """The orders that a product with an appeal of 1 would get in the row's month."""
-    return F.col("shop_orders") * F.pow(F.coalesce(F.col("price"), F.lit(1)), elasticity)
+    return F.col("exposures")[ELASTICITIES.index(elasticity)]
+
+
+def _in_month(month: int, value: Column) -> Column:
+    return F.sum(F.when(F.col("month") == month, value))
 
 
 def _appeal(decay: float, elasticity: float, through: int) -> Column:
@@ -115,13 +125,9 @@ def _appeal(decay: float, elasticity: float, through: int) -> Column:
 def _best_parameters(history: DataFrame, last: int) -> tuple[float, float]:
     """Try all decays and elasticities in one pass, and take the least squared error in ``last``."""
     grid = list(product(DECAYS, ELASTICITIES))
-
-    def held_out(value: Column) -> Column:
-        return F.sum(F.when(F.col("month") == last, value))
-
+    sold = _in_month(last, F.col("orders"))
     misses = [
-        _appeal(decay, elasticity, last - 1) * held_out(_exposure(elasticity))
-        - held_out(F.col("orders"))
+        _appeal(decay, elasticity, last - 1) * _in_month(last, _exposure(elasticity)) - sold
         for decay, elasticity in grid
     ]
     by_product = history.groupBy("product_id").agg(F.array(*misses).alias("miss"))

@@ -22,7 +22,7 @@ class Field:
     type: str
     required: bool = False
     width: int | None = None
-    default: int | str | None = None
+    default: int | None = None
     whole_minutes: bool = False
 
 
@@ -37,6 +37,8 @@ class Table:
     def __post_init__(self) -> None:
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"{self.name} declares a column twice")
+        if not all(name.isascii() and name.isidentifier() for name in (self.name, *self.columns)):
+            raise ValueError(f"{self.name} has a name that SQL could not use without quotes")
         if self.key is not None:
             self.require(self.key)
 
@@ -50,7 +52,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{item.name}` {item.type}" for item in self.fields)
+        return ", ".join(f"{item.name} {item.type}" for item in self.fields)
 
     def __getitem__(self, column: str) -> Field:
         self.require(column)

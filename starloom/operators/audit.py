@@ -38,18 +38,21 @@ def payload(target: Dimension | Fact) -> Column:
 def entries(changes: DataFrame, target: Dimension | Fact) -> DataFrame:
     """One entry per changed row and batch, as yet without number and time.
 
-    ``row_id`` is the row's key in its table. The log repeats it as ``row_key`` for members only.
+    A member's key is logged as ``row_key``. A fact's is only in the payload, and is kept as
+    ``_fact_key`` for sorting.
     """
-    each_batch = changes.select("*", F.posexplode("changed_in").alias("_nth_change", BATCH))
-    row_key = F.col(target.key) if isinstance(target, Dimension) else F.lit(None)
-    return each_batch.select(
-        BATCH,
-        F.col(target.key).alias("row_id"),
-        change_label(F.col("is_new") & (F.col("_nth_change") == 0)).alias("change_type"),
-        F.lit(target.audit_name).alias("table_name"),
-        row_key.cast("bigint").alias("row_key"),
-        payload(target).alias("row_data"),
+    if isinstance(target, Dimension):
+        keys = [f"{target.key} AS row_key"]
+    else:
+        keys = ["CAST(NULL AS bigint) AS row_key", f"{target.key} AS _fact_key"]
+    each_batch = changes.withColumn("row_data", payload(target)).selectExpr(
+        *keys, "row_data", "is_new", f"posexplode(changed_in) AS (nth_change, {BATCH})"
     )
+    described = {
+        "change_type": change_label(F.expr("is_new AND nth_change = 0")),
+        "table_name": F.lit(target.audit_name),
+    }
+    return each_batch.withColumns(described).drop("is_new", "nth_change")
 
 
 def sequence(
@@ -59,10 +62,9 @@ def sequence(
 
     Numbers rise by batch, then by table in the order given, then by the row's key.
     """
-    row_ids = [f"_row_id_{step}" for step in range(len(table_entries))]
     stacked = union_all(
-        rows.withColumn("_step", F.lit(step)).withColumnRenamed("row_id", row_ids[step])
-        for step, rows in enumerate(table_entries)
+        rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(table_entries)
     )
-    numbered, last = number_rows(stacked, [BATCH, "_step", *row_ids], "audit_seq", after)
+    order = [name for name in (BATCH, "_step", "row_key", "_fact_key") if name in stacked.columns]
+    numbered, last = number_rows(stacked, order, "audit_seq", after)
     return Numbered(conform(numbered.withColumn("audit_time", utc_literal(now)), BATCH_AUDIT), last)

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.compare import all_of, any_of, differs
-from starloom.functions.text import fold_case
+from starloom.functions.text import fold_case_sql
 
 BATCH = "batch_id"
 
+_NO_BATCH = "array(CAST(NULL AS bigint))"
+
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How images meet stored rows.
+    """How images meet stored rows. The methods return SQL expressions.
 
     Attributes:
         identity: The columns that identify a row. The first must not be null to match; in the
@@ -40,26 +41,25 @@ class MergeRule:
     def columns(self) -> tuple[str, ...]:
         return (*self.identity, *self.overwrite)
 
-    def in_compared_form(self, column: str, value: Column) -> Column:
-        return fold_case(value) if column in self.folded else value
-
-    def comparable(self, column: str, side: str | None = None) -> Column:
-        """The column, of the frame aliased ``side``, in the form in which it is compared."""
-        return self.in_compared_form(column, F.col(f"{side}.{column}" if side else column))
+    def compared(self, column: str, value: str | None = None) -> str:
+        """The column, or another ``value`` for it, in the form in which it is compared."""
+        value = value or column
+        return fold_case_sql(value) if column in self.folded else value
 
-    def same_row(self, left: str, right: str) -> Column:
-        """Join condition between two aliased frames. Spark plans it as an equi-join."""
+    def same_row(self, left: str, right: str) -> str:
+        """The join condition between two aliased frames. Spark plans it as an equi-join."""
         first, *others = self.identity
-        return (self.comparable(first, left) == self.comparable(first, right)) & all_of(
-            self.comparable(column, left).eqNullSafe(self.comparable(column, right))
-            for column in others
-        )
+        tests = [(first, "="), *((column, "<=>") for column in others)]
+        return " AND ".join(self._test(column, left, test, right) for column, test in tests)
+
+    def is_update(self, old: str, new: str) -> str:
+        """Whether a trigger column differs between two aliased frames, to or from null included."""
+        tests = (self._test(column, old, "IS DISTINCT FROM", new) for column in self.triggers)
+        return f"({' OR '.join(tests) or 'false'})"
 
-    def is_update(self, old: str, new: str) -> Column:
-        return any_of(
-            differs(self.comparable(column, old), self.comparable(column, new))
-            for column in self.triggers
-        )
+    def _test(self, column: str, left: str, operator: str, right: str) -> str:
+        sides = (self.compared(column, f"{side}.{column}") for side in (left, right))
+        return f" {operator} ".join(sides)
 
 
 def classify(stored: DataFrame, images: DataFrame, rule: MergeRule) -> DataFrame:
@@ -72,48 +72,42 @@ def classify(stored: DataFrame, images: DataFrame, rule: MergeRule) -> DataFrame
     - ``is_new``: the row is not stored yet.
     - ``changed_in``: the batches that insert or update the row, ascending; empty if none does.
       Images without batches count as one batch with a null id.
-    - ``previous``: the row as it is stored, or null.
+    - ``previous``: the identity and overwrite columns as they are stored, or null.
     """
     histories = _histories(images, rule) if BATCH in images.columns else _single(images, rule)
     joined = histories.alias("image").join(
-        stored.withColumn("_stored", F.lit(True)).alias("stored"),
-        rule.same_row("image", "stored"),
+        stored.selectExpr("*", "true AS _stored").alias("stored"),
+        F.expr(rule.same_row("image", "stored")),
         "left",
     )
-    is_new = F.col("_stored").isNull()
-    batches = F.col("_batches")
-    changed_in = F.when(is_new | rule.is_update("stored", "image"), batches).otherwise(
-        F.slice(batches, 2, F.size(batches))
+    first_counts = f"_stored IS NULL OR {rule.is_update('stored', 'image')}"
+    judged = joined.selectExpr(
+        "*",
+        "_stored IS NULL AS is_new",
+        f"if({first_counts}, _batches, slice(_batches, 2, size(_batches))) AS changed_in",
     )
 
-    def final_value(column: str) -> Column:
-        kept = F.col(f"stored.{column}")
+    def final_value(column: str) -> str:
         if column in rule.overwrite:
-            return F.when(F.size("changed_in") > 0, F.col(f"_last_{column}")).otherwise(kept)
+            return f"if(size(changed_in) > 0, _last.{column}, stored.{column}) AS {column}"
         if column in rule.identity:
-            return F.when(is_new, F.col(f"image.{column}")).otherwise(kept)
-        return kept
-
-    stored_row = F.struct(*(f"stored.{column}" for column in rule.columns))
-    return joined.withColumn("changed_in", changed_in).select(
-        *(final_value(column).alias(column) for column in stored.columns),
-        is_new.alias("is_new"),
-        "changed_in",
-        F.when(~is_new, stored_row).alias("previous"),
-    )
+            return f"if(is_new, image.{column}, stored.{column}) AS {column}"
+        return f"stored.{column} AS {column}"
+
+    stored_values = ", ".join(f"stored.{column}" for column in rule.columns)
+    previous = f"if(is_new, NULL, struct({stored_values})) AS previous"
+    return judged.selectExpr(*map(final_value, stored.columns), "is_new", "changed_in", previous)
 
 
 def changed_rows(stored: DataFrame, images: DataFrame, rule: MergeRule) -> DataFrame:
     """The rows of ``classify`` that are inserted or really updated."""
-    return classify(stored, images, rule).where(F.size("changed_in") > 0)
+    return classify(stored, images, rule).where("size(changed_in) > 0")
 
 
-def as_changes(rows: DataFrame, previous: Column | None = None) -> DataFrame:
-    """Describe rows as ``classify`` would: as inserts or, given ``previous``, as updates."""
-    is_new = F.lit(previous is None)
-    if previous is None:
-        previous = F.when(~is_new, F.struct(*rows.columns))
-    return rows.withColumns({"is_new": is_new, "changed_in": _no_batch(), "previous": previous})
+def as_changes(rows: DataFrame, *, new: bool) -> DataFrame:
+    """Describe rows as ``classify`` would: as inserts, or as stored rows about to be updated."""
+    previous = f"if({new}, NULL, struct(*)) AS previous"
+    return rows.selectExpr("*", f"{new} AS is_new", f"{_NO_BATCH} AS changed_in", previous)
 
 
 def outcome() -> Column:
@@ -130,32 +124,31 @@ def update_count() -> Column:
     return F.size("changed_in") - F.col("is_new").cast("bigint")
 
 
-def _no_batch() -> Column:
-    return F.array(F.lit(None).cast("bigint"))
-
-
 def _single(images: DataFrame, rule: MergeRule) -> DataFrame:
-    last = {f"_last_{column}": F.col(column) for column in rule.overwrite}
-    return images.withColumns({"_batches": _no_batch(), **last})
+    image = f"struct({', '.join(rule.columns)})"
+    return images.selectExpr("*", f"{_NO_BATCH} AS _batches", f"{image} AS _last")
 
 
 def _histories(images: DataFrame, rule: MergeRule) -> DataFrame:
-    """Reduce each row's images to the first, the batches that bring news, and the last news.
+    """Reduce each row's images to the first, the ``_batches`` with news, and the ``_last`` news.
 
     A window group has at most one image per batch, however many staged rows stand behind it.
     """
-    identity = {f"_identity_{column}": rule.comparable(column) for column in rule.identity}
-    by_batch = Window.partitionBy(*identity).orderBy(BATCH)
-    all_batches = by_batch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    brings_news = F.lag(BATCH).over(by_batch).isNull() | any_of(
-        differs(F.lag(rule.comparable(column)).over(by_batch), rule.comparable(column))
-        for column in rule.triggers
+    keys = {f"_identity_{column}": rule.compared(column) for column in rule.identity}
+    by_batch = f"PARTITION BY {', '.join(keys)} ORDER BY {BATCH}"
+    all_batches = f"{by_batch} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    packed = images.selectExpr(
+        BATCH,
+        *(f"{value} AS {name}" for name, value in keys.items()),
+        f"struct({', '.join(rule.columns)}) AS _image",
+    )
+    news = packed.selectExpr("*", f"lag(_image) OVER ({by_batch}) AS _before").where(
+        f"_before IS NULL OR {rule.is_update('_before', '_image')}"
     )
-    news = images.withColumns(identity).withColumn("_news", brings_news).where("_news")
-    summed_up = news.select(
+    summed_up = news.selectExpr(
         BATCH,
-        *rule.columns,
-        F.collect_list(BATCH).over(all_batches).alias("_batches"),
-        *(F.last(column).over(all_batches).alias(f"_last_{column}") for column in rule.overwrite),
+        "_image",
+        f"collect_list({BATCH}) OVER ({all_batches}) AS _batches",
+        f"last(_image) OVER ({all_batches}) AS _last",
     )
-    return summed_up.where(F.col(BATCH) == F.get("_batches", 0)).drop(BATCH)
+    return summed_up.where(f"{BATCH} = _batches[0]").selectExpr("_image.*", "_batches", "_last")

@@ -40,18 +40,22 @@ def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def staged_value(dimension: Dimension, column: str) -> Column:
     """What a staged row gives for one of the dimension's attributes."""
-    return F.expr(dimension.source(column)).cast(dimension.table[column].type)
+    return F.expr(_staged_sql(dimension, column))
+
+
+def _staged_sql(dimension: Dimension, column: str) -> str:
+    return f"CAST({dimension.source(column)} AS {dimension.table[column].type})"
 
 
 def project(staged: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
     """Each staged row's attributes under the dimension's names, after the ``keep`` columns."""
-    values = (staged_value(dimension, column).alias(column) for column in dimension.attributes)
-    return staged.select(*keep, *values)
+    values = (f"{_staged_sql(dimension, column)} AS {column}" for column in dimension.attributes)
+    return staged.selectExpr(*keep, *values)
 
 
 def identified(staged: DataFrame, dimension: Dimension, *keep: str) -> DataFrame:
     """Like ``project``, without the rows that lack a natural id and so make no member."""
-    return project(staged, dimension, *keep).where(F.col(dimension.natural_id).isNotNull())
+    return project(staged, dimension, *keep).where(f"{dimension.natural_id} IS NOT NULL")
 
 
 def offers(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -66,16 +70,17 @@ def offers(staged: DataFrame, dimension: Dimension) -> DataFrame:
 
     def least(column: str) -> Column:
         if column not in rule.folded:
-            return F.min(column).alias(column)
-        spelling = F.struct(rule.comparable(column), column)
-        return F.min(F.when(F.col(column).isNotNull(), spelling))[column].alias(column)
+            return F.expr(f"min({column}) AS {column}")
+        rank = f"nvl2({column}, struct({rule.compared(column)}, {column}), NULL)"
+        return F.expr(f"min_by({column}, {rank}) AS {column}")
 
     rows = identified(staged, dimension, *batch)
-    version = [rule.comparable(column) for column in dimension.version]
     chosen = [c for c in dimension.attributes if c in rule.folded or c in rule.overwrite]
     if not chosen:
         return rows.distinct()
-    return rows.groupBy(*version, *batch).agg(*map(least, chosen)).select(*rows.columns)
+    version = (F.expr(rule.compared(column)) for column in dimension.version)
+    reduced = rows.groupBy(*version, *batch).agg(*map(least, chosen))
+    return reduced.selectExpr(*batch, *dimension.attributes)
 
 
 def member_changes(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -107,7 +112,7 @@ def assign_keys(changes: DataFrame, dimension: Dimension, after: int) -> Numbere
     changes = checkpoint(changes)
     order = [F.get("changed_in", 0), *dimension.version]
     added = number_rows(changes.where("is_new"), order, dimension.key, after)
-    return Numbered(changes.where(~F.col("is_new")).unionByName(added.rows), added.last)
+    return Numbered(changes.where("NOT is_new").unionByName(added.rows), added.last)
 
 
 def lookup_keys(
@@ -119,12 +124,11 @@ def lookup_keys(
     lookup never multiplies rows.
     """
     rule = merge_rule(dimension)
-    names = [f"_version_{column}" for column in dimension.version]
-    stored = [rule.comparable(column).alias(name) for column, name in zip(dimension.version, names)]
-    keys = members.groupBy(*stored).agg(F.min(dimension.key).alias(dimension.key))
-    wanted = {
-        name: rule.in_compared_form(column, staged_value(dimension, column))
-        for column, name in zip(dimension.version, names)
-    }
-    found = lookup(staged.withColumns(wanted), keys, names[0], null_safe=names[1:]).drop(*names)
-    return found if or_null else found.withColumn(dimension.key, or_unknown(dimension.key))
+    key = dimension.key
+    names = {column: f"_version_{column}" for column in dimension.version}
+    stored = (F.expr(f"{rule.compared(column)} AS {name}") for column, name in names.items())
+    keys = members.groupBy(*stored).agg(F.expr(f"min({key}) AS {key}"))
+    wanted = (f"{rule.compared(c, _staged_sql(dimension, c))} AS {names[c]}" for c in names)
+    natural_id, *others = names.values()
+    found = lookup(staged.selectExpr("*", *wanted), keys, natural_id, others).drop(*names.values())
+    return found if or_null else found.withColumn(key, or_unknown(key))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.model.specs import Star
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
@@ -31,11 +30,13 @@ def resolve(staged: DataFrame, members: Members, star: Star) -> DataFrame:
     batch = [BATCH] if BATCH in staged.columns else []
     for dimension in star.dimensions:
         staged = lookup_keys(staged, members[dimension.key], dimension)
-    table = star.fact.table
-    measures = (
-        F.expr(sql).cast(table[name].type).alias(name) for name, sql in star.fact.measures.items()
+    table, measures = star.fact.table, star.fact.measures
+    return staged.selectExpr(
+        *batch,
+        table.key,
+        *(dimension.key for dimension in star.dimensions),
+        *(f"CAST({sql} AS {table[name].type}) AS {name}" for name, sql in measures.items()),
     )
-    return staged.select(*batch, table.key, *(item.key for item in star.dimensions), *measures)
 
 
 def fact_changes(facts: DataFrame, staged: DataFrame, members: Members, star: Star) -> DataFrame:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.compare import all_of
-
 
 def lookup(
     rows: DataFrame,
@@ -31,6 +29,6 @@ def lookup(
     strict = [on] if isinstance(on, str) else list(on)
     renamed = {column: f"_table_{column}" for column in (*strict, *null_safe)}
     if strict:
-        table = table.where(all_of(F.col(column).isNotNull() for column in strict))
-    matches = all_of(F.col(own).eqNullSafe(F.col(other)) for own, other in renamed.items())
+        table = table.where(" AND ".join(f"{column} IS NOT NULL" for column in strict))
+    matches = F.expr(" AND ".join(f"{own} <=> {other}" for own, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -8,20 +8,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model.specs import Table
+from starloom.model.specs import Field, Table
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the table's columns in its order and types. An absent column takes its default."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(item.name) if item.name in present else F.lit(item.default))
-            .cast(item.type)
-            .alias(item.name)
-            for item in table.fields
-        ]
-    )
+    given = rows.dtypes
+    if given == [(item.name, item.type) for item in table.fields]:
+        return rows
+
+    def value(item: Field) -> str | int:
+        if item.name in dict(given):
+            return item.name
+        return "NULL" if item.default is None else item.default
+
+    return rows.selectExpr(*(f"CAST({value(f)} AS {f.type}) AS {f.name}" for f in table.fields))
 
 
 def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:

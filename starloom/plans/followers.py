@@ -1,8 +1,8 @@
 """Stored results that follow the order warehouse: a monthly summary and a flat export.
 
-Each lives in a folder of its own and records the warehouse version that it shows. Given the next
-load it is updated from that load's changes. If it has missed a version it is rebuilt, and if it
-has seen the load already nothing happens, so a refresh can always be repeated.
+Each lives in a folder of its own and records which warehouse state it shows. Given the next
+load it is updated from that load's changes. If it has missed a load it is rebuilt, and if it has
+seen the load already nothing happens, so a refresh can always be repeated.
 """
 
 from __future__ import annotations
@@ -66,10 +66,10 @@ def summarize_revenue(store: Snapshot, warehouse: Warehouse) -> Snapshot:
 
 def refresh_revenue(store: Snapshot, load: Load) -> Snapshot:
     """Bring the summary up to a load by booking what changed. Emptied groups are dropped."""
-    shown = _shown_version(store, MONTHLY_REVENUE)
-    if shown >= load.after.version:
+    shown = _shown(store, MONTHLY_REVENUE)
+    if shown == load.after.fingerprint:
         return store
-    if shown != load.before.version:
+    if shown != load.before.fingerprint:
         return summarize_revenue(store, load.after)
     deltas = _restatement_deltas(load).unionByName(_state_overwrite_deltas(load))
     groups = ["order_month", "state_province"]
@@ -85,10 +85,10 @@ def export_star(store: Snapshot, warehouse: Warehouse) -> Snapshot:
 
 def refresh_export(store: Snapshot, load: Load) -> Snapshot:
     """Bring the export up to a load, rewriting only months that affected orders leave or are in."""
-    shown = _shown_version(store, STAR_EXPORT)
-    if shown >= load.after.version:
+    shown = _shown(store, STAR_EXPORT)
+    if shown == load.after.fingerprint:
         return store
-    if shown != load.before.version:
+    if shown != load.before.fingerprint:
         return export_star(store, load.after)
     notice = store.replaced(EXPORT_CHANGES, affected_orders(load))
     affected = store.preview(notice).read(EXPORT_CHANGES)
@@ -172,9 +172,10 @@ def _add_months(store: Snapshot, rows: DataFrame) -> Edit:
     return store.appended(STAR_EXPORT, by_month, order_month=_month_label("datetime_utc"))
 
 
-def _shown_version(store: Snapshot, table: Table) -> int:
-    return store.marks.get(f"warehouse_version_of_{table.name}", -1)
+def _shown(store: Snapshot, table: Table) -> int | None:
+    return store.marks.get(f"warehouse_shown_by_{table.name}")
 
 
 def _publish(store: Snapshot, table: Table, warehouse: Warehouse, *edits: Edit) -> Snapshot:
-    return store.commit(*edits, marks={f"warehouse_version_of_{table.name}": warehouse.version})
+    shown = {f"warehouse_shown_by_{table.name}": warehouse.fingerprint}
+    return store.commit(*edits, marks=shown)

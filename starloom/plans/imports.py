@@ -41,7 +41,7 @@ def insert_facts(warehouse: Warehouse, rows: DataFrame) -> Load:
     inserted, refused = _split(judged)
     return apply_fact_changes(
         warehouse,
-        as_changes(inserted),
+        as_changes(inserted, new=True),
         also=[lambda: warehouse.appended(fact_quarantine(star), refused)],
     )
 

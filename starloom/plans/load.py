@@ -50,7 +50,7 @@ class Load:
         table = target.table
         if table.name in self.changed:
             return self.changed[table.name].drop(FILE)
-        return as_changes(empty(self.after.spark, table), previous=F.struct(*table.columns))
+        return as_changes(empty(self.after.spark, table), new=False)
 
     def known_key(self, dimension: Dimension) -> Column:
         """The dimension's key column, but null where this load created the member."""

@@ -9,7 +9,6 @@ from starloom.functions.money import or_zero
 from starloom.functions.text import fold_spelling
 from starloom.model.specs import BATCH_AUDIT, Dimension, Field, Table
 from starloom.operators.changes import as_changes
-from starloom.operators.facts import fact_rule
 from starloom.operators.joins import lookup
 from starloom.plans.load import Load, apply_fact_changes
 from starloom.plans.staging import staged_entries
@@ -39,11 +38,8 @@ def collapse_spellings(warehouse: Warehouse, dimension: Dimension) -> Load:
     removed = materialize(_spelling_variants(warehouse.read(table, with_file=True), dimension))
     facts = warehouse.read(star.fact.table, with_file=True)
     affected = lookup(facts, removed.select(key, "surviving_key"), key, how="inner")
-    moved = materialize(
-        as_changes(affected, previous=F.struct(*fact_rule(star).columns))
-        .withColumn(key, F.col("surviving_key"))
-        .drop("surviving_key")
-    )
+    repointed = as_changes(affected, new=False).withColumn(key, F.col("surviving_key"))
+    moved = materialize(repointed.drop("surviving_key"))
     counts = moved.groupBy(F.col(f"previous.{key}").alias(key)).count()
     record = removed.join(counts, key, "left").withColumns(
         {"removed_key": F.col(key), "moved_facts": or_zero("count")}

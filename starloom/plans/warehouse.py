@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 from typing import Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from starloom.errors import TableNotFound
-from starloom.functions.keys import register_unknown_key, unknown_key
+from starloom.functions.keys import register_unknown_key
 from starloom.model.orders import ORDER_STAR
 from starloom.model.specs import CHANGE_AUDIT, LOADED_BATCHES, UNKNOWN_KEY, Star, Table
 from starloom.operators.dimensions import unknown_member
@@ -87,6 +87,12 @@ class Warehouse(Snapshot):
         marks = {name: max(last, source.marks.get(name, last)) for name, last in in_use.items()}
         return clone.commit(listed, batches, *fresh, marks=marks)
 
+    @property
+    def fingerprint(self) -> int:
+        """A number that changes whenever the dimensions or the fact do, but not with the stage."""
+        paths = sorted(path for target in self.star.targets for path in self.paths(target.table))
+        return int.from_bytes(blake2b("\n".join(paths).encode(), digest_size=8).digest())
+
     def members(self) -> Members:
         return {dimension.key: self.read(dimension.table) for dimension in self.star.dimensions}
 
@@ -100,23 +106,19 @@ class Warehouse(Snapshot):
         A key counts as used if a fact or the audit log names it, even when its member is gone.
         Handing it out again would attach those rows to a stranger.
         """
-        dimensions = self.star.dimensions
-        own_key = {key_mark(item.table): F.col(item.key) for item in dimensions}
-        logged_key = {
-            key_mark(item.table): F.when(F.col("table_name") == item.audit_name, F.col("row_key"))
-            for item in dimensions
-        }
-        uses = {table: {key_mark(table): F.col(table.key)} for table in self.star.numbered_tables}
-        uses[CHANGE_AUDIT] |= logged_key
-        if self.star.fact is not None:
-            uses[self.star.fact.table] = own_key
+        uses = {table: {key_mark(table): table.key} for table in self.star.numbered_tables}
+        for dimension in self.star.dimensions:
+            mark = key_mark(dimension.table)
+            uses[CHANGE_AUDIT][mark] = f"if(table_name = '{dimension.audit_name}', row_key, NULL)"
+            if self.star.fact is not None:
+                uses.setdefault(self.star.fact.table, {})[mark] = dimension.key
         tables = self.declaring(*uses)
         keys = union_all(
-            tables.read(table).select([key.alias(mark) for mark, key in columns.items()])
+            tables.read(table).selectExpr(*(f"{key} AS {mark}" for mark, key in columns.items()))
             for table, columns in uses.items()
         )
-        highest = (F.greatest(F.max(mark), unknown_key()).alias(mark) for mark in keys.columns)
-        return keys.agg(*highest).first().asDict()
+        highest = (f"greatest(max({mark}), {UNKNOWN_KEY}) AS {mark}" for mark in keys.columns)
+        return keys.selectExpr(*highest).first().asDict()
 
     def register_views(self) -> None:
         """Offer this version's tables as temporary views to SQL, along with ``unknown_key()``."""

@@ -1,8 +1,9 @@
 """Change sets that land as CSV files: ``<landing_dir>/batch_id=<n>/*.csv``.
 
 The files are UTF-8 with a header, and quotes are doubled as in RFC 4180. Null is an empty field and
-empty text is ``""``. Spaces and line breaks within values are data. A sender must make a batch's
-folder appear whole, as Spark does by writing elsewhere and renaming.
+empty text is ``""``. Spaces and line breaks within values are data. Records end in LF; a file whose
+records end in CRLF is read too, but a CRLF within its values then becomes LF. A sender must make a
+batch's folder appear whole, as Spark does by writing elsewhere and renaming.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -45,7 +45,7 @@ def land(feed: DataFrame, landing_dir: str, table: Table) -> None:
         feed.select(*table.columns)
         .hint("rebalance", "batch_id")
         .write.mode("append")
-        .options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        .options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
         .partitionBy("batch_id")
         .csv(landing_dir)
     )

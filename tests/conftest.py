@@ -65,3 +65,9 @@ def new_shop(spark, tmp_path):
 def shop(spark, bookshop_dir, tmp_path):
     """The bookshop's warehouse after its five change sets."""
     return Warehouse.clone(open_tables(spark, bookshop_dir), str(tmp_path / "shop"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    no_rows = dict.fromkeys(awkward_tables.generate(seed=1), [])
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), no_rows)

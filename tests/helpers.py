@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.model.specs import MONEY, MONEY_TOTAL, Table, plain_table
+from starloom.model.specs import MONEY, MONEY_TOTAL, Field, Table
 
 # Makes tiny tables take the paths that huge ones do: shuffled joins, and many partitions.
 LIKE_A_CLUSTER = {
@@ -60,7 +60,7 @@ def frame(spark, table: Table, rows):
 
 
 def frame_of(spark, rows, **types):
-    return frame(spark, plain_table("rows", **types), rows)
+    return frame(spark, Table("rows", tuple(Field(*item) for item in types.items())), rows)
 
 
 def write_table(folder: Path, table: Table, rows, files: int = 1) -> None:
