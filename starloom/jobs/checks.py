@@ -29,6 +29,7 @@ from starloom.model.orders import (
 from starloom.model.specs import CHANGE_AUDIT, UNKNOWN_KEY, Dimension
 from starloom.operators import constraints
 from starloom.operators.audit import logs_insert, logs_update
+from starloom.operators.facts import join_members
 from starloom.operators.joins import lookup
 from starloom.operators.shapes import one_row_each, union_all
 from starloom.plans.backlog import feed_quarantine, screen_feed
@@ -191,11 +192,11 @@ def unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by month the orders and revenue that rest on unknown, missing or partial members."""
     tables = open_tables(spark, data_dir)
-    facts, statuses = tables.read(FACT_ORDER), []
+    members, statuses = {}, []
     for dimension in (CUSTOMER, PRODUCT):
         key, is_partial = dimension.key, f"{dimension.name}_is_partial"
         gaps = constraints.lacks_any(dimension.table.columns).alias(is_partial)
-        facts = lookup(facts, tables.read(dimension.table).select(key, gaps), key)
+        members[key] = tables.read(dimension.table).select(key, gaps)
         status = (
             F.when(F.col(key) == UNKNOWN_KEY, "unknown")
             .when(F.col(is_partial).isNull(), "orphan")
@@ -205,7 +206,8 @@ def unknown_member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         statuses.append({"dimension": F.lit(dimension.name), "status": status})
     month = month_start("datetime_utc").alias("order_month")
     exposure = (
-        facts.select(month, "amount", one_row_each(*statuses))
+        join_members(tables.read(FACT_ORDER), members, "order_number")
+        .select(month, "amount", one_row_each(*statuses))
         .groupBy("order_month", "dimension", "status")
         .agg(*orders_and_revenue())
     )

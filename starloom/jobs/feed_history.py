@@ -16,13 +16,12 @@ from starloom.jobs.common import VERSION_COLUMNS, median_batch, with_natural_id
 from starloom.model.orders import CHANGE_FEED, CUSTOMER, FACT_ORDER, PRODUCT
 from starloom.model.specs import MONEY_TOTAL, Dimension
 from starloom.operators.constraints import lacks_any
-from starloom.operators.dimensions import offers, staged_value
-from starloom.operators.joins import lookup
+from starloom.operators.dimensions import lookup_versions, offers
 from starloom.operators.ordered import exact_quantiles
 from starloom.operators.picks import latest
 from starloom.operators.screening import accepted_images, accepted_rows
 from starloom.operators.shapes import one_row_each, union_all
-from starloom.runtime import checkpoint
+from starloom.runtime import checkpoint, materialize
 from starloom.sources.tables import read_table, read_tables
 
 LATE_AFTER_SECONDS = 86_400
@@ -156,17 +155,13 @@ def warehouse_as_of_batch(
     """
     feed = read_table(spark, data_dir, CHANGE_FEED)
     cut_off = F.lit(median_batch(feed) if as_of_batch_id is None else as_of_batch_id).cast("bigint")
-    accepted = checkpoint(accepted_images(feed.where(F.col("batch_id") <= cut_off)))
+    accepted = materialize(accepted_images(feed.where(F.col("batch_id") <= cut_off)))
     orders = latest(accepted, ["order_number"], "batch_id")
-    for dimension, label in _LABELS:
-        members = latest(offers(accepted, dimension), dimension.version, "batch_id")
-        orders = lookup(
-            orders.withColumns({c: staged_value(dimension, c) for c in dimension.version}),
-            members.select(*dimension.version, label),
-            dimension.natural_id,
-            null_safe=dimension.version_columns,
-        )
-    return orders.select(
+    labels = (
+        (item, latest(offers(accepted, item), item.version, "batch_id").select(*item.version, name))
+        for item, name in _LABELS
+    )
+    return lookup_versions(orders, labels, "order_number", keys_from=accepted).select(
         "order_number",
         cut_off.alias("as_of_batch_id"),
         F.col("order_datetime_utc").alias("datetime_utc"),

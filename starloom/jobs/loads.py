@@ -188,7 +188,8 @@ def consolidate_legacy_mart(
     mart = read_tables(spark, data_dir, LEGACY_FACT, LEGACY_CUSTOMER, LEGACY_PRODUCT)
     load = consolidate_mart(working_copy(spark, data_dir, output_dir, without=[STAGE]), *mart)
     members = {item.key: load.after.read(item.table) for item in (CUSTOMER, PRODUCT)}
-    return join_members(load.after.read_added(FACT_ORDER, since=load.before), members).select(
+    added = load.after.read_added(FACT_ORDER, since=load.before)
+    return join_members(added, members, "order_number").select(
         "order_number",
         "datetime_utc",
         "amount",

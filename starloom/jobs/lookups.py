@@ -11,10 +11,11 @@ from starloom.jobs.common import VERSION_COLUMNS, with_natural_id
 from starloom.model.orders import CHANGE_FEED, CUSTOMER, DIM_CUSTOMER, ORDER_STAR, PRODUCT, STAGE
 from starloom.model.specs import Dimension
 from starloom.operators.coercion import coerce
-from starloom.operators.dimensions import identified, lookup_keys
-from starloom.operators.joins import lookup
+from starloom.operators.dimensions import identified, lookup_versions, version_keys
+from starloom.operators.joins import lookup, salted_lookup
 from starloom.operators.screening import sent_rows
 from starloom.operators.shapes import union_all
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import open_tables, read_table, read_tables
 
 
@@ -25,26 +26,22 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     or brings a ``new_version`` of a known id, or a ``new_id``.
     """
     tables = open_tables(spark, data_dir)
-    rows = coerce(sent_rows(tables.read(CHANGE_FEED)), STAGE)
-    for dimension in ORDER_STAR.dimensions:
-        rows = lookup_keys(rows, tables.read(dimension.table), dimension, or_null=True)
+    feed, members = coerce(tables.read(CHANGE_FEED), STAGE), Warehouse.over(tables).members()
+    versions = ((item, version_keys(members[item.key], item)) for item in ORDER_STAR.dimensions)
+    rows, matches = lookup_versions(sent_rows(feed), versions, "feed_seq", keys_from=feed), []
     for dimension in (CUSTOMER, PRODUCT):
-        ids = tables.read(dimension.table).select(dimension.natural_id).distinct()
-        match = (
-            F.when(F.col(dimension.natural_id).isNull(), "no_id")
+        natural_id, is_known = dimension.natural_id, f"{dimension.name}_is_known"
+        ids = members[dimension.key].select(natural_id).distinct().withColumn(is_known, F.lit(True))
+        rows = salted_lookup(rows, ids, natural_id, keys_from=feed, spread_by="feed_seq")
+        matches.append(
+            F.when(F.col(natural_id).isNull(), "no_id")
             .when(F.col(dimension.key).isNotNull(), "found")
-            .when(F.col("id_is_known"), "new_version")
+            .when(F.col(is_known), "new_version")
             .otherwise("new_id")
+            .alias(f"{dimension.name}_match")
         )
-        rows = lookup(rows, ids.withColumn("id_is_known", F.lit(True)), dimension.natural_id)
-        rows = rows.withColumn(f"{dimension.name}_match", match).drop("id_is_known")
-    return rows.select(
-        "feed_seq",
-        *(or_unknown(item.key).alias(item.key) for item in ORDER_STAR.dimensions),
-        "customer_match",
-        "product_match",
-        or_zero("order_amount").alias("amount"),
-    )
+    keys = (or_unknown(item.key).alias(item.key) for item in ORDER_STAR.dimensions)
+    return rows.select("feed_seq", *keys, *matches, or_zero("order_amount").alias("amount"))
 
 
 def ambiguous_customer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

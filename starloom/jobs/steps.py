@@ -28,7 +28,7 @@ from starloom.model.orders import (
 from starloom.model.specs import CHANGE_AUDIT, Dimension, Table
 from starloom.operators import audit, constraints, dimensions
 from starloom.operators.changes import classify, outcome
-from starloom.operators.facts import resolve
+from starloom.operators.facts import lookup_keys, resolve
 from starloom.operators.shapes import fill_defaults, union_all
 from starloom.plans.backlog import load_feed
 from starloom.plans.dry_run import DryRun
@@ -191,7 +191,7 @@ def lookup_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_keys(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     staged, members = read_tables(spark, data_dir, STAGE, dimension.table)
-    found = dimensions.lookup_keys(staged, members, dimension, or_null=True)
+    found = lookup_keys(staged, {dimension.key: members}, [dimension], "order_number")
     return found.select("order_number", dimension.key)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import or_unknown, unknown_key
+from starloom.functions.keys import unknown_key
 from starloom.model.specs import UNKNOWN_KEY, Dimension
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform
 from starloom.runtime import checkpoint
@@ -115,20 +117,38 @@ def assign_keys(changes: DataFrame, dimension: Dimension, after: int) -> Numbere
     return Numbered(changes.where("NOT is_new").unionByName(added.rows), added.last)
 
 
-def lookup_keys(
-    staged: DataFrame, members: DataFrame, dimension: Dimension, or_null: bool = False
+def lookup_versions(
+    staged: DataFrame,
+    tables: Iterable[tuple[Dimension, DataFrame]],
+    row_id: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the key of each staged row's version; without one, the unknown key or else null.
+    """Add to each staged row, for each dimension, the other columns of its version's table row.
 
-    The whole version has to match. Should it be stored twice, the lower key is taken, so that a
-    lookup never multiplies rows.
+    Each table has a dimension's version columns and one row per version. ``row_id`` is a column
+    that tells staged rows apart. If these are costly to compute, name in ``keys_from`` the stored
+    rows behind them, to be scanned for hot keys in their place.
     """
+    found, keys_from = staged, staged if keys_from is None else keys_from
+    for dimension, table in tables:
+        rule = merge_rule(dimension)
+        names = {column: f"_version_{column}" for column in dimension.version}
+        wanted = [f"{rule.compared(c, _staged_sql(dimension, c))} AS {names[c]}" for c in names]
+        held = (f"{rule.compared(c)} AS {names[c]}" if c in names else c for c in table.columns)
+        natural_id, *others = names.values()
+        found = salted_lookup(
+            found.selectExpr("*", *wanted),
+            table.selectExpr(*held),
+            natural_id,
+            others,
+            keys_from=keys_from.selectExpr(*wanted),
+            spread_by=row_id,
+        ).drop(*names.values())
+    return found
+
+
+def version_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each version with its key: the lower one if it is stored twice, so that no lookup doubles."""
     rule = merge_rule(dimension)
-    key = dimension.key
-    names = {column: f"_version_{column}" for column in dimension.version}
-    stored = (F.expr(f"{rule.compared(column)} AS {name}") for column, name in names.items())
-    keys = members.groupBy(*stored).agg(F.expr(f"min({key}) AS {key}"))
-    wanted = (f"{rule.compared(c, _staged_sql(dimension, c))} AS {names[c]}" for c in names)
-    natural_id, *others = names.values()
-    found = lookup(staged.selectExpr("*", *wanted), keys, natural_id, others).drop(*names.values())
-    return found if or_null else found.withColumn(key, or_unknown(key))
+    version = (F.expr(f"{rule.compared(column)} AS {column}") for column in dimension.version)
+    return members.groupBy(*version).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))

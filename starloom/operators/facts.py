@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from starloom.model.specs import Star
+from starloom.model.specs import UNKNOWN_KEY, Dimension, Star
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.dimensions import lookup_keys
-from starloom.operators.joins import lookup
+from starloom.operators.dimensions import lookup_versions, version_keys
+from starloom.operators.joins import narrowed, salted_lookup
 
 # The rows of each dimension, by the name of its key column.
 Members = Mapping[str, DataFrame]
@@ -21,20 +21,25 @@ def fact_rule(star: Star) -> MergeRule:
     return MergeRule(identity=(star.fact.key,), overwrite=loaded, triggers=loaded)
 
 
+def lookup_keys(
+    staged: DataFrame, members: Members, dimensions: Iterable[Dimension], row_id: str
+) -> DataFrame:
+    """Add the key of each staged row's version in each dimension; null where it has none."""
+    keys = ((item, version_keys(members[item.key], item)) for item in dimensions)
+    return lookup_versions(staged, keys, row_id)
+
+
 def resolve(staged: DataFrame, members: Members, star: Star) -> DataFrame:
     """Turn staged rows into fact images, keeping their batch if they have one.
 
     A row whose member is missing points at the unknown member. That is how a fact is loaded
     before its dimension data has arrived; it moves on when the row is sent again in full.
     """
-    batch = [BATCH] if BATCH in staged.columns else []
-    for dimension in star.dimensions:
-        staged = lookup_keys(staged, members[dimension.key], dimension)
     table, measures = star.fact.table, star.fact.measures
-    return staged.selectExpr(
-        *batch,
+    return lookup_keys(staged, members, star.dimensions, table.key).selectExpr(
+        *([BATCH] if BATCH in staged.columns else []),
         table.key,
-        *(dimension.key for dimension in star.dimensions),
+        *(f"coalesce({item.key}, {UNKNOWN_KEY}) AS {item.key}" for item in star.dimensions),
         *(f"CAST({sql} AS {table[name].type}) AS {name}" for name, sql in measures.items()),
     )
 
@@ -43,15 +48,15 @@ def fact_changes(facts: DataFrame, staged: DataFrame, members: Members, star: St
     """The facts that the staged rows insert or restate, given dimensions that are merged already.
 
     See ``changes.classify`` for the columns. The stored facts are narrowed to the staged keys
-    first: Spark cannot broadcast the outer side of a left join, but it can that of a semi join,
-    so a small change set does not shuffle the fact table.
+    first, because a left join from the change set would shuffle all of them.
     """
-    resent = facts.join(staged.select(star.fact.key), star.fact.key, "left_semi")
+    resent = narrowed(facts, staged, star.fact.key)
     return changed_rows(resent, resolve(staged, members, star), fact_rule(star))
 
 
-def join_members(facts: DataFrame, members: Members, how: str = "left") -> DataFrame:
-    """Add to each fact the columns of the members that it points at."""
+def join_members(facts: DataFrame, members: Members, row_id: str, how: str = "left") -> DataFrame:
+    """Add to each stored fact, told apart by ``row_id``, the columns of its members."""
+    joined = facts
     for key, rows in members.items():
-        facts = lookup(facts, rows, key, how=how)
-    return facts
+        joined = salted_lookup(joined, rows, key, how=how, keys_from=facts, spread_by=row_id)
+    return joined

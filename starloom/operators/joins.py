@@ -1,12 +1,26 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one side is huge or one key has a large share of the rows.
+
+Nothing here forces a broadcast. Spark broadcasts a side while it is under the session's size
+threshold, and these functions take care of what happens beyond it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime import fits_broadcast, materialize, shuffle_partitions
+
+# A key is salted if it has more than one in this many rows, so there are at most this many.
+_MOST_HOT_KEYS = 500
+_PARTS_PER_PARTITION = 16
+
+# Neighbouring integer keys are taken together in blocks of 2^10.
+_BLOCK_BITS = 10
+
 
 def lookup(
     rows: DataFrame,
@@ -20,15 +34,65 @@ def lookup(
     Null matches nothing in the ``on`` columns and matches null in the ``null_safe`` ones. The key
     columns appear once, with the values of ``rows``.
 
-    No side is broadcast by hint: Spark broadcasts ``table`` only while it is under the session's
-    size threshold. Beyond that both sides are shuffled and adaptive execution splits a hot key,
-    such as the unknown member's, over many tasks. It declines to if a side reuses the
-    partitioning of an aggregation, or a later step reuses that of the join. Null-safe equality
-    hashes differently from any grouping, so it is used for all columns to rule both out.
+    In a shuffled join, adaptive execution splits a hot key over many tasks. It declines to if a
+    side reuses the partitioning of an aggregation, or a later step reuses that of the join.
+    Null-safe equality hashes differently from any grouping, so using it throughout rules both out.
     """
-    strict = [on] if isinstance(on, str) else list(on)
+    strict = _as_list(on)
     renamed = {column: f"_table_{column}" for column in (*strict, *null_safe)}
     if strict:
         table = table.where(" AND ".join(f"{column} IS NOT NULL" for column in strict))
     matches = F.expr(" AND ".join(f"{own} <=> {other}" for own, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    null_safe: Sequence[str] = (),
+    how: str = "left",
+    *,
+    keys_from: DataFrame,
+    spread_by: str,
+) -> DataFrame:
+    """A ``lookup`` for joins in which hot keys are the rule, as between facts and their members.
+
+    Unless ``table`` will be broadcast, a sketch finds the hot keys in ``keys_from``, which should
+    be the stored rows behind ``rows``. The column ``spread_by`` then splits each hot key's rows
+    into parts well below a partition's size, and its row of ``table`` is copied to each part.
+    """
+    key = f"xxhash64({', '.join([*_as_list(on), *null_safe])})"
+    hot = {} if fits_broadcast(table) else _frequent_shares(keys_from, key)
+    if not hot:
+        return lookup(rows, table, on, null_safe, how)
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    by_key = ", ".join(f"{value}L, {ceil(share * parts)}" for value, share in hot.items())
+    copies = f"if({key} IN ({', '.join(map(str, hot))}), map({by_key})[{key}], 1)"
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {copies}) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")
+    return lookup(salted, copied, on, [*null_safe, "_salt"], how).drop("_salt")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose key is in ``wanted``, without shuffling the others if possible.
+
+    Few wanted keys are broadcast. Many integer keys, such as a day's order numbers, still tend to
+    lie close together, so the blocks that they fall into are often few enough to filter by first.
+    """
+    keys = wanted.select(key)
+    if keys.dtypes == [(key, "bigint")] and not (fits_broadcast(keys) or fits_broadcast(stored)):
+        block = F.shiftright(key, _BLOCK_BITS)
+        blocks = materialize(keys.select(block.alias("_block")).distinct())
+        if fits_broadcast(blocks):
+            stored = stored.join(blocks, block == F.col("_block"), "left_semi")
+    return stored.join(keys, key, "left_semi")
+
+
+def _as_list(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
+def _frequent_shares(rows: DataFrame, value: str) -> dict[int, float]:
+    size, top = rows.selectExpr("count(*)", f"approx_top_k({value}, {_MOST_HOT_KEYS})").first()
+    return {item: count / size for item, count in top if count * _MOST_HOT_KEYS > size}

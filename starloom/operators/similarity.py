@@ -19,49 +19,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize
+from starloom.runtime import checkpoint, materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
-# A segment held by more texts than this is handed to the deletion filter.
-_CROWDED = 32
-
 # Deletion keys grow with the square of the length. Longer texts stay with their segments, which
 # are long enough to be selective.
 _LONGEST_FOR_DELETIONS = 96
 
 
-def close_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+def close_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int = 256) -> DataFrame:
     """All pairs of different texts within a block that are at most ``MAX_EDITS`` edits apart.
 
     An edit inserts, deletes or replaces one code point. The result has the ``block`` columns,
-    ``one``, ``other`` (the greater text) and ``distance``. Rows with nulls are ignored.
+    ``one``, ``other`` (the greater text) and ``distance``. Rows with nulls are ignored. A segment
+    is crowded if more than ``crowd`` texts hold it, which affects the cost but not the result.
     """
     texts = materialize(rows.select(*block, F.col(text).alias("one")).dropna().distinct())
     held = texts.withColumn("_key", F.explode(_segment_keys(block)))
     sought = texts.withColumn("_key", F.explode(_sought_segment_keys(block)))
 
     short = held.where(F.length("one") <= _LONGEST_FOR_DELETIONS)
-    crowded = materialize(short.groupBy("_key").count().where(F.col("count") > _CROWDED))
-    pairs = _meet(sought, lookup(held, crowded, "_key", how="left_anti"), block)
+    crowded = materialize(short.groupBy("_key").count().where(F.col("count") > crowd))
+    selective = lookup(held, crowded, "_key", how="left_anti").withColumnRenamed("one", "other")
+    candidates = lookup(sought, selective, ["_key", *block], how="inner").drop("_key")
     if not crowded.isEmpty():
         # A text seeks its own segments too, so this finds both sides of every pair left out above.
-        in_crowd = lookup(sought, crowded, "_key", how="left_semi").drop("_key")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        variants = _with_deletion_keys(in_crowd.repartition(partitions, *texts.columns).distinct())
-        pairs = pairs.unionByName(_meet(variants, variants, block))
-    return pairs.distinct()
-
-
-def _meet(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Check the pairs of texts that share a key."""
-    met = lookup(left, right.withColumnRenamed("one", "other"), ["_key", *block], how="inner")
-    measured = met.withColumn("distance", F.levenshtein("one", "other", MAX_EDITS))
-    return measured.where(F.col("distance") > 0).select(
-        *block,
-        F.least("one", "other").alias("one"),
-        F.greatest("one", "other").alias("other"),
-        "distance",
+        in_crowds = lookup(sought, crowded, "_key", how="left_semi").drop("_key")
+        candidates = candidates.unionByName(_equal_after_deletions(in_crowds, block))
+
+    ends = "one", "other"
+    return (
+        candidates.withColumn("distance", F.levenshtein(*ends, MAX_EDITS))
+        .where(F.col("distance") > 0)
+        .withColumns({"one": F.least(*ends), "other": F.greatest(*ends)})
+        .distinct()
     )
 
 
@@ -94,13 +86,26 @@ def _sought_segment_keys(block: Sequence[str]) -> Column:
     return F.expr(f"array_distinct(array({', '.join(keys)}))")
 
 
-def _with_deletion_keys(texts: DataFrame) -> DataFrame:
-    """One row per text and way to delete up to ``MAX_EDITS`` of its characters."""
-    variants = texts.withColumns({"_rest": F.col("one"), "_at": F.lit(1)})
+def _equal_after_deletions(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The pairs of texts that become equal when up to ``MAX_EDITS`` characters go from each.
+
+    The many variants travel as a hash and their text's tag. A collision only adds a candidate.
+    """
+    partitions = shuffle_partitions(texts.sparkSession)
+    spread = texts.repartition(partitions, *texts.columns).distinct()
+    tagged = checkpoint(spread.withColumn("_tag", F.monotonically_increasing_id()))
+    variants = tagged.selectExpr("_tag", *block, "one AS _rest", "1 AS _at")
     for _ in range(MAX_EDITS):
         # Deletions go from left to right. Deleting just past the end leaves the text as it is.
         places = F.expr("explode(sequence(_at, length(_rest) + 1))")
         variants = variants.withColumn("_at", places).withColumn(
             "_rest", F.expr("overlay(_rest PLACING '' FROM _at FOR 1)")
         )
-    return variants.select(*texts.columns, F.xxhash64("_rest").alias("_key")).distinct()
+    keys = variants.select(F.xxhash64(*block, "_rest").alias("_key"), "_tag")
+    # Spark's estimate does not see how much the keys outnumber the texts, so it must not broadcast.
+    others = keys.withColumnRenamed("_tag", "_other_tag").hint("merge")
+    met = keys.join(others, "_key").where("_tag < _other_tag").drop("_key").distinct()
+    other_texts = tagged.withColumnsRenamed({"_tag": "_other_tag", "one": "other"})
+    with_one = lookup(met, tagged, "_tag", how="inner")
+    pairs = lookup(with_one, other_texts, ["_other_tag", *block], how="inner")
+    return pairs.drop("_tag", "_other_tag")

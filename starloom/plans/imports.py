@@ -12,7 +12,7 @@ from starloom.model.specs import Dimension, Field, Star, Table
 from starloom.operators.changes import as_changes
 from starloom.operators.constraints import with_dangling_keys
 from starloom.operators.facts import join_members
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed
 from starloom.operators.shapes import conform, fill_defaults
 from starloom.plans.load import Load, apply_changes, apply_fact_changes
 from starloom.plans.warehouse import Warehouse
@@ -63,7 +63,7 @@ def consolidate_mart(
         CUSTOMER.key: _staged_values(customers, CUSTOMER),
         PRODUCT.key: _staged_values(products, PRODUCT),
     }
-    wide = join_members(added, members).withColumnsRenamed(
+    wide = join_members(added, members, "order_number").withColumnsRenamed(
         {"datetime_utc": "order_datetime_utc", "amount": "order_amount"}
     )
     add_only = tuple(replace(dimension, trigger_columns=()) for dimension in star.dimensions)
@@ -80,7 +80,7 @@ def _refuse_shared_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     table = warehouse.star.fact.table
     rows = materialize(rows)
     candidates = rows.where(F.col("reason").isNull()).select(table.key)
-    stored = warehouse.read(table).join(candidates, table.key, "left_semi")
+    stored = narrowed(warehouse.read(table), candidates, table.key)
     claims = candidates.withColumn("_stored", F.lit(False)).unionByName(
         stored.select(table.key, F.lit(True).alias("_stored"))
     )

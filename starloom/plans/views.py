@@ -19,7 +19,7 @@ REPORT_ORDER = ("datetime_utc", "order_number")
 def orders_with(tables: Snapshot, *dimensions: Dimension, how: str = "left") -> DataFrame:
     """The facts with the columns of their members, null where a key has no member."""
     members = {dimension.key: tables.read(dimension.table) for dimension in dimensions}
-    return join_members(tables.read(FACT_ORDER), members, how)
+    return join_members(tables.read(FACT_ORDER), members, FACT_ORDER.key, how)
 
 
 def dated_customer_orders(tables: Snapshot) -> DataFrame:

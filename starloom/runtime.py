@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -56,6 +58,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate puts the rows under the session's broadcast threshold."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

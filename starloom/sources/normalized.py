@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import to_money
 from starloom.model.specs import plain_table
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.sources.snapshots import Snapshot
 
 ORDER_HEADERS = plain_table(
@@ -46,15 +46,14 @@ def flatten_orders(database: Snapshot) -> DataFrame:
         )
     )
     products = database.read(PARTS).select(
-        F.col("p_partkey").alias("first_part"),
+        F.col("p_partkey").alias("l_partkey"),
         F.col("p_partkey").alias("product_id"),
         F.col("p_name").alias("product_description"),
         to_money(F.col("p_retailprice")).alias("product_price"),
     )
-    first_parts = (
-        database.read(ORDER_LINES)
-        .groupBy(F.col("l_orderkey").alias("order_number"))
-        .agg(F.min("l_partkey").alias("first_part"))
+    lines = database.read(ORDER_LINES)
+    first_parts = lines.groupBy(F.col("l_orderkey").alias("order_number")).agg(
+        F.min("l_partkey").alias("l_partkey")
     )
     orders = database.read(ORDER_HEADERS).select(
         F.col("o_orderkey").alias("order_number"),
@@ -62,6 +61,7 @@ def flatten_orders(database: Snapshot) -> DataFrame:
         to_money(F.col("o_totalprice")).alias("order_amount"),
         "o_custkey",
     )
-    with_part = orders.join(first_parts, "order_number", "left")
-    wide = lookup(lookup(with_part, products, "first_part"), customers, "o_custkey")
-    return wide.drop("first_part", "o_custkey")
+    wide = orders.join(first_parts, "order_number", "left")
+    wide = salted_lookup(wide, products, "l_partkey", keys_from=lines, spread_by="order_number")
+    wide = salted_lookup(wide, customers, "o_custkey", keys_from=orders, spread_by="order_number")
+    return wide.drop("l_partkey", "o_custkey")

@@ -6,6 +6,7 @@ from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import TableNotFound
 from starloom.model.specs import Table
 from starloom.sources import files
 from starloom.sources.snapshots import Snapshot
@@ -34,16 +35,13 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return open_tables(spark, location).read(table)
 
 
-def stream_table(
-    spark: SparkSession, location: str, table: Table, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Follow ``<location>/<table>.parquet`` as a stream: what it holds, then what is added."""
     path = f"{location.rstrip('/')}/{table.name}{_SUFFIX}"
+    if not files.exists(spark, path):
+        raise TableNotFound(f"there is no {path} to follow")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, name = split(path)
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(table.ddl).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.money import or_zero
 from starloom.functions.times import seconds_between
 from starloom.model.specs import MONEY, MONEY_TOTAL, plain_table
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed
 from starloom.operators.picks import earliest, latest
 from starloom.operators.screening import accepted_images
 from starloom.operators.shapes import one_row_each
@@ -76,7 +76,7 @@ def start_wait_tracker(feed: DataFrame, store_dir: str, every: str | None = None
 
 def _with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each order's stored row as ``stored``. A small micro-batch shuffles none of the state."""
-    relevant = stored.join(arrived, "order_number", "left_semi")
+    relevant = narrowed(stored, arrived, "order_number")
     packed = relevant.select("order_number", F.struct(*stored.columns).alias("stored"))
     return arrived.join(packed, "order_number", "left").withColumn(FILE, F.col(f"stored.{FILE}"))
 

@@ -118,7 +118,8 @@ def mistyped(draw, text):
     return text
 
 
-def test_close_pairs_misses_none_in_small_or_crowded_blocks(spark):
+@pytest.mark.parametrize("crowd", [8, 10_000])
+def test_close_pairs_misses_none_by_either_filter(spark, crowd):
     draw = random.Random(4)
     originals = ["".join(draw.choices("abcdefé", k=length)) for length in range(1, 30)]
     blocks = [{mistyped(draw, original) for _ in range(12)} for original in originals]
@@ -135,5 +136,5 @@ def test_close_pairs_misses_none_in_small_or_crowded_blocks(spark):
         if (distance := edit_distance(one, other)) <= 2
     ]
     rows = [(block, text) for block, texts in enumerate(blocks) for text in [*texts, *texts, None]]
-    found = close_pairs(frame_of(spark, rows, block="int", text="string"), ["block"], "text")
+    found = close_pairs(frame_of(spark, rows, block="int", text="string"), ["block"], "text", crowd)
     assert bag(found) == bag(expected)

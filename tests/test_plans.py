@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from starloom.jobs import feed_history, reports
 from starloom.model.orders import CHANGE_FEED, FACT_ORDER, ORDER_STAR, STAGE
 from starloom.operators.facts import fact_changes
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed, salted_lookup
 from starloom.operators.screening import accepted_rows
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import open_tables, read_table
-from tests.helpers import final_plan, settings
+from tests.helpers import bag, final_plan, settings
 
 ANY_SKEW_COUNTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -35,6 +35,28 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, how):
         assert "skew=true" in final_plan(totals)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 5000)
+    rows = spark.range(0, 30_000, numPartitions=4).withColumn("key", key)
+    table = spark.range(4000).selectExpr("id AS key", "-id AS label")
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_help):
+        salted = salted_lookup(rows, table, "key", keys_from=rows, spread_by="id")
+        sizes = dict(salted.groupBy(F.spark_partition_id()).count().collect())
+        assert max(sizes.values()) < 30_000 / 5
+        assert bag(salted) == bag(lookup(rows, table, "key"))
+
+
+def test_keys_too_many_to_broadcast_still_narrow_the_table_by_their_blocks(spark):
+    stored = spark.range(-5000, 500_000)
+    wanted = spark.range(490_000, 510_000).union(spark.range(-3, -1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = narrowed(stored, wanted, "id")
+        assert re.search(r"Exchange .*\n.*BroadcastHashJoin \[shiftright", final_plan(found))
+        assert found.count() == 10_002
+
+
 def test_rows_sent_many_times_are_cut_down_before_the_shuffle(spark, small_dir):
     plan = final_plan(accepted_rows(read_table(spark, small_dir, CHANGE_FEED)))
     assert plan.count("Exchange") == 1
