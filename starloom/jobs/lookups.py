@@ -26,7 +26,9 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     or brings a ``new_version`` of a known id, or a ``new_id``.
     """
     tables = open_tables(spark, data_dir)
-    feed, members = coerce(tables.read(CHANGE_FEED), STAGE), Warehouse.over(tables).members()
+    members = Warehouse.over(tables).members()
+    labels = (item.source(c) for item in ORDER_STAR.dimensions for c in item.overwrite_columns)
+    feed = coerce(tables.read(CHANGE_FEED), STAGE).drop("batch_id", "received_at", *labels)
     versions = ((item, version_keys(members[item.key], item)) for item in ORDER_STAR.dimensions)
     rows, matches = lookup_versions(sent_rows(feed), versions, "feed_seq", keys_from=feed), []
     for dimension in (CUSTOMER, PRODUCT):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import unknown_key
 from starloom.model.specs import UNKNOWN_KEY, Dimension
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.joins import salted_lookup
+from starloom.operators.joins import narrowed, salted_lookup
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform
 from starloom.runtime import checkpoint
@@ -85,6 +85,13 @@ def offers(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return reduced.selectExpr(*batch, *dimension.attributes)
 
 
+def named_members(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members whose natural id is staged, and any others that are not cheaply ruled out."""
+    if dimension.natural_id in merge_rule(dimension).folded:
+        return members
+    return narrowed(members, project(staged, dimension), dimension.natural_id)
+
+
 def member_changes(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that the staged rows add or overwrite. New ones have no key yet.
 

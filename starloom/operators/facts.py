@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.model.specs import UNKNOWN_KEY, Dimension, Star
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.dimensions import lookup_versions, version_keys
+from starloom.operators.dimensions import lookup_versions, named_members, version_keys
 from starloom.operators.joins import narrowed, salted_lookup
 
 # The rows of each dimension, by the name of its key column.
@@ -47,11 +47,12 @@ def resolve(staged: DataFrame, members: Members, star: Star) -> DataFrame:
 def fact_changes(facts: DataFrame, staged: DataFrame, members: Members, star: Star) -> DataFrame:
     """The facts that the staged rows insert or restate, given dimensions that are merged already.
 
-    See ``changes.classify`` for the columns. The stored facts are narrowed to the staged keys
-    first, because a left join from the change set would shuffle all of them.
+    See ``changes.classify`` for the columns. The stored tables are narrowed first, because a left
+    join from the change set would shuffle all of their rows.
     """
-    resent = narrowed(facts, staged, star.fact.key)
-    return changed_rows(resent, resolve(staged, members, star), fact_rule(star))
+    resent = narrowed(facts, staged, star.fact.key, clustered=True)
+    named = {item.key: named_members(members[item.key], staged, item) for item in star.dimensions}
+    return changed_rows(resent, resolve(staged, named, star), fact_rule(star))
 
 
 def join_members(facts: DataFrame, members: Members, row_id: str, how: str = "left") -> DataFrame:

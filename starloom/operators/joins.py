@@ -74,19 +74,24 @@ def salted_lookup(
     return lookup(salted, copied, on, [*null_safe, "_salt"], how).drop("_salt")
 
 
-def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose key is in ``wanted``, without shuffling the others if possible.
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str, clustered: bool = False) -> DataFrame:
+    """Ahead of a join, drop those ``stored`` rows that can be ruled out without shuffling them.
 
-    Few wanted keys are broadcast. Many integer keys, such as a day's order numbers, still tend to
-    lie close together, so the blocks that they fall into are often few enough to filter by first.
+    All rows whose key is in ``wanted`` stay, and others may. The filter is the wanted keys if they
+    are few enough to broadcast. ``clustered`` integer keys, such as a day's order numbers, lie
+    close together, so the blocks that they fall into are often few enough even when they are not.
     """
-    keys = wanted.select(key)
-    if keys.dtypes == [(key, "bigint")] and not (fits_broadcast(keys) or fits_broadcast(stored)):
-        block = F.shiftright(key, _BLOCK_BITS)
-        blocks = materialize(keys.select(block.alias("_block")).distinct())
-        if fits_broadcast(blocks):
-            stored = stored.join(blocks, block == F.col("_block"), "left_semi")
-    return stored.join(keys, key, "left_semi")
+    if fits_broadcast(stored):
+        return stored
+    value = F.col(key)
+    values = wanted.select(value.alias("_wanted"))
+    if not fits_broadcast(values):
+        if clustered and values.dtypes == [("_wanted", "bigint")]:
+            value = F.shiftright(key, _BLOCK_BITS)
+        values = materialize(wanted.select(value.alias("_wanted")).distinct())
+        if not fits_broadcast(values):
+            return stored
+    return stored.join(values, value == F.col("_wanted"), "left_semi")
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.model.orders import STAGE
@@ -12,62 +12,82 @@ from starloom.operators.coercion import bad_columns, coerce, described_problems
 from starloom.operators.constraints import exceeds_any_width
 from starloom.operators.joins import lookup
 from starloom.operators.picks import earliest
+from starloom.operators.shapes import union_all
+from starloom.runtime import materialize
 
 DUPLICATE = "duplicate_order"
 
+# How many rows of one batch and key ``screen`` judges in its single pass.
+_RIVALS_PER_PASS = 32
+
 
 def sent_rows(feed: DataFrame) -> DataFrame:
     """One row per ``feed_seq``, with the number of its ``deliveries``."""
-    others = (F.first(column).alias(column) for column in feed.columns if column != "feed_seq")
-    return feed.groupBy("feed_seq").agg(*others, F.count("*").alias("deliveries"))
+    return feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries"))
+
 
+def screen(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
+    """Rank the valid rows of each batch and key as sent, for ``accepted_in`` and ``refused_in``.
+
+    Spark applies a rank limit on both sides of the shuffle, so a task passes on only a few rows
+    per key, however often one was sent. ``refused_in`` goes back for the rest.
+    """
+    as_sent = Window.partitionBy(*_rivalry(stage)).orderBy("feed_seq")
+    so_far = as_sent.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        _with_faults(feed, stage)
+        .withColumn("_rank", F.row_number().over(as_sent))
+        .where(f"_rank <= {_RIVALS_PER_PASS}")
+        .withColumn("_first_seq", F.first("feed_seq").over(so_far))
+    )
 
-def _own_fault(stage: Table) -> Column:
-    """Why a feed row is refused whatever else is in its batch, or null."""
-    faults = [F.when(F.col(name).isNull(), f"missing_{name}") for name in stage.required_columns]
-    return F.coalesce(*faults, F.when(exceeds_any_width(stage), "too_long"))
 
+def accepted_in(screened: DataFrame) -> DataFrame:
+    """The rows that get staged, as they were sent: per batch and key, the first valid one."""
+    firsts = screened.where("_rank = 1 AND _fault IS NULL")
+    return firsts.drop("_rank", "_first_seq", "_fault", "_faulty_seq")
 
-def accepted_rows(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
-    """The feed rows that get staged, as they were sent: per batch and key, the first valid one.
 
-    ``contested`` is true if the batch holds another valid row for the key, be it only a copy.
+def refused_in(screened: DataFrame, feed: DataFrame, stage: Table = STAGE) -> DataFrame:
+    """Each refused sent row, whole, with its ``reason``, ``kept_seq`` and ``deliveries``.
 
-    Spark applies a rank limit on both sides of the shuffle, so each task sends on two rows per key
-    at most, however often one was sent. For rows this wide that is twice as fast as ``min_by``.
+    The feed is read again only if some key has more rows than ``screen`` kept.
     """
-    as_sent = Window.partitionBy(stage.key, BATCH).orderBy("feed_seq")
-    return (
-        feed.where(_own_fault(stage).isNull())
-        .withColumn("_rank", F.row_number().over(as_sent))
-        .where(F.col("_rank") <= 2)
-        .withColumn("contested", F.lead("_rank").over(as_sent).isNotNull())
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+    group, rows = _rivalry(stage), screened
+    cut = screened.where(f"_rank = {_RIVALS_PER_PASS}").select(*group, "_first_seq")
+    if not cut.isEmpty():
+        cut = materialize(cut)
+        in_full = lookup(_with_faults(feed, stage), cut, null_safe=group, how="inner")
+        rows = union_all([lookup(screened, cut, null_safe=group, how="left_anti"), in_full])
+    refused = rows.where("_fault IS NOT NULL OR feed_seq > _first_seq").selectExpr(
+        *feed.columns,
+        f"coalesce(_fault, '{DUPLICATE}') AS reason",
+        "if(_fault IS NULL, _first_seq, NULL) AS kept_seq",
     )
+    return sent_rows(refused)
+
+
+def accepted_rows(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
+    return accepted_in(screen(feed, stage))
 
 
 def accepted_images(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
-    """``accepted_rows`` with the values that the stage would hold: times in whole minutes."""
+    """The accepted rows with the values that the stage would hold: times in whole minutes."""
     return coerce(accepted_rows(feed, stage), stage)
 
 
-def contest_winners(accepted: DataFrame, stage: Table = STAGE) -> DataFrame:
-    """Batch, key and ``kept_seq`` of the accepted rows that had a rival. Usually few."""
-    return accepted.where("contested").select(BATCH, stage.key, F.col("feed_seq").alias("kept_seq"))
+def _with_faults(feed: DataFrame, stage: Table) -> DataFrame:
+    """Add ``_fault``: why a row is refused whatever else is in its batch, or null."""
+    missing = (F.when(F.col(name).isNull(), f"missing_{name}") for name in stage.required_columns)
+    fault = F.coalesce(*missing, F.when(exceeds_any_width(stage), "too_long"))
+    return feed.withColumn("_fault", fault).selectExpr(
+        "*", "nvl2(_fault, feed_seq, NULL) AS _faulty_seq"
+    )
 
 
-def refused_rows(feed: DataFrame, winners: DataFrame, stage: Table = STAGE) -> DataFrame:
-    """Each refused sent row, whole, with its ``reason``, ``kept_seq`` and ``deliveries``."""
-    fault = _own_fault(stage)
-    displaced = fault.isNull() & (F.col("feed_seq") > F.col("kept_seq"))
-    judged = lookup(feed, winners, [BATCH, stage.key]).withColumns(
-        {
-            "reason": F.when(displaced, DUPLICATE).otherwise(fault),
-            "kept_seq": F.when(displaced, F.col("kept_seq")),
-        }
-    )
-    return sent_rows(judged.where(F.col("reason").isNotNull()))
+def _rivalry(stage: Table) -> list[str]:
+    """Valid rows compete within a batch and key. A faulty row meets only its own copies."""
+    return [stage.key, BATCH, "_faulty_seq"]
 
 
 def valid_entries(entries: DataFrame, stage: Table = STAGE) -> DataFrame:

@@ -18,10 +18,10 @@ from starloom.errors import ConstraintViolation
 from starloom.model.specs import LOADED_BATCHES, Field, Star, Table
 from starloom.operators.changes import BATCH
 from starloom.operators.coercion import coerce
-from starloom.operators.screening import accepted_rows, contest_winners, refused_rows
+from starloom.operators.screening import accepted_in, refused_in, screen
 from starloom.plans.load import Gate, Load, SideWrite, apply_changes
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import materialize
+from starloom.runtime import checkpoint, materialize, run_together
 from starloom.sources import landing
 from starloom.sources.snapshots import Edit, Snapshot
 
@@ -38,7 +38,7 @@ def feed_quarantine(star: Star) -> Table:
 
 
 def accepted_feed(star: Star) -> Table:
-    return star.feed.extended(Field("contested", "boolean"), name="accepted_feed")
+    return star.feed.extended(name="accepted_feed")
 
 
 def pending_batches(warehouse: Warehouse, offered: DataFrame, at_most: int) -> list[int]:
@@ -112,30 +112,31 @@ def load_batches(
     star = warehouse.star
     logger.info("loading batches %s into %s", batch_ids, warehouse.root)
     feed = feed.where(F.col(BATCH).isin(*batch_ids))
-    accepted = materialize(accepted_rows(feed, star.stage).drop("received_at"))
+    screened = materialize(screen(feed, star.stage))
     record = _as_rows(warehouse, batch_ids).withColumn(
         "warehouse_version", F.lit(warehouse.version + 1)
     )
     bookkeeping = [
-        lambda: _quarantine(warehouse, star, feed, accepted),
+        lambda: _quarantine(warehouse, star, screened, feed),
         lambda: warehouse.appended(LOADED_BATCHES, record),
     ]
-    staged = coerce(accepted, star.stage)
+    staged = coerce(accepted_in(screened), star.stage)
     return apply_changes(warehouse, staged, also=[*bookkeeping, *also], now=now, gate=gate)
 
 
 def screen_feed(store: Snapshot, feed: DataFrame, star: Star) -> Snapshot:
     """Without loading it, store a feed's accepted rows by batch and quarantine the refused."""
-    table = accepted_feed(star)
-    accepted = store.appended(table, accepted_rows(feed, star.stage), batch=F.col(BATCH))
-    written = store.preview(accepted).read_added(table, since=store)
-    return store.commit(accepted, _quarantine(store, star, feed, written))
+    screened = checkpoint(screen(feed, star.stage))
+    edits = run_together(
+        store.spark,
+        lambda: store.appended(accepted_feed(star), accepted_in(screened), batch=F.col(BATCH)),
+        lambda: _quarantine(store, star, screened, feed),
+    )
+    return store.commit(*edits)
 
 
-def _quarantine(store: Snapshot, star: Star, feed: DataFrame, accepted: DataFrame) -> Edit:
-    # Once Spark can see how few the winners are, it joins them without shuffling the feed.
-    winners = materialize(contest_winners(accepted, star.stage))
-    return store.appended(feed_quarantine(star), refused_rows(feed, winners, star.stage))
+def _quarantine(store: Snapshot, star: Star, screened: DataFrame, feed: DataFrame) -> Edit:
+    return store.appended(feed_quarantine(star), refused_in(screened, feed, star.stage))
 
 
 def _work_off(

@@ -80,12 +80,12 @@ def _refuse_shared_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     table = warehouse.star.fact.table
     rows = materialize(rows)
     candidates = rows.where(F.col("reason").isNull()).select(table.key)
-    stored = narrowed(warehouse.read(table), candidates, table.key)
+    stored = narrowed(warehouse.read(table), candidates, table.key, clustered=True)
     claims = candidates.withColumn("_stored", F.lit(False)).unionByName(
         stored.select(table.key, F.lit(True).alias("_stored"))
     )
-    clash = F.when(F.max("_stored"), "already_loaded").when(F.count("*") > 1, "conflicting_rows")
-    clashes = claims.groupBy(table.key).agg(clash.alias("_clash")).dropna()
+    kind = F.when(F.max("_stored"), "already_loaded").otherwise("conflicting_rows")
+    clashes = claims.groupBy(table.key).agg(F.when(F.count("*") > 1, kind).alias("_clash")).dropna()
     judged = lookup(rows, clashes, table.key).withColumn("reason", F.coalesce("reason", "_clash"))
     return materialize(judged.drop("_clash"))
 

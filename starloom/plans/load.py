@@ -19,7 +19,7 @@ from starloom.model.specs import BATCH_AUDIT, Dimension, Fact
 from starloom.operators import audit
 from starloom.operators.changes import as_changes
 from starloom.operators.constraints import forbid, key_violations
-from starloom.operators.dimensions import assign_keys, member_changes
+from starloom.operators.dimensions import assign_keys, member_changes, named_members
 from starloom.operators.facts import fact_changes
 from starloom.operators.ordered import Numbered
 from starloom.operators.shapes import empty
@@ -127,7 +127,8 @@ def _merge_dimension(
     warehouse: Warehouse, staged: DataFrame, dimension: Dimension
 ) -> tuple[Numbered, Edit]:
     table = dimension.table
-    changes = member_changes(warehouse.read(table, with_file=True), staged, dimension)
+    members = named_members(warehouse.read(table, with_file=True), staged, dimension)
+    changes = member_changes(members, staged, dimension)
     keyed = assign_keys(changes, dimension, after=warehouse.last_key(table))
     return keyed, warehouse.upserted(table, keyed.rows)
 

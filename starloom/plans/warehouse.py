@@ -10,7 +10,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from starloom.errors import TableNotFound
+from starloom.errors import CommitConflict, TableNotFound
 from starloom.functions.keys import register_unknown_key
 from starloom.model.orders import ORDER_STAR
 from starloom.model.specs import CHANGE_AUDIT, LOADED_BATCHES, UNKNOWN_KEY, Star, Table
@@ -18,6 +18,7 @@ from starloom.operators.dimensions import unknown_member
 from starloom.operators.facts import Members
 from starloom.operators.shapes import empty, union_all
 from starloom.runtime import run_together
+from starloom.sources.files import has_partition_folders
 from starloom.sources.snapshots import Edit, Snapshot
 
 
@@ -73,19 +74,26 @@ class Warehouse(Snapshot):
     ) -> Self:
         """Start a warehouse at an unused ``root`` from existing tables, without copying a row.
 
-        The clone lists the source's files and never alters them. Tables in ``without`` start as
-        in a new warehouse instead.
+        The clone lists the source's files and never alters them. Only a table that is partitioned
+        into folders is copied, since its files are not whole on their own. Tables in ``without``
+        start as in a new warehouse instead.
         """
-        without = list(without)
-        clone = cls.over(Snapshot.open(source.spark, root, version=0), star)
-        taken = [table for table in star.tables if table not in without]
-        listed = {table.name: source.paths(table) for table in taken}
-        batches = {LOADED_BATCHES.name: list(source.tables.get(LOADED_BATCHES.name, ()))}
-        fresh, in_use = run_together(
-            source.spark, partial(clone._fresh, without), clone.preview(listed).keys_in_use
-        )
+        spark, without = source.spark, list(without)
+        clone = cls.over(Snapshot.open(spark, root), star)
+        if clone.version:
+            raise CommitConflict(f"{root} is in use already")
+
+        def adopted(table: Table) -> Edit:
+            paths = source.paths(table)
+            if not source.version and any(has_partition_folders(spark, path) for path in paths):
+                return clone.replaced(table, source.read(table))
+            return {table.name: paths}
+
+        listed = clone.preview(*(adopted(table) for table in star.tables if table not in without))
+        fresh, in_use = run_together(spark, partial(clone._fresh, without), listed.keys_in_use)
         marks = {name: max(last, source.marks.get(name, last)) for name, last in in_use.items()}
-        return clone.commit(listed, batches, *fresh, marks=marks)
+        batches = {LOADED_BATCHES.name: list(source.tables.get(LOADED_BATCHES.name, ()))}
+        return listed.commit(batches, *fresh, marks=marks)
 
     @property
     def fingerprint(self) -> int:

@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def has_partition_folders(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds ``column=value`` folders, whose files lack that column."""
+    system, pattern = _locate(spark, f"{path}/*=*")
+    return bool(system.globStatus(pattern))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's files and subfolders."""
     system, location = _locate(spark, folder)

@@ -13,11 +13,12 @@ so earlier commits stay readable. There should be one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,9 +110,10 @@ class Snapshot:
         if not named:
             return {}
         outdated = {files.from_url(url) for url in named if url is not None}
-        kept = self.paths(table)
-        if outdated:
-            kept = sorted(set(map(files.from_url, self.read(table).inputFiles())) - outdated)
+        split_up = {dirname(path) for path in outdated}.intersection(self.paths(table))
+        their_files = self._scan(table, sorted(split_up)).inputFiles() if split_up else []
+        listed = {*self.paths(table), *map(files.from_url, their_files)}
+        kept = sorted(listed - split_up - outdated)
         return {table.name: kept + self._write(table, rewrite(self._scan(table, sorted(outdated))))}
 
     def upserted(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> Edit:
@@ -148,6 +150,16 @@ class Snapshot:
             raise CommitConflict(f"{self.root} has moved on since version {self.version}")
         return after
 
+    def written_folders(self) -> list[tuple[str, str, int]]:
+        """Table, folder name and intended version of every write under the root."""
+        return [
+            (table, folder, int(match[1]))
+            for table in files.list_names(self.spark, self.root)
+            if not table.startswith("_")
+            for folder in files.list_names(self.spark, f"{self.root}/{table}")
+            if (match := re.fullmatch("([0-9]+)-[0-9a-f]{12}", folder))
+        ]
+
     def _scan(self, table: Table, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         if paths:
             rows = self.spark.read.schema(table.ddl).parquet(*paths)

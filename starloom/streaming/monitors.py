@@ -1,4 +1,4 @@
-"""Live figures over the feed and the audit log, as streaming aggregates.
+"""Live figures over the feed and the audit log, with their state in Spark's state store.
 
 Rows may arrive in any order and are never too late, so there are no watermarks. Each monitor
 keeps a stored table current, and what it ends up with does not depend on how the stream was cut.
@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.money import total
+from starloom.functions.money import or_zero
 from starloom.model.orders import PRODUCT
 from starloom.model.specs import MONEY, MONEY_TOTAL, plain_table
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.dimensions import identified
 from starloom.operators.joins import lookup
-from starloom.streaming.sinks import start_upserts
+from starloom.operators.summaries import add_up
+from starloom.runtime import materialize
+from starloom.sources.snapshots import Edit, Snapshot
+from starloom.streaming.sinks import start_into_store, start_upserts
 
 HOURLY_INTAKE = plain_table(
     "hourly_intake",
@@ -57,27 +60,30 @@ _GAPS = {
 
 
 def drop_redeliveries(feed: DataFrame) -> DataFrame:
-    """Pass each ``feed_seq`` on once, however far apart its copies arrive.
+    """In update mode, pass each distinct row on once, however far apart its copies arrive.
 
-    Streaming deduplication does not combine rows before its shuffle, so a flood of copies would
-    hit one task. A first pass, salted by input partition, leaves one copy per partition.
+    ``dropDuplicates`` would shuffle a flood of copies to one task, whereas an aggregation combines
+    them first. The current time is fixed per micro-batch, so a row is new if it has just one.
     """
-    salted = feed.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates(["feed_seq", "_salt"]).drop("_salt").dropDuplicates(["feed_seq"])
+    stamped = feed.withColumn("_seen", F.current_timestamp())
+    sightings = stamped.groupBy(*feed.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+    return sightings.where("_new").drop("_new")
 
 
 def start_intake_monitor(
     feed: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_INTAKE``: the rows sent in each hour of arrival, and what they lack."""
-    gaps = (F.col(column).isNull().alias(gap) for gap, column in _GAPS.items())
-    sent = drop_redeliveries(feed.select("feed_seq", "received_at", "order_amount", *gaps))
-    hourly = sent.groupBy(F.window("received_at", "1 hour").start.alias("hour_start")).agg(
-        F.count("*").alias("sent_rows"),
-        *(F.count_if(gap).alias(gap) for gap in _GAPS),
-        total("order_amount").alias("amount"),
-    )
-    return start_upserts(hourly, store_dir, HOURLY_INTAKE, ["hour_start"], every)
+
+    def absorb(store: Snapshot, sent: DataFrame) -> list[Edit]:
+        hour = F.window("received_at", "1 hour").start
+        counts = sent.withColumns({"hour_start": hour, "sent_rows": F.lit(1)})
+        hourly = add_up(store.read(HOURLY_INTAKE), counts, ["hour_start"], "sent_rows")
+        return [store.replaced(HOURLY_INTAKE, hourly)]
+
+    gaps = (F.col(column).isNull().cast("int").alias(gap) for gap, column in _GAPS.items())
+    rows = feed.select("feed_seq", "received_at", or_zero("order_amount").alias("amount"), *gaps)
+    return start_into_store(drop_redeliveries(rows), store_dir, [HOURLY_INTAKE], absorb, every)
 
 
 def start_price_alerts(
@@ -85,21 +91,29 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Keep ``PRICE_ALERTS``: the product versions in the feed that ``products`` lacks.
 
-    The feed is aggregated before it meets the dimension. A stateful query gets no adaptive skew
-    handling, and this way a best-seller is one row in the join.
+    The feed is aggregated before it meets the dimension, so a best-seller is one row in the join.
     """
-    rows = identified(feed, PRODUCT, "feed_seq", "received_at").drop("description")
-    seen = (
-        drop_redeliveries(rows)
-        .groupBy(*PRODUCT.version)
-        .agg(F.min("received_at").alias("first_seen_at"), F.count("*").alias("sent_rows"))
-    )
-    unknown = lookup(seen, products.select(*PRODUCT.version), "product_id", ["price"], "left_anti")
+    version = PRODUCT.version
     known = products.groupBy("product_id").agg(
         F.max_by("price", "product_key").alias("known_price"), F.lit("new_price").alias("kind")
     )
-    alerts = lookup(unknown, known, "product_id").fillna({"kind": "new_product"})
-    return start_upserts(alerts, store_dir, PRICE_ALERTS, PRODUCT.version, every)
+
+    def absorb(store: Snapshot, sent: DataFrame) -> list[Edit]:
+        seen = sent.groupBy(*version).agg(F.min("received_at").alias("at"), F.count("*").alias("n"))
+        unknown = lookup(seen, products.select(*version), "product_id", ["price"], "left_anti")
+        raised = store.read(PRICE_ALERTS, with_file=True).drop("kind", "known_price")
+        described = lookup(unknown, known, "product_id")
+        alerts = lookup(described, raised, null_safe=version).withColumns(
+            {
+                "kind": F.coalesce("kind", F.lit("new_product")),
+                "first_seen_at": F.least("first_seen_at", "at"),
+                "sent_rows": or_zero("sent_rows") + F.col("n"),
+            }
+        )
+        return [store.upserted(PRICE_ALERTS, materialize(alerts), version)]
+
+    rows = identified(feed, PRODUCT, "feed_seq", "received_at").drop("description")
+    return start_into_store(drop_redeliveries(rows), store_dir, [PRICE_ALERTS], absorb, every)
 
 
 def start_audit_monitor(

@@ -76,7 +76,7 @@ def start_wait_tracker(feed: DataFrame, store_dir: str, every: str | None = None
 
 def _with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each order's stored row as ``stored``. A small micro-batch shuffles none of the state."""
-    relevant = narrowed(stored, arrived, "order_number")
+    relevant = narrowed(stored, arrived, "order_number", clustered=True)
     packed = relevant.select("order_number", F.struct(*stored.columns).alias("stored"))
     return arrived.join(packed, "order_number", "left").withColumn(FILE, F.col(f"stored.{FILE}"))
 

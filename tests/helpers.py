@@ -82,8 +82,10 @@ def bag(rows) -> Counter:
     return Counter(map(_comparable, rows if isinstance(rows, list) else rows.collect()))
 
 
-def _comparable(row) -> tuple:
-    return tuple(f"{value + 0.0:.9e}" if isinstance(value, float) else value for value in row)
+def _comparable(value):
+    if isinstance(value, tuple | list):
+        return tuple(map(_comparable, value))
+    return f"{value + 0.0:.9e}" if isinstance(value, float) else value
 
 
 def run_sql(data_dir: str, sql: str):
@@ -104,7 +106,7 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     wanted = bag([tuple(row.values()) for row in expected.select(result.columns).to_pylist()])
     found = bag(result)
     missing, unexpected = list(wanted - found), list(found - wanted)
-    assert (missing[:3], unexpected[:3]) == ([], [])
+    assert not missing and not unexpected, f"missing {missing[:3]}, unexpected {unexpected[:3]}"
 
 
 def final_plan(rows) -> str:

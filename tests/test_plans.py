@@ -14,7 +14,7 @@ from starloom.operators.joins import lookup, narrowed, salted_lookup
 from starloom.operators.screening import accepted_rows
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import open_tables, read_table
-from tests.helpers import bag, final_plan, settings
+from tests.helpers import bag, final_plan, frame, settings, tuples
 
 ANY_SKEW_COUNTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,9 +52,10 @@ def test_keys_too_many_to_broadcast_still_narrow_the_table_by_their_blocks(spark
     stored = spark.range(-5000, 500_000)
     wanted = spark.range(490_000, 510_000).union(spark.range(-3, -1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        found = narrowed(stored, wanted, "id")
-        assert re.search(r"Exchange .*\n.*BroadcastHashJoin \[shiftright", final_plan(found))
-        assert found.count() == 10_002
+        found = narrowed(stored, wanted, "id", clustered=True)
+        assert "Exchange hashpartitioning" not in final_plan(found)
+    kept = {row.id for row in found.collect()}
+    assert kept >= {-3, -2, *range(490_000, 500_000)} and len(kept) < 13_000
 
 
 def test_rows_sent_many_times_are_cut_down_before_the_shuffle(spark, small_dir):
@@ -68,11 +69,19 @@ def test_the_top_products_are_cut_down_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-def test_a_small_change_set_narrows_the_fact_table_before_any_shuffle(spark, small_dir):
-    warehouse = Warehouse.over(open_tables(spark, small_dir))
-    facts, staged = warehouse.read(FACT_ORDER), warehouse.read(STAGE)
-    plan = final_plan(fact_changes(facts, staged, warehouse.members(), ORDER_STAR))
-    assert re.search(r"BroadcastHashJoin \[order_number.*LeftSemi", plan)
+def test_a_small_change_set_narrows_the_stored_tables_before_any_shuffle(spark, medium_dir):
+    warehouse = Warehouse.over(open_tables(spark, medium_dir))
+    staged = frame(spark, STAGE, tuples(warehouse.read(STAGE))[::30])
+
+    def changes():
+        return fact_changes(warehouse.read(FACT_ORDER), staged, warehouse.members(), ORDER_STAR)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        from_narrowed = changes()
+        plan = final_plan(from_narrowed)
+    for key in ("order_number", "customer_id", "product_id"):
+        assert re.search(rf"BroadcastHashJoin \[{key}.*LeftSemi", plan)
+    assert bag(from_narrowed) == bag(changes())
 
 
 def test_scans_read_only_the_columns_that_are_needed(spark, small_dir):

@@ -11,7 +11,14 @@ from starloom import CommitConflict, TableNotFound, Warehouse, process_stage, st
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR, STAGE
 from starloom.model.specs import BATCH_AUDIT, CHANGE_AUDIT, plain_table
 from starloom.plans.imports import consolidate_mart, fact_quarantine, insert_facts
-from starloom.plans.upkeep import collapse_spellings, compact, removed_members
+from starloom.plans.upkeep import (
+    collapse_spellings,
+    compact,
+    obsolete_folders,
+    removed_members,
+    roll_back,
+)
+from starloom.plans.warehouse import key_mark
 from starloom.runtime import run_together, shared_folder
 from starloom.sources.snapshots import FILE, Snapshot
 from starloom.sources.tables import open_tables
@@ -89,6 +96,31 @@ def test_a_reset_empties_the_star_and_nothing_else(spark, shop):
         assert tuples(reset.read(NOTES)) == [(1, "a")]
 
 
+def test_a_partitioned_table_is_cloned_whole(spark, bookshop_dir, tmp_path):
+    source, parted = open_tables(spark, bookshop_dir), str(tmp_path / "parted")
+    source.read(FACT_ORDER).write.partitionBy("date_key").parquet(parted)
+    clone = Warehouse.clone(source.preview({FACT_ORDER.name: [parted]}), str(tmp_path / "clone"))
+    each_file = spark.read.parquet(*clone.read(FACT_ORDER).inputFiles())
+    assert bag(each_file) == bag(bookshop.EXPECTED[FACT_ORDER])
+
+
+def test_rolling_back_restores_the_tables_but_frees_no_key(spark, shop):
+    later = Warehouse.create(spark, shop.root).commit(marks={key_mark(DIM_CUSTOMER): 50})
+    restored = roll_back(later, shop.version)
+    bookshop.assert_tables(Warehouse.open(spark, shop.root))
+    assert (restored.last_key(DIM_CUSTOMER), restored.last_key(CHANGE_AUDIT)) == (50, 22)
+
+
+def test_obsolete_folders_are_those_that_no_kept_version_or_running_load_needs(spark, tmp_path):
+    rows = frame(spark, NOTES, [(2, "b")])
+    first = with_notes(Snapshot.open(spark, str(tmp_path)), (1, "a"))
+    failed = first.replaced(NOTES, rows)[NOTES.name]
+    second = first.commit(first.replaced(NOTES, rows))
+    second.replaced(NOTES, rows)
+    assert obsolete_folders(second, keep_versions=2) == failed
+    assert obsolete_folders(second, keep_versions=1) == sorted(failed + first.paths(NOTES))
+
+
 def test_compaction_keeps_the_rows_and_their_batches(shop):
     entries = shop.read(CHANGE_AUDIT).withColumn("batch_id", F.col("audit_seq") % 3)
     scattered = shop.commit(shop.replaced(BATCH_AUDIT, entries.repartition(6)))
