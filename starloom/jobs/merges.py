@@ -31,7 +31,7 @@ from starloom.operators.dimensions import (
     offers,
     staged_value,
 )
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed
 from starloom.operators.picks import latest
 from starloom.operators.screening import accepted_images
 from starloom.operators.shapes import empty, one_row_each, union_all
@@ -121,11 +121,12 @@ def late_arriving_dimensions(
     """
     load = process_stage(working_copy(spark, data_dir, output_dir, without=[CHANGE_AUDIT]))
     previous = F.struct(*(dimension.key for dimension in ORDER_STAR.dimensions)).alias("previous")
-    resent = (
-        load.before.read(STAGE)
-        .join(load.before.read(FACT_ORDER).select("order_number", previous), "order_number")
-        .join(load.after.read(FACT_ORDER), "order_number")
+    staged, key = load.before.read(STAGE), FACT_ORDER.key
+    before, after = (
+        narrowed(side.read(FACT_ORDER), staged, key, clustered=True)
+        for side in (load.before, load.after)
     )
+    resent = staged.join(before.select(key, previous), key).join(after, key)
 
     def repair(dimension: Dimension) -> dict[str, Column]:
         arrived = staged_value(dimension, dimension.natural_id)

@@ -29,7 +29,8 @@ def refresh_monthly_revenue(
     """Store revenue by month and state, load the stage, and update the summary from the changes.
 
     Returns each group before and after. Restated orders move between groups, and so do all the
-    orders of a customer version whose state was overwritten.
+    orders of a customer version whose state was overwritten. The warehouse copy that is loaded
+    has only the columns of ``CUSTOMER_SALES``.
     """
     root = output_path(spark, output_dir)
     warehouse = working_copy(spark, data_dir, f"{root}/warehouse", CUSTOMER_SALES, [CHANGE_AUDIT])

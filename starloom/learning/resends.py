@@ -51,7 +51,7 @@ class ResendModel:
         """
         names = list(_feature_values())
         counted = orders.groupBy(F.col("resent").cast("double").alias("label"), *names).count()
-        cells = checkpoint(counted.coalesce(1).sortWithinPartitions("label", *names))
+        cells = checkpoint(counted.orderBy("label", *names))
         if cells.isEmpty():
             return cls(0.0, {})
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(cells)

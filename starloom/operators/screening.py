@@ -68,6 +68,7 @@ def refused_in(screened: DataFrame, feed: DataFrame, stage: Table = STAGE) -> Da
 
 
 def accepted_rows(feed: DataFrame, stage: Table = STAGE) -> DataFrame:
+    """For callers with no use for the refused rows. Spark then keeps only one row per key."""
     return accepted_in(screen(feed, stage))
 
 

@@ -113,6 +113,8 @@ class Snapshot:
         split_up = {dirname(path) for path in outdated}.intersection(self.paths(table))
         their_files = self._scan(table, sorted(split_up)).inputFiles() if split_up else []
         listed = {*self.paths(table), *map(files.from_url, their_files)}
+        if not outdated <= listed:
+            raise ValueError(f"{min(outdated - listed)} is not among the files of {table.name}")
         kept = sorted(listed - split_up - outdated)
         return {table.name: kept + self._write(table, rewrite(self._scan(table, sorted(outdated))))}
 
