@@ -24,8 +24,7 @@ from starloom.model.orders import (
 )
 from starloom.model.specs import Table
 from starloom.operators.constraints import null_counts
-from starloom.operators.dimensions import with_unknown_member
-from starloom.operators.facts import join_members
+from starloom.operators.dimensions import staged_value, with_unknown_member
 from starloom.operators.shapes import union_all
 from starloom.plans.backlog import load_feed, load_landed
 from starloom.plans.imports import consolidate_mart, insert_facts
@@ -187,14 +186,12 @@ def consolidate_legacy_mart(
     """
     mart = read_tables(spark, data_dir, LEGACY_FACT, LEGACY_CUSTOMER, LEGACY_PRODUCT)
     load = consolidate_mart(working_copy(spark, data_dir, output_dir, without=[STAGE]), *mart)
-    members = {item.key: load.after.read(item.table) for item in (CUSTOMER, PRODUCT)}
     added = load.after.read_added(FACT_ORDER, since=load.before)
-    return join_members(added, members, "order_number").select(
+    return added.join(load.staged, "order_number").select(
         "order_number",
         "datetime_utc",
         "amount",
-        *CUSTOMER.version,
-        *PRODUCT.version,
+        *(staged_value(item, c).alias(c) for item in (CUSTOMER, PRODUCT) for c in item.version),
         load.known_key(CUSTOMER).alias("known_customer_key"),
         load.known_key(PRODUCT).alias("known_product_key"),
     )

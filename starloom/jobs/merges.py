@@ -121,7 +121,7 @@ def late_arriving_dimensions(
     """
     load = process_stage(working_copy(spark, data_dir, output_dir, without=[CHANGE_AUDIT]))
     previous = F.struct(*(dimension.key for dimension in ORDER_STAR.dimensions)).alias("previous")
-    staged, key = load.before.read(STAGE), FACT_ORDER.key
+    staged, key = load.staged, FACT_ORDER.key
     before, after = (
         narrowed(side.read(FACT_ORDER), staged, key, clustered=True)
         for side in (load.before, load.after)

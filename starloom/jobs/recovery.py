@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import new_warehouse, working_copy
-from starloom.model.orders import CHANGE_FEED, ORDER_STAR, STAGE
+from starloom.model.orders import CHANGE_FEED, ORDER_STAR
 from starloom.model.specs import BATCH_AUDIT
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.shapes import union_all
@@ -41,8 +41,8 @@ def retry_failed_load(
         process_stage(given, gate=fail)
     except DrillFailure as failure:
         logger.info("%s; retrying from storage", failure)
-    retried = process_stage(Warehouse.open(spark, given.root)).after
-    final = apply_changes(retried, given.read(STAGE)).after
+    retried = process_stage(Warehouse.open(spark, given.root))
+    final = apply_changes(retried.after, retried.staged).after
 
     logged = final.read_added(BATCH_AUDIT, since=given)
     counts = []

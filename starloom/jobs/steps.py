@@ -242,7 +242,7 @@ def load_batches(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def retry_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the staged change set twice and count what each attempt logs; the second, nothing."""
     first = process_stage(working_copy(spark, data_dir, output_dir))
-    second = apply_changes(first.after, first.before.read(STAGE))
+    second = apply_changes(first.after, first.staged)
     return union_all(
         load.audit_entries().agg(F.lit(attempt).alias("attempt"), F.count("*").alias("logged"))
         for attempt, load in enumerate((first, second), start=1)

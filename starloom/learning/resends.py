@@ -18,20 +18,25 @@ from starloom.runtime import checkpoint
 _ESSENTIALS = ("customer_id", "order_datetime_utc", "product_id", "order_amount")
 _SECONDS_PER_DAY = 86_400
 
+# Orders state no quantity, but an amount of this many times the price is not explained by tax.
+_MORE_THAN_TAX = 1.5
+
 
 def _feature_values() -> dict[str, Column]:
     delay = seconds_between(F.col("order_datetime_utc"), F.col("received_at"))
+    amount, price = (F.col(name).cast("double") for name in ("order_amount", "product_price"))
     return {
         **{f"no_{column}": F.col(column).isNull() for column in _ESSENTIALS},
         "lacks_essential": lacks_any(_ESSENTIALS),
-        "no_price": F.col("product_price").isNull(),
+        "no_price": price.isNull(),
+        "several_units": F.coalesce(amount >= _MORE_THAN_TAX * price, F.lit(False)),
         "untimely": ~or_zero(delay).between(0, _SECONDS_PER_DAY),
-        "magnitude": F.floor(F.log2(1 + F.abs(or_zero("order_amount").cast("double")))),
+        "magnitude": F.floor(F.log2(1 + F.abs(or_zero(amount)))),
     }
 
 
 def features() -> list[Column]:
-    """What a feed row lacks, whether it came on time, and its amount in powers of two."""
+    """What a feed row lacks, whether it came on time, and how large the order is."""
     return [value.cast("tinyint").alias(name) for name, value in _feature_values().items()]
 
 
@@ -46,8 +51,8 @@ class ResendModel:
     def fit(cls, orders: DataFrame) -> ResendModel:
         """Learn the boolean column ``resent``. Without any orders, every score is one half.
 
-        The features can only take a few thousand combinations. One pass counts the orders in each,
-        and the optimizer then iterates over those weighted cells instead of over all orders.
+        The features take at most some ten thousand combinations. One pass counts the orders in
+        each, and the optimizer then iterates over those weighted cells instead of all orders.
         """
         names = list(_feature_values())
         counted = orders.groupBy(F.col("resent").cast("double").alias("label"), *names).count()

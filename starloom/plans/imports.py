@@ -72,7 +72,7 @@ def consolidate_mart(
         materialize(conform(wide, star.stage)),
         also=[lambda: warehouse.appended(fact_quarantine(star), skipped)],
     )
-    return Load(warehouse, replace(load.after, star=star), load.changed)
+    return replace(load, before=warehouse, after=replace(load.after, star=star))
 
 
 def _refuse_shared_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

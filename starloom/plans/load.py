@@ -39,11 +39,12 @@ SideWrite = Callable[[], Edit]
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the warehouse before and after it, and the rows that it changed."""
+    """A finished load: the warehouse before and after it, what it changed, and from which rows."""
 
     before: Warehouse
     after: Warehouse
     changed: Mapping[str, DataFrame]
+    staged: DataFrame | None = None
 
     def changes(self, target: Dimension | Fact) -> DataFrame:
         """The inserted and updated rows, with the columns that ``changes.classify`` describes."""
@@ -108,7 +109,7 @@ def apply_changes(
         stored = draft.read(star.fact.table, with_file=True)
         facts = fact_changes(stored, staged, draft.members(), star)
         changed[star.fact.table.name] = materialize(facts)
-    return Load(warehouse, _publish(draft, changed, now), changed)
+    return Load(warehouse, _publish(draft, changed, now), changed, staged)
 
 
 def apply_fact_changes(

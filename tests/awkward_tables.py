@@ -132,7 +132,7 @@ def _inputs(draw: _Draws) -> dict[Table, list]:
 
 
 def _warehouse(draw: _Draws) -> dict[Table, list]:
-    """Versions and dates are stored twice, and products lack their unknown member."""
+    """Versions are stored twice, the unknown customer has an id, and products lack theirs."""
     days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 1), date(2023, 3, 12)]
     dates = [
         (key, day, day.month, day.strftime("%B"), (day.month + 2) // 3, day.year)
@@ -140,7 +140,7 @@ def _warehouse(draw: _Draws) -> dict[Table, list]:
     ]
     customers = [(key, *draw.customer()) for key in range(-2, 60) if key]
     return {
-        orders.DIM_CUSTOMER: [(0,), *customers],
+        orders.DIM_CUSTOMER: [(0, 4), *customers],
         orders.DIM_DATE: [(0,), (1, None, 5, "May", None, 2023), *dates],
         orders.DIM_PRODUCT: [(key, *draw.product()) for key in range(-1, 30) if key],
         orders.FACT_ORDER: [draw.fact(number) for number in range(-100, 100)],
