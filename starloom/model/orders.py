@@ -1,4 +1,8 @@
-"""The order star: customers, dates and products around one fact row per order."""
+"""The order star: customers, dates and products around one fact row per order.
+
+The text widths, and the table names and XML tags of the audit log, are those that existing order
+warehouses use. Tables and logs written here continue theirs.
+"""
 
 from __future__ import annotations
 

@@ -35,9 +35,9 @@ def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
 
 def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members, with the unknown member added if they lack it."""
-    present = members.where(F.col(dimension.key) == UNKNOWN_KEY).select(dimension.key).distinct()
-    seed = unknown_member(members.sparkSession, dimension)
-    return members.unionByName(seed.join(present, dimension.key, "left_anti"))
+    present = members.where(F.col(dimension.key) == UNKNOWN_KEY).groupBy().count()
+    seed = present.where("count = 0").select(unknown_key().alias(dimension.key))
+    return members.unionByName(conform(seed, dimension.table))
 
 
 def staged_value(dimension: Dimension, column: str) -> Column:

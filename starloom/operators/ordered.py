@@ -25,6 +25,7 @@ from starloom.runtime import checkpoint
 
 _PLACE = "_place"
 _SLICE = "_slice"
+_ALL = "_all"
 
 # monotonically_increasing_id() holds the partition above this many bits of row position.
 _POSITION_BITS = 33
@@ -71,7 +72,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.slices.drop(_PLACE, _SLICE)
+        return self.slices.drop(_PLACE, _SLICE, _ALL)
 
     def running_sum(self, **values: Column) -> OrderedGroups:
         """Add each value's sum over the group up to and including the row. Null counts as 0."""
@@ -117,7 +118,7 @@ class OrderedGroups:
         """``fold`` within each slice, and ``combine`` that with the fold of the other slices."""
         edges = self._edge_groups([whole_slice(values[name]).alias(name) for name in values])
         other_slices = (
-            Window.partitionBy(F.struct(F.lit(0), *self.keys))
+            Window.partitionBy(*self.keys)
             .orderBy(direction(_SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -160,6 +161,8 @@ def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> OrderedGroups:
     """Sort ``rows`` by ``order`` within ``keys``. Null is a key, and no keys mean one group."""
+    if not keys:
+        return OrderedGroups(_sorted_slices(rows.withColumn(_ALL, F.lit(0)), order), (_ALL,))
     return OrderedGroups(_sorted_slices(rows, [*keys, *order]), tuple(keys))
 
 
@@ -177,7 +180,9 @@ def as_of_join(
     )
     timeline = events.unionByName(beginnings, allowMissingColumns=True)
     is_event = F.col("_begins").isNull()
-    ordered = ordered_groups(timeline, [key], [at, is_event, f"_begins.{tie_break}"])
+    # A range sort cannot cut between equal rows, so the hash parts events of one moment.
+    order = [at, is_event, f"_begins.{tie_break}", F.hash(*events.columns)]
+    ordered = ordered_groups(timeline, [key], order)
     matched = ordered.preceding(_state=F.col("_begins")).rows.where(is_event)
     return matched.select(*events.columns, "_state.*")
 

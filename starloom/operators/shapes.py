@@ -33,7 +33,7 @@ def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a way that lets the optimizer drop joins with them."""
-    return conform(spark.range(0), table).limit(0)
+    return conform(spark.range(0), table).where("false")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -143,7 +143,7 @@ def _warehouse(draw: _Draws) -> dict[Table, list]:
         orders.DIM_CUSTOMER: [(0, 4), *customers],
         orders.DIM_DATE: [(0,), (1, None, 5, "May", None, 2023), *dates],
         orders.DIM_PRODUCT: [(key, *draw.product()) for key in range(-1, 30) if key],
-        orders.FACT_ORDER: [draw.fact(number) for number in range(-100, 100)],
+        orders.FACT_ORDER: [(*draw.fact(n), draw.maybe(b"ab", 0.7)) for n in range(-100, 100)],
         CHANGE_AUDIT: [draw.audit_entry(BIG + 3 * index) for index in range(500)],
     }
 

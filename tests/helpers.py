@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -115,5 +116,12 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(rows) -> None:
+    """The plan pairs no rows without a key, sorts nothing in one task, and runs no Python."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    unscalable = r"NestedLoop|Cartesian|EvalPython|InPandas|Sort \[.*\n.*Exchange SinglePartition"
+    assert not re.findall(unscalable, plan)
+
+
 def files_under(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}

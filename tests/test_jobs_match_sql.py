@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from starloom.jobs.catalog import all_jobs
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_scalable
 
 JOBS = all_jobs()
 
@@ -47,4 +47,6 @@ def test_on_typical_tables(spark, medium_dir, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+    result = JOBS[name](spark, awkward_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, awkward_dir, sql_of(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.jobs import feed_history, reports
@@ -12,9 +13,10 @@ from starloom.model.orders import CHANGE_FEED, FACT_ORDER, ORDER_STAR, STAGE
 from starloom.operators.facts import fact_changes
 from starloom.operators.joins import lookup, narrowed, salted_lookup
 from starloom.operators.screening import accepted_rows
+from starloom.plans.backlog import load_feed
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import open_tables, read_table
-from tests.helpers import bag, final_plan, frame, settings, tuples
+from tests.helpers import assert_scalable, bag, final_plan, frame, settings, tuples
 
 ANY_SKEW_COUNTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -84,6 +86,20 @@ def test_a_small_change_set_narrows_the_stored_tables_before_any_shuffle(spark,
     assert bag(from_narrowed) == bag(changes())
 
 
+def test_all_that_a_load_writes_is_planned_to_scale(spark, shop, small_dir, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    load_feed(shop, read_table(spark, small_dir, CHANGE_FEED))
+    assert len(written) > len(ORDER_STAR.targets)
+    for rows in written:
+        assert_scalable(rows)
+
+
 def test_scans_read_only_the_columns_that_are_needed(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plans = [

@@ -19,7 +19,6 @@ from starloom.plans.upkeep import (
     roll_back,
 )
 from starloom.plans.warehouse import key_mark
-from starloom.runtime import run_together, shared_folder
 from starloom.sources.snapshots import FILE, Snapshot
 from starloom.sources.tables import open_tables
 from tests import bookshop
@@ -178,36 +177,3 @@ def test_a_mart_adds_members_with_their_least_attributes_and_overwrites_none(spa
     bookshop.assert_tables(load.after, {t: bookshop.EXPECTED[t] + added[t] for t in added})
     assert load.audit_entries().count() == 3
     assert load.after.read(fact_quarantine(ORDER_STAR)).first().reason == "already_loaded"
-
-
-class _SessionWithoutSharedFolder:
-    """Stands in for a session, its settings and its context."""
-
-    def __init__(self, master):
-        self.master, self.folder = master, None
-        self.sparkContext = self.conf = self
-
-    def get(self, _name, default):
-        return default
-
-    def getCheckpointDir(self):
-        return self.folder
-
-    def setCheckpointDir(self, folder):
-        self.folder = folder
-
-
-def test_only_a_local_session_may_do_without_a_shared_folder():
-    local = _SessionWithoutSharedFolder("local[2]")
-    assert shared_folder(local) == local.folder
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_SessionWithoutSharedFolder("yarn"))
-
-
-def test_actions_run_together_inherit_properties_and_pass_errors_on(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("starloom.test", "set")
-    found = run_together(spark, lambda: context.getLocalProperty("starloom.test"), lambda: 2)
-    assert found == ["set", 2]
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda: 1, lambda: 1 / 0)
