@@ -14,13 +14,14 @@ from starloom.functions.money import or_zero, total
 from starloom.functions.times import month_start, seconds_between
 from starloom.jobs.common import VERSION_COLUMNS, median_batch, with_natural_id
 from starloom.model.orders import CHANGE_FEED, CUSTOMER, FACT_ORDER, PRODUCT
-from starloom.model.specs import MONEY_TOTAL, Dimension
+from starloom.model.specs import Dimension
 from starloom.operators.constraints import lacks_any
 from starloom.operators.dimensions import lookup_versions, offers
 from starloom.operators.ordered import exact_quantiles
 from starloom.operators.picks import latest
 from starloom.operators.screening import accepted_images, accepted_rows
-from starloom.operators.shapes import one_row_each, union_all
+from starloom.operators.shapes import union_all
+from starloom.operators.summaries import bookings, signed
 from starloom.runtime import checkpoint, materialize
 from starloom.sources.tables import read_table, read_tables
 
@@ -102,23 +103,17 @@ def order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("previous", F.lag("entry").over(_order_history()))
         .where(F.col("batch_id").isNotNull() & differs(F.col("previous"), F.col("entry")))
     )
-    sides = one_row_each(
-        {"books": F.lit(True), "side": F.col("entry")},
-        {"books": F.lit(False), "side": F.col("previous")},
-    )
-    books = F.col("books")
-    bookings, reversals = (total(F.when(side, F.col("amount"))) for side in (books, ~books))
+    books = F.col("sign") > 0
+    changes = moves.select("batch_id", "entry.*", "previous")
     return (
-        moves.select("batch_id", sides)
-        .where(F.col("side").isNotNull())
-        .select("batch_id", "books", "side.*")
+        bookings(changes, "order_month", "amount", keep=["batch_id"])
         .groupBy("batch_id", "order_month")
         .agg(
             F.count_if(books).alias("booked_orders"),
-            bookings.alias("booked_amount"),
+            total(F.when(books, F.col("amount"))).alias("booked_amount"),
             F.count_if(~books).alias("reversed_orders"),
-            reversals.alias("reversed_amount"),
-            (bookings - reversals).cast(MONEY_TOTAL).alias("net_amount"),
+            total(F.when(~books, F.col("amount"))).alias("reversed_amount"),
+            total(signed("amount")).alias("net_amount"),
         )
     )
 

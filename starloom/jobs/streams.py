@@ -112,7 +112,10 @@ def stream_new_price_alerts(
 def stream_audit_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the audit log and keep sliding weekly counts of inserts and overwrites per table."""
+    """Follow the audit log and keep sliding weekly counts of inserts and overwrites per table.
+
+    For a warehouse's log, ``data_dir`` is the folder that ``followers.publish_audit`` fills.
+    """
     root = output_path(spark, output_dir)
     audit = stream_table(spark, data_dir, CHANGE_AUDIT)
     monitors.start_audit_monitor(audit, root).awaitTermination()

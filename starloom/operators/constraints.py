@@ -14,7 +14,7 @@ from starloom.model.specs import Dimension, Star, Table
 from starloom.operators.coercion import domain_problems
 from starloom.operators.facts import Members
 from starloom.operators.joins import lookup
-from starloom.operators.shapes import one_row_each, union_all
+from starloom.operators.shapes import conform, one_row_each, union_all
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -122,6 +122,15 @@ def violation_counts(star: Star, read: Callable[[Table], DataFrame]) -> DataFram
     )
 
 
+def declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """Select the table's columns. Raise ``ConstraintViolation`` if one is absent or mistyped."""
+    given = dict(rows.dtypes)
+    lacking = [f"{f.name} {f.type}" for f in table.fields if given.get(f.name) != f.type]
+    if lacking:
+        raise ConstraintViolation(f"rows for {table.name} need the columns {', '.join(lacking)}")
+    return conform(rows, table)
+
+
 def forbid(violations: DataFrame, what: str) -> None:
     """Raise ``ConstraintViolation``, quoting a few of the rows, unless there are none."""
     examples = violations.take(_EXAMPLES_IN_ERROR)

@@ -4,9 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.shapes import one_row_each
+
+
+def bookings(changes: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Book each changed row's ``columns`` with ``sign`` 1, and reverse what it was with -1.
+
+    What it was is in the struct ``previous``, which is null for a new row. The ``keep`` columns
+    are the same in both entries.
+    """
+    now = {**{column: F.col(column) for column in columns}, "sign": F.lit(1)}
+    before = {column: F.col(f"previous.{column}") for column in columns}
+    before["sign"] = F.when(F.col("previous").isNotNull(), -1)
+    return changes.select(*keep, one_row_each(now, before)).dropna(subset="sign")
+
+
+def signed(value: Column | str) -> Column:
+    """A value of a row of ``bookings``, negated if the row is a reversal."""
+    return F.when(F.col("sign") > 0, F.positive(value)).otherwise(F.negative(value))
+
 
 def add_up(summary: DataFrame, deltas: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add signed ``deltas`` to the summary's other columns. Groups whose ``count`` is 0 go."""

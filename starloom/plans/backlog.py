@@ -18,6 +18,7 @@ from starloom.errors import ConstraintViolation
 from starloom.model.specs import LOADED_BATCHES, Field, Star, Table
 from starloom.operators.changes import BATCH
 from starloom.operators.coercion import coerce
+from starloom.operators.constraints import declared_columns
 from starloom.operators.screening import accepted_in, refused_in, screen
 from starloom.plans.load import Gate, Load, SideWrite, apply_changes
 from starloom.plans.warehouse import Warehouse
@@ -62,8 +63,10 @@ def load_feed(
     """Load all of the feed's pending batches in ascending order.
 
     Batches that are loaded already are skipped whole. A batch that turns up after higher ones
-    were loaded is not lost: it is applied on top of them.
+    were loaded is not lost: it is applied on top of them. The rows must have the columns and types
+    of ``warehouse.star.feed``.
     """
+    feed = declared_columns(feed, warehouse.star.feed)
 
     def load(current: Warehouse, batch_ids: list[int]) -> Load:
         return load_batches(current, feed, batch_ids, now=now, gate=gate)
@@ -90,7 +93,7 @@ def load_landed(
     def load(current: Warehouse, batch_ids: list[int]) -> Load:
         pending = [folders[batch_id] for batch_id in batch_ids]
         # Text is slow to parse and is needed several times, so it is parsed once.
-        records = materialize(landing.read_records(spark, landing_dir, pending, table))
+        records = checkpoint(landing.read_records(spark, landing_dir, pending, table))
         unreadable = landing.unreadable(records, table)
         also = [lambda: current.appended(landing.UNREADABLE_RECORDS, unreadable)]
         feed = landing.readable(records, table)

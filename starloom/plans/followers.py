@@ -1,8 +1,8 @@
-"""Stored results that follow the order warehouse: a monthly summary and a flat export.
+"""Stored results that follow the order warehouse: a monthly summary, a flat export, the log.
 
-Each lives in a folder of its own and records which warehouse state it shows. Given the next
-load it is updated from that load's changes. If it has missed a load it is rebuilt, and if it has
-seen the load already nothing happens, so a refresh can always be repeated.
+Each lives in a folder of its own and records which warehouse state it shows. Given the next load,
+the summary and the export are updated from that load's changes. One that has missed a load is
+rebuilt, and one that has seen it already stays as it is, so a refresh can always be repeated.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from starloom.functions.compare import any_of, differs
 from starloom.functions.money import total
 from starloom.functions.times import month_start
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDERS, PRODUCT
-from starloom.model.specs import MONEY, MONEY_TOTAL, Table, plain_table
+from starloom.model.specs import CHANGE_AUDIT, MONEY, MONEY_TOTAL, Table, plain_table
 from starloom.operators.joins import lookup
-from starloom.operators.shapes import one_row_each
-from starloom.operators.summaries import add_up
+from starloom.operators.summaries import add_up, bookings, signed
 from starloom.plans.load import Load
 from starloom.plans.views import orders_with, star_rows
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import Warehouse, key_mark
+from starloom.runtime import materialize
+from starloom.sources import files
 from starloom.sources.snapshots import Edit, Snapshot
 
 MONTHLY_REVENUE = plain_table(
@@ -71,7 +72,13 @@ def refresh_revenue(store: Snapshot, load: Load) -> Snapshot:
         return store
     if shown != load.before.fingerprint:
         return summarize_revenue(store, load.after)
-    deltas = _restatement_deltas(load).unionByName(_state_overwrite_deltas(load))
+    entries = _restatements(load).unionByName(_state_overwrites(load))
+    deltas = entries.select(
+        month_start("datetime_utc").alias("order_month"),
+        "state_province",
+        F.col("sign").alias("orders"),
+        signed("amount").alias("revenue"),
+    )
     groups = ["order_month", "state_province"]
     summary = add_up(store.read(MONTHLY_REVENUE), deltas, groups, "orders")
     return _publish(store, MONTHLY_REVENUE, load.after, store.replaced(MONTHLY_REVENUE, summary))
@@ -100,6 +107,23 @@ def refresh_export(store: Snapshot, load: Load) -> Snapshot:
     return _publish(store, STAR_EXPORT, load.after, notice, _add_months(others, rows))
 
 
+def publish_audit(store: Snapshot, warehouse: Warehouse) -> Snapshot:
+    """Add the new audit entries to ``change_audit.parquet`` in the store, for streams to follow.
+
+    A file stream on the warehouse's own folders would also see the entries of loads that failed.
+    """
+    folder = f"{store.root}/{CHANGE_AUDIT.name}.parquet"
+    published = store.marks.get(key_mark(CHANGE_AUDIT))
+    is_new = F.lit(True) if published is None else F.col("audit_seq") > published
+    entries = warehouse.read(CHANGE_AUDIT).where(is_new)
+    if files.exists(store.spark, folder):
+        # An attempt that stopped before its commit may have added some of them.
+        present = store.spark.read.schema(CHANGE_AUDIT.ddl).parquet(folder).where(is_new)
+        entries = entries.join(present, "audit_seq", "left_anti")
+    entries.write.mode("append").parquet(folder)
+    return store.commit(marks={key_mark(CHANGE_AUDIT): warehouse.last_key(CHANGE_AUDIT)})
+
+
 def affected_orders(load: Load) -> DataFrame:
     """The orders whose report row a load changed, with their months before and after.
 
@@ -116,7 +140,7 @@ def affected_orders(load: Load) -> DataFrame:
     for dimension in (CUSTOMER, PRODUCT):
         overwritten = load.changes(dimension).where(~F.col("is_new"))
         flags = overwritten.select(dimension.key, F.lit(True).alias(dimension.name))
-        facts = lookup(facts, flags, dimension.key)
+        facts = lookup(facts, materialize(flags), dimension.key)
     relabelled = (
         facts.where(any_of(F.col(dimension.name) for dimension in (CUSTOMER, PRODUCT)))
         .join(loaded, "order_number", "left_anti")
@@ -130,35 +154,20 @@ def affected_orders(load: Load) -> DataFrame:
     return loaded.unionByName(relabelled)
 
 
-def _restatement_deltas(load: Load) -> DataFrame:
+def _restatements(load: Load) -> DataFrame:
     """Book each changed fact and reverse its old image, both under the states after the load."""
+    entries = bookings(load.changes(ORDERS), "customer_key", "datetime_utc", "amount")
+    states = load.after.read(DIM_CUSTOMER).select("customer_key", "state_province")
+    return lookup(entries, states, "customer_key")
 
-    def image(prefix: str, sign: Column) -> dict[str, Column]:
-        return {
-            "customer_key": F.col(f"{prefix}customer_key"),
-            "order_month": month_start(f"{prefix}datetime_utc"),
-            "orders": sign,
-            "revenue": F.col(f"{prefix}amount") * sign.cast("decimal(1,0)"),
-        }
-
-    reversal = image("previous.", F.when(~F.col("is_new"), -1))
-    entries = load.changes(ORDERS).select(one_row_each(image("", F.lit(1)), reversal))
-    placed = lookup(entries.dropna(subset="orders"), load.after.read(DIM_CUSTOMER), "customer_key")
-    return placed.select(*MONTHLY_REVENUE.columns)
 
-
-def _state_overwrite_deltas(load: Load) -> DataFrame:
+def _state_overwrites(load: Load) -> DataFrame:
     """Move all earlier facts of a member whose state was overwritten to its new state."""
-    old_state, new_state = F.col("previous.state_province"), F.col("state_province")
-    moved = (
-        load.changes(CUSTOMER)
-        .where(~F.col("is_new") & differs(old_state, new_state))
-        .select("customer_key", old_state.alias("old_state"), new_state.alias("new_state"))
-    )
-    facts = lookup(load.before.read(FACT_ORDER), moved, "customer_key", how="inner")
-    leave = {"state_province": F.col("old_state"), "orders": F.lit(-1), "revenue": -F.col("amount")}
-    join = {"state_province": F.col("new_state"), "orders": F.lit(1), "revenue": F.col("amount")}
-    return facts.select(month_start("datetime_utc").alias("order_month"), one_row_each(leave, join))
+    moved = ~F.col("is_new") & differs(F.col("previous.state_province"), F.col("state_province"))
+    states = bookings(load.changes(CUSTOMER).where(moved), "state_province", keep=["customer_key"])
+    facts = load.before.read(FACT_ORDER).select("customer_key", "datetime_utc", "amount")
+    # Once Spark can see how few the members are, it does not shuffle the facts to find theirs.
+    return lookup(facts, materialize(states), "customer_key", how="inner")
 
 
 def _month_label(time: str) -> Column:

@@ -33,7 +33,7 @@ _DIALECT = {
 }
 
 # A file whose values may span lines cannot be split among tasks, so files are kept moderate.
-_RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_FILE = 250_000
 
 _BATCH_FOLDER = re.compile(r"batch_id=(-?[0-9]+)")
 _MALFORMED = "malformed_record"

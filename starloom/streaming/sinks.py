@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LENDING = Lock()
 
 _LAST_EPOCH = "last_micro_batch"
 
@@ -75,11 +77,12 @@ def start_upserts(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks. A query copies them when it starts."""
-    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _LENDING:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

@@ -7,7 +7,7 @@ to a stored table that serves as the state. Rows may arrive in any order and are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +17,7 @@ from starloom.model.specs import MONEY, MONEY_TOTAL, plain_table
 from starloom.operators.joins import lookup, narrowed
 from starloom.operators.picks import earliest, latest
 from starloom.operators.screening import accepted_images
-from starloom.operators.shapes import one_row_each
-from starloom.operators.summaries import add_up
+from starloom.operators.summaries import add_up, bookings, signed
 from starloom.runtime import materialize, run_together
 from starloom.sources.snapshots import FILE, Edit, Snapshot
 from starloom.streaming.sinks import start_into_store
@@ -75,10 +74,10 @@ def start_wait_tracker(feed: DataFrame, store_dir: str, every: str | None = None
 
 
 def _with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each order's stored row as ``stored``. A small micro-batch shuffles none of the state."""
+    """Add each order's stored row as ``previous``, and the file that holds it."""
     relevant = narrowed(stored, arrived, "order_number", clustered=True)
-    packed = relevant.select("order_number", F.struct(*stored.columns).alias("stored"))
-    return arrived.join(packed, "order_number", "left").withColumn(FILE, F.col(f"stored.{FILE}"))
+    packed = relevant.select("order_number", F.struct(*stored.columns).alias("previous"))
+    return arrived.join(packed, "order_number", "left").select("*", f"previous.{FILE}")
 
 
 def _book_orders(store: Snapshot, rows: DataFrame) -> list[Edit]:
@@ -91,23 +90,19 @@ def _book_orders(store: Snapshot, rows: DataFrame) -> list[Edit]:
         F.col("customer_id").isNull().alias("no_customer"),
     )
     arrived = materialize(latest(images, ["order_number"], "batch_id"))
-    batch, stored_batch = F.col("batch_id"), F.col("stored.batch_id")
-    sent_earlier = (batch == stored_batch) & (F.col("feed_seq") < F.col("stored.feed_seq"))
+    batch, stored_batch = F.col("batch_id"), F.col("previous.batch_id")
+    sent_earlier = (batch == stored_batch) & (F.col("feed_seq") < F.col("previous.feed_seq"))
     compared = _with_stored(arrived, store.read(COUNTED_ORDERS, with_file=True))
     winners = materialize(
         compared.where(stored_batch.isNull() | (batch > stored_batch) | sent_earlier)
     )
 
-    def entry(prefix: str, sign: Column) -> dict[str, Column]:
-        return {
-            "order_date": F.col(f"{prefix}order_date"),
-            "orders": sign,
-            "revenue": F.col(f"{prefix}amount") * sign.cast("decimal(1,0)"),
-            "unknown_customer_orders": F.col(f"{prefix}no_customer").cast("int") * sign,
-        }
-
-    reversal = entry("stored.", F.when(stored_batch.isNotNull(), -1))
-    deltas = winners.select(one_row_each(entry("", F.lit(1)), reversal)).dropna(subset="orders")
+    deltas = bookings(winners, "order_date", "amount", "no_customer").select(
+        "order_date",
+        F.col("sign").alias("orders"),
+        signed("amount").alias("revenue"),
+        signed(F.col("no_customer").cast("int")).alias("unknown_customer_orders"),
+    )
     daily = add_up(store.read(DAILY_REVENUE), deltas, ["order_date"], "orders")
     return run_together(
         store.spark,
@@ -127,7 +122,7 @@ def _track(store: Snapshot, rows: DataFrame) -> list[Edit]:
     )
     waits = materialize(
         _with_stored(arrived, store.read(WAITING_ORDERS, with_file=True))
-        .select("order_number", F.least("opened_at", "stored.opened_at").alias("opened_at"), FILE)
+        .select("order_number", F.least("opened_at", "previous.opened_at").alias("opened_at"), FILE)
         .dropna(subset="opened_at")
     )
     sightings = store.preview(sighted).read(CUSTOMER_SIGHTINGS)

@@ -147,6 +147,12 @@ def test_rows_without_a_batch_stop_the_load(spark, new_shop):
         load_feed(new_shop, frame(spark, CHANGE_FEED, [{"feed_seq": 1, **order(1)}]))
 
 
+def test_a_feed_of_other_types_is_refused_rather_than_converted(spark, shop):
+    feed = frame(spark, CHANGE_FEED, bookshop.as_feed(bookshop.BATCHES))
+    with pytest.raises(ConstraintViolation, match="order_number bigint"):
+        load_feed(shop, feed.withColumn("order_number", feed.order_number.cast("string")))
+
+
 def test_a_failed_load_publishes_nothing_and_keeps_the_stage(spark, shop):
     row = order(30, (900, "Name F", *bookshop.OAK))
     staged = stage_rows(shop, frame(spark, STAGE, [row]))

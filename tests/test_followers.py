@@ -6,8 +6,9 @@ from posixpath import basename
 
 import pytest
 
-from starloom import Warehouse, process_stage, stage_rows
+from starloom import CommitConflict, Warehouse, process_stage, stage_rows
 from starloom.model.orders import STAGE
+from starloom.model.specs import CHANGE_AUDIT
 from starloom.plans import followers
 from starloom.plans.followers import EXPORT_CHANGES, MONTHLY_REVENUE, STAR_EXPORT
 from starloom.sources.snapshots import Snapshot
@@ -39,6 +40,16 @@ def test_a_refresh_equals_a_rebuild(spark, load, new_shop, tmp_path, build, refr
     assert bag(refresh(built("behind", new_shop), load).read(table)) == expected
 
 
+def test_each_audit_entry_is_published_once_even_if_an_attempt_fails(spark, load, tmp_path):
+    outdated = Snapshot.open(spark, str(tmp_path))
+    store = followers.publish_audit(outdated, load.before)
+    with pytest.raises(CommitConflict):
+        followers.publish_audit(outdated, load.after)
+    followers.publish_audit(store, load.after)
+    published = spark.read.parquet(str(tmp_path / "change_audit.parquet"))
+    assert bag(published) == bag(load.after.read(CHANGE_AUDIT))
+
+
 def test_the_export_keeps_untouched_months_and_loses_emptied_ones(spark, shop, tmp_path):
     before = followers.export_star(Snapshot.open(spark, str(tmp_path / "export")), shop)
     rows = [order(3), order(30, time="2014-02-28 10:00")]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from starloom.jobs.catalog import all_jobs
-from tests.helpers import assert_matches_sql, assert_scalable
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, assert_scalable
 
 JOBS = all_jobs()
 
@@ -40,13 +41,30 @@ def test_no_job_goes_without_sql_by_accident():
     assert {name for name in JOBS if sql_of(name) is None} == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_tables(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), medium_dir, sql_of(name))
+def compare(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, data_dir, sql_of(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir):
+    """The selected comparisons, run several at a time: on small tables each leaves cores idle."""
+    cluster_like = spark.newSession()
+    for setting, value in LIKE_A_CLUSTER.items():
+        cluster_like.conf.set(setting, value)
+    inputs = {"typical": (spark, medium_dir), "awkward": (cluster_like, awkward_dir)}
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(kind, name): pool.submit(compare, *inputs[kind], name) for kind, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_scalable(result)
-    assert_matches_sql(result, awkward_dir, sql_of(name))
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
+def test_job_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

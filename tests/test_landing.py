@@ -10,7 +10,7 @@ from starloom import Warehouse
 from starloom.jobs.loads import load_landed_files
 from starloom.model.orders import CHANGE_FEED
 from starloom.model.specs import CHANGE_AUDIT
-from starloom.runtime import materialize
+from starloom.runtime import checkpoint
 from starloom.sources import landing
 from tests import awkward_tables, bookshop
 from tests.helpers import bag, frame, tuples
@@ -23,7 +23,7 @@ HEADER = ",".join(column for column in CHANGE_FEED.columns if column != "batch_i
 
 def read_all(spark, folder):
     folders = list(landing.batch_folders(spark, str(folder)).values())
-    return materialize(landing.read_records(spark, str(folder), folders, CHANGE_FEED))
+    return checkpoint(landing.read_records(spark, str(folder), folders, CHANGE_FEED))
 
 
 def write_file(folder, batch_id, *lines, line_end="\n"):
