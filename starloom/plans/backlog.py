@@ -116,12 +116,9 @@ def load_batches(
     logger.info("loading batches %s into %s", batch_ids, warehouse.root)
     feed = feed.where(F.col(BATCH).isin(*batch_ids))
     screened = materialize(screen(feed, star.stage))
-    record = _as_rows(warehouse, batch_ids).withColumn(
-        "warehouse_version", F.lit(warehouse.version + 1)
-    )
     bookkeeping = [
         lambda: _quarantine(warehouse, star, screened, feed),
-        lambda: warehouse.appended(LOADED_BATCHES, record),
+        lambda: _record(warehouse, batch_ids),
     ]
     staged = coerce(accepted_in(screened), star.stage)
     return apply_changes(warehouse, staged, also=[*bookkeeping, *also], now=now, gate=gate)
@@ -142,12 +139,21 @@ def _quarantine(store: Snapshot, star: Star, screened: DataFrame, feed: DataFram
     return store.appended(feed_quarantine(star), refused_in(screened, feed, star.stage))
 
 
+def _record(warehouse: Warehouse, batch_ids: Sequence[int]) -> Edit:
+    """Every load reads this small table, so it is rewritten whole and stays in one piece."""
+    version = F.lit(warehouse.version + 1)
+    added = _as_rows(warehouse, batch_ids).withColumn("warehouse_version", version)
+    loaded = warehouse.read(LOADED_BATCHES).unionByName(added)
+    return warehouse.replaced(LOADED_BATCHES, loaded.hint("rebalance"))
+
+
 def _work_off(
     warehouse: Warehouse,
     offered: DataFrame,
     batches_per_commit: int,
     load: Callable[[Warehouse, list[int]], Load],
 ) -> Warehouse:
+    """Call ``load`` with the next pending ids of the ``offered`` batches until none are left."""
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
     while batch_ids := pending_batches(warehouse, offered, batches_per_commit):

@@ -63,7 +63,8 @@ def drop_redeliveries(feed: DataFrame) -> DataFrame:
     """In update mode, pass each distinct row on once, however far apart its copies arrive.
 
     ``dropDuplicates`` would shuffle a flood of copies to one task, whereas an aggregation combines
-    them first. The current time is fixed per micro-batch, so a row is new if it has just one.
+    them first. Spark fixes the current time per micro-batch, also on a replay, so a row is new if
+    all its sightings bear the same time.
     """
     stamped = feed.withColumn("_seen", F.current_timestamp())
     sightings = stamped.groupBy(*feed.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))

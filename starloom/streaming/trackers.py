@@ -81,6 +81,7 @@ def _with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _book_orders(store: Snapshot, rows: DataFrame) -> list[Edit]:
+    """Let each order's best new row challenge its counted one, and book the difference."""
     images = accepted_images(rows).select(
         "order_number",
         "batch_id",
@@ -112,6 +113,7 @@ def _book_orders(store: Snapshot, rows: DataFrame) -> list[Edit]:
 
 
 def _track(store: Snapshot, rows: DataFrame) -> list[Edit]:
+    """Work the wait out afresh for each order in the micro-batch that has or gets one."""
     no_customer = F.col("customer_id").isNull()
     named = earliest(rows.where(~no_customer), ["order_number", "received_at"], "feed_seq")
     opening = F.min(F.when(no_customer, F.col("received_at"))).alias("opened_at")
@@ -125,7 +127,8 @@ def _track(store: Snapshot, rows: DataFrame) -> list[Edit]:
         .select("order_number", F.least("opened_at", "previous.opened_at").alias("opened_at"), FILE)
         .dropna(subset="opened_at")
     )
-    sightings = store.preview(sighted).read(CUSTOMER_SIGHTINGS)
+    all_sightings = store.preview(sighted).read(CUSTOMER_SIGHTINGS)
+    sightings = narrowed(all_sightings, waits, "order_number", clustered=True)
     endings = (
         lookup(sightings, waits.drop(FILE), "order_number", how="inner")
         .where(F.col("received_at") > F.col("opened_at"))
