@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations, product
 from math import ceil
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.operators.changes import MergeRule, changed_rows
 from starloom.operators.components import connected_components
 from starloom.operators.ordered import as_of_join, exact_quantiles, number_rows, ordered_groups
 from starloom.operators.similarity import close_pairs
@@ -29,6 +31,39 @@ def readings(spark):
     return frame_of(spark, rows, key="bigint", at="bigint", value="bigint")
 
 
+@pytest.mark.parametrize("folded", [frozenset(), frozenset({"version", "a", "b"})])
+@pytest.mark.parametrize("triggers", [("a", "b"), ("a",), ()])
+def test_many_batches_at_once_equal_one_after_the_other(spark, triggers, folded):
+    def compared(row, *columns):
+        values = ((row[column], column in folded) for column in columns)
+        return tuple(v.rstrip(" ").lower() if v and fold else v for v, fold in values)
+
+    def distinct_rows():
+        texts = (dict(zip(["version", "a", "b"], draw.choices(pool, k=3))) for _ in range(40))
+        rows = ({"id": draw.randrange(20), **values} for values in texts)
+        return {compared(row, "id", "version"): row for row in rows}
+
+    draw, pool = random.Random(7), ["x", "X ", "y", None]
+    stored, batches = distinct_rows(), [distinct_rows() for _ in range(5)]
+    current, changed_in = dict(stored), defaultdict(list)
+    for batch_id, images in enumerate(batches):
+        for identity, image in images.items():
+            old = current.get(identity)
+            if old is None or compared(old, *triggers) != compared(image, *triggers):
+                current[identity] = (old or image) | {"a": image["a"], "b": image["b"]}
+                changed_in[identity].append(batch_id)
+
+    types = {"id": "bigint", "version": "string", "a": "string", "b": "string"}
+    sent = [row | {"batch_id": n} for n, images in enumerate(batches) for row in images.values()]
+    found = changed_rows(
+        frame_of(spark, stored.values(), **types),
+        frame_of(spark, sent, batch_id="bigint", **types),
+        MergeRule(("id", "version"), ("a", "b"), triggers, folded),
+    )
+    expected = [(*current[row].values(), row not in stored, ids) for row, ids in changed_in.items()]
+    assert bag(found.drop("previous")) == bag(expected)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_rows_are_numbered_in_order_whatever_their_partitions(readings, partitions):
     numbered, last = number_rows(readings.repartition(partitions), [F.desc("at")], "n", after=2**60)
