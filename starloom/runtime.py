@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -25,6 +29,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders written so far in the innermost ``temporary_scratch`` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,16 +69,44 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit in bytes, which is negative if it forbids broadcast joins."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate. For a stored table it is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate puts the rows under the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``checkpoint`` and ``materialize`` write inside the block when it ends.
+
+    No frame made in the block may be read afterwards.
+    """
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            files.delete_folder(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _scratch_folders.get([]).append(folder.get())
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -81,10 +116,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     then prunes columns and picks joins by the table's real size instead of an estimate. It is
     written without dictionaries, which is faster and keeps that size close to the one in memory.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows, _new_scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and delete the tables that it wrote on the way."""
+    folder = _new_scratch_folder(spark)
+    with temporary_scratch(spark):
+        return _write_scratch(build(), folder)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    folder = scratch_path(spark, "rows")
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -94,5 +144,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     error is raised once the others have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

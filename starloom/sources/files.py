@@ -63,15 +63,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a file appear with all its text at once. Return false if the path is taken."""
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Only for folders that this run has made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. It is an error if the path is taken."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear with all its text at once. Return false if the path is taken."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    create_bytes(spark, draft.toString(), text.encode())
     if not system.exists(location) and system.rename(draft, location):
         return True
     system.delete(draft, False)
