@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import StarloomError
 from starloom.jobs.catalog import all_jobs
-from starloom.model.orders import CHANGE_FEED, ORDER_ENTRIES, ORDER_STAR
-from starloom.model.specs import LOADED_BATCHES
+from starloom.model.orders import CHANGE_FEED, ORDER_ENTRIES
 from starloom.plans.backlog import load_feed, load_landed
 from starloom.plans.load import process_stage
 from starloom.plans.staging import stage_entries, stage_rows
-from starloom.plans.upkeep import compact, obsolete_folders, roll_back
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import build_session
 from starloom.sources.inbox import stream_inbox
 from starloom.sources.tables import open_tables
 from starloom.streaming.loader import start_load
 
-_TABLES = {table.name: table for table in (*ORDER_STAR.tables, LOADED_BATCHES)}
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
@@ -82,22 +78,6 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     start_load(feed, warehouse, every=options.every).awaitTermination()
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table that has come to consist of many small files."""
-    compact(Warehouse.open(spark, options.warehouse), _TABLES[options.table])
-
-
-def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Make an earlier version the current one again."""
-    roll_back(Warehouse.open(spark, options.warehouse), options.version)
-
-
-def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that the latest versions no longer need."""
-    for folder in obsolete_folders(Warehouse.open(spark, options.warehouse), options.keep):
-        print(folder)
-
-
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Query the warehouse's tables in Spark SQL."""
     Warehouse.open(spark, options.warehouse, options.version).register_views()
@@ -163,10 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, "warehouse", "inbox")
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    add("compact", _compact, "warehouse").add_argument("table", choices=_TABLES)
-    add("roll-back", _roll_back, "warehouse").add_argument("version", type=int)
-    add("obsolete", _obsolete, "warehouse").add_argument("--keep", type=int, default=10)
-
     sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument("--version", type=int, help="query an earlier commit")
 

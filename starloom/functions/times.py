@@ -6,7 +6,7 @@ time zone, which shifts them around daylight-saving changes. Interval arithmetic
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,15 +33,18 @@ def months_apart(start: Column | str, end: Column | str) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The UTC clock time that is so many microseconds after the start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def instant_to_utc(instant: Column) -> Column:
     """The UTC clock time of a zoned ``timestamp``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return from_epoch_micros(F.unix_micros(instant))
 
 
-def utc_literal(moment: datetime | None = None) -> Column:
-    """A fixed UTC time, by default the present. A naive ``moment`` is taken as UTC."""
+def epoch_micros(moment: datetime | None = None) -> int:
+    """The microseconds from 1970 to a time, by default the present. A naive one is taken as UTC."""
     moment = moment or datetime.now(timezone.utc)
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    epoch = datetime(1970, 1, 1, tzinfo=moment.tzinfo and timezone.utc)
+    return (moment - epoch) // timedelta(microseconds=1)

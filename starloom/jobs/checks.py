@@ -26,13 +26,14 @@ from starloom.model.orders import (
     PRODUCT,
     STAGE,
 )
+from starloom.model.side_tables import feed_quarantine
 from starloom.model.specs import CHANGE_AUDIT, UNKNOWN_KEY, Dimension
 from starloom.operators import constraints
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.facts import join_members
 from starloom.operators.joins import lookup
 from starloom.operators.shapes import one_row_each, union_all
-from starloom.plans.backlog import feed_quarantine, screen_feed
+from starloom.plans.backlog import screen_feed
 from starloom.runtime import run_together
 from starloom.sources.tables import open_tables, read_table
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starloom.functions.money import total
 from starloom.model.orders import ORDER_STAR
 from starloom.model.specs import Dimension, Star, Table
+from starloom.operators.ordered import number_rows
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import checkpoint, run_together, scratch_path
+from starloom.runtime import new_output_path, run_together
 from starloom.sources.snapshots import Snapshot
 from starloom.sources.tables import open_tables
 
@@ -21,7 +22,7 @@ VERSION_COLUMNS = ("natural_id", "address_line1", "postal_code", "price")
 
 
 def output_path(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or scratch_path(spark, "output")
+    return output_dir or new_output_path(spark)
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> Snapshot:
@@ -76,6 +77,5 @@ def order_position() -> Column:
 
 def median_batch(feed: DataFrame) -> int | None:
     """The lower median of the feed's distinct batch ids, or None for an empty feed."""
-    batch_ids = checkpoint(feed.select("batch_id").distinct())
-    count = batch_ids.count()
-    return batch_ids.orderBy("batch_id").offset((count - 1) // 2).first()[0] if count else None
+    batches, count = number_rows(feed.select("batch_id").distinct(), ["batch_id"], "rank")
+    return batches.where(F.col("rank") == (count + 1) // 2).first().batch_id if count else None

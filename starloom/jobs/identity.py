@@ -19,13 +19,14 @@ from starloom.model.orders import (
     ORDERS,
     STAGE,
 )
+from starloom.model.side_tables import removed_members
 from starloom.model.specs import CHANGE_AUDIT, Star
 from starloom.operators.components import connected_components
 from starloom.operators.dimensions import project
 from starloom.operators.joins import lookup
 from starloom.operators.shapes import union_all
 from starloom.operators.similarity import close_pairs
-from starloom.plans.upkeep import collapse_spellings, removed_members
+from starloom.plans.upkeep import collapse_spellings
 from starloom.runtime import checkpoint, materialize
 from starloom.sources.tables import open_tables, read_table, read_tables
 

@@ -25,6 +25,7 @@ from starloom.model.orders import (
 from starloom.model.specs import Table
 from starloom.operators.constraints import null_counts
 from starloom.operators.dimensions import staged_value, with_unknown_member
+from starloom.operators.joins import narrowed
 from starloom.operators.shapes import union_all
 from starloom.plans.backlog import load_feed, load_landed
 from starloom.plans.imports import consolidate_mart, insert_facts
@@ -186,8 +187,8 @@ def consolidate_legacy_mart(
     """
     mart = read_tables(spark, data_dir, LEGACY_FACT, LEGACY_CUSTOMER, LEGACY_PRODUCT)
     load = consolidate_mart(working_copy(spark, data_dir, output_dir, without=[STAGE]), *mart)
-    added = load.after.read_added(FACT_ORDER, since=load.before)
-    return added.join(load.staged, "order_number").select(
+    facts = narrowed(load.after.read(FACT_ORDER), load.staged, "order_number", clustered=True)
+    return facts.join(load.staged, "order_number").select(
         "order_number",
         "datetime_utc",
         "amount",

@@ -12,7 +12,7 @@ from starloom.model.orders import CHANGE_FEED, ORDER_STAR
 from starloom.model.specs import BATCH_AUDIT
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.shapes import union_all
-from starloom.plans.backlog import load_feed
+from starloom.plans.backlog import BATCHES_PER_COMMIT, load_feed
 from starloom.plans.load import apply_changes, process_stage
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import read_table
@@ -44,7 +44,7 @@ def retry_failed_load(
     retried = process_stage(Warehouse.open(spark, given.root))
     final = apply_changes(retried.after, retried.staged).after
 
-    logged = final.read_added(BATCH_AUDIT, since=given)
+    logged = final.logged_since(given)
     counts = []
     for target in ORDER_STAR.targets:
         entries = logged.where(F.col("table_name") == target.audit_name).select("change_type")
@@ -58,13 +58,13 @@ def retry_failed_load(
 def resume_feed_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stop a feed load when half its batches are committed and the rest half done; then restart.
+    """Stop a feed load after one commit of up to half its batches, amid the next; then restart.
 
     Returns the inserts and updates logged per batch and table, which are those of an unbroken run.
     """
     feed = read_table(spark, data_dir, CHANGE_FEED)
     created = new_warehouse(spark, output_dir)
-    half = max((feed.select("batch_id").distinct().count() + 1) // 2, 1)
+    half = min(max((feed.select("batch_id").distinct().count() + 1) // 2, 1), BATCHES_PER_COMMIT)
 
     def fail_in_second_half(draft: Warehouse) -> None:
         if draft.version > created.version:

@@ -70,6 +70,7 @@ DIM_PRODUCT = Table(
 FACT_ORDER = Table(
     "fact_order",
     key="order_number",
+    sorted_by="order_number",
     fields=(
         Field("order_number", "bigint"),
         Field("customer_key", "bigint", required=True, default=UNKNOWN_KEY),

@@ -28,19 +28,23 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and primary key. Tables are always read with this schema."""
+    """A table's name, columns and primary key. Tables are always read with this schema.
+
+    A table that is ``sorted_by`` a column is written in files that each hold one range of it. Rows
+    that change together then share files, and Parquet's statistics let a scan skip the others.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
+    sorted_by: str | None = None
 
     def __post_init__(self) -> None:
         if len(set(self.columns)) != len(self.columns):
             raise ValueError(f"{self.name} declares a column twice")
         if not all(name.isascii() and name.isidentifier() for name in (self.name, *self.columns)):
             raise ValueError(f"{self.name} has a name that SQL could not use without quotes")
-        if self.key is not None:
-            self.require(self.key)
+        self.require(*filter(None, (self.key, self.sorted_by)))
 
     @property
     def columns(self) -> list[str]:
@@ -69,9 +73,11 @@ class Table:
         return replace(self, name=name or self.name, fields=self.fields + fields)
 
 
-def plain_table(name: str, key: str | None = None, **types: str) -> Table:
+def plain_table(
+    name: str, key: str | None = None, sorted_by: str | None = None, **types: str
+) -> Table:
     """Declare a table whose columns have a type and nothing more."""
-    return Table(name, tuple(Field(column, kind) for column, kind in types.items()), key)
+    return Table(name, tuple(Field(column, kind) for column, kind in types.items()), key, sorted_by)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -205,10 +211,6 @@ BATCH_AUDIT = CHANGE_AUDIT.extended(Field("batch_id", "bigint"))
 INSERT_LABEL = "Type 2 (Add Row)"
 UPDATE_LABEL = "Type 1 (Overwrite)"
 
-LOADED_BATCHES = plain_table(
-    "loaded_batches", key="batch_id", batch_id="bigint", warehouse_version="bigint"
-)
-
 
 @dataclass(frozen=True)
 class Star:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import xml_element
-from starloom.functions.times import utc_literal
+from starloom.functions.times import from_epoch_micros
 from starloom.model.specs import BATCH_AUDIT, INSERT_LABEL, UPDATE_LABEL, Dimension, Fact
 from starloom.operators.changes import BATCH
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform, union_all
 
+# Each batch is logged at least this many microseconds later than the one before it.
+TICK = 1000
+
 
 def change_label(is_insert: Column) -> Column:
     """Every insert counts as Type 2, also a first version or a fact. Null stays null."""
@@ -56,15 +58,20 @@ def entries(changes: DataFrame, target: Dimension | Fact) -> DataFrame:
 
 
 def sequence(
-    table_entries: Sequence[DataFrame], after: int, now: datetime | None = None
+    table_entries: Sequence[DataFrame], after: int, start: int = 0, batch_ids: Sequence[int] = ()
 ) -> Numbered:
-    """Stamp the entries of one load with its UTC time and with numbers above ``after``.
+    """Stamp the entries of one load with numbers above ``after``, and with UTC times.
 
-    Numbers rise by batch, then by table in the order given, then by the row's key.
+    Numbers rise by batch, then by table in the order given, then by the row's key. The first of
+    the ascending ``batch_ids`` gets the time ``start``, in microseconds from 1970, as do entries
+    without a batch. Each further batch is one ``TICK`` later.
     """
     stacked = union_all(
         rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(table_entries)
     )
     order = [name for name in (BATCH, "_step", "row_key", "_fact_key") if name in stacked.columns]
     numbered, last = number_rows(stacked, order, "audit_seq", after)
-    return Numbered(conform(numbered.withColumn("audit_time", utc_literal(now)), BATCH_AUDIT), last)
+    listed = f"CAST(array({', '.join(f'{value}L' for value in batch_ids)}) AS array<bigint>)"
+    rank = F.expr(f"coalesce(array_position({listed}, {BATCH}) - 1, 0)")
+    timed = numbered.withColumn("audit_time", from_epoch_micros(start + TICK * rank))
+    return Numbered(conform(timed, BATCH_AUDIT), last)

@@ -7,12 +7,13 @@ threshold, and these functions take care of what happens beyond it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import fits_broadcast, materialize, shuffle_partitions
+from starloom.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
 
 # A key is salted if it has more than one in this many rows, so there are at most this many.
 _MOST_HOT_KEYS = 500
@@ -20,6 +21,8 @@ _PARTS_PER_PARTITION = 16
 
 # Neighbouring integer keys are taken together in blocks of 2^10.
 _BLOCK_BITS = 10
+# At most this many blocks are collected, and merged into at most this many ranges for a scan.
+_MOST_BLOCKS, _MOST_RANGES = 4096, 32
 
 
 def lookup(
@@ -79,14 +82,19 @@ def narrowed(stored: DataFrame, wanted: DataFrame, key: str, clustered: bool = F
 
     All rows whose key is in ``wanted`` stay, and others may. The filter is the wanted keys if they
     are few enough to broadcast. ``clustered`` integer keys, such as a day's order numbers, lie
-    close together, so the blocks that they fall into are often few enough even when they are not.
+    close together. Their ranges are pushed into the scan, which skips the rest of a sorted table,
+    and the blocks that they fall into are often few enough to broadcast even when they are not.
     """
-    if fits_broadcast(stored):
-        return stored
     value = F.col(key)
     values = wanted.select(value.alias("_wanted"))
+    clustered = clustered and values.dtypes == [("_wanted", "bigint")]
+    if clustered and estimated_bytes(stored):
+        within = (f"{key} BETWEEN {low}L AND {high}L" for low, high in key_ranges(wanted, key))
+        stored = stored.where(" OR ".join(within) or "false")
+    if fits_broadcast(stored):
+        return stored
     if not fits_broadcast(values):
-        if clustered and values.dtypes == [("_wanted", "bigint")]:
+        if clustered:
             value = F.shiftright(key, _BLOCK_BITS)
         values = materialize(wanted.select(value.alias("_wanted")).distinct())
         if not fits_broadcast(values):
@@ -94,6 +102,22 @@ def narrowed(stored: DataFrame, wanted: DataFrame, key: str, clustered: bool = F
     return stored.join(values, value == F.col("_wanted"), "left_semi")
 
 
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A few inclusive ranges that cover all values of an integer key, and omit the widest gaps."""
+    keys = rows.select(key).dropna()
+    for bits in range(_BLOCK_BITS, 64, 6):
+        blocks = keys.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key))
+        spans = [(low, high) for _, low, high in sorted(blocks.take(_MOST_BLOCKS + 1))]
+        if len(spans) <= _MOST_BLOCKS:
+            break
+    if not spans:
+        return []
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(spans) if low - high >> _BLOCK_BITS]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    ends = sorted([spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]])
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 

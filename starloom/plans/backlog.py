@@ -2,6 +2,9 @@
 
 The ids of loaded batches are committed together with their effects. A run that stops anywhere can
 simply be started again: it skips what is recorded and redoes the rest.
+
+Loading a batch closes it. Its rows are skipped if they are delivered again, but a row that it did
+not have is a *straggler*, and goes to the quarantine. No row is ever dropped unnoticed.
 """
 
 from __future__ import annotations
@@ -15,14 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintViolation
-from starloom.model.specs import LOADED_BATCHES, Field, Star, Table
+from starloom.model.side_tables import (
+    LANDED_FILES,
+    LOADED_BATCHES,
+    SEEN_ROWS,
+    UNREADABLE_RECORDS,
+    feed_quarantine,
+)
+from starloom.model.specs import Star, Table
 from starloom.operators.changes import BATCH
 from starloom.operators.coercion import coerce
 from starloom.operators.constraints import declared_columns
-from starloom.operators.screening import accepted_in, refused_in, screen
+from starloom.operators.joins import lookup, narrowed
+from starloom.operators.receipts import receipts, unseen
+from starloom.operators.screening import accepted_in, refused_in, screen, sent_rows
 from starloom.plans.load import Gate, Load, SideWrite, apply_changes
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import checkpoint, materialize, run_together
+from starloom.runtime import checkpoint, materialize, run_together, temporary_scratch
 from starloom.sources import landing
 from starloom.sources.snapshots import Edit, Snapshot
 
@@ -32,10 +44,7 @@ logger = logging.getLogger(__name__)
 # bounds the ids held in memory and the images that one row can have within a load.
 BATCHES_PER_COMMIT = 1000
 
-
-def feed_quarantine(star: Star) -> Table:
-    verdict = Field("reason", "string"), Field("kept_seq", "bigint"), Field("deliveries", "bigint")
-    return star.feed.extended(*verdict, name="feed_quarantine")
+BATCH_CLOSED = "batch_closed"
 
 
 def accepted_feed(star: Star) -> Table:
@@ -62,11 +71,14 @@ def load_feed(
 ) -> Warehouse:
     """Load all of the feed's pending batches in ascending order.
 
-    Batches that are loaded already are skipped whole. A batch that turns up after higher ones
-    were loaded is not lost: it is applied on top of them. The rows must have the columns and types
-    of ``warehouse.star.feed``.
+    Stragglers of batches that are loaded already are quarantined. A whole batch that turns up after
+    higher ones were loaded is applied on top of them. The rows must have the columns and types of
+    ``warehouse.star.feed``.
     """
     feed = declared_columns(feed, warehouse.star.feed)
+    with temporary_scratch(warehouse.spark):
+        if edits := _stragglers(warehouse, feed):
+            warehouse = warehouse.commit(*edits)
 
     def load(current: Warehouse, batch_ids: list[int]) -> Load:
         return load_batches(current, feed, batch_ids, now=now, gate=gate)
@@ -84,22 +96,34 @@ def load_landed(
 ) -> Warehouse:
     """Like ``load_feed``, from CSV files in one folder per batch.
 
-    Folders of loaded batches are not even opened. Records that cannot be read go to the table
-    ``unreadable_records``.
+    The folder of a loaded batch is opened again only if it has gained a file or one has changed in
+    size. Records that cannot be read go to the table ``unreadable_records``.
     """
     spark, table = warehouse.spark, warehouse.star.feed
-    folders = landing.batch_folders(spark, landing_dir)
 
-    def load(current: Warehouse, batch_ids: list[int]) -> Load:
-        pending = [folders[batch_id] for batch_id in batch_ids]
+    def read(batch_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        wanted = [folders[batch_id] for batch_id in batch_ids]
         # Text is slow to parse and is needed several times, so it is parsed once.
-        records = checkpoint(landing.read_records(spark, landing_dir, pending, table))
-        unreadable = landing.unreadable(records, table)
-        also = [lambda: current.appended(landing.UNREADABLE_RECORDS, unreadable)]
-        feed = landing.readable(records, table)
+        records = checkpoint(landing.read_records(spark, landing_dir, wanted, table))
+        return landing.readable(records, table), landing.unreadable(records, table)
+
+    def load(current: Warehouse, batch_ids: list[int]) -> Load:
+        feed, unreadable = read(batch_ids)
+        also = [lambda: current.appended(UNREADABLE_RECORDS, unreadable)]
         return load_batches(current, feed, batch_ids, also=also, now=now, gate=gate)
 
-    return _work_off(warehouse, _as_rows(warehouse, list(folders)), batches_per_commit, load)
+    with temporary_scratch(spark):
+        listed = landing.landed_files(spark, landing_dir)
+        new = materialize(listed.join(warehouse.read(LANDED_FILES), LANDED_FILES.columns, "anti"))
+        folders = landing.batch_folders(spark, landing_dir)
+        # The ids collected here are some of those that ``folders`` holds already.
+        if reopened := warehouse.read(LOADED_BATCHES).join(new, BATCH, "semi").collect():
+            feed, unreadable = read([row[BATCH] for row in reopened])
+            further = unreadable.exceptAll(warehouse.read(UNREADABLE_RECORDS))
+            edits = *_stragglers(warehouse, feed), warehouse.appended(UNREADABLE_RECORDS, further)
+            warehouse = warehouse.commit(*edits)
+        done = _work_off(warehouse, _as_rows(warehouse, list(folders)), batches_per_commit, load)
+        return done if new.isEmpty() else done.commit(done.appended(LANDED_FILES, new))
 
 
 def load_batches(
@@ -117,26 +141,53 @@ def load_batches(
     feed = feed.where(F.col(BATCH).isin(*batch_ids))
     screened = materialize(screen(feed, star.stage))
     bookkeeping = [
-        lambda: _quarantine(warehouse, star, screened, feed),
+        lambda: warehouse.appended(feed_quarantine(star), refused_in(screened, feed, star.stage)),
+        lambda: warehouse.appended(SEEN_ROWS, receipts(feed)),
         lambda: _record(warehouse, batch_ids),
+        *also,
     ]
     staged = coerce(accepted_in(screened), star.stage)
-    return apply_changes(warehouse, staged, also=[*bookkeeping, *also], now=now, gate=gate)
+    return apply_changes(
+        warehouse, staged, batch_ids=sorted(batch_ids), also=bookkeeping, now=now, gate=gate
+    )
 
 
 def screen_feed(store: Snapshot, feed: DataFrame, star: Star) -> Snapshot:
-    """Without loading it, store a feed's accepted rows by batch and quarantine the refused."""
-    screened = checkpoint(screen(feed, star.stage))
-    edits = run_together(
-        store.spark,
-        lambda: store.appended(accepted_feed(star), accepted_in(screened), batch=F.col(BATCH)),
-        lambda: _quarantine(store, star, screened, feed),
-    )
+    """Without loading it, store a feed's accepted rows by batch and quarantine the refused.
+
+    Both tables are replaced, so they always show the feed that was screened last.
+    """
+    accepted, refused = accepted_feed(star), feed_quarantine(star)
+    store = store.preview({accepted.name: []})
+    with temporary_scratch(store.spark):
+        screened = checkpoint(screen(feed, star.stage))
+        edits = run_together(
+            store.spark,
+            lambda: store.appended(accepted, accepted_in(screened), batch=F.col(BATCH)),
+            lambda: store.replaced(refused, refused_in(screened, feed, star.stage)),
+        )
     return store.commit(*edits)
 
 
-def _quarantine(store: Snapshot, star: Star, screened: DataFrame, feed: DataFrame) -> Edit:
-    return store.appended(feed_quarantine(star), refused_in(screened, feed, star.stage))
+def _stragglers(warehouse: Warehouse, feed: DataFrame) -> list[Edit]:
+    """The edits that quarantine the feed's stragglers, and note them as seen, if it has any."""
+    if not warehouse.paths(LOADED_BATCHES):
+        return []
+    offered = feed.select(BATCH).distinct()
+    closed = materialize(offered.join(warehouse.read(LOADED_BATCHES), BATCH, "left_semi"))
+    if closed.isEmpty():
+        return []
+    seen = narrowed(warehouse.declaring(SEEN_ROWS).read(SEEN_ROWS), closed, BATCH, clustered=True)
+    late = materialize(sent_rows(unseen(lookup(feed, closed, BATCH, how="left_semi"), seen)))
+    if not (count := late.count()):
+        return []
+    logger.warning("quarantining %d rows that came after their batch was loaded", count)
+    quarantine = feed_quarantine(warehouse.star)
+    return run_together(
+        warehouse.spark,
+        lambda: warehouse.appended(quarantine, late.withColumn("reason", F.lit(BATCH_CLOSED))),
+        lambda: warehouse.appended(SEEN_ROWS, receipts(late)),
+    )
 
 
 def _record(warehouse: Warehouse, batch_ids: Sequence[int]) -> Edit:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model.orders import CUSTOMER, FACT_ORDER, PRODUCT
-from starloom.model.specs import Dimension, Field, Star, Table
+from starloom.model.side_tables import fact_quarantine
+from starloom.model.specs import Dimension
 from starloom.operators.changes import as_changes
 from starloom.operators.constraints import with_dangling_keys
 from starloom.operators.facts import join_members
@@ -19,10 +20,6 @@ from starloom.plans.warehouse import Warehouse
 from starloom.runtime import materialize
 
 
-def fact_quarantine(star: Star) -> Table:
-    return star.fact.table.extended(Field("reason", "string"), name="fact_quarantine")
-
-
 def insert_facts(warehouse: Warehouse, rows: DataFrame) -> Load:
     """Insert facts that are keyed against this warehouse, and quarantine those that do not fit.
 

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.times import epoch_micros
 from starloom.model.specs import BATCH_AUDIT, Dimension, Fact
 from starloom.operators import audit
 from starloom.operators.changes import as_changes
@@ -23,7 +24,7 @@ from starloom.operators.dimensions import assign_keys, member_changes, named_mem
 from starloom.operators.facts import fact_changes
 from starloom.operators.ordered import Numbered
 from starloom.operators.shapes import empty
-from starloom.plans.warehouse import Warehouse, key_mark
+from starloom.plans.warehouse import LAST_AUDIT_TIME, Warehouse, key_mark
 from starloom.runtime import materialize, run_together
 from starloom.sources.snapshots import FILE, Edit
 
@@ -60,7 +61,7 @@ class Load:
 
     def audit_entries(self) -> DataFrame:
         """The entries that this load added, read from the stored log."""
-        return self.after.read_added(BATCH_AUDIT, since=self.before)
+        return self.after.logged_since(self.before)
 
 
 def process_stage(
@@ -80,6 +81,7 @@ def apply_changes(
     warehouse: Warehouse,
     staged: DataFrame,
     *,
+    batch_ids: Sequence[int] = (),
     also: Sequence[SideWrite] = (),
     now: datetime | None = None,
     gate: Gate | None = None,
@@ -90,8 +92,10 @@ def apply_changes(
         staged: Rows of the stage's shape, one per key. With a ``batch_id`` column there is one
             per key and batch, and the batches take effect in ascending order. The rows are read
             several times, so they should come from storage.
+        batch_ids: The values of that column, ascending. Each gets an audit time of its own.
         also: See ``SideWrite``.
-        now: The time for the audit log; by default the present.
+        now: The time for the audit log; by default the present. The log's times never stand still
+            or go back, whatever the clock does.
         gate: See ``Gate``.
     """
     star = warehouse.star
@@ -109,18 +113,22 @@ def apply_changes(
         stored = draft.read(star.fact.table, with_file=True)
         facts = fact_changes(stored, staged, draft.members(), star)
         changed[star.fact.table.name] = materialize(facts)
-    return Load(warehouse, _publish(draft, changed, now), changed, staged)
+    return Load(warehouse, _publish(draft, changed, now, batch_ids=batch_ids), changed, staged)
 
 
 def apply_fact_changes(
     warehouse: Warehouse,
     changes: DataFrame,
     *,
+    members: Mapping[str, DataFrame] | None = None,
     also: Sequence[SideWrite] = (),
     now: datetime | None = None,
 ) -> Load:
-    """Store and log fact changes that were worked out by other means than a staged change set."""
-    changed = {warehouse.star.fact.table.name: changes}
+    """Store and log fact changes that were worked out by other means than a staged change set.
+
+    Changes of ``members``, by table name, are only logged. It is for ``also`` to write them.
+    """
+    changed = {**(members or {}), warehouse.star.fact.table.name: changes}
     return Load(warehouse, _publish(warehouse, changed, now, also), changed)
 
 
@@ -139,26 +147,35 @@ def _publish(
     changed: Mapping[str, DataFrame],
     now: datetime | None,
     also: Sequence[SideWrite] = (),
+    batch_ids: Sequence[int] = (),
 ) -> Warehouse:
     """Write the fact's changes and the audit entries for all changes, then commit the draft."""
     fact = draft.star.fact
     writes = [partial(draft.upserted, fact.table, changed[fact.table.name])] if fact else []
-    (last_seq, log), *edits = run_together(
-        draft.spark, partial(_log_changes, draft, changed, now), *writes, *also
+    logged, *edits = run_together(
+        draft.spark, partial(_log_changes, draft, changed, now, batch_ids), *writes, *also
     )
-    after = draft.commit(log, *edits, marks={key_mark(BATCH_AUDIT): last_seq})
+    after = logged.commit(*edits)
     logger.info("committed version %d of %s", after.version, after.root)
     return after
 
 
 def _log_changes(
-    warehouse: Warehouse, changed: Mapping[str, DataFrame], now: datetime | None
-) -> tuple[int, Edit]:
+    draft: Warehouse,
+    changed: Mapping[str, DataFrame],
+    now: datetime | None,
+    batch_ids: Sequence[int],
+) -> Warehouse:
+    """The draft with the audit entries for the changes."""
     entries = [
         audit.entries(changed[target.table.name], target)
-        for target in warehouse.star.targets
+        for target in draft.star.targets
         if target.table.name in changed
     ]
-    after = warehouse.last_key(BATCH_AUDIT)
-    numbered, last = audit.sequence(entries, after, now)
-    return last, warehouse.appended(BATCH_AUDIT, numbered) if last > after else {}
+    after = draft.last_key(BATCH_AUDIT)
+    start = max(epoch_micros(now), draft.marks.get(LAST_AUDIT_TIME, 0) + audit.TICK)
+    numbered, last = audit.sequence(entries, after, start, batch_ids)
+    if last == after:
+        return draft
+    marks = {key_mark(BATCH_AUDIT): last, LAST_AUDIT_TIME: start + audit.TICK * len(batch_ids[1:])}
+    return draft.preview(draft.appended(BATCH_AUDIT, numbered), marks=marks)

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.model.side_tables import entry_quarantine
 from starloom.model.specs import Field, Star, Table
 from starloom.operators.coercion import coerce, described_problems
 from starloom.operators.constraints import forbid, key_violations
@@ -39,10 +40,6 @@ def staged_entries(star: Star) -> Table:
     return star.stage.extended(Field("entry_id", "bigint"))
 
 
-def entry_quarantine(star: Star) -> Table:
-    return star.entries.extended(Field("reason", "string"), name="entry_quarantine")
-
-
 def stage_entries(warehouse: Warehouse, entries: DataFrame) -> Warehouse:
     """Stage the hand-typed entries that are valid, and quarantine the rest with their reasons.
 
@@ -53,7 +50,7 @@ def stage_entries(warehouse: Warehouse, entries: DataFrame) -> Warehouse:
     stage = staged_entries(star)
     waiting = warehouse.read(stage).select(stage.key)
     kept = kept_entries(entries, star.stage).join(waiting, stage.key, "left_anti")
-    staged = warehouse.appended(stage, kept)
-    written = warehouse.preview(staged).read_added(stage, since=warehouse)
-    refused = refused_entries(entries, written, star.stage)
+    written = warehouse.preview(warehouse.replaced(stage, kept))
+    refused = refused_entries(entries, written.read(stage), star.stage)
+    staged = {stage.name: warehouse.paths(stage) + written.paths(stage)}
     return warehouse.commit(staged, warehouse.appended(entry_quarantine(star), refused))

@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero
 from starloom.functions.text import fold_spelling
-from starloom.model.specs import BATCH_AUDIT, Dimension, Field, Table
+from starloom.model.side_tables import removed_members
+from starloom.model.specs import Dimension
 from starloom.operators.changes import as_changes
 from starloom.operators.joins import lookup
 from starloom.plans.load import Load, apply_fact_changes
-from starloom.plans.staging import staged_entries
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import materialize
-from starloom.sources.snapshots import FILE, Snapshot
-
-
-def removed_members(dimension: Dimension) -> Table:
-    """The table that remembers which key took over from each removed one."""
-    fields = (
-        Field("removed_key", "bigint"),
-        Field("surviving_key", "bigint"),
-        dimension.table[dimension.natural_id],
-        Field("moved_facts", "bigint"),
-    )
-    return Table(f"{dimension.table.name}_removed", fields, key="removed_key")
+from starloom.sources.snapshots import FILE
 
 
 def collapse_spellings(warehouse: Warehouse, dimension: Dimension) -> Load:
@@ -53,52 +40,6 @@ def collapse_spellings(warehouse: Warehouse, dimension: Dimension) -> Load:
     return apply_fact_changes(warehouse, moved, also=also)
 
 
-def compact(warehouse: Warehouse, table: Table) -> Warehouse:
-    """Rewrite a table that many loads have left in small files, sorted by its key.
-
-    Rows that are loaded together tend to be corrected together, so later loads touch few files.
-    """
-    with_lineage = {item.name: item for item in (BATCH_AUDIT, staged_entries(warehouse.star))}
-    table = with_lineage.get(table.name, table)
-    rows = warehouse.read(table)
-    laid_out = rows.orderBy(table.key) if table.key else rows.hint("rebalance")
-    return warehouse.commit(warehouse.replaced(table, laid_out))
-
-
-def roll_back(warehouse: Warehouse, version: int) -> Warehouse:
-    """Undo bad loads by committing an earlier version's tables again; no row is copied.
-
-    The batches loaded since become pending again. Keys that were handed out stay used, as they
-    may be known outside the warehouse.
-    """
-    earlier = Warehouse.open(warehouse.spark, warehouse.root, version, warehouse.star)
-    marks = {name: max(last, warehouse.marks[name]) for name, last in earlier.marks.items()}
-    return replace(warehouse, tables=earlier.tables).commit(marks=marks)
-
-
-def obsolete_folders(store: Snapshot, keep_versions: int) -> list[str]:
-    """The folders that none of the latest versions needs, for a retention job to remove.
-
-    They were superseded, or left by failed loads. The folders of a load that may still be running
-    are not listed. Clones made from older versions are not known here, and may need some.
-    """
-    if keep_versions < 1:
-        raise ValueError("the latest version must be kept")
-    spark, root = store.spark, store.root
-    versions = range(max(store.version - keep_versions, 0) + 1, store.version + 1)
-    needed = {
-        tuple(path.removeprefix(f"{root}/").split("/")[:2])
-        for version in versions
-        for paths in Snapshot.open(spark, root, version).tables.values()
-        for path in paths
-    }
-    return [
-        f"{root}/{table}/{folder}"
-        for table, folder, version in store.written_folders()
-        if version <= store.version and (table, folder) not in needed
-    ]
-
-
 def _spelling_variants(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that another outlives, with its ``surviving_key``."""
     folded = {

@@ -8,12 +8,13 @@ from functools import partial
 from hashlib import blake2b
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import CommitConflict, TableNotFound
 from starloom.functions.keys import register_unknown_key
 from starloom.model.orders import ORDER_STAR
-from starloom.model.specs import CHANGE_AUDIT, LOADED_BATCHES, UNKNOWN_KEY, Star, Table
+from starloom.model.side_tables import INPUT_RECORDS, side_tables
+from starloom.model.specs import BATCH_AUDIT, CHANGE_AUDIT, UNKNOWN_KEY, Star, Table
 from starloom.operators.dimensions import unknown_member
 from starloom.operators.facts import Members
 from starloom.operators.shapes import empty, union_all
@@ -21,6 +22,10 @@ from starloom.runtime import run_together
 from starloom.sources.files import has_partition_folders
 from starloom.sources.snapshots import Edit, Snapshot
 
+# The marks that hold the version of the last reset, and the last audit time in microseconds.
+GENERATION = "generation"
+LAST_AUDIT_TIME = "last_audit_time"
+
 
 def key_mark(table: Table) -> str:
     """The name of the mark that holds the last key handed out for a table."""
@@ -56,12 +61,15 @@ class Warehouse(Snapshot):
     def create(cls, spark: SparkSession, root: str, star: Star = ORDER_STAR) -> Self:
         """Set up a warehouse: empty typed tables, and in each dimension the unknown member.
 
-        Tables of the star that exist are dropped, with their key counters and the record of
-        loaded batches. Other tables stay, and the dropped files remain part of earlier commits.
+        Tables of the star that exist are dropped, with their key counters, their quarantines and
+        the record of what was loaded, and a new ``generation`` begins. Other tables stay, and the
+        dropped files remain part of earlier commits.
         """
         found = cls.over(Snapshot.open(spark, root), star)
         marks = {key_mark(table): UNKNOWN_KEY for table in star.numbered_tables}
-        return found.commit(*found._fresh(star.tables), {LOADED_BATCHES.name: []}, marks=marks)
+        marks[GENERATION] = found.version + 1
+        emptied = {table.name: [] for table in side_tables(star)}
+        return found.commit(*found._fresh(star.tables), emptied, marks=marks)
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, root: str, star: Star = ORDER_STAR) -> Self:
@@ -92,8 +100,14 @@ class Warehouse(Snapshot):
         listed = clone.preview(*(adopted(table) for table in star.tables if table not in without))
         fresh, in_use = run_together(spark, partial(clone._fresh, without), listed.keys_in_use)
         marks = {name: max(last, source.marks.get(name, last)) for name, last in in_use.items()}
-        batches = {LOADED_BATCHES.name: list(source.tables.get(LOADED_BATCHES.name, ()))}
-        return listed.commit(batches, *fresh, marks=marks)
+        marks[LAST_AUDIT_TIME] = source.marks.get(LAST_AUDIT_TIME, 0)
+        records = {table.name: list(source.tables.get(table.name, ())) for table in INPUT_RECORDS}
+        return listed.declaring(*side_tables(star)).commit(records, *fresh, marks=marks)
+
+    @property
+    def generation(self) -> int:
+        """A number that changes with each reset. What follows the warehouse must then start anew."""
+        return self.marks.get(GENERATION, 0)
 
     @property
     def fingerprint(self) -> int:
@@ -108,6 +122,10 @@ class Warehouse(Snapshot):
         """The last surrogate key or audit number handed out. It takes no scan to know it."""
         return self.marks[key_mark(table)]
 
+    def logged_since(self, earlier: Warehouse) -> DataFrame:
+        """The audit entries that were added after an earlier version."""
+        return self.read(BATCH_AUDIT).where(f"audit_seq > {earlier.last_key(BATCH_AUDIT)}")
+
     def keys_in_use(self) -> dict[str, int]:
         """Work out the key counters for tables that were written by something else.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.starloom.output.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starloom-")
     if context.getCheckpointDir() is None:
@@ -60,6 +61,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_output_path(spark: SparkSession) -> str:
+    """Return an unused path for results that must outlive the shared folder's files.
+
+    It lies in ``spark.starloom.output.dir``. Without that setting, a cluster uses its SQL warehouse
+    folder, and a local session a temporary one.
+    """
+    folder = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    if not folder and _is_local(spark):
+        return tempfile.mkdtemp(prefix="starloom-output-")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starloom"
+    return f"{folder.rstrip('/')}/output-{uuid.uuid4().hex}"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
     return f"{shared_folder(spark)}/starloom/{purpose}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ def deliver(feed: DataFrame, inbox_dir: str, table: Table) -> None:
     """Add whole batches to the inbox.
 
     They are written out of sight and then renamed, because a stream that saw half a batch would
-    record it as loaded and skip the other half.
+    load that and quarantine the other half.
     """
     name = f"delivery-{uuid.uuid4().hex}"
     conform(feed, table).write.parquet(f"{inbox_dir}/_{name}")

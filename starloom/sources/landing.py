@@ -2,8 +2,8 @@
 
 The files are UTF-8 with a header, and quotes are doubled as in RFC 4180. Null is an empty field and
 empty text is ``""``. Spaces and line breaks within values are data. Records end in LF; a file whose
-records end in CRLF is read too, but a CRLF within its values then becomes LF. A sender must make a
-batch's folder appear whole, as Spark does by writing elsewhere and renaming.
+records end in CRLF is read too, but a CRLF within its values then becomes LF. A sender should make
+a batch's folder appear whole, as Spark does by writing elsewhere and renaming.
 """
 
 from __future__ import annotations
@@ -16,13 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.compare import any_of
-from starloom.model.specs import Table, plain_table
+from starloom.model.specs import Table
 from starloom.sources import files
 
-UNREADABLE_RECORDS = plain_table(
-    "unreadable_records", batch_id="bigint", source_file="string", record="string"
-)
-
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -57,6 +53,13 @@ def batch_folders(spark: SparkSession, landing_dir: str) -> dict[int, str]:
     return {int(match[1]): f"{landing_dir}/{match[0]}" for match in matches if match}
 
 
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``path``, ``length`` and ``batch_id`` of each file, without opening any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
+    batch_id = F.regexp_extract("path", f"/{_BATCH_FOLDER.pattern}/[^/]+$", 1).try_cast("bigint")
+    return listing.select("path", "length", batch_id.alias("batch_id")).dropna()
+
+
 def read_records(
     spark: SparkSession, landing_dir: str, folders: Sequence[str], table: Table
 ) -> DataFrame:

@@ -6,14 +6,13 @@ goes to a new folder, and a small numbered JSON file then lists the paths that m
     <root>/fact_order/<version>-<random>/part-*.parquet
     <root>/_commits/0000000007.json
 
-Readers follow the highest commit and never see unfinished work. Nothing is overwritten or deleted,
-so earlier commits stay readable. There should be one writer at a time.
+Readers follow the highest commit and never see unfinished work. Nothing committed is overwritten or
+deleted, so earlier commits stay readable. There should be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -21,17 +20,23 @@ from dataclasses import dataclass, field, replace
 from posixpath import basename, dirname
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import CommitConflict, TableNotFound
 from starloom.model.specs import Table
 from starloom.operators.joins import lookup
 from starloom.operators.shapes import conform, empty
+from starloom.runtime import estimated_bytes
 from starloom.sources import files
 
 FILE = "_file"
 
+# A sorted table's files hold at most this many rows, unless the session sets another limit.
+_ROWS_PER_FILE = 2_000_000
+# So many writes in a row that are no larger than this together are gathered by the next.
+_SMALL_WRITES, _SMALL_BYTES = 32, 1 << 30
+
 # New path lists by table name. The files are written, but unseen until the edit is committed.
 Edit = dict[str, list[str]]
 
@@ -75,11 +80,6 @@ class Snapshot:
         """Read a table with its declared schema, on request with each row's file in ``FILE``."""
         return self._scan(table, self.paths(table), with_file)
 
-    def read_added(self, table: Table, since: Snapshot) -> DataFrame:
-        """Read only what was appended to a table after an earlier snapshot."""
-        earlier = set(since.tables.get(table.name, ()))
-        return self._scan(table, [path for path in self.paths(table) if path not in earlier])
-
     def declaring(self, *tables: Table) -> Self:
         """Return this snapshot with those of ``tables`` that it lacks added as empty."""
         return replace(self, tables={**{table.name: [] for table in tables}, **self.tables})
@@ -89,9 +89,14 @@ class Snapshot:
         return {table.name: self._write(table, rows)}
 
     def appended(self, table: Table, rows: DataFrame, **folder_by: Column) -> Edit:
-        """Write ``rows`` beside those the table has. ``name=value`` makes a folder per value."""
-        added = self._write(table, rows, folder_by)
-        return {table.name: [*self.tables.get(table.name, ()), *added]}
+        """Write ``rows``, if any, beside the table's. ``name=value`` makes a folder per value."""
+        present, added = list(self.tables.get(table.name, ())), self._write(table, rows, folder_by)
+        if folder_by:
+            return {table.name: present + added}
+        if self._scan(table, added).isEmpty():
+            files.delete_folder(self.spark, *added)
+            return {table.name: present}
+        return {table.name: self._gathered(table, present) + added}
 
     def without_folders(self, table: Table, names: Collection[str]) -> Self:
         """Return this snapshot without the table's folders of the given ``name=value`` names."""
@@ -115,7 +120,7 @@ class Snapshot:
         listed = {*self.paths(table), *map(files.from_url, their_files)}
         if not outdated <= listed:
             raise ValueError(f"{min(outdated - listed)} is not among the files of {table.name}")
-        kept = sorted(listed - split_up - outdated)
+        kept = self._gathered(table, sorted(listed - split_up - outdated))
         return {table.name: kept + self._write(table, rewrite(self._scan(table, sorted(outdated))))}
 
     def upserted(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> Edit:
@@ -152,15 +157,25 @@ class Snapshot:
             raise CommitConflict(f"{self.root} has moved on since version {self.version}")
         return after
 
-    def written_folders(self) -> list[tuple[str, str, int]]:
-        """Table, folder name and intended version of every write under the root."""
-        return [
-            (table, folder, int(match[1]))
-            for table in files.list_names(self.spark, self.root)
-            if not table.startswith("_")
-            for folder in files.list_names(self.spark, f"{self.root}/{table}")
-            if (match := re.fullmatch("([0-9]+)-[0-9a-f]{12}", folder))
-        ]
+    def _gathered(self, table: Table, paths: Sequence[str]) -> list[str]:
+        """The paths, with the latest written as one if small loads have made them many and small.
+
+        A table's list thus grows with its size, and not with the number of loads.
+        """
+        own = f"{self.root}/{table.name}/"
+        write_of = {path: path[len(own) :].split("/")[0] for path in paths if path.startswith(own)}
+        writes = sorted(set(write_of.values()))[-_SMALL_WRITES:]
+        latest = [path for path, write in write_of.items() if write in writes]
+        if len(writes) < _SMALL_WRITES or estimated_bytes(self._scan(table, latest)) > _SMALL_BYTES:
+            return list(paths)
+        # The files' own columns are kept, since a writer may have added to the declared ones.
+        rows = self.spark.read.option("mergeSchema", True).parquet(*latest)
+        folder = self._new_folder(table)
+        _writer(rows if table.sorted_by else rows.hint("rebalance"), table).parquet(folder)
+        return [*(path for path in paths if write_of.get(path) not in writes), folder]
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def _scan(self, table: Table, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         if paths:
@@ -174,10 +189,10 @@ class Snapshot:
     def _write(
         self, table: Table, rows: DataFrame, folder_by: Mapping[str, Column] | None = None
     ) -> list[str]:
-        folder = f"{self.root}/{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(table)
         rows = conform(rows, table)
         if not folder_by:
-            rows.write.parquet(folder)
+            _writer(rows, table).parquet(folder)
             return [folder]
         (name,) = folder_by
         rows.withColumns(dict(folder_by)).write.partitionBy(name).parquet(folder)
@@ -185,6 +200,16 @@ class Snapshot:
         return [f"{folder}/{child}" for child in children if child.startswith(f"{name}=")]
 
 
+def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    if table.sorted_by is None:
+        return rows.write
+    # A range sort cannot cut between equal values, so a hash parts those that may repeat.
+    tie_break = [] if table.sorted_by == table.key else [F.hash(*table.columns)]
+    limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    ordered = rows.orderBy(table.sorted_by, *tie_break)
+    return ordered.write.option("maxRecordsPerFile", limit if limit > 0 else _ROWS_PER_FILE)
+
+
 def _commit_path(root: str, version: int) -> str:
     return f"{root}/_commits/{version:010d}.json"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.errors import CommitConflict
 from starloom.plans.backlog import load_feed
 from starloom.plans.warehouse import Warehouse
 from starloom.streaming.sinks import start
@@ -19,9 +20,13 @@ def start_load(
 ) -> StreamingQuery:
     """Follow a stream of feed rows and load each batch once.
 
-    Batches must arrive whole; several may arrive together. The warehouse is the only state, and it
-    records the batches that it holds, so neither a replayed micro-batch nor a batch that is sent
-    again changes anything. There is no watermark, since a correction can come at any time.
+    Several batches may arrive together. Each should arrive whole, as rows that come after their
+    batch was loaded are quarantined. The warehouse is the only state, and it records the rows that
+    it has had, so neither a replayed micro-batch nor a batch that is sent again changes anything.
+    There is no watermark, since a correction can come at any time.
+
+    Progress is kept per generation of the warehouse, so after a reset the stream starts from its
+    beginning. A stream that is running during a reset fails, and must be started again.
 
     Args:
         progress_dir: Where the stream keeps its progress; by default inside the warehouse.
@@ -29,8 +34,15 @@ def start_load(
             arrived and stops.
     """
 
-    def load(rows: DataFrame, _epoch: int) -> None:
-        load_feed(Warehouse.open(rows.sparkSession, warehouse.root, star=warehouse.star), rows)
+    def latest(rows: DataFrame) -> Warehouse:
+        return Warehouse.open(rows.sparkSession, warehouse.root, star=warehouse.star)
 
-    writer = feed.writeStream.foreachBatch(load)
-    return start(writer, progress_dir or f"{warehouse.root}/_progress", every)
+    def load(rows: DataFrame, _epoch: int) -> None:
+        current = latest(rows)
+        if current.generation != generation:
+            raise CommitConflict(f"{warehouse.root} was reset while it was being followed")
+        load_feed(current, rows)
+
+    generation = latest(feed).generation
+    progress_dir = f"{progress_dir or f'{warehouse.root}/_progress'}/generation-{generation}"
+    return start(feed.writeStream.foreachBatch(load), progress_dir, every)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.model.specs import Table
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize
+from starloom.runtime import materialize, temporary_scratch
 from starloom.sources.snapshots import FILE, Edit, Snapshot
 
 # No row here is ever too late, so state is never expired and must not live on the executors' heap.
@@ -49,7 +49,8 @@ def start_into_store(
     def on_micro_batch(rows: DataFrame, epoch: int) -> None:
         store = Snapshot.open(rows.sparkSession, store_dir)
         if epoch > store.marks.get(_LAST_EPOCH, -1):
-            store.commit(*absorb(store, rows), marks={_LAST_EPOCH: epoch})
+            with temporary_scratch(rows.sparkSession):
+                store.commit(*absorb(store, rows), marks={_LAST_EPOCH: epoch})
         else:
             # Stateful operators save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()

@@ -34,6 +34,7 @@ DAILY_REVENUE = plain_table(
 COUNTED_ORDERS = plain_table(
     "counted_orders",
     key="order_number",
+    sorted_by="order_number",
     order_number="bigint",
     batch_id="bigint",
     feed_seq="bigint",
@@ -45,6 +46,7 @@ COUNTED_ORDERS = plain_table(
 WAITING_ORDERS = plain_table(
     "waiting_orders",
     key="order_number",
+    sorted_by="order_number",
     order_number="bigint",
     opened_at="timestamp_ntz",
     resolved_at="timestamp_ntz",
@@ -55,6 +57,7 @@ WAITING_ORDERS = plain_table(
 # Rows that name a customer. Any of them may yet turn out to end a wait whose start arrives late.
 CUSTOMER_SIGHTINGS = plain_table(
     "customer_sightings",
+    sorted_by="order_number",
     order_number="bigint",
     received_at="timestamp_ntz",
     feed_seq="bigint",

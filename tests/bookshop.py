@@ -5,7 +5,7 @@ Names and addresses are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from starloom.model.orders import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, STAGE
@@ -13,6 +13,8 @@ from starloom.model.specs import CHANGE_AUDIT
 from tests.helpers import bag
 
 NOW = datetime(2024, 3, 10, 2, 30)
+# While the clock stands at NOW, each change set is logged this much later than the one before.
+TICK = timedelta(milliseconds=1)
 ADD, OVERWRITE = "Type 2 (Add Row)", "Type 1 (Overwrite)"
 ELM = ("1 Elm St", "Alton", "11111", "AA")
 OAK = ("2 Oak St", "Brill", "22222", "BB")
@@ -90,6 +92,7 @@ _LOG = [
     (OVERWRITE, "DimProduct", 5, 410),
     (OVERWRITE, "FactOrder", None, 10),
 ]
+_LOG_TIMES = [NOW + n * TICK for n, entries in enumerate([7, 3, 4, 5, 3]) for _ in range(entries)]
 
 EXPECTED = {
     DIM_CUSTOMER: [
@@ -123,7 +126,7 @@ EXPECTED = {
     ],
     STAGE: [],
     CHANGE_AUDIT: [
-        (seq, NOW, kind, table, key, f"<{_TAGS[table]}>{value}</{_TAGS[table]}>")
+        (seq, _LOG_TIMES[seq - 1], kind, table, key, f"<{_TAGS[table]}>{value}</{_TAGS[table]}>")
         for seq, (kind, table, key, value) in enumerate(_LOG, start=1)
     ],
 }

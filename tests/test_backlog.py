@@ -16,8 +16,9 @@ from starloom.model.orders import (
     ORDER_STAR,
     STAGE,
 )
-from starloom.model.specs import CHANGE_AUDIT, LOADED_BATCHES
-from starloom.plans.backlog import accepted_feed, feed_quarantine, screen_feed
+from starloom.model.side_tables import LOADED_BATCHES, feed_quarantine
+from starloom.model.specs import CHANGE_AUDIT
+from starloom.plans.backlog import accepted_feed, screen_feed
 from starloom.plans.staging import stage_rows
 from starloom.sources.snapshots import Snapshot
 from tests import awkward_tables, bookshop
@@ -30,7 +31,7 @@ class RowByRowWarehouse:
 
     def __init__(self):
         self.members = {"Customer": {}, "Date": {}, "Product": {}}
-        self.facts, self.log, self.accepted = {}, [], set()
+        self.facts, self.log, self.times, self.accepted = {}, [], [], set()
 
     def load_feed(self, feed):
         batches = defaultdict(dict)
@@ -38,9 +39,10 @@ class RowByRowWarehouse:
             texts = ((row[item.name] or "", item.width) for item in STAGE.fields if item.width)
             if row["order_number"] is not None and all(len(t.rstrip(" ")) <= n for t, n in texts):
                 batches[row["batch_id"]].setdefault(row["order_number"], row)
-        for _, rows in sorted(batches.items()):
+        for rank, (_, rows) in enumerate(sorted(batches.items())):
             self.accepted |= {row["feed_seq"] for row in rows.values()}
             self.load([rows[number] for number in sorted(rows)])
+            self.times += [NOW + rank * bookshop.TICK] * (len(self.log) - len(self.times))
         return self
 
     def load(self, rows):
@@ -91,7 +93,7 @@ class RowByRowWarehouse:
             DIM_PRODUCT: [(0, *bookshop.NOTHING)]
             + [(key, v[0], a[0], v[1]) for v, (key, a) in products],
             FACT_ORDER: [(number, *fact, None) for number, fact in self.facts.items()],
-            CHANGE_AUDIT: [(seq, NOW, *entry) for seq, entry in enumerate(self.log, start=1)],
+            CHANGE_AUDIT: [(n + 1, self.times[n], *entry) for n, entry in enumerate(self.log)],
         }
 
 
@@ -142,6 +144,16 @@ def test_a_batch_that_comes_late_is_applied_on_top(spark, new_shop):
     assert bag(loaded.read(FACT_ORDER).select("order_number", "amount")) == bag([(1, 4), (2, 4)])
 
 
+def test_the_second_half_of_a_batch_is_quarantined_once_and_a_redelivery_skipped(spark, new_shop):
+    feed = frame(spark, CHANGE_FEED, awkward_tables.generate(seed=4)[CHANGE_FEED])
+    halved = load_feed(new_shop, feed.where("feed_seq % 2 = 0"))
+    offered_again = load_feed(halved, feed)
+    assert all(offered_again.paths(table) == halved.paths(table) for table in ORDER_STAR.tables)
+    closed = offered_again.read(feed_quarantine(ORDER_STAR)).where("reason = 'batch_closed'")
+    assert bag(closed.select(feed.columns)) == bag(feed.where("feed_seq % 2 = 1").distinct())
+    assert load_feed(offered_again, feed) is offered_again
+
+
 def test_rows_without_a_batch_stop_the_load(spark, new_shop):
     with pytest.raises(ConstraintViolation, match="batch_id"):
         load_feed(new_shop, frame(spark, CHANGE_FEED, [{"feed_seq": 1, **order(1)}]))

@@ -63,7 +63,7 @@ def test_rounding_to_the_minute(spark, moments):
 @given(MOMENTS, st.lists(MOMENTS, min_size=30))
 def test_seconds_between_rounds_down(spark, start, ends):
     def since_start(end):
-        return times.seconds_between(times.utc_literal(start), end)
+        return times.seconds_between(times.from_epoch_micros(F.lit(times.epoch_micros(start))), end)
 
     expected = [(end - start) // timedelta(seconds=1) for end in ends]
     assert applied(spark, since_start, ends, "timestamp_ntz") == expected

@@ -8,7 +8,8 @@ import pytest
 
 from starloom import Warehouse
 from starloom.jobs.loads import load_landed_files
-from starloom.model.orders import CHANGE_FEED
+from starloom.model.orders import CHANGE_FEED, ORDER_STAR
+from starloom.model.side_tables import UNREADABLE_RECORDS, feed_quarantine
 from starloom.model.specs import CHANGE_AUDIT
 from starloom.runtime import checkpoint
 from starloom.sources import landing
@@ -63,13 +64,16 @@ def test_a_file_with_other_columns_fails_the_read(spark, tmp_path):
         read_all(spark, tmp_path)
 
 
-def test_each_run_loads_the_new_folders_and_does_not_open_the_others(spark, tmp_path):
+def test_each_run_reads_the_folders_with_new_files_and_does_not_open_the_others(spark, tmp_path):
     landing_dir, warehouse_dir = tmp_path / "landing", str(tmp_path / "warehouse")
     feed = frame(spark, CHANGE_FEED, bookshop.as_feed(bookshop.BATCHES))
     landing.land(feed.where("batch_id <= 2"), str(landing_dir), CHANGE_FEED)
     load_landed_files(spark, str(landing_dir), warehouse_dir)
 
-    write_file(landing_dir, 1, "a header that would fail the read", "1")
+    # Deliberately corrupted without a change of size, so that reading it again would fail.
+    (loaded_file,) = landing_dir.glob("batch_id=1/*.csv")
+    loaded_file.write_bytes(b"x" * loaded_file.stat().st_size)
+    write_file(landing_dir, 2, HEADER, "77,2024-01-01T00:00:00,7" + "," * 11)
     write_file(landing_dir, 5, HEADER, "damaged")
     landing.land(feed.where("batch_id > 2"), str(landing_dir), CHANGE_FEED)
     sales = load_landed_files(spark, str(landing_dir), warehouse_dir)
@@ -77,7 +81,9 @@ def test_each_run_loads_the_new_folders_and_does_not_open_the_others(spark, tmp_
     warehouse = Warehouse.open(spark, warehouse_dir)
     untimed = {table: rows for table, rows in bookshop.EXPECTED.items() if table != CHANGE_AUDIT}
     bookshop.assert_tables(warehouse, untimed)
-    unreadable = warehouse.read(landing.UNREADABLE_RECORDS)
+    unreadable = warehouse.read(UNREADABLE_RECORDS)
     assert tuples(unreadable.select("batch_id", "record")) == [(5, "damaged")]
+    late = warehouse.read(feed_quarantine(ORDER_STAR)).select("feed_seq", "batch_id", "reason")
+    assert tuples(late) == [(77, 2, "batch_closed")]
     orders = [(301, 0), (302, 1), (302, 1), (310, 2), (410, 1)]
     assert bag(sales.select("product_id", "orders")) == bag(orders)

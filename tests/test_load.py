@@ -22,6 +22,7 @@ from starloom import (
 from starloom.jobs.merges import PLACE, audit_change_set
 from starloom.jobs.reports import audit_report, star_report
 from starloom.jobs.steps_sql import AUDIT_SEQUENCE
+from starloom.jobs.timelines import customer_version_periods
 from starloom.model.orders import (
     CHANGE_FEED,
     CUSTOMER,
@@ -32,8 +33,9 @@ from starloom.model.orders import (
     ORDER_STAR,
     STAGE,
 )
+from starloom.model.side_tables import entry_quarantine
 from starloom.model.specs import CHANGE_AUDIT, plain_table
-from starloom.plans.staging import entry_quarantine, staged_entries
+from starloom.plans.staging import staged_entries
 from starloom.plans.views import orders_with
 from starloom.sources.tables import open_tables, read_table
 from tests import bookshop
@@ -58,6 +60,8 @@ def test_change_sets_loaded_in_one_pass(spark, new_shop):
     loaded = load_feed(new_shop, feed, now=NOW)
     assert loaded.version == new_shop.version + 1
     bookshop.assert_tables(loaded)
+    before_move = customer_version_periods(spark, loaded.root).where("customer_key = 2").first()
+    assert (before_move.valid_from, before_move.valid_to) == (NOW, NOW + 2 * bookshop.TICK)
 
 
 def test_reports_come_in_order(spark, shop, like_a_cluster):

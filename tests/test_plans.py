@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starloom.jobs import feed_history, reports
 from starloom.model.orders import CHANGE_FEED, FACT_ORDER, ORDER_STAR, STAGE
 from starloom.operators.facts import fact_changes
-from starloom.operators.joins import lookup, narrowed, salted_lookup
+from starloom.operators.joins import key_ranges, lookup, narrowed, salted_lookup
 from starloom.operators.screening import accepted_rows
 from starloom.plans.backlog import load_feed
+from starloom.plans.load import process_stage
+from starloom.plans.staging import stage_rows
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import open_tables, read_table
 from tests.helpers import assert_scalable, bag, final_plan, frame, settings, tuples
@@ -86,6 +88,32 @@ def test_a_small_change_set_narrows_the_stored_tables_before_any_shuffle(spark,
     assert bag(from_narrowed) == bag(changes())
 
 
+def test_restating_neighbouring_orders_reads_and_rewrites_only_their_files(spark, new_shop):
+    def orders(numbers, amount):
+        return numbers.select(F.col("id").alias("order_number"), F.lit(amount).alias("order_amount"))
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        built = process_stage(stage_rows(new_shop, orders(spark.range(20_000), 1))).after
+        staged = stage_rows(built, orders(spark.range(12_950, 13_050), 2))
+        after = process_stage(staged).after
+    old, new = (set(side.read(FACT_ORDER).inputFiles()) for side in (built, after))
+    assert len(old) >= 16 and len(old - new) <= 2
+    assert after.read(FACT_ORDER).agg(F.count("*"), F.sum("amount")).first() == (20_000, 20_100)
+
+    changes = fact_changes(built.read(FACT_ORDER), staged.read(STAGE), built.members(), ORDER_STAR)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", final_plan(changes)))
+    assert "GreaterThanOrEqual(order_number,12950), LessThanOrEqual(order_number,13049)" in pushed
+
+
+def test_key_ranges_are_few_and_cover_scattered_and_extreme_keys(spark):
+    keys = spark.range(10_000).selectExpr("xxhash64(id) AS id")
+    keys = keys.union(spark.sql(f"VALUES ({-(2**63)}L), ({2**63 - 1}L), (NULL)"))
+    assert len(key_ranges(keys, "id")) <= 32
+    assert narrowed(keys, keys, "id", clustered=True).count() == 10_002
+    assert narrowed(keys, keys.where("false"), "id", clustered=True).isEmpty()
+
+
 def test_all_that_a_load_writes_is_planned_to_scale(spark, shop, small_dir, monkeypatch):
     written, write = [], DataFrameWriter.parquet
 

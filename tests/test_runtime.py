@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.runtime import checkpoint, materialize, run_together, shared_folder
+from starloom.runtime import (
+    OUTPUT_FOLDER_SETTING,
+    checkpoint,
+    materialize,
+    materialize_result,
+    new_output_path,
+    run_together,
+    shared_folder,
+)
 from starloom.sources.files import qualified
-from tests.helpers import bag, files_under
+from tests.helpers import bag, files_under, settings
 
 
 @pytest.mark.parametrize("keep", [checkpoint, materialize])
@@ -26,6 +34,25 @@ def test_rows_are_kept_in_the_shared_folder(spark):
     assert all(qualified(spark, path).startswith(folder) for path in kept_in)
 
 
+def test_a_result_outlives_the_scratch_that_led_to_it_and_older_scratch_stays(spark):
+    def build():
+        parts = run_together(spark, lambda: checkpoint(older), lambda: materialize(older))
+        return parts[0].union(parts[1]).coalesce(1)
+
+    older = materialize(spark.range(3))
+    folder = shared_folder(spark).removeprefix("file:")
+    before = files_under(folder)
+    result = materialize_result(spark, build)
+    assert len({path.parent for path in files_under(folder) - before}) == 1
+    assert (older.count(), result.count()) == (3, 6)
+
+
+def test_outputs_stay_out_of_the_shared_folder(spark, tmp_path):
+    assert not new_output_path(spark).startswith(shared_folder(spark).removeprefix("file:"))
+    with settings(spark, {OUTPUT_FOLDER_SETTING: str(tmp_path)}):
+        assert new_output_path(spark).startswith(str(tmp_path))
+
+
 class _SessionWithoutSharedFolder:
     """Stands in for a session, its settings and its context."""
 

@@ -8,17 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import CommitConflict, TableNotFound, Warehouse, process_stage, stage_rows
+from starloom.jobs.checks import quarantine_feed_rows
+from starloom.jobs.loads import build_warehouse
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR, STAGE
-from starloom.model.specs import BATCH_AUDIT, CHANGE_AUDIT, plain_table
-from starloom.plans.imports import consolidate_mart, fact_quarantine, insert_facts
-from starloom.plans.upkeep import (
-    collapse_spellings,
-    compact,
-    obsolete_folders,
-    removed_members,
-    roll_back,
-)
-from starloom.plans.warehouse import key_mark
+from starloom.model.side_tables import fact_quarantine, feed_quarantine, removed_members
+from starloom.model.specs import CHANGE_AUDIT, Field, plain_table
+from starloom.plans.backlog import accepted_feed
+from starloom.plans.imports import consolidate_mart, insert_facts
+from starloom.plans.upkeep import collapse_spellings
+from starloom.sources import snapshots
 from starloom.sources.snapshots import FILE, Snapshot
 from starloom.sources.tables import open_tables
 from tests import bookshop
@@ -103,29 +101,43 @@ def test_a_partitioned_table_is_cloned_whole(spark, bookshop_dir, tmp_path):
     assert bag(each_file) == bag(bookshop.EXPECTED[FACT_ORDER])
 
 
-def test_rolling_back_restores_the_tables_but_frees_no_key(spark, shop):
-    later = Warehouse.create(spark, shop.root).commit(marks={key_mark(DIM_CUSTOMER): 50})
-    restored = roll_back(later, shop.version)
-    bookshop.assert_tables(Warehouse.open(spark, shop.root))
-    assert (restored.last_key(DIM_CUSTOMER), restored.last_key(CHANGE_AUDIT)) == (50, 22)
+def test_the_commit_stays_small_over_many_small_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "_SMALL_WRITES", 3)
+    signed = NOTES.extended(Field("author", "string"))
+    store = Snapshot.open(spark, str(tmp_path))
+    store = store.commit(store.appended(signed, frame(spark, signed, [(0, "a", "me")])))
+    for key in range(1, 9):
+        row = frame(spark, NOTES, [(key, "a")]).withColumn(FILE, F.lit(None).cast("string"))
+        store = store.commit((store.upserted if key > 4 else store.appended)(NOTES, row))
+        assert len(store.paths(NOTES)) <= 3
+    assert bag(store.read(signed)) == bag([(0, "a", "me"), *((k, "a", None) for k in range(1, 9))])
 
 
-def test_obsolete_folders_are_those_that_no_kept_version_or_running_load_needs(spark, tmp_path):
-    rows = frame(spark, NOTES, [(2, "b")])
-    first = with_notes(Snapshot.open(spark, str(tmp_path)), (1, "a"))
-    failed = first.replaced(NOTES, rows)[NOTES.name]
-    second = first.commit(first.replaced(NOTES, rows))
-    second.replaced(NOTES, rows)
-    assert obsolete_folders(second, keep_versions=2) == failed
-    assert obsolete_folders(second, keep_versions=1) == sorted(failed + first.paths(NOTES))
-
-
-def test_compaction_keeps_the_rows_and_their_batches(shop):
-    entries = shop.read(CHANGE_AUDIT).withColumn("batch_id", F.col("audit_seq") % 3)
-    scattered = shop.commit(shop.replaced(BATCH_AUDIT, entries.repartition(6)))
-    compacted = compact(scattered, CHANGE_AUDIT).read(BATCH_AUDIT)
-    assert len(compacted.inputFiles()) == 1
-    assert bag(compacted) == bag(entries)
+def test_appending_nothing_leaves_no_trace(spark, tmp_path):
+    store = with_notes(Snapshot.open(spark, str(tmp_path)))
+    assert store.paths(NOTES) == [] and not files_under(tmp_path / NOTES.name)
+
+
+def test_building_twice_in_one_place_equals_building_once(spark, small_dir, tmp_path):
+    def build():
+        report = tuples(build_warehouse(spark, small_dir, str(tmp_path)))
+        built = Warehouse.open(spark, str(tmp_path))
+        tables = (*ORDER_STAR.tables, feed_quarantine(ORDER_STAR))
+        return report, {table: bag(built.read(table).drop("audit_time")) for table in tables}
+
+    report, tables = build()
+    assert build() == (report, tables)
+    assert tables[feed_quarantine(ORDER_STAR)] and not tables[STAGE]
+    times = [(time is not None, time) for _, _, time, *_ in report]
+    assert times == sorted(times) and times[0] == (False, None)
+
+
+def test_screening_twice_in_one_place_equals_screening_once(spark, small_dir, tmp_path):
+    def screen():
+        refused = bag(quarantine_feed_rows(spark, small_dir, str(tmp_path)))
+        return refused, bag(Snapshot.open(spark, str(tmp_path)).read(accepted_feed(ORDER_STAR)))
+
+    assert screen() == screen()
 
 
 def test_collapsing_spellings_keeps_every_order_and_is_final(spark, awkward_dir, tmp_path):
