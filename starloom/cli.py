@@ -112,9 +112,9 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def _assignment(text: str) -> tuple[str, int]:
+def _assignment(text: str) -> tuple[str, int | str]:
     name, _, value = text.partition("=")
-    return name, int(value)
+    return name, int(value) if value.removeprefix("-").isdecimal() else value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("input")
     run.add_argument("--output-dir", help="where a job that writes puts its tables")
-    run.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=NUMBER")
+    run.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
     for query in (sql, run):
         query.add_argument("--save", help="write the whole result to this new Parquet folder")

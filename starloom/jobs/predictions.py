@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,12 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     return with_segments(measured, ["recency_days", "orders", "revenue"], segments)
 
 
-def forecast_product_demand(spark: SparkSession, data_dir: str, months_ahead: int = 3) -> DataFrame:
-    """Forecast each product's orders in the coming months from its sales and price versions."""
-    return forecast_orders(orders_with(open_tables(spark, data_dir), PRODUCT), months_ahead)
+def forecast_product_demand(
+    spark: SparkSession, data_dir: str, months_ahead: int = 3, as_of: str | None = None
+) -> DataFrame:
+    """Forecast each product's orders in the coming months from its sales and price versions.
+
+    ``as_of`` is the last day of the history as ``yyyy-mm-dd``; by default that of the latest order.
+    """
+    sales = orders_with(open_tables(spark, data_dir), PRODUCT)
+    return forecast_orders(sales, months_ahead, date.fromisoformat(as_of) if as_of else None)

@@ -12,7 +12,9 @@ the last month from the months before it.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Mapping
+from datetime import date
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,50 +25,64 @@ from starloom.runtime import checkpoint
 DECAYS = (0.95, 0.85, 0.7, 0.5)
 ELASTICITIES = (0.0, -0.5, -1.0, -2.0)
 
-# Mistyped dates put a few orders years ahead. History ends with the last month that has at least
-# this share of the busiest month's orders.
-_REAL_MONTH_SHARE = 0.05
-
 _RECENT_MONTHS = 3
 
 
-def forecast_orders(sales: DataFrame, months_ahead: int) -> DataFrame:
-    """Expected orders for each product in each of the next months, at its latest price.
+def forecast_orders(sales: DataFrame, months_ahead: int, as_of: date | None = None) -> DataFrame:
+    """Expected orders for each product in each month after that of ``as_of``, at its latest price.
 
     ``sales`` has one row per order: ``product_id``, ``price``, ``datetime_utc``, ``order_number``.
+    All sales up to and including the day ``as_of`` count, and its month is scaled up by the days
+    that it still lacks. By default it is the day of the latest sale, so name it if dates can be
+    mistyped into the future.
     """
     if not 1 <= months_ahead <= 12:
         raise ValueError("months_ahead must be from 1 to 12")
+    if as_of is not None:
+        sales = sales.where(F.to_date("datetime_utc") <= F.lit(as_of.isoformat()).cast("date"))
     monthly = checkpoint(_monthly(sales))
     # One row per calendar month, however many orders there are.
-    shop = dict(monthly.groupBy("month").agg(F.sum("orders")).collect())
-    enough = _REAL_MONTH_SHARE * max(shop.values(), default=0)
-    last = max((month for month, orders in shop.items() if orders >= enough), default=0)
-
-    history = _with_exposures(checkpoint(_history(monthly, last)))
-    decay, elasticity = _best_parameters(history, last)
-    level = _appeal(decay, elasticity, last) * _in_month(last, _exposure(elasticity))
-    fitted = history.groupBy("product_id").agg(
-        level.alias("level"), F.max_by("price", "month").alias("price")
+    months = monthly.groupBy("month").agg(F.sum("orders"), F.max("last_day")).collect()
+    shop = {month: orders for month, orders, _ in months}
+    as_of = as_of or max((day for _, _, day in months), default=date.min)
+    last = as_of.year * 12 + as_of.month - 1
+    observed = as_of.day / monthrange(as_of.year, as_of.month)[1]
+    # The months by which the parameters are judged, and at whose prices the products compete.
+    judged = max((month for month in shop if month < last or observed > 0.5), default=last)
+    priced = max(shop, default=last)
+
+    history = _with_exposures(checkpoint(_history(monthly, priced)))
+    decay, elasticity = _best_parameters(history, judged)
+    level = _appeal(decay, elasticity, priced) * _in_month(priced, _exposure(elasticity))
+    fitted = checkpoint(
+        history.groupBy("product_id").agg(
+            level.alias("level"), F.max_by("price", "month").alias("price")
+        )
     )
-    growth = [shop_forecast(shop, last, n + 1) / shop.get(last, 1) for n in range(months_ahead)]
+    share = F.col("level") / (fitted.agg(F.sum("level")).first()[0] or 1)
+    totals = [shop_forecast(shop, last, observed, step + 1) for step in range(months_ahead)]
     month = F.col("step") + last + 1
-    return fitted.select("*", F.posexplode(F.lit(growth)).alias("step", "growth")).select(
+    return fitted.select("*", F.posexplode(F.lit(totals)).alias("step", "total")).select(
         "product_id",
         F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("forecast_month"),
         (F.col("step") + 1).alias("months_ahead"),
         "price",
-        (F.col("level") * F.col("growth")).alias("expected_orders"),
+        (share * F.col("total")).alias("expected_orders"),
     )
 
 
-def shop_forecast(shop: Mapping[int, int], last: int, ahead: int) -> float:
-    """That month a year ago, grown as the recent months have; without one, their mean."""
-    recent = [shop.get(last - back, 0) for back in range(_RECENT_MONTHS)]
-    year_ago = [shop.get(last - 12 - back, 0) for back in range(_RECENT_MONTHS)]
+def shop_forecast(shop: Mapping[int, int], last: int, observed: float, ahead: int) -> float:
+    """That month a year ago, grown as the recent months have; without one, their mean.
+
+    The month ``last`` counts only for the share of it that has been ``observed``.
+    """
+    lengths = [observed] + [1] * (_RECENT_MONTHS - 1)
+    recent = sum(shop.get(last - back, 0) for back in range(_RECENT_MONTHS))
+    year_ago = [length * shop.get(last - 12 - back, 0) for back, length in enumerate(lengths)]
     if all(year_ago):
-        return shop.get(last + ahead - 12, 0) * sum(recent) / sum(year_ago)
-    return sum(recent) / max(sum(map(bool, recent)), 1)
+        then = shop.get(last + ahead - 12, 0) / (observed if ahead == 12 else 1)
+        return then * recent / sum(year_ago)
+    return recent / sum(lengths[: last - min(shop, default=last) + 1])
 
 
 def _monthly(sales: DataFrame) -> DataFrame:
@@ -76,7 +92,11 @@ def _monthly(sales: DataFrame) -> DataFrame:
     return (
         sales.dropna(subset=["product_id", "datetime_utc"])
         .groupBy("product_id", month.alias("month"))
-        .agg(F.count("*").alias("orders"), F.max_by("price", when_priced).alias("price"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.max_by("price", when_priced).alias("price"),
+            F.max(F.to_date("datetime_utc")).alias("last_day"),
+        )
     )
 
 
@@ -85,7 +105,7 @@ def _history(monthly: DataFrame, last: int) -> DataFrame:
     by_month = Window.partitionBy("product_id").orderBy("month")
     known_price = F.last("price", ignorenulls=True).over(by_month)
     first_price = F.first("price", ignorenulls=True).over(by_month)
-    spans = monthly.where(F.col("month") <= last).select(
+    spans = monthly.select(
         "product_id",
         "orders",
         known_price.alias("price"),

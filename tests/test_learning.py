@@ -99,6 +99,31 @@ def test_forecasts_beat_repeating_the_last_month(spark, medium_dir):
     assert model.sum() == pytest.approx(truth.sum(), rel=0.25)
 
 
+def sales_frame(spark, sales):
+    rows = [(*sale, number) for number, sale in enumerate(sales)]
+    types = {"price": MONEY, "datetime_utc": "timestamp_ntz", "order_number": "bigint"}
+    return frame_of(spark, rows, product_id="bigint", **types)
+
+
+def test_an_early_spike_does_not_end_the_history(spark):
+    spike = [(1, Decimal(5), datetime(2023, 1, 9))] * 5000
+    steady = [(2, Decimal(5), datetime(2023, month, 28)) for month in range(2, 13)] * 200
+    forecast = forecast_orders(sales_frame(spark, spike + steady), 1).collect()
+    assert {row.forecast_month for row in forecast} == {date(2024, 1, 1)}
+    expected = {row.product_id: row.expected_orders for row in forecast}
+    assert expected == pytest.approx({1: 0, 2: 200}, abs=10)
+
+
+def test_a_month_that_has_just_begun_does_not_lower_the_forecast(spark, medium_dir):
+    sales = orders_with(open_tables(spark, medium_dir), PRODUCT)
+
+    def november(as_of):
+        rows = forecast_orders(sales.where(f"to_date(datetime_utc) <= '{as_of}'"), 2).collect()
+        return sum(row.expected_orders for row in rows if row.forecast_month.month == 11)
+
+    assert november("2023-10-05") == pytest.approx(november("2023-09-30"), rel=0.1)
+
+
 def test_forecasts_learn_that_a_higher_price_sells_less(spark):
     """Each product doubles its price in another month, and then sells half as often."""
     sales = [
@@ -108,9 +133,7 @@ def test_forecasts_learn_that_a_higher_price_sells_less(spark):
         for _ in range(40 if month < product else 20)
     ]
     sales.append((2, Decimal(20), datetime(2033, 1, 1)))
-    rows = [(*sale, number) for number, sale in enumerate(sales)]
-    types = {"price": MONEY, "datetime_utc": "timestamp_ntz", "order_number": "bigint"}
-    forecast = forecast_orders(frame_of(spark, rows, product_id="bigint", **types), 1).collect()
+    forecast = forecast_orders(sales_frame(spark, sales), 1, as_of=date(2023, 12, 31)).collect()
     expected = {row.product_id: row.expected_orders for row in forecast}
     assert {row.forecast_month for row in forecast} == {date(2024, 1, 1)}
     assert expected[12] / expected[13] == pytest.approx(0.5, abs=0.1)
