@@ -28,11 +28,10 @@ from starloom.runtime import materialize
 
 _SCOPE = ["scope", "place"]
 
-# Shorter names are not compared loosely: two edits would turn them into other people's.
-_SHORTEST_LOOSE_NAME = 8
-
-# How many times more often chance produces a close name than an equal one.
+# How many times more often chance produces a close name than an equal one. A slip can turn a short
+# name into somebody else's, so that grows with each character by which the intact part falls short.
 _CLOSE_NAMES_PER_NAME = 20
+_TELLING_CHARACTERS, _NAMES_PER_CHARACTER = 6, 3
 
 _INITIAL_RATE = 0.01
 _EM_STEPS = 100
@@ -97,19 +96,18 @@ def _name_shares(sightings: DataFrame, parties: int) -> DataFrame:
 
 
 def _agreements(sightings: DataFrame) -> DataFrame:
-    """Each ``party`` and ``partner`` with equal or ``close`` names in a place.
+    """Each ``party`` and ``partner`` whose names in a place are a small ``distance`` apart.
 
     All bearers of a name in a place are tied to the first of them rather than to each other, so
     the number of pairs stays linear however many there are.
     """
     bearers = sightings.groupBy(*_SCOPE, "name").agg(F.min("party").alias("partner"))
-    equal = lookup(sightings, bearers, [*_SCOPE, "name"]).withColumn("close", F.lit(False))
+    equal = lookup(sightings, bearers, [*_SCOPE, "name"]).withColumn("distance", F.lit(0))
 
-    comparable = (F.col("scope") != "anywhere") & (F.length("name") >= _SHORTEST_LOOSE_NAME)
-    names = close_pairs(sightings.where(comparable), _SCOPE, "name")
+    names = close_pairs(sightings.where(F.col("scope") != "anywhere"), _SCOPE, "name")
     one_side = lookup(names.withColumnRenamed("one", "name"), bearers, [*_SCOPE, "name"])
     other_bearers = bearers.withColumnsRenamed({"name": "other", "partner": "party"})
-    close = lookup(one_side, other_bearers, [*_SCOPE, "other"]).withColumn("close", F.lit(True))
+    close = lookup(one_side, other_bearers, [*_SCOPE, "other"])
     return equal.unionByName(close.select(*equal.columns)).where(F.col("party") != F.col("partner"))
 
 
@@ -117,10 +115,12 @@ def _candidates(sightings: DataFrame, parties: int) -> DataFrame:
     """Per pair of parties, the ``kind`` of its best agreement and how often ``chance`` gives it."""
     crowds = sightings.groupBy(*_SCOPE).agg((F.count_distinct("party") - 1).alias("others"))
     placed = lookup(_agreements(sightings), crowds, _SCOPE)
-    looseness = F.when(F.col("close"), _CLOSE_NAMES_PER_NAME).otherwise(1)
+    close = F.col("distance") > 0
+    lacking = F.greatest(_TELLING_CHARACTERS - F.length("name") + F.col("distance"), F.lit(0))
+    looseness = F.when(close, _CLOSE_NAMES_PER_NAME * _NAMES_PER_CHARACTER**lacking).otherwise(1)
     evidence = F.struct(
         (F.col("share") * F.col("others") * looseness).alias("chance"),
-        F.concat_ws(" ", "scope", F.when(F.col("close"), "close")).alias("kind"),
+        F.concat_ws(" ", "scope", F.when(close, "close")).alias("kind"),
     )
     ends = "party", "partner"
     return (

@@ -163,10 +163,14 @@ def test_planted_duplicates_are_linked_and_housemates_and_namesakes_are_not(spar
             register(mart, person, *variants[person % 5])
     for person in range(2000, 2150):
         register(warehouse, person, person, "Guest", person)
+    short_name = len(person_of)
+    register(warehouse, 3000, 3000, "li wang", 3000)
+    register(mart, 3000, 3001, "li wamg", 3000)
 
     folder = awkward_tables.write(tmp_path, {DIM_CUSTOMER: warehouse, LEGACY_CUSTOMER: mart})
     found = dict(tuples(link_customer_records(spark, folder).select("customer_key", "person_id")))
     assert found.keys() == person_of.keys()
+    assert found[short_name] == found[short_name + 1]
 
     def pairs(persons):
         records = defaultdict(list)
