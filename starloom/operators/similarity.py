@@ -8,7 +8,9 @@ Two exact filters propose candidates through equi-joins, and the edit distance t
 - *Deletions* (FastSS; Bocek, Hunt and Stiller, 2007). Close texts become equal once up to two
   characters are deleted from each. That takes many keys per text, but only close texts meet.
 
-Segments are used wherever they are selective, and deletions for the texts in crowded segments.
+Segments are used wherever they are selective, and deletions for short texts in crowded segments.
+Long texts in a crowded segment, such as a note that they all carry, have that segment cut out. What
+is left of two close texts is close as well, so the search goes on among the rests.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.operators.shapes import union_all
 from starloom.runtime import checkpoint, materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
-# Deletion keys grow with the square of the length. Longer texts stay with their segments, which
-# are long enough to be selective.
-_LONGEST_FOR_DELETIONS = 96
+# Deletion keys grow with the square of the length, so longer texts are shortened first.
+_LONGEST_FOR_DELETIONS = 48
 
 
 def close_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int = 256) -> DataFrame:
@@ -35,77 +37,98 @@ def close_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int = 2
     ``one``, ``other`` (the greater text) and ``distance``. Rows with nulls are ignored. A segment
     is crowded if more than ``crowd`` texts hold it, which affects the cost but not the result.
     """
-    texts = materialize(rows.select(*block, F.col(text).alias("one")).dropna().distinct())
-    held = texts.withColumn("_key", F.explode(_segment_keys(block)))
-    sought = texts.withColumn("_key", F.explode(_sought_segment_keys(block)))
-
-    short = held.where(F.length("one") <= _LONGEST_FOR_DELETIONS)
-    crowded = materialize(short.groupBy("_key").count().where(F.col("count") > crowd))
-    selective = lookup(held, crowded, "_key", how="left_anti").withColumnRenamed("one", "other")
-    candidates = lookup(sought, selective, ["_key", *block], how="inner").drop("_key")
-    if not crowded.isEmpty():
-        # A text seeks its own segments too, so this finds both sides of every pair left out above.
-        in_crowds = lookup(sought, crowded, "_key", how="left_semi").drop("_key")
-        candidates = candidates.unionByName(_equal_after_deletions(in_crowds, block))
-
     ends = "one", "other"
     return (
-        candidates.withColumn("distance", F.levenshtein(*ends, MAX_EDITS))
+        candidate_pairs(rows, block, text, crowd)
+        .withColumn("distance", F.levenshtein(*ends, MAX_EDITS))
         .where(F.col("distance") > 0)
         .withColumns({"one": F.least(*ends), "other": F.greatest(*ends)})
         .distinct()
     )
 
 
-def _segment_key(block: Sequence[str], shorter_by: int, piece: int, shift: int) -> str:
-    """SQL for the key of a piece of a text that is so much shorter, as found ``shift`` further."""
-    length = f"(length(one) - {shorter_by})"
+def candidate_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int) -> DataFrame:
+    """The ``one`` and ``other`` that the filters let through, some of them several times.
+
+    ``_rest`` is what remains to be compared of a text, and ``_group`` stands for its block and for
+    the segments that were cut out of it.
+    """
+    named = rows.select(*block, F.col(text).alias("one")).dropna().distinct()
+    group = F.xxhash64(F.lit(0), *block)
+    texts = materialize(named.withColumns({"_group": group, "_rest": F.col("one")}))
+    found = []
+    while True:
+        held = texts.select("*", F.inline(_segment_keys()))
+        sought = texts.select("*", F.inline(_sought_segment_keys()))
+        is_long = (F.length("_rest") > _LONGEST_FOR_DELETIONS).alias("_long")
+        crowded = materialize(held.groupBy("_key", is_long).count().where(F.col("count") > crowd))
+        selective = lookup(held, crowded, "_key", how="left_anti")
+        others = selective.select("_key", *block, F.col("one").alias("other"))
+        found.append(lookup(sought, others, ["_key", *block], how="inner"))
+
+        # A text seeks its own segments too, so this has both sides of every pair left out above.
+        in_crowds = lookup(sought, crowded, "_key", how="inner")
+        any_short, any_long = crowded.agg(F.max(~F.col("_long")), F.max("_long")).first()
+        if any_short:
+            short = in_crowds.where("NOT _long").select(texts.columns)
+            found.append(_equal_after_deletions(short, block))
+        if not any_long:
+            return union_all(pairs.select(*block, "one", "other") for pairs in found)
+        rest = "overlay(_rest PLACING '' FROM _from FOR _size) AS _rest"
+        shortened = in_crowds.where("_long").selectExpr(*block, "one", "_key AS _group", rest)
+        texts = materialize(shortened.distinct())
+
+
+def _segment_key(shorter_by: int, piece: int, shift: int) -> str:
+    """SQL for the key and place of a piece of a rest that is so much shorter, ``shift`` further."""
+    length = f"(length(_rest) - {shorter_by})"
     start, end = (f"int({length} * {edge} div {MAX_EDITS + 1})" for edge in (piece, piece + 1))
-    segment = f"substring(one, {start} + {shift + 1}, {end} - {start})"
-    return f"xxhash64({', '.join([*block, length, str(piece), segment])})"
+    first, size = f"{start} + {shift + 1}", f"{end} - {start}"
+    key = f"xxhash64(_group, {length}, {piece}, substring(_rest, {first}, {size}))"
+    return f"struct({key} AS _key, {first} AS _from, {size} AS _size)"
 
 
-def _segment_keys(block: Sequence[str]) -> Column:
-    keys = (_segment_key(block, 0, piece, 0) for piece in range(MAX_EDITS + 1))
+def _segment_keys() -> Column:
+    keys = (_segment_key(0, piece, 0) for piece in range(MAX_EDITS + 1))
     return F.expr(f"array({', '.join(keys)})")
 
 
-def _sought_segment_keys(block: Sequence[str]) -> Column:
+def _sought_segment_keys() -> Column:
     """The segments that a close text of the same or a smaller length would have to hold.
 
     Some intact piece has at most as many edits before it as there are pieces before it, and
     likewise after it, which limits how far it can have shifted.
     """
     keys = (
-        _segment_key(block, shorter_by, piece, shift)
+        _segment_key(shorter_by, piece, shift)
         for shorter_by in range(MAX_EDITS + 1)
         for piece in range(MAX_EDITS + 1)
         for shift in range(-piece, piece + 1)
         if abs(shorter_by - shift) <= MAX_EDITS - piece
     )
-    return F.expr(f"array_distinct(array({', '.join(keys)}))")
+    return F.expr(f"array({', '.join(keys)})")
 
 
 def _equal_after_deletions(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The pairs of texts that become equal when up to ``MAX_EDITS`` characters go from each.
+    """The pairs whose rests become equal when up to ``MAX_EDITS`` characters go from each.
 
     The many variants travel as a hash and their text's tag. A collision only adds a candidate.
     """
     partitions = shuffle_partitions(texts.sparkSession)
     spread = texts.repartition(partitions, *texts.columns).distinct()
     tagged = checkpoint(spread.withColumn("_tag", F.monotonically_increasing_id()))
-    variants = tagged.selectExpr("_tag", *block, "one AS _rest", "1 AS _at")
+    variants = tagged.selectExpr("_tag", "_group", "_rest", "1 AS _at")
     for _ in range(MAX_EDITS):
         # Deletions go from left to right. Deleting just past the end leaves the text as it is.
         places = F.expr("explode(sequence(_at, length(_rest) + 1))")
         variants = variants.withColumn("_at", places).withColumn(
             "_rest", F.expr("overlay(_rest PLACING '' FROM _at FOR 1)")
         )
-    keys = variants.select(F.xxhash64(*block, "_rest").alias("_key"), "_tag")
+    keys = variants.select(F.xxhash64("_group", "_rest").alias("_key"), "_tag")
     # Spark's estimate does not see how much the keys outnumber the texts, so it must not broadcast.
     others = keys.withColumnRenamed("_tag", "_other_tag").hint("merge")
     met = keys.join(others, "_key").where("_tag < _other_tag").drop("_key").distinct()
-    other_texts = tagged.withColumnsRenamed({"_tag": "_other_tag", "one": "other"})
+    other_texts = tagged.selectExpr("_tag AS _other_tag", *block, "one AS other")
     with_one = lookup(met, tagged, "_tag", how="inner")
     pairs = lookup(with_one, other_texts, ["_other_tag", *block], how="inner")
     return pairs.drop("_tag", "_other_tag")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.changes import MergeRule, changed_rows
 from starloom.operators.components import connected_components
 from starloom.operators.ordered import as_of_join, exact_quantiles, number_rows, ordered_groups
-from starloom.operators.similarity import close_pairs
+from starloom.operators.similarity import candidate_pairs, close_pairs
 from tests.helpers import bag, frame_of, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -160,7 +160,7 @@ def test_close_pairs_misses_none_by_either_filter(spark, crowd):
     blocks = [{mistyped(draw, original) for _ in range(12)} for original in originals]
     blocks.append({"".join(word) for size in range(7) for word in product("ab", repeat=size)})
     blocks.append({mistyped(draw, f"customer {draw.randrange(2000)}") for _ in range(150)})
-    for length in (96, 97):
+    for length in (48, 49, 96, 97):
         original = "".join(draw.choices("abcdefgh", k=length - 2))
         endings = {f"{original}{ending:02d}" for ending in range(40)}
         blocks.append(endings | {original, original + "007", "x" + original + "001"})
@@ -173,3 +173,14 @@ def test_close_pairs_misses_none_by_either_filter(spark, crowd):
     rows = [(block, text) for block, texts in enumerate(blocks) for text in [*texts, *texts, None]]
     found = close_pairs(frame_of(spark, rows, block="int", text="string"), ["block"], "text", crowd)
     assert bag(found) == bag(expected)
+
+
+def test_long_texts_that_share_a_note_are_not_all_paired(spark):
+    draw = random.Random(5)
+    note = " c/o " + "".join(draw.choices("abcdefgh ", k=98))
+    names = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(1000)]
+    slip = names[0] + note[:40] + note[41:] + "x"
+    rows = frame_of(spark, [(slip,), *((name + note,) for name in names)], text="string")
+    candidates = tuples(candidate_pairs(rows, [], "text", crowd=256))
+    assert len(candidates) < 100 * len(names)
+    assert {slip, names[0] + note} in map(set, candidates)
