@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import text_length
@@ -10,9 +10,10 @@ from starloom.functions.times import month_start
 from starloom.jobs.common import output_store
 from starloom.model.orders import CHANGE_FEED, CUSTOMER, FACT_ORDER, PRODUCT, STAGE
 from starloom.model.specs import Dimension, Field, plain_table
-from starloom.operators.ordered import exact_quantiles
+from starloom.operators.joins import salted_lookup
 from starloom.operators.shapes import one_row_each
 from starloom.plans.views import dated_customer_orders, orders_with
+from starloom.runtime import materialize
 from starloom.sources.tables import open_tables, read_table
 
 MONTHLY_BUYERS = plain_table("monthly_buyers", month="date", orders="bigint", sketch="binary")
@@ -24,9 +25,6 @@ _HLL_BITS = 15
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"amount_p50": 0.5, "amount_p90": 0.9, "amount_p99": 0.99}
 
-# The quantile sketch holds doubles, which keep four decimals only for amounts below this.
-_EXACT_AS_DOUBLE = 10**11
-
 # With this many counters, a frequent-items sketch is off by less than 0.1% of the rows. Drawing
 # the line at 0.75% then reports every id with 1% of a batch and none with less than 0.5%.
 _HOT_KEY_COUNTERS = 4096
@@ -65,20 +63,34 @@ def approx_distinct_buyers(
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order amounts per state.
 
-    Each estimate is an amount that really occurs. If some are too large for the sketch to hold
-    without rounding, the quantiles are computed exactly instead.
+    Each estimate is an amount that really occurs. The sketch holds doubles, and up to about a
+    thousand very large amounts round to the same one. So a second pass counts the amounts at each
+    cut point and those below it, and takes the one that comes closest to the wanted rank.
     """
-    tables = open_tables(spark, data_dir)
-    orders = orders_with(tables, CUSTOMER)
-    huge = ~F.col("amount").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE)
-    if not tables.read(FACT_ORDER).where(huge).isEmpty():
-        counts = orders.groupBy("state_province", "amount").agg(F.count("*").alias("orders"))
-        return exact_quantiles(counts, ["state_province"], "amount", "orders", **_QUANTILES)
-    estimates = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return orders.groupBy("state_province").agg(
-        F.count("*").alias("orders"),
-        *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
+    state, rounded = "state_province", F.col("amount").cast("double")
+    orders = orders_with(open_tables(spark, data_dir), CUSTOMER)
+    orders = materialize(orders.select("order_number", state, "amount"))
+    sketch = F.percentile_approx(rounded, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    size = F.count("*").alias("orders")
+    cuts = materialize(orders.groupBy(state).agg(size, sketch.alias("cuts")))
+
+    placed = salted_lookup(orders, cuts, (), [state], keys_from=orders, spread_by="order_number")
+    near = (
+        placed.select("*", F.posexplode("cuts").alias("level", "cut"))
+        .where(rounded <= F.col("cut"))
+        .withColumn("at", F.when(rounded == F.col("cut"), F.col("amount")))
+        .groupBy(state, "orders", "level", "at")
+        .count()
     )
+    reached = F.sum("count").over(Window.partitionBy(state, "level").orderBy("at"))
+
+    def estimate(level: int, name: str) -> Column:
+        own = F.when(F.col("level") == level, F.col("at"))
+        enough = F.col("reached") >= _QUANTILES[name] * F.col("orders")
+        return F.coalesce(F.min(F.when(enough, own)), F.max(own)).alias(name)
+
+    estimates = (estimate(level, name) for level, name in enumerate(_QUANTILES))
+    return near.withColumn("reached", reached).groupBy(state, "orders").agg(*estimates)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

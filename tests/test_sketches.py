@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from starloom.jobs import sketches
 from starloom.jobs.common_sql import STAR
-from starloom.model.orders import STAGE
+from starloom.model.orders import DIM_CUSTOMER, FACT_ORDER, STAGE
+from tests import awkward_tables
 from tests.helpers import run_sql, tuples
 
 
@@ -59,6 +62,14 @@ def test_amount_quantiles(spark, data_dir):
             assert sum(amount <= estimate for amount in amounts[state]) >= (level - 0.005) * count
 
 
+def test_quantiles_of_amounts_that_are_equal_as_doubles(spark, tmp_path):
+    amounts = [Decimal(9 * 10**14) + Decimal(step).scaleb(-4) for step in range(1, 201)]
+    facts = [{"order_number": n, "customer_key": 0, "amount": a} for n, a in enumerate(amounts)]
+    folder = awkward_tables.write(tmp_path, {FACT_ORDER: facts, DIM_CUSTOMER: []})
+    expected = None, 200, amounts[99], amounts[179], amounts[197]
+    assert tuples(sketches.approx_amount_quantiles(spark, folder)) == [expected]
+
+
 def test_hot_keys(spark, data_dir):
     counts = " UNION ALL ".join(
         f"""SELECT batch_id, '{name}', {name}_id, count(*),
