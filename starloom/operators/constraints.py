@@ -13,7 +13,7 @@ from starloom.functions.text import over_width
 from starloom.model.specs import Dimension, Star, Table
 from starloom.operators.coercion import domain_problems
 from starloom.operators.facts import Members
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_lookup
 from starloom.operators.shapes import conform, one_row_each, union_all
 
 _EXAMPLES_IN_ERROR = 3
@@ -43,10 +43,10 @@ def with_dangling_keys(facts: DataFrame, members: Members) -> DataFrame:
 
     Null keys do not dangle, and repeated members do not multiply facts.
     """
-    checked = facts
+    checked, whole_row = facts, ", ".join(facts.columns)
     for key, rows in members.items():
         known = rows.select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-        checked = lookup(checked, known, key)
+        checked = salted_lookup(checked, known, key, keys_from=facts, spread_by=whole_row)
     dangling = [
         F.when(
             F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(),

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import CommitConflict
 from starloom.functions.compare import any_of, differs
 from starloom.functions.money import total
 from starloom.functions.times import month_start
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDERS, PRODUCT
 from starloom.model.specs import CHANGE_AUDIT, MONEY, MONEY_TOTAL, Table, plain_table
-from starloom.operators.joins import lookup
+from starloom.operators.facts import join_members
 from starloom.operators.summaries import add_up, bookings, signed
 from starloom.plans.load import Load
 from starloom.plans.views import orders_with, star_rows
-from starloom.plans.warehouse import Warehouse, key_mark
+from starloom.plans.warehouse import GENERATION, Warehouse, key_mark
 from starloom.runtime import materialize
 from starloom.sources import files
 from starloom.sources.snapshots import Edit, Snapshot
@@ -113,6 +114,8 @@ def publish_audit(store: Snapshot, warehouse: Warehouse) -> Snapshot:
     A file stream on the warehouse's own folders would also see the entries of loads that failed.
     """
     folder = f"{store.root}/{CHANGE_AUDIT.name}.parquet"
+    if store.marks.get(GENERATION, warehouse.generation) != warehouse.generation:
+        raise CommitConflict(f"{store.root} holds the log from before a reset; use a new folder")
     published = store.marks.get(key_mark(CHANGE_AUDIT))
     is_new = F.lit(True) if published is None else F.col("audit_seq") > published
     entries = warehouse.read(CHANGE_AUDIT).where(is_new)
@@ -121,7 +124,8 @@ def publish_audit(store: Snapshot, warehouse: Warehouse) -> Snapshot:
         present = store.spark.read.schema(CHANGE_AUDIT.ddl).parquet(folder).where(is_new)
         entries = entries.join(present, "audit_seq", "left_anti")
     entries.write.mode("append").parquet(folder)
-    return store.commit(marks={key_mark(CHANGE_AUDIT): warehouse.last_key(CHANGE_AUDIT)})
+    last = warehouse.last_key(CHANGE_AUDIT)
+    return store.commit(marks={key_mark(CHANGE_AUDIT): last, GENERATION: warehouse.generation})
 
 
 def affected_orders(load: Load) -> DataFrame:
@@ -136,11 +140,12 @@ def affected_orders(load: Load) -> DataFrame:
         month_start("previous.datetime_utc").alias("old_month"),
         month_start("datetime_utc").alias("new_month"),
     )
-    facts = load.before.read(FACT_ORDER)
+    flagged = {}
     for dimension in (CUSTOMER, PRODUCT):
         overwritten = load.changes(dimension).where(~F.col("is_new"))
         flags = overwritten.select(dimension.key, F.lit(True).alias(dimension.name))
-        facts = lookup(facts, materialize(flags), dimension.key)
+        flagged[dimension.key] = materialize(flags)
+    facts = join_members(load.before.read(FACT_ORDER), flagged, "order_number")
     relabelled = (
         facts.where(any_of(F.col(dimension.name) for dimension in (CUSTOMER, PRODUCT)))
         .join(loaded, "order_number", "left_anti")
@@ -156,18 +161,20 @@ def affected_orders(load: Load) -> DataFrame:
 
 def _restatements(load: Load) -> DataFrame:
     """Book each changed fact and reverse its old image, both under the states after the load."""
-    entries = bookings(load.changes(ORDERS), "customer_key", "datetime_utc", "amount")
+    columns = "customer_key", "datetime_utc", "amount"
+    entries = bookings(load.changes(ORDERS), *columns, keep=["order_number"])
     states = load.after.read(DIM_CUSTOMER).select("customer_key", "state_province")
-    return lookup(entries, states, "customer_key")
+    return join_members(entries, {"customer_key": states}, "order_number")
 
 
 def _state_overwrites(load: Load) -> DataFrame:
     """Move all earlier facts of a member whose state was overwritten to its new state."""
     moved = ~F.col("is_new") & differs(F.col("previous.state_province"), F.col("state_province"))
     states = bookings(load.changes(CUSTOMER).where(moved), "state_province", keep=["customer_key"])
-    facts = load.before.read(FACT_ORDER).select("customer_key", "datetime_utc", "amount")
+    facts = load.before.read(FACT_ORDER)
+    facts = facts.select("order_number", "customer_key", "datetime_utc", "amount")
     # Once Spark can see how few the members are, it does not shuffle the facts to find theirs.
-    return lookup(facts, materialize(states), "customer_key", how="inner")
+    return join_members(facts, {"customer_key": materialize(states)}, "order_number", "inner")
 
 
 def _month_label(time: str) -> Column:
