@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.compare import differs
 from starloom.functions.money import or_zero
-from starloom.jobs.common import order_position, orders_and_revenue
+from starloom.jobs.common import order_position, orders_and_revenue, summed_orders_and_revenue
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, PRODUCT
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import as_of_join, ordered_groups
@@ -124,16 +124,18 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = _priced_orders(open_tables(spark, data_dir))
     starts_spell = differs(F.col("price_before"), F.col("price"))
+    first, last = F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last")
     spells = (
         ordered_groups(orders, ["product_id"], REPORT_ORDER)
+        .runs("price", first, last, *orders_and_revenue())
         .preceding(price_before=F.col("price"))
         .running_sum(spell_number=starts_spell.cast("int"))
     )
     return spells.rows.groupBy("product_id", "spell_number", "price").agg(
         F.max(F.when(starts_spell, F.col("price_before"))).alias("previous_price"),
-        F.min("datetime_utc").alias("first_order_at"),
-        F.max("datetime_utc").alias("last_order_at"),
-        *orders_and_revenue(),
+        F.min("first").alias("first_order_at"),
+        F.max("last").alias("last_order_at"),
+        *summed_orders_and_revenue(),
     )
 
 

@@ -13,7 +13,6 @@ from starloom.operators.changes import BATCH, MergeRule, changed_rows
 from starloom.operators.joins import narrowed, salted_lookup
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform
-from starloom.runtime import checkpoint
 
 
 def merge_rule(dimension: Dimension) -> MergeRule:
@@ -118,10 +117,8 @@ def assign_keys(changes: DataFrame, dimension: Dimension, after: int) -> Numbere
     Keys follow the first batch and then the version, so every run hands out the same ones, no
     matter how the batches are grouped into loads.
     """
-    changes = checkpoint(changes)
     order = [F.get("changed_in", 0), *dimension.version]
-    added = number_rows(changes.where("is_new"), order, dimension.key, after)
-    return Numbered(changes.where("NOT is_new").unionByName(added.rows), added.last)
+    return number_rows(changes, order, dimension.key, after, only="is_new")
 
 
 def lookup_versions(

@@ -44,20 +44,24 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true"
 ) -> Numbered:
-    """Number all rows from ``after + 1`` without gaps. They come back in that order.
+    """Number the rows from ``after + 1`` without gaps. They come back in that order.
 
-    If ``order`` has no ties, the numbers do not depend on partitioning or file layout. This costs
-    one shuffle, and only one count per slice is collected.
+    If ``order`` has no ties, the numbers do not depend on partitioning or file layout. Rows that
+    fail the SQL condition ``only`` come last and keep the number that they have. This costs one
+    shuffle, and only one count per slice is collected.
     """
-    slices = _sorted_slices(rows, order)
-    counted = dict(slices.groupBy(_SLICE).count().collect())
+    chosen = F.expr(only)
+    slices = _sorted_slices(rows, [~chosen, *order])
+    counted = dict(slices.where(chosen).groupBy(_SLICE).count().collect())
     sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
     *offsets, last = accumulate(sizes, initial=after)
     offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), _SLICE)
     position = F.col(_PLACE).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Numbered(slices.withColumn(name, offset + position + 1).drop(_PLACE, _SLICE), last)
+    present = F.col(name) if name in rows.columns else None
+    number = F.when(chosen, offset + position + 1).otherwise(present)
+    return Numbered(slices.withColumn(name, number).drop(_PLACE, _SLICE), last)
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,21 @@ class OrderedGroups:
         """Like ``preceding``, from the nearest later row."""
         return self._nearest(values, F.min_by, F.desc)
 
+    def runs(self, column: str, *aggregates: Column) -> OrderedGroups:
+        """Reduce neighbouring rows that are equal in ``column`` to one row with the ``aggregates``.
+
+        A run that crosses slices gives one row for each. Further steps see only these fewer rows.
+        """
+        own_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(_PLACE)
+        begins = ~F.col(column).eqNullSafe(F.lag(column).over(own_slice))
+        numbered = self.slices.withColumn("_begins", begins).withColumn(
+            "_run", F.count_if("_begins").over(own_slice)
+        )
+        reduced = numbered.groupBy(_SLICE, *self.keys, "_run", column).agg(
+            F.min(_PLACE).alias(_PLACE), *aggregates
+        )
+        return replace(self, slices=checkpoint(reduced.drop("_run")))
+
     def _nearest(self, values: Mapping[str, Column], pick: Callable, direction: Callable):
         return self._scan(
             values,
