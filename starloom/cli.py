@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import StarloomError
 from starloom.jobs.catalog import all_jobs
 from starloom.model.orders import CHANGE_FEED, ORDER_ENTRIES
+from starloom.plans.adoption import adopt_strictly
 from starloom.plans.backlog import load_feed, load_landed
 from starloom.plans.load import process_stage
 from starloom.plans.staging import stage_entries, stage_rows
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set up a warehouse unless there is one."""
     if options.tables:
-        Warehouse.clone(open_tables(spark, options.tables), options.warehouse)
+        adopt = adopt_strictly if options.strict else Warehouse.clone
+        adopt(open_tables(spark, options.tables), options.warehouse)
     elif options.reset:
         Warehouse.create(spark, options.warehouse)
     else:
@@ -129,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    origin = add("init", _init, "warehouse").add_mutually_exclusive_group()
+    init = add("init", _init, "warehouse")
+    init.add_argument("--strict", action="store_true", help="refuse tables that break a constraint")
+    origin = init.add_mutually_exclusive_group()
     origin.add_argument("--tables", help="start from the tables in this folder")
     origin.add_argument("--reset", action="store_true", help="drop the tables that exist")
 

@@ -9,6 +9,24 @@ class ConstraintViolation(StarloomError):
     """Rows break a table's declared constraints. Nothing was published."""
 
 
+class AdoptionRefused(ConstraintViolation):
+    """Tables from elsewhere break constraints. ``offences`` counts rows by table and rule."""
+
+    ANY_RULE = "any"
+
+    def __init__(self, offences: dict[str, dict[str, int]]):
+        super().__init__(offences)
+        self.offences = offences
+
+    def __str__(self) -> str:
+        return "the tables break constraints: " + ", ".join(
+            f"{rule} in {rows} rows of {table}"
+            for table, rules in self.offences.items()
+            for rule, rows in rules.items()
+            if rows and rule != self.ANY_RULE
+        )
+
+
 class CommitConflict(StarloomError):
     """Another writer committed first. Open the tables again and repeat the work."""
 

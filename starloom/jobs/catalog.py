@@ -14,6 +14,7 @@ from starloom.jobs import (
     identity,
     loads,
     lookups,
+    marts,
     merges,
     predictions,
     recovery,
@@ -29,6 +30,7 @@ JOB_MODULES = (
     loads,
     recovery,
     merges,
+    marts,
     streams,
     refreshes,
     reports,

@@ -8,9 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.errors import AdoptionRefused
 from starloom.functions.text import xml_integer
 from starloom.functions.times import month_start
-from starloom.jobs.common import VERSION_COLUMNS, orders_and_revenue, output_store, with_natural_id
+from starloom.jobs.common import (
+    VERSION_COLUMNS,
+    orders_and_revenue,
+    output_path,
+    output_store,
+    with_natural_id,
+)
 from starloom.model.orders import (
     CHANGE_FEED,
     CUSTOMER,
@@ -27,14 +34,16 @@ from starloom.model.orders import (
     STAGE,
 )
 from starloom.model.side_tables import feed_quarantine
-from starloom.model.specs import CHANGE_AUDIT, UNKNOWN_KEY, Dimension
+from starloom.model.specs import CHANGE_AUDIT, UNKNOWN_KEY, Dimension, Table
 from starloom.operators import constraints
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.facts import join_members
 from starloom.operators.joins import lookup
-from starloom.operators.shapes import one_row_each, union_all
+from starloom.operators.shapes import empty, one_row_each, union_all
+from starloom.plans.adoption import adopt_strictly
 from starloom.plans.backlog import screen_feed
 from starloom.runtime import run_together
+from starloom.sources.snapshots import Snapshot
 from starloom.sources.tables import open_tables, read_table
 
 
@@ -214,3 +223,44 @@ def unknown_member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     all_statuses = Window.partitionBy("order_month", "dimension")
     return exposure.withColumn("order_share", F.col("orders") / F.sum("orders").over(all_statuses))
+
+
+def adopt_tables_strictly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Offer the current star and the older mart for strict adoption, and report on each table.
+
+    A candidate that keeps every constraint becomes a warehouse under its name in ``output_dir``.
+    Any other is refused whole.
+    """
+    tables, root = open_tables(spark, data_dir), output_path(spark, output_dir)
+    candidates = {
+        "current": [target.table for target in ORDER_STAR.targets],
+        "legacy": [LEGACY_CUSTOMER, DIM_DATE, LEGACY_PRODUCT, LEGACY_FACT],
+    }
+    offers = (partial(_offer, tables, origins, root, name) for name, origins in candidates.items())
+    return union_all(run_together(spark, *offers))
+
+
+def _offer(tables: Snapshot, origins: list[Table], root: str, candidate: str) -> DataFrame:
+    roles = [(target.table, origin) for target, origin in zip(ORDER_STAR.targets, origins)]
+    star = tables.preview({table.name: tables.paths(origin) for table, origin in roles})
+    try:
+        adopted, offences = adopt_strictly(star, f"{root}/{candidate}"), {}
+    except AdoptionRefused as refusal:
+        adopted, offences = None, refusal.offences
+
+    def report(table: Table, origin: Table) -> DataFrame:
+        stored = adopted.read(table) if adopted else empty(tables.spark, table)
+        rows = [star.read(table).selectExpr("1 AS offered"), stored.selectExpr("1 AS stored")]
+        offending = offences.get(table.name, {}).get(AdoptionRefused.ANY_RULE, 0)
+        return union_all(rows).agg(
+            F.lit(candidate).alias("candidate"),
+            F.lit(origin.name).alias("table_name"),
+            F.count("offered").alias("offered_rows"),
+            F.lit(offending).cast("bigint").alias("offending_rows"),
+            F.lit(adopted is not None).alias("adopted"),
+            F.count("stored").alias("stored_rows"),
+        )
+
+    return union_all(report(*role) for role in roles)

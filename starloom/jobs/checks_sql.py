@@ -193,3 +193,36 @@ UNKNOWN_MEMBER_EXPOSURE = f"""
 SELECT *, orders / sum(orders) OVER (PARTITION BY order_month, dimension) AS order_share
 FROM ({_STATUSES})
 """
+
+
+def _offers(candidate: str, customers: str, products: str, facts: str) -> str:
+    def over(**widths: int) -> str:
+        return " OR ".join(f"length(rtrim({name}, ' ')) > {most}" for name, most in widths.items())
+
+    def shared(columns: str) -> str:
+        return f"count(*) OVER (PARTITION BY {columns}) > 1"
+
+    addresses = over(full_name=64, address_line1=32, city=32, postal_code=16, state_province=32)
+    rules = {
+        (customers, "customer_key"): [addresses, shared("customer_id, address_line1, postal_code")],
+        ("dim_date", "date_key"): [over(month_name=32), shared("calendar_date")],
+        (products, "product_key"): [over(description=64), shared("product_id, price")],
+    }
+    absent = [f"NOT EXISTS (FROM {table} m WHERE m.{key} = t.{key})" for table, key in rules]
+    rules[facts, "order_number"] = ["amount IS NULL", *absent]
+    return " UNION ALL ".join(
+        f"""SELECT '{candidate}' AS candidate, '{table}' AS table_name, count(*) AS offered_rows,
+                   count(*) FILTER (offends) AS offending_rows
+            FROM (SELECT {key} IS NULL OR {shared(key)} OR {" OR ".join(own)} AS offends
+                  FROM {table} t)"""
+        for (table, key), own in rules.items()
+    )
+
+
+ADOPT_TABLES_STRICTLY = f"""
+WITH judged AS (
+  SELECT *, sum(offending_rows) OVER (PARTITION BY candidate) = 0 AS adopted
+  FROM ({_offers("current", "dim_customer", "dim_product", "fact_order")}
+        UNION ALL {_offers("legacy", "legacy_customer", "legacy_product", "legacy_fact")}))
+SELECT *, if(adopted, offered_rows, 0) AS stored_rows FROM judged
+"""

@@ -26,7 +26,9 @@ from starloom.operators.dimensions import project
 from starloom.operators.joins import lookup
 from starloom.operators.shapes import union_all
 from starloom.operators.similarity import close_pairs
-from starloom.plans.upkeep import collapse_spellings
+from starloom.plans.upkeep import collapse_spellings, erase_members
+from starloom.plans.views import orders_with
+from starloom.plans.warehouse import Warehouse
 from starloom.runtime import checkpoint, materialize
 from starloom.sources.tables import open_tables, read_table, read_tables
 
@@ -155,3 +157,48 @@ def link_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in (DIM_CUSTOMER, LEGACY_CUSTOMER)
     ).select("source_table", "customer_key", "customer_id", *_NAME_AND_ADDRESS)
     return link_records(records.dropna(how="all", subset=["customer_id", "full_name"]).distinct())
+
+
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = 180
+) -> DataFrame:
+    """Erase the names and addresses of customers without a recent or a staged order.
+
+    Recent means within ``retention_days`` of the warehouse's latest order. All orders stay. Returns
+    what became of each member, and how many facts point at it before and after.
+    """
+    given, key = working_copy(spark, data_dir, output_dir), CUSTOMER.key
+    lapsed = materialize(_lapsed_customers(given, retention_days))
+    after = erase_members(given, CUSTOMER, lapsed).after
+
+    def uses(warehouse: Warehouse, name: str) -> DataFrame:
+        return warehouse.read(FACT_ORDER).groupBy(key).agg(F.count("*").alias(name))
+
+    removals = after.read(removed_members(CUSTOMER)).selectExpr(f"removed_key AS {key}", "surviving_key")
+    stored = after.read(DIM_CUSTOMER).drop("customer_id").withColumnRenamed(key, "final_key")
+    outcome = F.when(F.col("surviving_key").isNotNull(), "removed").when(F.col("lapsed"), "erased")
+    members = given.read(DIM_CUSTOMER).select(key, "customer_id")
+    return (
+        lookup(members, lapsed.withColumn("lapsed", F.lit(True)), "customer_id")
+        .join(removals, key, "left")
+        .join(uses(given, "facts_before"), key, "left")
+        .join(uses(after, "facts_after"), key, "left")
+        .withColumn("final_key", F.coalesce("surviving_key", key))
+        .transform(lookup, stored, "final_key")
+        .select(
+            *(key, "customer_id", outcome.otherwise("kept").alias("outcome"), *stored.columns),
+            *(or_zero(name).alias(name) for name in ("facts_before", "facts_after")),
+        )
+    )
+
+
+def _lapsed_customers(warehouse: Warehouse, retention_days: int) -> DataFrame:
+    """The ids of customers who have lapsed. Without a dated order, nobody has."""
+    known = warehouse.read(DIM_CUSTOMER).select("customer_id").dropna()
+    latest = warehouse.read(FACT_ORDER).agg(F.max("datetime_utc").cast("string")).first()[0]
+    if latest is None:
+        return known.where("false")
+    cut_off = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(retention_days))
+    recent = orders_with(warehouse, CUSTOMER).where(F.col("datetime_utc") >= cut_off)
+    active = union_all(rows.select("customer_id") for rows in (recent, warehouse.read(STAGE)))
+    return known.distinct().join(active.distinct(), "customer_id", "left_anti")

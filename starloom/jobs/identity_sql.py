@@ -65,3 +65,27 @@ household AS (
   GROUP BY ALL)
 FROM member JOIN household USING (household_id)
 """
+
+_PERSONAL = "full_name", "address_line1", "city", "postal_code", "state_province"
+
+ERASE_LAPSED_CUSTOMERS = f"""
+WITH cut_off AS (SELECT max(datetime_utc) - INTERVAL 180 DAY FROM fact_order),
+active AS (
+  SELECT customer_id FROM stage_change_set
+  UNION SELECT customer_id FROM fact_order JOIN dim_customer USING (customer_key)
+        WHERE datetime_utc >= (FROM cut_off)),
+judged AS (
+  SELECT *, customer_id IS NOT NULL AND (FROM cut_off) IS NOT NULL
+              AND NOT EXISTS (FROM active a WHERE a.customer_id = m.customer_id) AS lapsed,
+         (SELECT count(*) FROM fact_order f WHERE f.customer_key = m.customer_key) AS facts_before
+  FROM dim_customer m),
+moved AS (
+  SELECT *, if(lapsed, min(customer_key) OVER (PARTITION BY customer_id), customer_key) AS final_key
+  FROM judged)
+SELECT customer_key, customer_id, final_key, facts_before,
+       if(lapsed, if(final_key = customer_key, 'erased', 'removed'), 'kept') AS outcome,
+       {", ".join(f"if(lapsed, NULL, {column}) AS {column}" for column in _PERSONAL)},
+       if(final_key = customer_key, sum(facts_before) OVER (PARTITION BY final_key), 0)::BIGINT
+         AS facts_after
+FROM moved
+"""

@@ -13,7 +13,9 @@ from starloom.model.specs import BATCH_AUDIT
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.shapes import union_all
 from starloom.plans.backlog import BATCHES_PER_COMMIT, load_feed
+from starloom.plans.history import undo_batches
 from starloom.plans.load import apply_changes, process_stage
+from starloom.plans.views import order_details
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import read_table
 
@@ -78,5 +80,31 @@ def resume_feed_load(
     return final.read(BATCH_AUDIT).groupBy("batch_id", "table_name").agg(*_logged_changes())
 
 
+def roll_back_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Load the feed, undo its last ``batches``, and load those again.
+
+    Returns each order as it was stored after the undo and after the reload, and whether its final
+    line in the star report is that of the first load.
+    """
+    feed = read_table(spark, data_dir, CHANGE_FEED)
+    first = load_feed(new_warehouse(spark, output_dir), feed)
+    undone = undo_batches(first, feed, batches)
+    states = {"reloaded": load_feed(undone, feed), "undone": undone, "first": first}
+    reloaded, *others = (
+        order_details(state).select("order_number", F.struct("*").alias(name))
+        for name, state in states.items()
+    )
+    for other in others:
+        reloaded = reloaded.join(other, "order_number", "left")
+    shown = "datetime_utc", "amount", "customer_id", "full_name", "product_id"
+    return reloaded.selectExpr(
+        "order_number",
+        *(f"{state}.{c} AS {state}_{c}" for state in ("undone", "reloaded") for c in shown),
+        "reloaded <=> first AS matches_first_load",
+    )
+
+
 def _logged_changes() -> tuple[Column, Column]:
     return F.count_if(logs_insert()).alias("inserted"), F.count_if(logs_update()).alias("updated")

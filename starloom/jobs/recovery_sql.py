@@ -16,3 +16,19 @@ FROM size LEFT JOIN logged USING (table_name) GROUP BY ALL
 RESUME_FEED_LOAD = f"""
 WITH {FROM_FEED}, {INTO_NEW} SELECT batch_id, table_name, {LOGGED_COUNTS} FROM logged GROUP BY ALL
 """
+
+
+def _orders_after(state: str, batches: str) -> str:
+    shown = "datetime_utc", "amount", "customer_id", "full_name", "product_id"
+    return f"""(
+WITH staged AS (FROM every_batch WHERE {batches}), {INTO_NEW}
+SELECT order_number, {", ".join(f"{column} AS {state}_{column}" for column in shown)} FROM new_star)"""
+
+
+ROLL_BACK_LOAD = f"""
+WITH {FROM_FEED}, every_batch AS (FROM staged),
+last_two AS (SELECT DISTINCT batch_id FROM change_feed ORDER BY batch_id DESC LIMIT 2)
+SELECT *, true AS matches_first_load
+FROM {_orders_after("reloaded", "true")}
+LEFT JOIN {_orders_after("undone", "batch_id NOT IN (FROM last_two)")} USING (order_number)
+"""

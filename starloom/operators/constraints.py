@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from starloom.errors import ConstraintViolation
 from starloom.functions.compare import any_of
 from starloom.functions.text import over_width
-from starloom.model.specs import Dimension, Star, Table
+from starloom.model.specs import Dimension, Fact, Star, Table
 from starloom.operators.coercion import domain_problems
 from starloom.operators.facts import Members
 from starloom.operators.joins import salted_lookup
 from starloom.operators.shapes import conform, one_row_each, union_all
+from starloom.runtime import materialize
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -122,6 +123,24 @@ def violation_counts(star: Star, read: Callable[[Table], DataFrame]) -> DataFram
     )
 
 
+def broken_rules(rows: DataFrame, target: Dimension | Fact, members: Members) -> DataFrame:
+    """For each row of a dimension or fact, a column per kind of constraint: does it break that?"""
+    table, checked = target.table, rows
+    unique = {"primary_key": [table.key]}
+    rules = {"required": lacks_any(table.required_columns), "width": exceeds_any_width(table)}
+    if isinstance(target, Dimension):
+        unique["version_key"] = list(target.version)
+    else:
+        checked = with_dangling_keys(rows, members)
+        rules["foreign_keys"] = F.size("dangling") > 0
+    for rule, columns in unique.items():
+        repeated = rows.groupBy(*columns).agg((F.count("*") > 1).alias(rule)).where(rule)
+        spread = {"keys_from": rows, "spread_by": ", ".join(rows.columns)}
+        checked = salted_lookup(checked, materialize(repeated), (), columns, **spread)
+        rules[rule] = F.col(rule)
+    return checked.select(*(broken.alias(rule) for rule, broken in rules.items())).fillna(False)
+
+
 def declared_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Select the table's columns. Raise ``ConstraintViolation`` if one is absent or mistyped."""
     given = dict(rows.dtypes)

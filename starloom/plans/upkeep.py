@@ -1,16 +1,19 @@
-"""Housekeeping between loads."""
+"""Housekeeping on a dimension between loads: merge spelling variants, erase personal data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.compare import any_of
 from starloom.functions.money import or_zero
 from starloom.functions.text import fold_spelling
 from starloom.model.side_tables import removed_members
 from starloom.model.specs import Dimension
 from starloom.operators.changes import as_changes
+from starloom.operators.facts import join_members
 from starloom.operators.joins import lookup
+from starloom.operators.shapes import conform
 from starloom.plans.load import Load, apply_fact_changes
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import materialize
@@ -23,21 +26,56 @@ def collapse_spellings(warehouse: Warehouse, dimension: Dimension) -> Load:
     Facts are pointed at the survivor and logged as overwritten. Each removal is recorded in
     ``removed_members(dimension)``, and removed keys are never handed out again.
     """
-    key, table, star = dimension.key, dimension.table, warehouse.star
-    removed = materialize(_spelling_variants(warehouse.read(table, with_file=True), dimension))
-    facts = warehouse.read(star.fact.table, with_file=True)
-    affected = lookup(facts, removed.select(key, "surviving_key"), key, how="inner")
+    members = warehouse.read(dimension.table, with_file=True)
+    removed = materialize(_spelling_variants(members, dimension))
+    return _retire(warehouse, dimension, removed, as_changes(members.where("false"), new=False))
+
+
+def erase_members(warehouse: Warehouse, dimension: Dimension, natural_ids: DataFrame) -> Load:
+    """Erase all attributes of the given natural ids, and keep their facts.
+
+    An id's member with the lowest key keeps only its key and id. Its other members would then be
+    the same version, so they are removed and their facts move over. Erasing again changes nothing.
+    Earlier versions of the warehouse hold the values until their files are expired.
+    """
+    key, natural_id = dimension.key, dimension.natural_id
+    members = warehouse.read(dimension.table, with_file=True)
+    lowest = members.groupBy(natural_id).agg(F.min(key).alias("surviving_key"))
+    survivors = materialize(lowest.join(natural_ids, natural_id, "left_semi"))
+    chosen = materialize(join_members(members, {natural_id: survivors}, key, "inner"))
+
+    survives = F.col(key) == F.col("surviving_key")
+    personal = [item for item in dimension.table.fields if item.name not in (key, natural_id)]
+    filled = chosen.where(survives & any_of(F.col(item.name).isNotNull() for item in personal))
+    erased = as_changes(filled.drop("surviving_key"), new=False).withColumns(
+        {item.name: F.lit(None).cast(item.type) for item in personal}
+    )
+    return _retire(warehouse, dimension, chosen.where(~survives), erased)
+
+
+def _retire(
+    warehouse: Warehouse, dimension: Dimension, removed: DataFrame, overwritten: DataFrame
+) -> Load:
+    """Move the facts of ``removed`` members to their ``surviving_key``, and store other changes."""
+    key, table, fact = dimension.key, dimension.table, warehouse.star.fact
+    facts = warehouse.read(fact.table, with_file=True)
+    affected = join_members(facts, {key: removed.select(key, "surviving_key")}, fact.key, "inner")
     repointed = as_changes(affected, new=False).withColumn(key, F.col("surviving_key"))
     moved = materialize(repointed.drop("surviving_key"))
     counts = moved.groupBy(F.col(f"previous.{key}").alias(key)).count()
     record = removed.join(counts, key, "left").withColumns(
         {"removed_key": F.col(key), "moved_facts": or_zero("count")}
     )
+    touched = removed.select(key, FILE).unionByName(overwritten.select(key, FILE))
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, key, "left_anti").unionByName(conform(overwritten, table))
+
     also = [
-        lambda: warehouse.rewritten(table, removed, lambda rows: rows.join(removed, key, "anti")),
+        lambda: warehouse.rewritten(table, touched, rewrite),
         lambda: warehouse.appended(removed_members(dimension), record),
     ]
-    return apply_fact_changes(warehouse, moved, also=also)
+    return apply_fact_changes(warehouse, moved, members={table.name: overwritten}, also=also)
 
 
 def _spelling_variants(members: DataFrame, dimension: Dimension) -> DataFrame:

@@ -78,13 +78,18 @@ class Warehouse(Snapshot):
 
     @classmethod
     def clone(
-        cls, source: Snapshot, root: str, star: Star = ORDER_STAR, without: Iterable[Table] = ()
+        cls,
+        source: Snapshot,
+        root: str,
+        star: Star = ORDER_STAR,
+        without: Iterable[Table] = (),
+        copy: bool = False,
     ) -> Self:
         """Start a warehouse at an unused ``root`` from existing tables, without copying a row.
 
-        The clone lists the source's files and never alters them. Only a table that is partitioned
-        into folders is copied, since its files are not whole on their own. Tables in ``without``
-        start as in a new warehouse instead.
+        The clone lists the source's files and never alters them. A table is copied only on request,
+        or if it is partitioned into folders, since its files are then not whole on their own.
+        Tables in ``without`` start as in a new warehouse instead. No constraint is checked.
         """
         spark, without = source.spark, list(without)
         clone = cls.over(Snapshot.open(spark, root), star)
@@ -93,7 +98,7 @@ class Warehouse(Snapshot):
 
         def adopted(table: Table) -> Edit:
             paths = source.paths(table)
-            if not source.version and any(has_partition_folders(spark, path) for path in paths):
+            if copy or not source.version and any(has_partition_folders(spark, p) for p in paths):
                 return clone.replaced(table, source.read(table))
             return {table.name: paths}
 

@@ -17,7 +17,9 @@ ORDER_HEADERS = plain_table(
     o_totalprice="double",
     o_orderdate="timestamp_ntz",
 )
-ORDER_LINES = plain_table("lineitem", l_orderkey="bigint", l_partkey="bigint")
+ORDER_LINES = plain_table(
+    "lineitem", l_orderkey="bigint", l_partkey="bigint", l_extendedprice="double"
+)
 CUSTOMERS = plain_table("customer", c_custkey="bigint", c_name="string", c_nationkey="int")
 NATIONS = plain_table("nation", n_nationkey="int", n_name="string", n_regionkey="int")
 REGIONS = plain_table("region", r_regionkey="int", r_name="string")

@@ -178,6 +178,7 @@ def _order_database(draw: _Draws) -> dict[Table, list]:
             for key in range(80)
         ],
         normalized.ORDER_LINES: [
-            (draw.randrange(90), draw.maybe(draw.randrange(-1, 15))) for _ in range(150)
+            (draw.randrange(90), draw.maybe(draw.randrange(-1, 15)), draw.choice(doubles))
+            for _ in range(150)
         ],
     }

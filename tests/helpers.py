@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.model.specs import MONEY, MONEY_TOTAL, Field, Table
 
@@ -123,5 +125,25 @@ def assert_scalable(rows) -> None:
     assert not re.findall(unscalable, plan)
 
 
+@contextmanager
+def every_stored_step_scalable(spark):
+    """Apply ``assert_scalable`` to whatever is written or checkpointed, as that ends its plan."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    def checked_checkpoint(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(frame_type, "checkpoint", checked_checkpoint)
+        yield
+
+
 def files_under(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -9,7 +9,12 @@ from importlib.util import find_spec
 import pytest
 
 from starloom.jobs.catalog import all_jobs
-from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, assert_scalable
+from tests.helpers import (
+    LIKE_A_CLUSTER,
+    assert_matches_sql,
+    assert_scalable,
+    every_stored_step_scalable,
+)
 
 JOBS = all_jobs()
 
@@ -21,11 +26,13 @@ WITHOUT_SQL = {
     "approx_feed_profile",
     "approx_hot_keys",
     "audit_change_set",
+    "build_order_history",
     "customer_segments",
     "estimate_missing_amounts",
     "forecast_product_demand",
     "link_customer_records",
     "load_landed_files",
+    "load_order_product_bridge",
     "predict_order_resend",
     "stream_inbox_deliveries",
 }
@@ -60,8 +67,9 @@ def comparisons(request, spark, medium_dir, awkward_dir):
         if "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(kind, name): pool.submit(compare, *inputs[kind], name) for kind, name in selected}
-    pool.shutdown(cancel_futures=True)
+    with every_stored_step_scalable(spark):
+        yield {(kind, name): pool.submit(compare, *inputs[kind], name) for kind, name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
