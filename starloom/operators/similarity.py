@@ -28,6 +28,8 @@ MAX_EDITS = 2
 
 # Deletion keys grow with the square of the length, so longer texts are shortened first.
 _LONGEST_FOR_DELETIONS = 48
+# A text has a rest for each of its crowded segments, so among rests a smaller number is a crowd.
+_CROWD_OF_RESTS = 8
 
 
 def close_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int = 256) -> DataFrame:
@@ -76,7 +78,7 @@ def candidate_pairs(rows: DataFrame, block: Sequence[str], text: str, crowd: int
             return union_all(pairs.select(*block, "one", "other") for pairs in found)
         rest = "overlay(_rest PLACING '' FROM _from FOR _size) AS _rest"
         shortened = in_crowds.where("_long").selectExpr(*block, "one", "_key AS _group", rest)
-        texts = materialize(shortened.distinct())
+        texts, crowd = materialize(shortened.distinct()), min(crowd, _CROWD_OF_RESTS)
 
 
 def _segment_key(shorter_by: int, piece: int, shift: int) -> str:
