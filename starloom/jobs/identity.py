@@ -174,13 +174,13 @@ def erase_lapsed_customers(
     def uses(warehouse: Warehouse, name: str) -> DataFrame:
         return warehouse.read(FACT_ORDER).groupBy(key).agg(F.count("*").alias(name))
 
-    removals = after.read(removed_members(CUSTOMER)).selectExpr(f"removed_key AS {key}", "surviving_key")
+    removals = after.read(removed_members(CUSTOMER)).withColumnRenamed("removed_key", key)
     stored = after.read(DIM_CUSTOMER).drop("customer_id").withColumnRenamed(key, "final_key")
     outcome = F.when(F.col("surviving_key").isNotNull(), "removed").when(F.col("lapsed"), "erased")
     members = given.read(DIM_CUSTOMER).select(key, "customer_id")
     return (
         lookup(members, lapsed.withColumn("lapsed", F.lit(True)), "customer_id")
-        .join(removals, key, "left")
+        .join(removals.select(key, "surviving_key"), key, "left")
         .join(uses(given, "facts_before"), key, "left")
         .join(uses(after, "facts_after"), key, "left")
         .withColumn("final_key", F.coalesce("surviving_key", key))

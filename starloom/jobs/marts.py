@@ -122,7 +122,7 @@ def _keyed_parts(database: Snapshot) -> DataFrame:
 
 
 def _order_products(lines: DataFrame, store: Snapshot) -> DataFrame:
-    """Per order and product key, the ``line_count``, the summed ``price`` and the order's amount."""
+    """Per order and product key, the ``line_count``, the summed ``price`` and the amount."""
     price = F.col("l_extendedprice")
     usable = F.when((price > 0) & (price < float("inf")), price * _PRICE_SCALE).alias("price")
     named = lines.select(
@@ -182,7 +182,8 @@ def _with_idle_months(active: DataFrame) -> DataFrame:
         }
     )
     idle = F.col("idle_months")
-    return standings.withColumn("idle_months", F.expr("explode(sequence(0, span - 1))")).withColumns(
+    months = standings.withColumn("idle_months", F.expr("explode(sequence(0, span - 1))"))
+    return months.withColumns(
         {
             "snapshot_month": F.add_months("month", idle),
             **{name: F.when(idle == 0, F.col(name)).otherwise(0) for name in ("orders", "revenue")},

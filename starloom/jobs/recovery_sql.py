@@ -20,9 +20,10 @@ WITH {FROM_FEED}, {INTO_NEW} SELECT batch_id, table_name, {LOGGED_COUNTS} FROM l
 
 def _orders_after(state: str, batches: str) -> str:
     shown = "datetime_utc", "amount", "customer_id", "full_name", "product_id"
+    columns = ", ".join(f"{column} AS {state}_{column}" for column in shown)
     return f"""(
 WITH staged AS (FROM every_batch WHERE {batches}), {INTO_NEW}
-SELECT order_number, {", ".join(f"{column} AS {state}_{column}" for column in shown)} FROM new_star)"""
+SELECT order_number, {columns} FROM new_star)"""
 
 
 ROLL_BACK_LOAD = f"""

@@ -1,4 +1,4 @@
-"""The tables that loads keep beside a star. They belong to the warehouse, and a reset drops them."""
+"""The tables that loads keep beside a star. A reset drops them along with the star."""
 
 from __future__ import annotations
 

@@ -27,7 +27,8 @@ def adopt_strictly(source: Snapshot, root: str, star: Star = ORDER_STAR) -> Ware
     def offences(target: Dimension | Fact) -> dict[str, int]:
         flags = broken_rules(source.read(target.table), target, members)
         offending = F.count_if(any_of(map(F.col, flags.columns))).alias(AdoptionRefused.ANY_RULE)
-        return flags.agg(offending, *(F.count_if(r).alias(r) for r in flags.columns)).first().asDict()
+        by_rule = (F.count_if(rule).alias(rule) for rule in flags.columns)
+        return flags.agg(offending, *by_rule).first().asDict()
 
     with temporary_scratch(source.spark):
         counts = run_together(source.spark, *(partial(offences, item) for item in star.targets))

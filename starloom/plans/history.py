@@ -44,7 +44,8 @@ def account_for_rows(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     star, key = warehouse.star, warehouse.star.fact.key
     reasons = warehouse.read(feed_quarantine(star)).select("feed_seq", "reason")
-    sent = materialize(feed.select("feed_seq", BATCH, key).distinct().join(reasons, "feed_seq", "left"))
+    sent = feed.select("feed_seq", BATCH, key).distinct()
+    sent = materialize(sent.join(reasons, "feed_seq", "left"))
     refused = sent.dropna(subset="reason").withColumnRenamed("reason", "outcome")
 
     # A key has at most one loaded row per batch, which bounds this window.
@@ -68,8 +69,8 @@ def store_fact_history(warehouse: Warehouse, feed: DataFrame) -> Warehouse:
     in_turn = Window.partitionBy(fact.key).orderBy("audit_seq")
     with temporary_scratch(warehouse.spark):
         images = resolve(materialize(accepted_images(feed, star.stage)), warehouse.members(), star)
-        revisions = images.withColumn("row_data", audit.payload(fact)).join(times, [BATCH, "row_data"])
-        periods = revisions.withColumns(
+        named = images.withColumn("row_data", audit.payload(fact))
+        periods = named.join(times, [BATCH, "row_data"]).withColumns(
             {
                 "revision": F.row_number().over(in_turn),
                 "next_batch_id": F.lead(BATCH).over(in_turn),
@@ -132,7 +133,7 @@ def _undo_members(
 ) -> Edit:
     touched = _touched(entries, dimension.audit_name, "row_key")
     stored = warehouse.read(dimension.table, with_file=True)
-    rows = materialize(stored.join(touched.withColumnRenamed("row_key", dimension.key), dimension.key))
+    rows = materialize(stored.join(touched, F.col(dimension.key) == F.col("row_key")))
     restored = _restored(rows, offers(earlier, dimension), dimension.table, merge_rule(dimension))
     return _put_back(warehouse, dimension.table, rows, with_derived(restored, dimension))
 
@@ -147,7 +148,8 @@ def _undo_facts(
     rows = materialize(touched.join(named, "row_data", "left"))
     forbid(rows.where(F.col(FILE).isNull()).select("row_data"), "the feed lacks rows to be undone")
     images = resolve(materialize(earlier.join(rows, fact.key, "semi")), warehouse.members(), star)
-    return _put_back(warehouse, fact.table, rows, _restored(rows, images, fact.table, fact_rule(star)))
+    restored = _restored(rows, images, fact.table, fact_rule(star))
+    return _put_back(warehouse, fact.table, rows, restored)
 
 
 def _restored(rows: DataFrame, images: DataFrame, table: Table, rule: MergeRule) -> DataFrame:

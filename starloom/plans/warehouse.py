@@ -111,7 +111,7 @@ class Warehouse(Snapshot):
 
     @property
     def generation(self) -> int:
-        """A number that changes with each reset. What follows the warehouse must then start anew."""
+        """A number that changes with each reset. Whatever follows it must then start anew."""
         return self.marks.get(GENERATION, 0)
 
     @property

@@ -64,7 +64,8 @@ def test_revisions_and_outcomes_of_the_bookshop(new_shop, feed):
     history = warehouse.read(fact_history(ORDER_STAR))
     periods = history.where("order_number = 10").select("revision", "valid_from", "valid_to")
     assert bag(periods) == bag([(1, NOW + 3 * TICK, NOW + 4 * TICK), (2, NOW + 4 * TICK, None)])
-    assert bag(history.where("valid_to IS NULL").select(FACT_ORDER.columns)) == bag(EXPECTED[FACT_ORDER])
+    latest = history.where("valid_to IS NULL").select(FACT_ORDER.columns)
+    assert bag(latest) == bag(EXPECTED[FACT_ORDER])
     others = account_for_rows(warehouse, feed).where("outcome != 'current'")
     expected = [(1000, "superseded", None), (4001, "superseded", None)]
     assert bag(others.select("feed_seq", "outcome", "amount")) == bag(expected)
@@ -72,7 +73,8 @@ def test_revisions_and_outcomes_of_the_bookshop(new_shop, feed):
 
 def test_order_history_of_an_awkward_feed(spark, awkward_dir):
     history = marts.build_order_history(spark, awkward_dir)
-    assert_matches_sql(history.drop("valid_from", "valid_to"), awkward_dir, marts_sql.ORDER_REVISIONS)
+    untimed = history.drop("valid_from", "valid_to")
+    assert_matches_sql(untimed, awkward_dir, marts_sql.ORDER_REVISIONS)
     batches, times = zip(*sorted(tuples(history.select("batch_id", "valid_from").distinct())))
     assert len(set(batches)) == len(batches) and list(times) == sorted(set(times))
 
@@ -97,7 +99,8 @@ def test_erasure_keeps_the_orders_logs_no_value_and_is_final(spark, shop):
     facts = [(n, 2 if key == 3 else key, *rest) for n, key, *rest in EXPECTED[FACT_ORDER]]
     members = [unknown, first, (2, 102, *[None] * 5), last]
     bookshop.assert_tables(load.after, {DIM_CUSTOMER: members, FACT_ORDER: facts})
-    payloads = ["<CustomerID>102</CustomerID>", *(f"<OrderNumber>{n}</OrderNumber>" for n in (3, 4))]
+    payloads = [f"<OrderNumber>{number}</OrderNumber>" for number in (3, 4)]
+    payloads.append("<CustomerID>102</CustomerID>")
     logged = load.audit_entries().select("change_type", "row_data")
     assert bag(logged) == bag([(OVERWRITE, payload) for payload in payloads])
     assert erase_members(load.after, CUSTOMER, lapsed).after.tables == load.after.tables

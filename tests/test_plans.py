@@ -90,7 +90,7 @@ def test_a_small_change_set_narrows_the_stored_tables_before_any_shuffle(spark,
 
 def test_restating_neighbouring_orders_reads_and_rewrites_only_their_files(spark, new_shop):
     def orders(numbers, amount):
-        return numbers.select(F.col("id").alias("order_number"), F.lit(amount).alias("order_amount"))
+        return numbers.selectExpr("id AS order_number", f"{amount} AS order_amount")
 
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
         built = process_stage(stage_rows(new_shop, orders(spark.range(20_000), 1))).after

@@ -131,7 +131,10 @@ EXPECTED = {
         (None, "product", "complete", 1, -1, 1.0),
     ],
     "unused_members": [("customer", 4, 2, None, True), ("product", 4, 9, None, False)],
-    "early_arriving_facts": [(1, True, False, False, 18, 2, True), (7, False, True, True, 0, 3, False)],
+    "early_arriving_facts": [
+        (1, True, False, False, 18, 2, True),
+        (7, False, True, True, 0, 3, False),
+    ],
     "partial_members": [("customer", 2, "2 Oak St", "22222", None, 1, 2, "Bo")],
     "order_restatements": [
         (1, DEC, 1, 15, 1, 10, 5),
@@ -180,7 +183,9 @@ EXPECTED = {
         (3001, 0, 0, 0, "no_id", "no_id", 0),
     ],
     "ambiguous_customer_lookups": [(20, 1, "1 Elm St", "99999", 2, 1)],
-    "conflicting_member_values": [("product", 8, None, None, 5, "description", 2, "Blue ink", 1, 2)],
+    "conflicting_member_values": [
+        ("product", 8, None, None, 5, "description", 2, "Blue ink", 1, 2)
+    ],
     "match_unknown_customers": [(2000, 1, 1, 1, 1)],
 }
 
