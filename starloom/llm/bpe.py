@@ -49,8 +49,8 @@ def encode_texts(
     definition = spark.sparkContext.broadcast(tokenizer)
     with short_lived_shuffles(spark), temporary_scratch(spark):
         texts = docs.select(text_of(text_column).alias("text"))
-        chunks = _encode_once(texts, _shared_hashes(texts, chunker, shared_bytes), chunker, definition)
-    known = spark.sparkContext.broadcast(chunks)
+        hashes = _shared_hashes(texts, chunker, shared_bytes)
+        known = spark.sparkContext.broadcast(_encode_once(texts, hashes, chunker, definition))
 
     def encode(batch: pa.Array) -> Columns:
         codec = load_codec(definition.value)

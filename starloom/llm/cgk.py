@@ -101,7 +101,7 @@ def _edit(words: list[int], size: int, edits: int, random: np.random.Generator)
 
 
 class Match(NamedTuple):
-    """The closest passage to an item in a text. Words are counted from 0, and the end is past it."""
+    """The closest passage to an item in a text. Words count from 0, and the end is exclusive."""
 
     item: int
     edits: int
@@ -148,7 +148,8 @@ class ItemIndex:
         shifts = size * arrays.ranges(np.zeros_like(windows), windows)
         shifts = np.minimum(shifts, self._lengths[owners] - size)
         starts = self._words.offsets[owners] + shifts
-        keys = np.concatenate([k for _, k in self._keys(hashes, starts, starts + size, size, walks)])
+        parts = self._keys(hashes, starts, starts + size, size, walks)
+        keys = np.concatenate([own for _, own in parts])
         order = np.argsort(keys, axis=None)
         window = order // keys.shape[1]
         return _Tables(size, edits, walks, keys.ravel()[order], owners[window], shifts[window])
@@ -173,10 +174,11 @@ class ItemIndex:
             # An edit breaks two pairs of neighbouring words at most. A window with too few pairs
             # that any item has is thus too far from all of them, and need not be embedded.
             intact = known_before[tables.size - 1 :][: len(hashes)] - known_before[: len(hashes)]
-            starts = np.flatnonzero(intact >= tables.size - 1 - 2 * tables.edits)
+            least = tables.size - 1 - 2 * tables.edits
+            starts = np.flatnonzero(intact >= least)
             texts = np.searchsorted(words.offsets, starts, "right") - 1
             ends = np.minimum(starts + tables.size, words.offsets[texts + 1])
-            own = known_before[ends - 1] - known_before[starts] >= tables.size - 1 - 2 * tables.edits
+            own = known_before[ends - 1] - known_before[starts] >= least
             starts, texts, ends = starts[own], texts[own], ends[own]
             for done, keys in self._keys(hashes, starts, ends, tables.size, tables.walks):
                 low = np.searchsorted(tables.keys, keys)

@@ -58,7 +58,8 @@ class KnownChunks:
     def encode(self, chunks: pa.Array, codec: Codec) -> Encoded:
         """Look up the known ``chunks``, and encode each distinct other one once."""
         numbered = pc.dictionary_encode(chunks)
-        rows = np.array([self._rows.get(chunk, -1) for chunk in numbered.dictionary.to_pylist()], int)
+        distinct = numbered.dictionary.to_pylist()
+        rows = np.array([self._rows.get(chunk, -1) for chunk in distinct], np.int64)
         known = rows >= 0
         fresh = codec.encode_words(numbered.dictionary.filter(~known))
         places = np.argsort(np.argsort(~known, kind="stable"))[numbered.indices.to_numpy()]

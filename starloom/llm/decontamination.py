@@ -62,7 +62,8 @@ def find_benchmark_items(
         found = wrapped.withColumn("leaks", _leaks(text, _broadcast_index(items, search), items))
     else:
         leaks = materialize_result(spark, search_in_blocks)
-        found = join_stored(wrapped.withColumn("digest", F.sha2(text, 256)), leaks, ["digest"], "left")
+        named = wrapped.withColumn("digest", F.sha2(text, 256))
+        found = join_stored(named, leaks, ["digest"], "left", spread_by="string(row)")
     tidy = F.sort_array(F.array_distinct(F.coalesce("leaks", F.array())))
     return unwrap(found, leaks=tidy, contaminated=F.size(tidy) > 0)
 

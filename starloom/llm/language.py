@@ -130,7 +130,8 @@ def fit_languages(
     ).where(F.col("label").isNotNull())
     if labelled.select("label").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MOST_LANGUAGES} values")
-    partial = per_task(labelled, bundle, "label string, axis long, value long", "text", _SLICE_BYTES)
+    ddl = "label string, axis long, value long"
+    partial = per_task(labelled, bundle, ddl, slice_bytes=_SLICE_BYTES)
     cells = partial.groupBy("label", "axis").agg(F.sum("value").alias("value")).toArrow()
     cells = cells.sort_by([("label", "ascending"), ("axis", "ascending")])
     totals = cells["value"].to_numpy().reshape(-1, space.dimensions)
@@ -139,7 +140,9 @@ def fit_languages(
     return LanguageModel(space, tuple(names), _unit(totals[learned].astype(float)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Predict the language of each whole text from nothing but that text. Adds:
 
     - ``lang_pred``: the nearest language, and of equally near ones the first by name. It is ``und``
@@ -148,9 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     Repeated rows get the same prediction.
     """
-    predict = per_row(
-        model.predict, "lang_pred string, score double", text_of(text_column), slice_bytes=_SLICE_BYTES
-    )
+    ddl = "lang_pred string, score double"
+    predict = per_row(model.predict, ddl, text_of(text_column), slice_bytes=_SLICE_BYTES)
     return with_fields(docs, predict)
 
 
@@ -174,7 +176,8 @@ def _letters(texts: pa.Array, at_least: int) -> tuple[np.ndarray, np.ndarray]:
     letters, offsets = np.where(is_letter, points, _GAP)[places], np.searchsorted(places, offsets)
     sizes = np.diff(offsets)
     missing = np.where(sizes > 0, np.maximum(at_least - sizes, 0), 0)
-    return np.insert(letters, np.repeat(offsets[1:], missing), _GAP), arrays.offsets_of(sizes + missing)
+    padded = np.insert(letters, np.repeat(offsets[1:], missing), _GAP)
+    return padded, arrays.offsets_of(sizes + missing)
 
 
 @cache

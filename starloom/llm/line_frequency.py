@@ -54,7 +54,8 @@ def remove_common_lines(
 
     def common_lines() -> DataFrame:
         keys = F.array_distinct(F.array_compact(F.transform(lines, _line_key)))
-        return _common_lines(materialize(wrapped.select("host", "doc", keys.alias("lines"))), limits)
+        documents = materialize(wrapped.select("host", "doc", keys.alias("lines")))
+        return _common_lines(documents, limits)
 
     with short_lived_shuffles(spark):
         common = materialize_result(spark, common_lines)

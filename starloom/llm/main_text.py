@@ -110,7 +110,9 @@ def fit_token_weights(
     )
 
 
-def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, weights: TokenWeights, html_column: str = "html"
+) -> DataFrame:
     """Add the ``text`` of each whole page's article, with one line for each block.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,

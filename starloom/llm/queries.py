@@ -136,4 +136,5 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     pages = read_corpus_table(spark, folder, "pages")
     extracted = extract_main_text(pages, fit_token_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -81,7 +81,7 @@ def lead_body_closing(text: Column) -> Column:
     end = F.length(text)
     stop = r"[.!?]\s+|\n\s*"
     found = F.regexp_instr(text, F.lit(stop))
-    lead = F.when(found > 0, found - 1 + F.length(F.regexp_substr(text, F.lit(stop)))).otherwise(end)
+    lead = F.coalesce(found - 1 + F.length(F.regexp_substr(text, F.lit(stop))), end)
     closing = F.greatest(lead, end - F.length(F.substring_index(text, "\n", -1)))
     bounds = {"lead": (F.lit(0), lead), "body": (lead, closing), "closing": (closing, end)}
     return F.array(
@@ -95,7 +95,8 @@ def lead_body_closing(text: Column) -> Column:
 @lru_cache(maxsize=2)
 def _load(ranks: str, pattern: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
     """An encoder, one that takes its text as a single piece, and the bytes in each token."""
-    table = {base64.b64decode(token): int(rank) for token, rank in re.findall(r"(\S+) (\d+)", ranks)}
+    entries = re.findall(r"(\S+) (\d+)", ranks)
+    table = {base64.b64decode(token): int(rank) for token, rank in entries}
     sizes = np.zeros(max(table.values()) + 1, np.int64)
     sizes[list(table.values())] = [len(token) for token in table]
     splitting, whole = (

@@ -92,7 +92,7 @@ def fit_transcript_model(labelled: DataFrame, turns_column: str = "turns") -> Tr
 
     def states_of(turn: Column) -> Column:
         return F.transform(
-            lines_of(turn), lambda _, at: F.concat((at > 0).cast("int").cast("string"), turn["role"])
+            lines_of(turn), lambda _, at: F.concat(F.least(at, F.lit(1)), turn["role"])
         )
 
     turns = F.col(turns_column)
@@ -152,7 +152,9 @@ def parse_transcripts(
     return unwrap(rows, turns=turns)
 
 
-def render_turns(turns: Column, opening: str = "<|im_start|>", closing: str = "<|im_end|>") -> Column:
+def render_turns(
+    turns: Column, opening: str = "<|im_start|>", closing: str = "<|im_end|>"
+) -> Column:
     """The canonical text of an array of ``role`` and ``content``. No turns give an empty text.
 
     A delimiter inside a turn gets a space after its first character, so it cannot forge a turn.

@@ -16,6 +16,7 @@ from starloom.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = [*"ab'sé1 \n ́ΣİA!\x1c", "ll", "the", "<|endoftext|>", "ᄀ", "ᅡ", "😀"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +35,11 @@ def whole(tokenizer, text) -> tuple[list[int], str]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1), st.integers(2, 20))
+@given(st.lists(TEXTS, min_size=1), st.integers(2, 20))
 def test_joins_are_repaired_wherever_they_fall(definition, tokenizer, texts, mean_bytes):
     codec, some = load_codec(definition), pa.array([b"a", b"the", b" "], pa.large_binary())
-    ids = codec.encode(pa.array(texts), Chunker(mean_bytes), KnownChunks(some, codec.encode_words(some)))
+    known = KnownChunks(some, codec.encode_words(some))
+    ids = codec.encode(pa.array(texts), Chunker(mean_bytes), known)
     found = zip(ids.to_pylist(), codec.decode(ids).to_pylist())
     assert list(found) == [whole(tokenizer, text) for text in texts]
 

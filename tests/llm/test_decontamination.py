@@ -31,7 +31,7 @@ def edited(rng, own: list[str], edits: int) -> list[str]:
     return own
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=70), st.lists(st.integers(0, 2), max_size=80))
+@given(st.text("abc", min_size=1, max_size=70), st.text("abc", max_size=80))
 def test_bit_vectors_give_the_distance_of_the_edit_table(pattern, text):
     assert closest_ending(pattern, text) == edit_table(pattern, text)
 

@@ -32,13 +32,15 @@ def pages(spark, htmls):
 @pytest.fixture(scope="module")
 def weights(spark):
     rng = random.Random(1)
-    return fit_token_weights(pages(spark, [None, *(page(rng, "article")[0] for _ in range(80))]), 60)
+    marked = [page(rng, "article")[0] for _ in range(80)]
+    return fit_token_weights(pages(spark, [None, *marked]), sample_pages=60)
 
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_highest_sum(scores):
     ends = range(len(scores) + 1)
-    assert sum(scores[slice(*best_stretch(scores))]) == max(sum(scores[a:b]) for a in ends for b in ends)
+    highest = max(sum(scores[first:end]) for first in ends for end in ends)
+    assert sum(scores[slice(*best_stretch(scores))]) == highest
 
 
 def test_weights_from_marked_pages_serve_unmarked_ones(spark, weights):

@@ -31,7 +31,8 @@ def assert_exact(spark, texts):
 def test_odd_texts_long_texts_and_pairs_at_the_limit(spark):
     rng = random.Random(1)
     long = prose(rng, 60_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO", "É", "é", long, reworded(rng, long, 900)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO", "É", "é"]
+    texts += [long, reworded(rng, long, 900)]
     for _ in range(40):
         own = words(rng, 104)
         texts += [" ".join(own), " ".join(own[:79]), " ".join(own[26:])]
@@ -42,7 +43,8 @@ def test_odd_texts_long_texts_and_pairs_at_the_limit(spark):
 def test_no_link_is_lost_between_small_tiles(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_SIDE_SHINGLES", (3000, 3000))
     rng = random.Random(2)
-    base, unseen, template, stream = prose(rng, 150), prose(rng, 150), prose(rng, 60), words(rng, 900)
+    base, unseen, template = prose(rng, 150), prose(rng, 150), prose(rng, 60)
+    stream = words(rng, 900)
     texts = [
         *[base] * 40,
         *(reworded(rng, base, rng.randint(1, 7)) for _ in range(120)),

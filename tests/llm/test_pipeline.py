@@ -31,7 +31,8 @@ def write_corpus(spark, folder, texts) -> str:
     rows = [(key, text, "aa" if key < 10 else None, None, len(text or "")) for key, text in texts]
     types = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
     docs = frame_of(spark, rows, **types, n_chars="bigint")
-    docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))).write.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    docs.write.parquet(f"{folder}/documents.parquet")
     items = frame_of(spark, [(1, ITEM)], item_id="bigint", text="string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -42,7 +43,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     docs = given = read_corpus_table(spark, folder, "documents")
     *filters, (_, encode) = corpus_pipeline.STAGES
     remaining = [0, *TEXTS]
-    for (_, stage), dropped in zip(filters, [(10, 11, 12, 13), (0, 21, 22), (32,), (40,)], strict=True):
+    drops = [(10, 11, 12, 13), (0, 21, 22), (32,), (40,)]
+    for (_, stage), dropped in zip(filters, drops, strict=True):
         docs = materialize(stage(spark, docs, folder))
         for key in dropped:
             remaining.remove(key)

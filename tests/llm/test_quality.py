@@ -36,10 +36,13 @@ def test_common_lines_go_on_their_own_host_only(spark, like_a_cluster, monkeypat
         (3, "a", "page 7 of 9\n\n", "\n", 1, True),
         (3, "b", "page 7 of 9", "page 7 of 9", 0, False),
         *[(4, "b", "twice\ntwice\ntwice", "twice\ntwice\ntwice", 0, False)] * 3,
-        *((key, None, "menu\nabcde" + "x" * (key or 0), "abcde" + "x" * (key or 0), 1, False) for key in (5, 6, None)),
+        (5, None, "menu\nfifth", "fifth", 1, False),
+        (6, None, "menu\nsixth", "sixth", 1, False),
+        (None, None, "menu\nlast", "last", 1, True),
         (8, "a", None, "", 0, False),
     ]
-    docs = frame_of(spark, [case[:3] for case in cases], doc_id="bigint", source="string", text="string")
+    rows = [case[:3] for case in cases]
+    docs = frame_of(spark, rows, doc_id="bigint", source="string", text="string")
     assert bag(remove_common_lines(docs, LineLimits(max_documents=2))) == bag(cases)
 
 

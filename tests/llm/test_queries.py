@@ -37,7 +37,8 @@ def test_job_matches_its_sql(spark, medium_dir, name):
 
 def test_shards(spark, medium_dir, texts):
     found = by_id(queries.shard_documents(spark, medium_dir), "size", "text_crc32", "shard")
-    assert [row[:2] for row in found] == [(len(t.encode()) + 1, zlib.crc32(t.encode())) for t in texts]
+    contents = map(str.encode, texts)
+    assert [row[:2] for row in found] == [(len(own) + 1, zlib.crc32(own)) for own in contents]
     sizes = Counter()
     for size, _, shard in found:
         sizes[shard] += size

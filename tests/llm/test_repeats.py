@@ -66,7 +66,8 @@ def test_copies_passages_periods_and_a_text_of_several_pieces(spark):
 def test_hot_anchors_are_split_without_losing_a_repeat(spark, like_a_cluster, monkeypatch, width):
     monkeypatch.setattr(repeats, "_HOT_SEGMENTS", (2, 2))
     rng = random.Random(width)
-    assert_exact(spark, ["".join(rng.choices("ab", k=rng.randint(0, 60))) for _ in range(60)], width)
+    texts = ["".join(rng.choices("ab", k=rng.randint(0, 60))) for _ in range(60)]
+    assert_exact(spark, texts, width)
 
 
 def test_repeated_rows_null_ids_and_a_cut_through_a_character(spark):

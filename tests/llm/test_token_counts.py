@@ -44,7 +44,8 @@ def test_counts_equal_a_token_by_token_attribution(spark, ranks, spans_of, alloc
         for text in texts
     ]
     docs = spark.createDataFrame(list(zip(range(len(texts)), texts, parts)), ROWS)
-    found = by_id(count_tokens(docs, F.col("parts"), ranks, allocation), "n_tokens", "n_crossing", "sections")
+    counted = count_tokens(docs, F.col("parts"), ranks, allocation)
+    found = by_id(counted, "n_tokens", "n_crossing", "sections")
     overlap = SHARES[Allocation.PROPORTIONAL]
     for text, own, (n_tokens, n_crossing, sections) in zip(texts, parts, found, strict=True):
         spans = spans_of(text)

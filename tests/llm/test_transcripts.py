@@ -22,15 +22,13 @@ STYLES = [
 
 def chat(rng) -> list[tuple[str, str, str]]:
     """The role, marker and content of each turn."""
-    style = rng.choice(STYLES)
-    return [
-        (
-            ("user", "assistant")[turn % 2],
-            style[turn % 2],
-            prose(rng, 8) + "".join(f"\n{rng.choice(['', '', 'Tip: '])}{prose(rng, 8)}" for _ in range(rng.randrange(3))),
-        )
-        for turn in range(rng.randint(2, 7))
-    ]
+
+    def content() -> str:
+        further = (rng.choice(["", "", "Tip: "]) + prose(rng, 8) for _ in range(rng.randrange(3)))
+        return "\n".join([prose(rng, 8), *further])
+
+    speakers = list(zip(("user", "assistant"), rng.choice(STYLES)))
+    return [(*speakers[turn % 2], content()) for turn in range(rng.randint(2, 7))]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +48,8 @@ def test_unseen_transcripts_are_recovered_although_names_serve_both_roles(spark,
 
 
 def test_odd_transcripts(spark, model):
-    question, answer = "what is the way to the station from here", "left and then straight ahead for a mile"
+    question = "what is the way to the station from here"
+    answer = "left and then straight ahead for a mile"
     both = [("user", question), ("assistant", answer)]
     cases = {
         None: [],
