@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_LANDMARKS = ("article", "main", "h1")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -74,27 +75,45 @@ class _Element:
     name: str
     parent: _Element | None
     hinted: bool = False
+    own_words: int = 0
     furniture: bool = False
     link: bool = False
-    marked: bool = False
-    words: int = 0
+    marked: bool | None = None
+
+    @property
+    def zone(self) -> Zone:
+        if self.furniture:
+            return Zone.FURNITURE
+        if self.marked is False:
+            return Zone.BESIDE
+        return Zone.LINK if self.link else Zone.PLAIN
+
+    @property
+    def kind(self) -> str:
+        if self.furniture:
+            return Zone.FURNITURE
+        return self.name if self.name in BLOCKS or self.name == "a" else "inline"
 
 
 def read_page(html: str) -> list[Token]:
-    """The page's tokens in order. Furniture, such as a menu, counts as one tag however many it has."""
+    """The page's tokens in order. A piece of furniture, such as a menu, has only its outer tags."""
     elements, events = _nest(html)
-    article = _settle(elements)
+    _clear_wrappers(elements)
+    for element in elements[1:]:
+        element.furniture = element.hinted or element.parent.furniture
+        element.link = element.name == "a" or element.parent.link
+    if article := _find_article(elements):
+        elements[0].marked = False
+        for element in elements[1:]:
+            element.marked = element is article or element.parent.marked
+
     tokens = []
     for element, tag, text, words in events:
-        marked = element.marked if article else None
         if not tag:
-            beside = article and not marked
-            zone = Zone.BESIDE if beside else Zone.LINK if element.link else Zone.PLAIN
-            tokens.append(Token(Zone.FURNITURE if element.furniture else zone, text, words, False, marked))
+            tokens.append(Token(element.zone, text, words, False, element.marked))
         elif not element.parent.furniture:
-            block = element.name in BLOCKS
-            name = Zone.FURNITURE if element.furniture else element.name if block or element.link else "inline"
-            tokens.append(Token(f"{tag}{name}>", "", 0, block, marked and element is not article))
+            kind = f"{tag}{element.kind}>"
+            tokens.append(Token(kind, "", 0, element.name in BLOCKS, element.parent.marked))
     return tokens
 
 
@@ -112,7 +131,7 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str, int
         if "&" in text:
             text = unescape(_HUGE_REFERENCE.sub("\ufffd", text))
         words = len(text.split())
-        stack[-1].words += words
+        stack[-1].own_words += words
         events.append((stack[-1], "", text, words))
 
     done = 0
@@ -158,31 +177,35 @@ def _is_hinted(name: str, attributes: str) -> bool:
     return False
 
 
-def _settle(elements: list[_Element]) -> _Element | None:
-    """Hand each element's traits down to its children, and find the page's own article.
+def _word_totals(elements: list[_Element]) -> Counter[_Element]:
+    """The words in each element and below it, without those in known furniture."""
+    totals = Counter({element: element.own_words for element in elements})
+    for element in reversed(elements[1:]):
+        if not element.furniture:
+            totals[element.parent] += totals[element]
+    return totals
+
 
-    A hint on a container is void if the page's ``main`` or only ``article`` is inside it, as with
-    ``<div class="with-sidebar">`` or a form around the whole page.
+def _clear_wrappers(elements: list[_Element]) -> None:
+    """Take back the hints on containers such as ``<div class="with-sidebar">`` or a page's form.
+
+    They hold the page's ``main`` or its only ``article``, or else its headline and most words.
     """
-    articles = [element for element in elements if element.name == "article"]
-    mains = [element for element in elements if element.name == "main"]
-    for landmark in mains[:1] or (articles if len(articles) == 1 and not articles[0].hinted else []):
+    articles, mains, headlines = ([e for e in elements if e.name == n] for n in _LANDMARKS)
+    totals = _word_totals(elements)
+    only_article = articles if len(articles) == 1 and not articles[0].hinted else []
+    for landmark in (mains[:1] or only_article) + headlines[-1:]:
+        least = totals[elements[0]] * 2 / 3 if landmark.name == "h1" else 0
         while landmark := landmark.parent:
-            landmark.hinted &= landmark.name in _FURNITURE and landmark.name != "form"
-
-    for element in elements[1:]:
-        element.furniture = element.hinted or element.parent.furniture
-        element.link = element.name == "a" or element.parent.link
-    for element in reversed(elements[1:]):
-        if not element.furniture:
-            element.parent.words += element.words
-
-    # An article with only a small part of the page's words is a teaser for another page.
-    article = None
-    for kind in (mains, articles):
-        around = (article or elements[0]).words
-        wordy = [e for e in kind if not e.furniture and 4 * e.words > around]
-        article = max(wordy, key=lambda element: element.words, default=article)
-    for element in elements[1:]:
-        element.marked = element is article or element.parent.marked
-    return article
+            if totals[landmark] >= least and landmark.name not in _FURNITURE - {"form"}:
+                landmark.hinted = False
+
+
+def _find_article(elements: list[_Element]) -> _Element | None:
+    """The wordiest ``article``, or else ``main``. One with few of the words is only a teaser."""
+    totals, found = _word_totals(elements), None
+    for name in ("main", "article"):
+        around = totals[found or elements[0]]
+        named = (element for element in elements if element.name == name and not element.furniture)
+        found = max((e for e in named if 4 * totals[e] > around), key=totals.get, default=found)
+    return found

@@ -72,6 +72,7 @@ def test_odd_pages(spark, weights):
         "": "",
         "<nav>Home</nav><script>x": "",
         "just  text": "just text",
+        "<div class='post has-comments'><h1>Title</h1>and text</div>": "Title\nand text",
         "</div></p><P>cut off<a href='": "cut off",
         "<p>big &#" + "9" * 5000 + ";": "big �",
         "<div>" * 50_000 + "deep": "deep",
