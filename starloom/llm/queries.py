@@ -138,3 +138,16 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     extracted = extract_main_text(pages, fit_token_weights(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
+
+
+JOBS = (
+    shard_documents,
+    benchmark_leaks,
+    document_quality,
+    near_duplicate_groups,
+    document_languages,
+    section_token_counts,
+    repeated_passages,
+    token_round_trip,
+    page_articles,
+)

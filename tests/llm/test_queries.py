@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm import queries, queries_sql
+from starloom.llm.__main__ import main
 from starloom.llm.queries import WORD_TOKENIZER, read_corpus_table
 from starloom.llm.vocabularies import read_vocabulary
 from tests.helpers import assert_matches_sql
@@ -60,8 +61,10 @@ def test_held_out_languages(spark, medium_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_section_counts_add_up(spark, medium_dir):
-    counts = queries.section_token_counts(spark, medium_dir)
+def test_section_counts_from_the_command_line_add_up(spark, medium_dir, texts, tmp_path):
+    main(["section_token_counts", medium_dir, str(tmp_path / "counts")], spark)
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert counts.count() == len(texts)
     assert counts.where("n_tokens != lead_tokens + body_tokens + closing_tokens").isEmpty()
 
 
