@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _LANDMARKS = ("article", "main", "h1")
+# An article with no more than this share of the words around it is a teaser.
+_TEASER_SHARE = 0.15
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -202,10 +204,10 @@ def _clear_wrappers(elements: list[_Element]) -> None:
 
 
 def _find_article(elements: list[_Element]) -> _Element | None:
-    """The wordiest ``article``, or else ``main``. One with few of the words is only a teaser."""
+    """The wordiest ``article`` or, if that is only a teaser for another page, the ``main``."""
     totals, found = _word_totals(elements), None
-    for name in ("main", "article"):
-        around = totals[found or elements[0]]
+    for name, share in (("main", 0), ("article", _TEASER_SHARE)):
+        least = share * totals[found or elements[0]]
         named = (element for element in elements if element.name == name and not element.furniture)
-        found = max((e for e in named if 4 * totals[e] > around), key=totals.get, default=found)
+        found = max((e for e in named if totals[e] > least), key=totals.get, default=found)
     return found
