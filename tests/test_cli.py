@@ -17,7 +17,6 @@ def test_from_nothing_to_a_report(spark, tmp_path, capsys):
         ["stage", warehouse, orders],
         ["init", warehouse],
         ["load", warehouse],
-        ["compact", warehouse, "fact_order"],
         ["run", "top_products_by_quarter", warehouse, *top],
         ["sql", warehouse, "SELECT * FROM fact_order WHERE customer_key = unknown_key()"],
     ):
