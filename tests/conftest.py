@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from starloom import Warehouse, build_session
+from starloom import Warehouse, build_session, runtime
 from starloom.sources.tables import open_tables
 from tests import awkward_tables, bookshop
-from tests.helpers import LIKE_A_CLUSTER, settings
+from tests.helpers import LIKE_A_CLUSTER, files_under, settings
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,24 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def scratch_folders(spark, monkeypatch):
+    """A function that lists the folders of scratch which this test has written and not released."""
+    runtime.shared_folder(spark)
+    places, new_path = [spark.sparkContext.getCheckpointDir()], runtime.scratch_path
+
+    def noting(*arguments) -> str:
+        places.append(path := new_path(*arguments))
+        return path
+
+    def present() -> set:
+        return {file.parent for path in places for file in files_under(path.removeprefix("file:"))}
+
+    before = present()
+    monkeypatch.setattr(runtime, "scratch_path", noting)
+    return lambda: present() - before
+
+
 def given_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of test tables")

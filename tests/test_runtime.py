@@ -34,16 +34,14 @@ def test_rows_are_kept_in_the_shared_folder(spark):
     assert all(qualified(spark, path).startswith(folder) for path in kept_in)
 
 
-def test_a_result_outlives_the_scratch_that_led_to_it_and_older_scratch_stays(spark):
+def test_only_the_scratch_that_led_to_a_result_is_released(spark, scratch_folders):
     def build():
         parts = run_together(spark, lambda: checkpoint(older), lambda: materialize(older))
         return parts[0].union(parts[1]).coalesce(1)
 
     older = materialize(spark.range(3))
-    folder = shared_folder(spark).removeprefix("file:")
-    before = files_under(folder)
     result = materialize_result(spark, build)
-    assert len({path.parent for path in files_under(folder) - before}) == 1
+    assert len(scratch_folders()) == 2
     assert (older.count(), result.count()) == (3, 6)
 
 

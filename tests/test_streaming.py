@@ -10,10 +10,9 @@ from starloom import Warehouse
 from starloom.jobs import streams, streams_sql
 from starloom.model.orders import CHANGE_FEED, DIM_PRODUCT, FACT_ORDER, ORDER_ENTRIES
 from starloom.model.specs import CHANGE_AUDIT
-from starloom.runtime import shared_folder
 from starloom.sources.inbox import deliver
 from tests import awkward_tables, bookshop
-from tests.helpers import assert_matches_sql, bag, files_under, frame, settings, write_table
+from tests.helpers import assert_matches_sql, bag, frame, settings, write_table
 
 
 def forget_last_micro_batch(output_dir):
@@ -70,13 +69,12 @@ def test_a_restarted_load_skips_what_is_replayed_or_sent_again(spark, tmp_path):
     assert bag(counts) == bag([(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 0), (5, 1, 1)])
 
 
-def test_a_stream_starts_over_after_a_reset_and_leaves_no_scratch(spark, tmp_path):
+def test_a_stream_starts_over_after_a_reset_and_leaves_no_scratch(spark, tmp_path, scratch_folders):
     inbox_dir, warehouse_dir = str(tmp_path / "inbox"), str(tmp_path / "warehouse")
     deliver(frame(spark, CHANGE_FEED, bookshop.as_feed(bookshop.BATCHES)), inbox_dir, CHANGE_FEED)
-    scratch = files_under(shared_folder(spark).removeprefix("file:"))
     for _ in range(2):
         Warehouse.create(spark, warehouse_dir)
         streams.stream_inbox_deliveries(spark, inbox_dir, warehouse_dir)
         facts = Warehouse.open(spark, warehouse_dir).read(FACT_ORDER)
         assert bag(facts) == bag(bookshop.EXPECTED[FACT_ORDER])
-    assert files_under(shared_folder(spark).removeprefix("file:")) == scratch
+    assert not scratch_folders()
