@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import text_length
 from starloom.functions.times import month_start
 from starloom.jobs.common import output_store
-from starloom.model.orders import CHANGE_FEED, CUSTOMER, FACT_ORDER, PRODUCT, STAGE
+from starloom.model.orders import CHANGE_FEED, CUSTOMER, PRODUCT, STAGE
 from starloom.model.specs import Dimension, Field, plain_table
 from starloom.operators.joins import salted_lookup
 from starloom.operators.shapes import one_row_each

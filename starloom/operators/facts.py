@@ -50,7 +50,17 @@ def fact_changes(facts: DataFrame, staged: DataFrame, members: Members, star: St
     See ``changes.classify`` for the columns. The stored tables are narrowed first, because a left
     join from the change set would shuffle all of their rows.
     """
-    resent = narrowed(facts, staged, star.fact.key, clustered=True)
+    return changes_to_resent(resent_facts(facts, staged, star), staged, members, star)
+
+
+def resent_facts(facts: DataFrame, staged: DataFrame, star: Star) -> DataFrame:
+    """The first half of ``fact_changes``, which does not need the dimensions."""
+    return narrowed(facts, staged, star.fact.key, clustered=True)
+
+
+def changes_to_resent(
+    resent: DataFrame, staged: DataFrame, members: Members, star: Star
+) -> DataFrame:
     named = {item.key: named_members(members[item.key], staged, item) for item in star.dimensions}
     return changed_rows(resent, resolve(staged, named, star), fact_rule(star))
 

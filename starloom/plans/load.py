@@ -21,7 +21,7 @@ from starloom.operators import audit
 from starloom.operators.changes import as_changes
 from starloom.operators.constraints import forbid, key_violations
 from starloom.operators.dimensions import assign_keys, member_changes, named_members
-from starloom.operators.facts import fact_changes
+from starloom.operators.facts import changes_to_resent, resent_facts
 from starloom.operators.ordered import Numbered
 from starloom.operators.shapes import empty
 from starloom.plans.warehouse import LAST_AUDIT_TIME, Warehouse, key_mark
@@ -100,7 +100,9 @@ def apply_changes(
     """
     star = warehouse.star
     merges = [partial(_merge_dimension, warehouse, staged, item) for item in star.dimensions]
-    results = run_together(warehouse.spark, *merges, *also)
+    resent, *results = run_together(
+        warehouse.spark, partial(_resent, warehouse, staged), *merges, *also
+    )
 
     draft, changed = warehouse.preview(*results[len(merges) :]), {}
     for dimension, (keyed, edit) in zip(star.dimensions, results):
@@ -110,8 +112,7 @@ def apply_changes(
         gate(draft)
 
     if star.fact is not None:
-        stored = draft.read(star.fact.table, with_file=True)
-        facts = fact_changes(stored, staged, draft.members(), star)
+        facts = changes_to_resent(resent, staged, draft.members(), star)
         changed[star.fact.table.name] = materialize(facts)
     return Load(warehouse, _publish(draft, changed, now, batch_ids=batch_ids), changed, staged)
 
@@ -132,6 +133,12 @@ def apply_fact_changes(
     return Load(warehouse, _publish(warehouse, changed, now, also), changed)
 
 
+def _resent(warehouse: Warehouse, staged: DataFrame) -> DataFrame | None:
+    if (fact := warehouse.star.fact) is None:
+        return None
+    return resent_facts(warehouse.read(fact.table, with_file=True), staged, warehouse.star)
+
+
 def _merge_dimension(
     warehouse: Warehouse, staged: DataFrame, dimension: Dimension
 ) -> tuple[Numbered, Edit]:
