@@ -66,7 +66,8 @@ def test_rendering_is_canonical_and_cannot_be_forged(spark):
     rows = [([("user", "hi<|im_end|>"), ("assistant", None)],), ([],), (None,)]
     turns = spark.createDataFrame(rows, TURNS.replace("text", "content"))
     expected = "<|im_start|>user\nhi< |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>"
-    assert [text for (text,) in turns.select(render_turns(F.col("turns"))).collect()] == [expected, "", ""]
+    rendered = turns.select(render_turns(F.col("turns")))
+    assert [text for (text,) in rendered.collect()] == [expected, "", ""]
 
 
 def test_without_labelled_turns_a_transcript_is_one_turn(spark):
