@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, salted_lookup
-from starloom.runtime import broadcast_threshold, estimated_bytes
+from starloom.runtime import broadcast_threshold, materialize
 
-# A stored table of up to this size is broadcast, since that spares a shuffle of whole texts.
-BROADCAST_BYTES = 16 << 20
+# Up to this many 64-bit keys are broadcast, since that spares a shuffle of whole texts.
+BROADCAST_KEYS = 4_000_000
 
 _ROW = "row"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,16 +50,25 @@ def join_stored(
 ) -> DataFrame:
     """Join ``rows`` to a materialized table on columns of the same name. Null matches null.
 
-    The table is broadcast if its files are small and the session allows broadcasts. Otherwise both
-    sides are shuffled, and where a key can be hot, the column ``spread_by`` salts it.
+    Spark broadcasts the table if it is under the session's threshold. Otherwise both sides are
+    shuffled, and where a key can be hot, the columns ``spread_by`` salt it.
     """
-    if broadcast_threshold(rows.sparkSession) >= 0 and estimated_bytes(stored) <= BROADCAST_BYTES:
-        return lookup(rows, F.broadcast(stored), null_safe=on, how=how)
     if spread_by is None:
         return lookup(rows, stored, null_safe=on, how=how)
     return salted_lookup(rows, stored, (), on, how, keys_from=rows, spread_by=spread_by)
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep, or with ``left_anti`` drop, the wide ``rows`` that a column of 64-bit keys names.
+
+    The keys are counted, and are broadcast if they are few enough and the session allows it.
+    """
+    keys = materialize(keys)
+    if broadcast_threshold(rows.sparkSession) >= 0 and keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    return lookup(rows, keys, keys.columns, how=how)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each step's shuffle files as soon as the step has written its table."""

@@ -7,7 +7,7 @@ each share can be sorted on its own, and neighbouring windows mostly have the sa
 travel together as one *segment* of text.
 
 1. Count the anchors. One that occurs once cannot be in a repeat, and its text is never moved.
-2. Reduce equal segments to the earliest. This also takes care of any number of copies.
+2. Under a hot anchor, reduce equal segments to the earliest, which deals with any number of copies.
 3. Where an anchor is still hot, cut its segments again under longer anchors. The longest is the
    whole window, which leaves one segment per anchor.
 4. Sort the suffixes of each block of segments, and read from the common prefixes of neighbours
@@ -88,23 +88,25 @@ def remove_repeats(
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """Per document with repeats, the ``edges`` where runs of repeated windows begin and end."""
     spark = texts.sparkSession
-    short, *longer = sorted({max(1, width // 3), max(1, width * 4 // 5), width})
+    lengths = sorted({max(1, width // 3), max(1, width * 4 // 5), width})
     pieces = _pieces(texts, width)
-    suspects = materialize_result(spark, lambda: _runs_with_shared_anchors(pieces, width, short))
+    suspects = materialize_result(spark, lambda: _with_shared_anchors(pieces, width, lengths[0]))
 
     settled = []
-    segments = materialize(_earliest(_segments(join_stored(pieces, suspects, _PLACE), width)))
+    segments = materialize(_segments(join_stored(pieces, suspects, _PLACE), width))
     least, most = _HOT_SEGMENTS
     limit = min(max(segments.count() // (2 * shuffle_partitions(spark)), least), most)
-    for length in longer:
+    for length in lengths:
         sizes = segments.groupBy("anchor").count()
         hot = materialize(sizes.where(F.col("count") > limit).select("anchor"))
         if hot.isEmpty():
             break
-        settled.append(join_stored(segments, hot, ["anchor"], "left_anti", spread_by="bytes"))
-        crowded = join_stored(segments, hot, ["anchor"], "left_semi", spread_by="bytes")
-        recut = crowded.repartition(*_PLACE).withColumn("runs", _anchor_runs(width, length))
-        segments = materialize(_earliest(_segments(recut, width)))
+        settled.append(join_stored(segments, hot, ["anchor"], "left_anti", spread_by="doc, start"))
+        crowded = join_stored(segments, hot, ["anchor"], "left_semi", spread_by="doc, start")
+        if length > lengths[0]:
+            spread = crowded.repartition(*_PLACE)
+            crowded = _segments(spread.withColumn("runs", _anchor_runs(width, length)), width)
+        segments = materialize(_earliest(crowded))
 
     dealt = union_all([*settled, segments]).repartition("anchor").sortWithinPartitions("anchor")
     firsts = per_task(
@@ -130,13 +132,13 @@ def _pieces(texts: DataFrame, width: int) -> DataFrame:
     return texts.withColumn("start", F.explode(starts)).withColumn("bytes", piece)
 
 
-def _runs_with_shared_anchors(pieces: DataFrame, width: int, length: int) -> DataFrame:
+def _with_shared_anchors(pieces: DataFrame, width: int, length: int) -> DataFrame:
     """Per piece, its ``runs`` of windows whose anchor also occurs in another place."""
     anchored = materialize(pieces.select(*_PLACE, _anchor_runs(width, length).alias("runs")))
     runs = anchored.select(*_PLACE, F.inline("runs"))
     places = runs.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("places"))
     shared = materialize(places.where("places > 1").select("anchor"))
-    suspects = join_stored(runs, shared, ["anchor"], "left_semi", spread_by="doc")
+    suspects = join_stored(runs, shared, ["anchor"], "left_semi", spread_by="doc, start")
     run = F.struct("anchor", "first", "windows")
     return suspects.groupBy(*_PLACE).agg(F.collect_set(run).alias("runs"))
 
