@@ -87,7 +87,7 @@ class MinHash:
     def link(
         self, texts: pa.Array, prefixes: pa.Array, labels: np.ndarray, probes: int
     ) -> np.ndarray:
-        """Merge the ``labels`` of linked texts. A merged class takes its earliest probe's label.
+        """Merge the ``labels`` of linked texts. A merged class takes its earliest text's label.
 
         Each of the first ``probes`` texts is held against the texts after them or, if there are
         none, against the later probes. A probe merges only the posting lists of its prefix, and
@@ -121,7 +121,9 @@ class MinHash:
             marked[own] = False
             common = arrays.sums(shared, arrays.offsets_of(sizes[met]))
             linked = met[similar(common, sizes[met] + sizes[probe])]
-            labels[np.isin(labels, labels[linked])] = labels[probe]
+            if len(linked):
+                merged = np.isin(labels, labels[np.append(linked, probe)])
+                labels[merged] = labels[merged.argmax()]
         return labels
 
 

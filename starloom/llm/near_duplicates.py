@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_row, text_of
-from starloom.llm.frames import join_stored, short_lived_shuffles, unwrap, wrap
+from starloom.llm.frames import filter_by_keys, join_stored, short_lived_shuffles, unwrap, wrap
 from starloom.llm.minhash import SKETCH, MinHash
 from starloom.operators.components import connected_components
 from starloom.runtime import materialize, materialize_result, shuffle_partitions
@@ -45,9 +45,12 @@ def group_near_duplicates(
     document and get the same result, while different texts under one id are separate documents. A
     null id comes last. Texts of any length are compared whole.
     """
-    grouped, _ = _with_groups(docs, rule, id_column, text_column)
+    wrapped, groups = _with_groups(docs, rule, id_column, text_column)
     return unwrap(
-        grouped, n_shingles=F.col("n_shingles"), component_id=F.col("lowest"), kept=F.col("kept")
+        join_stored(wrapped, groups.select("node", "n_shingles", "lowest", "kept"), ["node"]),
+        n_shingles=F.col("n_shingles"),
+        component_id=F.col("lowest"),
+        kept=F.col("kept"),
     )
 
 
@@ -58,33 +61,33 @@ def drop_near_duplicates(
 
     If several rows have that id, the one with the lowest hash stays.
     """
-    grouped, groups = _with_groups(docs, rule, id_column, text_column)
-    kept = grouped.where("kept")
-    if groups.where("tied").isEmpty():
+    wrapped, groups = _with_groups(docs, rule, id_column, text_column)
+    others = groups.where("tied OR NOT kept").select("node")
+    kept = filter_by_keys(wrapped, others, "left_anti").select("row")
+    tied = groups.where("tied AND kept").select("node", "class")
+    if tied.isEmpty():
         return unwrap(kept)
+    rivals = join_stored(filter_by_keys(wrapped, tied.select("node")), tied, ["node"])
     first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    untied = kept.where("tied").groupBy("class").agg(first)
-    return unwrap(kept.where("NOT tied").select("row").unionByName(untied.select("row")))
+    return unwrap(kept.unionByName(rivals.groupBy("class").agg(first).select("row")))
 
 
 def _with_groups(
     docs: DataFrame, rule: MinHash, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The wrapped rows with the columns of ``_groups``, and that table itself."""
+    """The wrapped rows, each with its ``node``, and the table of ``_groups``."""
     spark = docs.sparkSession
     node = F.xxhash64(id_column, F.isnull(id_column), text_column)
     wrapped = wrap(docs, node=node, id=F.col(id_column))
     texts = wrapped.select("node", "id", text_of(f"row.{text_column}").alias("text"))
     with short_lived_shuffles(spark):
-        groups = materialize_result(spark, lambda: _groups(texts, rule))
-    grouped = join_stored(wrapped, groups, ["node"])
-    return grouped.withColumn("kept", F.col("lowest").eqNullSafe(F.col("id"))), groups
+        return wrapped, materialize_result(spark, lambda: _groups(texts, rule))
 
 
 def _groups(texts: DataFrame, rule: MinHash) -> DataFrame:
     """Per ``node``, its ``n_shingles``, its ``class`` and the ``lowest`` id in that.
 
-    ``tied`` says that more than one row of the class has that id.
+    It is ``kept`` if that id is its own, and ``tied`` if several rows of the class have that id.
     """
     sketched = texts.withColumn("sketch", per_row(rule.sketch, SKETCH, F.col("text")))
     sketches = materialize(sketched.select("node", "id", "sketch.*"))
@@ -96,7 +99,8 @@ def _groups(texts: DataFrame, rule: MinHash) -> DataFrame:
     first = members.groupBy("class", "id").count().groupBy("class").agg(F.min(rank).alias("first"))
     lowest = materialize(first.select("class", F.col("first.id").alias("lowest"), "first.tied"))
     named = join_stored(members, lowest, ["class"], spread_by="node")
-    return named.select("node", "n_shingles", "class", "lowest", "tied").distinct()
+    kept = F.col("lowest").eqNullSafe(F.col("id")).alias("kept")
+    return named.select("node", "n_shingles", "class", "lowest", kept, "tied").distinct()
 
 
 def _postings(rows: DataFrame, lists: str, *carried: Column | str) -> DataFrame:
@@ -113,7 +117,7 @@ def _colliding_sets(sketches: DataFrame, rule: MinHash) -> DataFrame:
     alone = verdicts.groupBy("node").agg(F.sum("alone").alias("alone"))
     colliding = alone.where(F.col("alone") <= rule.coordinates - rule.min_matches).select("node")
     return (
-        join_stored(sketches, materialize(colliding), ["node"], "left_semi")
+        filter_by_keys(sketches, colliding)
         .groupBy("fingerprint", "n_shingles")
         .agg(F.min("node").alias("node"), F.first("signature").alias("signature"))
     )
@@ -142,11 +146,14 @@ def _hubs(prefixes: DataFrame) -> DataFrame:
     postings = _postings(prefixes, "prefix", "weight", F.struct("typical", "node").alias("rank"))
     lists = postings.groupBy("list").agg(F.max("rank").alias("best"), F.count("*").alias("size"))
     shared = materialize(lists.where("size > 1").drop("size"))
-    return (
+    nearest = materialize(
         join_stored(postings, shared, ["list"], spread_by="node")
         .groupBy("node", "weight")
-        .agg(F.max("best")["node"].alias("hub"), F.collect_list("list").alias("prefix"))
+        .agg(F.max("best")["node"].alias("best"), F.collect_list("list").alias("prefix"))
     )
+    # Going one step further gathers the fringe of a group under the group's own hub.
+    onward = nearest.select(F.col("best").alias("hub"), F.col("node").alias("best"))
+    return join_stored(nearest, onward, ["best"], spread_by="node").drop("best")
 
 
 def _classes(sets: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
@@ -156,8 +163,7 @@ def _classes(sets: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
     share = (placed.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(sets.sparkSession)
     parts = F.ceil(F.sum("weight") / min(max(share, least), most)).alias("parts")
 
-    wanted = materialize(placed.select("node"))
-    own_texts = join_stored(texts.drop("id"), wanted, ["node"], "left_semi").distinct()
+    own_texts = filter_by_keys(texts.drop("id"), placed.select("node")).distinct()
     members = materialize(join_stored(own_texts, placed, ["node"]))
     hub_parts = materialize(placed.groupBy("hub").agg(parts))
     labels = materialize(_link_around_hubs(members, hub_parts, rule))
@@ -174,7 +180,7 @@ def _classes(sets: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
     own = join_stored(sets.select("fingerprint", "node"), labels, ["node"], "left")
     own = own.withColumn("label", F.coalesce("label", "node"))
     rooted = join_stored(own, roots, ["label"], "left", spread_by="node")
-    return materialize(rooted.select("fingerprint", F.coalesce("component", "label").alias("class")))
+    return materialize(rooted.selectExpr("fingerprint", "coalesce(component, label) AS class"))
 
 
 def _part(parts: Column) -> Column:
@@ -212,7 +218,8 @@ def _link_the_rest(labelled: DataFrame, parts: Column, rule: MinHash) -> DataFra
     """
     camp = ["hub", "loose"]
     labelled = labelled.withColumn("loose", F.col("label") != F.col("hub"))
-    sized = join_stored(labelled, materialize(labelled.groupBy(*camp).agg(parts)), camp, "inner", "node")
+    camp_parts = materialize(labelled.groupBy(*camp).agg(parts))
+    sized = join_stored(labelled, camp_parts, camp, spread_by="node")
     sized = sized.withColumn("own", F.struct(*camp, "parts"))
 
     postings = _postings(sized, "prefix", "own", "split")
