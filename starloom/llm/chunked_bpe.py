@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +21,10 @@ from starloom.llm.words import spaced_words
 _HASHED_BYTES = 16
 _CACHED_BYTES = 64 << 20
 _CACHE_ENTRY_BYTES = 160
+# Latin-1 letters, then any ASCII punctuation but the "<" with which special tokens begin.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-/:;=-@\[-`{-~]*+)")
 # Words that a tokenizer must encode alike wherever they stand, if white space ends its tokens.
-_PROBE_WORDS = ("Words", "don't", "12,", "́é")
+_PROBE_WORDS = ("Words", "don't", "12,", "\u0301é")
 
 
 @dataclass(frozen=True)
@@ -85,10 +90,32 @@ class Codec:
         apart = b"".join(map(self._encode, _PROBE_WORDS))
         if any(self._encode(gap.join(_PROBE_WORDS)) != apart for gap in (" ", "\t\n\v\f\r ")):
             raise ValueError("the tokenizer must drop white space and end its tokens there")
+        self._model = self._tokenizer.model
+        self._spellings = self._letter_spellings()
 
     def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.int32).tobytes()
+        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merge(self, letters: str) -> bytes:
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return array("i", [token.id for token in tokens]).tobytes()
+
+    def _spelling(self, text: str) -> list[str]:
+        """The pieces that the tokenizer hands to its merges."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How each letter is spelled, if plain words reach the merges as one piece of such."""
+        letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x100))))
+        spellings = {ord(letter): "".join(self._spelling(letter)) for letter in letters}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        holds = all("<" in token.content for token in added) and all(
+            self._spelling(letters + mark) == [letters.translate(spellings), *self._spelling(mark)]
+            for mark in punctuation
+        )
+        return spellings if holds else {}
 
     def encode_words(self, strings: pa.Array) -> Encoded:
         """Encode strings word by word. The tokenizer sees only the words not met lately."""
@@ -113,7 +140,14 @@ class Codec:
         )
 
     def _learn(self, word: bytes) -> bytes:
-        self._cache[word] = ids = self._encode(word.decode())
+        """Encode a word and cache it. Plain words need only the merges, which saves most time."""
+        text = word.decode()
+        if plain := self._spellings and _PLAIN_WORD.fullmatch(text):
+            letters, marks = plain[1], plain[2].encode()
+            ids = self._merge(letters) + (marks and (self._cache.get(marks) or self._learn(marks)))
+        else:
+            ids = self._encode(text)
+        self._cache[word] = ids
         self._cached_bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
         return ids
 

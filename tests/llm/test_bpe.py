@@ -15,7 +15,8 @@ from starloom.llm.queries import WORD_TOKENIZER
 from starloom.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [*"ab'sé1 \n ́ΣİA!\x1c", "ll", "the", "<|endoftext|>", "ᄀ", "ᅡ", "😀"]
+FRAGMENTS = [*"ÄßÿÞ×._|<>", "Word"]
+FRAGMENTS += [*"ab'sé1 \n ́ΣİA!\x1c", "ll", "the", "<|endoftext|>", "ᄀ", "ᅡ", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
