@@ -50,7 +50,7 @@ def per_row(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(pa.RecordBatch.from_struct_array(batch), 0, slice_bytes):
+            for part in slices(pa.RecordBatch.from_struct_array(batch), 0, slice_bytes):
                 yield record_batch(function(*part.columns), schema).to_struct_array()
 
     # Declared non-deterministic only so that a filter on the result does not run it twice.
@@ -81,7 +81,7 @@ def per_task(
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _slices(batch, sized_by, slice_bytes))
+        parts = (part for batch in batches for part in slices(batch, sized_by, slice_bytes))
         return (record_batch(columns, schema) for columns in function(parts))
 
     return rows.mapInArrow(apply, ddl)
@@ -106,7 +106,9 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def _slices(batch: pa.RecordBatch, column: str | int, size: int) -> Iterator[pa.RecordBatch]:
+def slices(
+    batch: pa.RecordBatch, column: str | int = 0, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows of about ``size`` bytes. Empty texts count too, to bound the rows."""
     length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
     ends = np.cumsum(length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from starloom.llm import arrays
-from starloom.llm.batches import Columns
+from starloom.llm.batches import Columns, slices
 from starloom.llm.words import spaced_words
 
 SKETCH = "n_shingles long, fingerprint binary, signature array<long>"
@@ -41,7 +42,7 @@ class MinHash:
         if self.min_matches < 1:
             raise ValueError("too few coordinates for this similarity and miss rate")
 
-    @property
+    @cached_property
     def min_matches(self) -> int:
         """In how many coordinates two signatures must agree for their sets to be compared."""
         n, p = self.coordinates, self.similarity
@@ -94,10 +95,12 @@ class MinHash:
         skips entries that are in its class already. Its other lists, the long ones, are never
         walked: the collisions in them are looked up for the texts that the merge has met.
         """
-        shingles, offsets = self.shingle_sets(texts)
-        signatures, sizes = self.signatures(shingles, offsets), np.diff(offsets)
-        numbered = pc.dictionary_encode(pa.array(shingles))
-        elements, marked = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
+        sets = [self.shingle_sets(part[0]) for part in slices(pa.record_batch({"text": texts}))]
+        signatures = np.concatenate([self.signatures(*part) for part in sets])
+        sizes = np.concatenate([np.diff(own) for _, own in sets])
+        offsets = arrays.offsets_of(sizes)
+        kinds, elements = np.unique(np.concatenate([own for own, _ in sets]), return_inverse=True)
+        marked = np.zeros(len(kinds), bool)
         postings = _Postings(prefixes)
         needed, share = self.min_matches, Fraction(str(self.similarity))
 

@@ -163,15 +163,14 @@ def _classes(sets: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
     share = (placed.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(sets.sparkSession)
     parts = F.ceil(F.sum("weight") / min(max(share, least), most)).alias("parts")
 
-    own_texts = filter_by_keys(texts.drop("id"), placed.select("node")).distinct()
-    members = materialize(join_stored(own_texts, placed, ["node"]))
+    texts = materialize(filter_by_keys(texts.drop("id"), placed.select("node")).distinct())
     hub_parts = materialize(placed.groupBy("hub").agg(parts))
-    labels = materialize(_link_around_hubs(members, hub_parts, rule))
-    labelled = join_stored(members, labels, ["node"])
+    labels = materialize(_link_around_hubs(placed, hub_parts, texts, rule))
+    labelled = materialize(join_stored(placed, labels, ["node"]))
 
     # A hub lends its name to the class around it, but may itself have joined another.
     hubs = join_stored(labels, hub_parts.select(F.col("hub").alias("node")), ["node"], "left_semi")
-    merges = _link_the_rest(labelled, parts, rule).unionByName(
+    merges = _link_the_rest(labelled, parts, texts, rule).unionByName(
         hubs.select(F.col("node").alias("merged"), "label")
     )
     roots = materialize(
@@ -187,7 +186,9 @@ def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts)
 
 
-def _link_around_hubs(members: DataFrame, hub_parts: DataFrame, rule: MinHash) -> DataFrame:
+def _link_around_hubs(
+    members: DataFrame, hub_parts: DataFrame, texts: DataFrame, rule: MinHash
+) -> DataFrame:
     """Per ``node``, a ``label`` for its class within its tile: the hub, if it reaches the hub.
 
     ``split`` says that the hub's documents did not fit one tile. The hub visits each of its tiles.
@@ -206,11 +207,13 @@ def _link_around_hubs(members: DataFrame, hub_parts: DataFrame, rule: MinHash) -
         found = {"node": tile["node"], "label": labels, "split": tile["parts"].to_numpy() > 1}
         return pa.table(found).slice(1)
 
-    tiles = residents.unionByName(visitors).groupBy("hub", "part")
+    tiles = join_stored(residents.unionByName(visitors), texts, ["node"]).groupBy("hub", "part")
     return tiles.applyInArrow(link, "node long, label long, split boolean")
 
 
-def _link_the_rest(labelled: DataFrame, parts: Column, rule: MinHash) -> DataFrame:
+def _link_the_rest(
+    labelled: DataFrame, parts: Column, texts: DataFrame, rule: MinHash
+) -> DataFrame:
     """The labels that are ``merged`` into another ``label`` by links across the first tiles.
 
     The documents of a hub form two *camps*: those that reached it, and the loose ones. A document
@@ -226,7 +229,8 @@ def _link_the_rest(labelled: DataFrame, parts: Column, rule: MinHash) -> DataFra
     present = materialize(postings.select("list", F.col("own").alias("other")).distinct())
     unmet = "own.hub != other.hub OR split AND (own.loose OR other.loose)"
     rivals = join_stored(postings, present, ["list"], spread_by="node").where(unmet)
-    sent = join_stored(sized, materialize(rivals.select("node", "other").distinct()), ["node"])
+    rivals = materialize(rivals.select("node", "other").distinct())
+    sent = join_stored(join_stored(sized, rivals, ["node"]), texts, ["node"])
 
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1)))
     here = F.xxhash64("own", _part(F.col("own.parts")))
