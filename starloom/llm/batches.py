@@ -28,6 +28,10 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 1 << 18
 _ROW_BYTES = 256
 
+# Spark buffers each batch several times on its way to Python. Unless the session has a limit of its
+# own it gets this one, as the default would take hundreds of megabytes of an executor.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -44,7 +48,7 @@ def per_row(
 
     Rows are sliced by the first input, a text or a list. Other columns never leave the JVM.
     """
-    supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
 
@@ -77,7 +81,7 @@ def per_task(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like ``per_slice``, for a function that carries something from one slice to the next."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +95,13 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-def supply_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came as an archive."""
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
