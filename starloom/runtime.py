@@ -27,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Most steps of a load are small, and would spend their time clearing pages of 64 MB and
+    # describing their plans at length.
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
