@@ -39,10 +39,11 @@ def encode_texts(
 ) -> DataFrame:
     """Add the ``ids`` of each whole text, with no special tokens added, truncation or padding.
 
-    ``tokenizer`` is the JSON definition of a BPE tokenizer that drops white space. With
-    ``decoded``, the ids are also decoded into a column of that name, in the same pass.
+    ``tokenizer`` is the JSON definition of a BPE tokenizer that drops white space or keeps it with
+    the next word; any other is refused. With ``decoded``, the ids are also decoded into a column of
+    that name, in the same pass. A byte-level tokenizer then gives back exactly the text.
 
-    A null or blank text has no ids, and repeated rows each get theirs. No text is shuffled.
+    A null or empty text has no ids, and repeated rows each get theirs. No text is shuffled.
     """
     load_codec(tokenizer)
     spark = docs.sparkSession

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm import arrays
-from starloom.llm.words import spaced_words
+from starloom.llm.words import Words, begins_gap, indented_words, spaced_words
 
 _HASHED_BYTES = 16
 _CACHED_BYTES = 64 << 20
@@ -25,6 +25,7 @@ _CACHE_ENTRY_BYTES = 160
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-/:;=-@\[-`{-~]*+)")
 # Words that a tokenizer must encode alike wherever they stand, if white space ends its tokens.
 _PROBE_WORDS = ("Words", "don't", "12,", "\u0301é")
+_PROBE_GAPS = (" ", "  ", "\n", "\r\n\r\n", "\t\n\v\f\r ")
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,10 @@ class KnownChunks:
 
 
 class Codec:
-    """A BPE tokenizer that drops white space and whose tokens never reach across it."""
+    """A BPE tokenizer that begins afresh wherever white space follows a word.
+
+    It may drop the white space, or keep it with the next word as byte-level tokenizers do.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -87,15 +91,28 @@ class Codec:
         self._tokens = pa.array([vocabulary.get(index) for index in range(max(vocabulary) + 2)])
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
-        apart = b"".join(map(self._encode, _PROBE_WORDS))
-        if any(self._encode(gap.join(_PROBE_WORDS)) != apart for gap in (" ", "\t\n\v\f\r ")):
-            raise ValueError("the tokenizer must drop white space and end its tokens there")
+        self._keeps_space = not self._splits_into_words(keeping_space=False)
+        if self._keeps_space and not self._splits_into_words(keeping_space=True):
+            raise ValueError("the tokenizer must end its tokens where white space follows a word")
+        self._words = indented_words if self._keeps_space else spaced_words
         self._model = self._tokenizer.model
         self._spellings = self._letter_spellings()
 
     def _encode(self, text: str) -> bytes:
         return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _splits_into_words(self, keeping_space: bool) -> bool:
+        """Whether a text has the ids of its words, taken with or without the gaps before them."""
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            if re.search(r"\S\s", token.content) or (keeping_space and token.rstrip):
+                return False
+        first, *others = _PROBE_WORDS
+        for gap in _PROBE_GAPS:
+            words = [first, *(gap + word if keeping_space else word for word in others)]
+            if self._encode(gap.join(_PROBE_WORDS)) != b"".join(map(self._encode, words)):
+                return False
+        return True
+
     def _merge(self, letters: str) -> bytes:
         tokens = self._model.tokenize(letters.translate(self._spellings))
         return array("i", [token.id for token in tokens]).tobytes()
@@ -119,7 +136,7 @@ class Codec:
 
     def encode_words(self, strings: pa.Array) -> Encoded:
         """Encode strings word by word. The tokenizer sees only the words not met lately."""
-        words = spaced_words(strings)
+        words = self._words(strings)
         with_gaps = np.column_stack([words.starts, words.ends]).ravel()
         spelled = arrays.byte_strings(words.data, np.append(with_gaps, len(words.data)))
         numbered = pc.dictionary_encode(spelled.take(np.arange(0, len(spelled), 2)))
@@ -156,7 +173,7 @@ class Codec:
         data, offsets = arrays.flat_bytes(texts)
         bounds = chunker.bounds(data, offsets)
         chunks = arrays.byte_strings(data, bounds)
-        encoded, words = known.encode(chunks, self), spaced_words(chunks)
+        encoded, words = known.encode(chunks, self), self._words(chunks)
         draft = _Draft(
             data.tobytes(),
             words.starts,
@@ -164,10 +181,8 @@ class Codec:
             encoded.ids.flatten().to_numpy().tobytes(),
             4 * arrays.offsets_of(encoded.word_tokens.flatten().to_numpy()),
         )
-        # A join beside white space needs no repair. Any other has left two parts of a word.
-        parted = np.flatnonzero(words.starts[1:] == words.ends[:-1]) + 1
         first_words = np.searchsorted(words.starts, offsets)
-        parted = np.setdiff1d(parted, first_words)
+        parted = np.setdiff1d(self._parted(words), first_words)
         own = np.split(parted, np.searchsorted(parted, first_words[1:-1]))
         packed = [
             self._repair(draft, first, end, joins.tolist())
@@ -176,6 +191,13 @@ class Codec:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return arrays.lists(ids, arrays.offsets_of(np.array([len(part) // 4 for part in packed])))
 
+    def _parted(self, words: Words) -> np.ndarray:
+        """The words of chunks that only continue the word before. No other join needs repair."""
+        starts = words.starts[1:]
+        if self._keeps_space:
+            return np.flatnonzero(~begins_gap(words.data[starts - 1], words.data[starts])) + 1
+        return np.flatnonzero(starts == words.ends[:-1]) + 1
+
     def _repair(self, draft: _Draft, first: int, end: int, joins: list[int]) -> bytes:
         """The ids of the words ``first`` to ``end``, which are parted before each of the ``joins``.
 

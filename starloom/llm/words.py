@@ -10,6 +10,11 @@ import pyarrow.compute as pc
 
 from starloom.llm.arrays import RollingHash, flat_bytes
 
+# True for each byte with which a white-space character can end. U+3000 is the last of them.
+_ENDS_SPACE = np.isin(
+    np.arange(256), [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace()]
+)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -44,6 +49,21 @@ def spaced_words(texts: pa.Array) -> Words:
     return _runs(data, offsets, ~is_space(data))
 
 
+def indented_words(texts: pa.Array) -> Words:
+    """Words with the white space before them, so that every byte is in one. See ``begins_gap``."""
+    data, offsets = flat_bytes(texts)
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[1:-1] = begins_gap(data[:-1], data[1:])
+    bounds[offsets] = True
+    places = np.flatnonzero(bounds)
+    return Words(data, places[:-1], places[1:], np.searchsorted(places, offsets))
+
+
+def begins_gap(before: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """True for ASCII white space whose byte ``before`` cannot be part of any other white space."""
+    return is_space(data) & ~_ENDS_SPACE[before]
+
+
 def folded_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case. In scripts without spaces, each sign is a word."""
     texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm import arrays, bpe
 from starloom.llm.bpe import decode_ids, encode_texts
@@ -15,14 +16,15 @@ from starloom.llm.queries import WORD_TOKENIZER
 from starloom.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [*"ÄßÿÞ×._|<>", "Word"]
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+FRAGMENTS = [*"ÄßÿÞ×._|<>à\t\r\x85\xa0\u2003\u3000", "  ", "Word"]
 FRAGMENTS += [*"ab'sé1 \n ́ΣİA!\x1c", "ll", "the", "<|endoftext|>", "ᄀ", "ᅡ", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
-@pytest.fixture(scope="module")
-def definition():
-    return read_vocabulary(WORD_TOKENIZER)
+@pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
+def definition(request):
+    return read_vocabulary(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +73,20 @@ def test_stored_ids_are_decoded(spark, definition, tokenizer):
     assert by_id(decoded, "decoded") == [text, "", "", text]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
+def test_a_byte_level_tokenizer_gives_back_the_exact_text(spark):
+    texts = [*ODD_TEXTS, "def f(x):\r\n\tif x:\n        return  x\n\n\n" * 200]
+    definition = read_vocabulary(BYTE_TOKENIZER)
+    decoded = decode_ids(encode_texts(documents(spark, texts), definition), definition)
+    assert by_id(decoded, "decoded") == [text or "" for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("prefix_space", "added"),
+    [(True, []), (False, [AddedToken("two words")]), (False, [AddedToken("<s>", rstrip=True)])],
+)
+def test_a_tokenizer_whose_words_depend_on_their_neighbours_is_refused(prefix_space, added):
+    tokenizer = Tokenizer.from_str(read_vocabulary(BYTE_TOKENIZER))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=prefix_space)
+    tokenizer.add_tokens(added)
     with pytest.raises(ValueError, match="white space"):
-        Codec(read_vocabulary("byte_bpe_50k.json"))
+        Codec(tokenizer.to_str())
