@@ -14,7 +14,7 @@ from starloom.functions.money import or_zero
 from starloom.jobs.common import order_position, orders_and_revenue, summed_orders_and_revenue
 from starloom.model.orders import CUSTOMER, DIM_CUSTOMER, FACT_ORDER, PRODUCT
 from starloom.operators.joins import lookup
-from starloom.operators.ordered import as_of_join, ordered_groups
+from starloom.operators.ordered import Scan, as_of_join, ordered_groups
 from starloom.operators.picks import earliest
 from starloom.plans.views import (
     REPORT_ORDER,
@@ -37,10 +37,8 @@ def customer_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_overwritten_at",
     )
     identified = versions.dropna(subset="customer_id")
-    periods = (
-        ordered_groups(identified, ["customer_id"], ["valid_from", "customer_key"])
-        .running_sum(version_number=F.lit(1))
-        .following(successor=F.struct("valid_from"))
+    periods = ordered_groups(identified, ["customer_id"], ["valid_from", "customer_key"]).scan(
+        version_number=Scan.running_sum(F.lit(1)), successor=Scan.following(F.struct("valid_from"))
     )
     return periods.rows.select(
         "customer_key",

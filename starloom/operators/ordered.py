@@ -11,9 +11,10 @@ sorted rows are therefore checkpointed before anything depends on their slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -64,6 +65,49 @@ def number_rows(
     return Numbered(slices.withColumn(name, number).drop(_PLACE, _SLICE), last)
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A value that is carried along a group, for ``OrderedGroups.scan``.
+
+    It is folded within each slice, up to the row ``frame_end`` in the given ``direction``, and
+    combined with the fold of what each earlier slice hands on as a whole.
+    """
+
+    value: Column
+    fold: Callable[[Column], Column]
+    whole_slice: Column
+    combine: Callable[[Column, Column], Column]
+    frame_end: int
+    direction: Callable[[str], Column] = F.asc
+
+    @classmethod
+    def running_sum(cls, value: Column) -> Scan:
+        """The sum over the group up to and including the row. Null counts as 0."""
+
+        def add(near: Column, far: Column) -> Column:
+            return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+
+        return cls(value, F.sum, F.sum(value), add, Window.currentRow)
+
+    @classmethod
+    def preceding(cls, value: Column) -> Scan:
+        """The value as the nearest earlier row of the group has it, passing over nulls.
+
+        A struct is never null, so with a struct this is the previous row's value.
+        """
+        return cls._nearest(value, F.max_by, F.asc)
+
+    @classmethod
+    def following(cls, value: Column) -> Scan:
+        """Like ``preceding``, from the nearest later row."""
+        return cls._nearest(value, F.min_by, F.desc)
+
+    @classmethod
+    def _nearest(cls, value: Column, pick: Callable, direction: Callable) -> Scan:
+        outermost = pick(value, F.when(value.isNotNull(), F.col(_PLACE)))
+        return cls(value, partial(F.last, ignorenulls=True), outermost, F.coalesce, -1, direction)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within their groups. Each method adds columns and can be chained.
@@ -79,25 +123,16 @@ class OrderedGroups:
         return self.slices.drop(_PLACE, _SLICE, _ALL)
 
     def running_sum(self, **values: Column) -> OrderedGroups:
-        """Add each value's sum over the group up to and including the row. Null counts as 0."""
-        return self._scan(
-            values,
-            fold=F.sum,
-            whole_slice=F.sum,
-            combine=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
-            frame_end=Window.currentRow,
-        )
+        """Add the ``Scan.running_sum`` of each value."""
+        return self.scan(**{name: Scan.running_sum(value) for name, value in values.items()})
 
     def preceding(self, **values: Column) -> OrderedGroups:
-        """Add each value as the nearest earlier row of the group has it, passing over nulls.
-
-        A struct is never null, so with a struct this is the previous row's value.
-        """
-        return self._nearest(values, F.max_by, F.asc)
+        """Add the ``Scan.preceding`` of each value."""
+        return self.scan(**{name: Scan.preceding(value) for name, value in values.items()})
 
     def following(self, **values: Column) -> OrderedGroups:
-        """Like ``preceding``, from the nearest later row."""
-        return self._nearest(values, F.min_by, F.desc)
+        """Add the ``Scan.following`` of each value."""
+        return self.scan(**{name: Scan.following(value) for name, value in values.items()})
 
     def runs(self, column: str, *aggregates: Column) -> OrderedGroups:
         """Reduce neighbouring rows that are equal in ``column`` to one row with the ``aggregates``.
@@ -114,52 +149,28 @@ class OrderedGroups:
         )
         return replace(self, slices=checkpoint(reduced.drop("_run")))
 
-    def _nearest(self, values: Mapping[str, Column], pick: Callable, direction: Callable):
-        return self._scan(
-            values,
-            fold=lambda value: F.last(value, ignorenulls=True),
-            whole_slice=lambda value: pick(value, F.when(value.isNotNull(), F.col(_PLACE))),
-            combine=F.coalesce,
-            frame_end=-1,
-            direction=direction,
-        )
+    def scan(self, **scans: Scan) -> OrderedGroups:
+        """Add columns of different kinds in one pass. Chain calls only where one needs another."""
 
-    def _scan(
-        self,
-        values: Mapping[str, Column],
-        *,
-        fold: Callable[[Column], Column],
-        whole_slice: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        frame_end: int,
-        direction: Callable[[str], Column] = F.asc,
-    ) -> OrderedGroups:
-        """``fold`` within each slice, and ``combine`` that with the fold of the other slices."""
-        edges = self._edge_groups([whole_slice(values[name]).alias(name) for name in values])
-        other_slices = (
-            Window.partitionBy(*self.keys)
-            .orderBy(direction(_SLICE))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        handed_on = edges.select(
-            _SLICE,
-            *self.keys,
-            *(fold(F.col(name)).over(other_slices).alias(f"_far_{name}") for name in values),
-        )
-        own_slice = (
-            Window.partitionBy(_SLICE, *self.keys)
-            .orderBy(direction(_PLACE))
-            .rowsBetween(Window.unboundedPreceding, frame_end)
-        )
-        near = self.slices.withColumns(
-            {name: fold(value).over(own_slice) for name, value in values.items()}
-        )
+        def in_own_slice(scan: Scan) -> Column:
+            order = Window.partitionBy(_SLICE, *self.keys).orderBy(scan.direction(_PLACE))
+            frame = order.rowsBetween(Window.unboundedPreceding, scan.frame_end)
+            return scan.fold(scan.value).over(frame)
+
+        def in_other_slices(name: str, scan: Scan) -> Column:
+            order = Window.partitionBy(*self.keys).orderBy(scan.direction(_SLICE))
+            return scan.fold(F.col(name)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+        edges = self._edge_groups([scan.whole_slice.alias(name) for name, scan in scans.items()])
+        far = {f"_far_{name}": in_other_slices(name, scan) for name, scan in scans.items()}
+        handed_on = edges.withColumns(far).select(_SLICE, *self.keys, *far)
+        near = self.slices.withColumns({name: in_own_slice(scan) for name, scan in scans.items()})
         # Two rows per slice at most: bounded by the number of shuffle partitions.
         joined = lookup(near, F.broadcast(handed_on), _SLICE, null_safe=self.keys)
         combined = joined.withColumns(
-            {name: combine(F.col(name), F.col(f"_far_{name}")) for name in values}
+            {name: scan.combine(F.col(name), F.col(f"_far_{name}")) for name, scan in scans.items()}
         )
-        return replace(self, slices=combined.drop(*(f"_far_{name}" for name in values)))
+        return replace(self, slices=combined.drop(*far))
 
     def _edge_groups(self, aggregates: Sequence[Column]) -> DataFrame:
         """Aggregate each slice's first and last group: no other can reach into another slice."""

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.changes import MergeRule, changed_rows
 from starloom.operators.components import connected_components
-from starloom.operators.ordered import as_of_join, exact_quantiles, number_rows, ordered_groups
+from starloom.operators.ordered import (
+    Scan,
+    as_of_join,
+    exact_quantiles,
+    number_rows,
+    ordered_groups,
+)
 from starloom.operators.similarity import candidate_pairs, close_pairs
 from tests.helpers import bag, frame_of, tuples
 
@@ -81,6 +87,12 @@ def test_ordered_groups_give_what_a_window_gives(readings, keys):
     value, row = F.col("value"), F.struct("at", "value")
     groups = ordered_groups(readings, keys, ["at"])
     found = groups.running_sum(sum=value).preceding(known=value, before=row).following(after=row)
+    at_once = groups.scan(
+        sum=Scan.running_sum(value),
+        known=Scan.preceding(value),
+        before=Scan.preceding(row),
+        after=Scan.following(row),
+    )
     window = Window.partitionBy(F.lit(0), *keys).orderBy("at")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = readings.select(
@@ -90,7 +102,7 @@ def test_ordered_groups_give_what_a_window_gives(readings, keys):
         F.lag(row).over(window),
         F.lead(row).over(window),
     )
-    assert bag(found.rows) == bag(expected)
+    assert bag(found.rows) == bag(at_once.rows) == bag(expected)
 
 
 def test_a_large_group_is_cut_into_slices(readings):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starloom.jobs import feed_history, reports
+from starloom.jobs import feed_history, reports, timelines
 from starloom.model.orders import CHANGE_FEED, FACT_ORDER, ORDER_STAR, STAGE
 from starloom.operators.facts import fact_changes
 from starloom.operators.joins import key_ranges, lookup, narrowed, salted_lookup
@@ -137,3 +137,10 @@ def test_scans_read_only_the_columns_that_are_needed(spark, small_dir):
     cohorts, swaps = (" ".join(re.findall(r"ReadSchema: (\S+)", plan)) for plan in plans)
     assert "customer_id" in cohorts and "full_name" not in cohorts and "product_key" not in cohorts
     assert "product_id" in swaps and "received_at" not in swaps and "product_price" not in swaps
+
+
+def test_version_numbers_and_periods_come_from_one_scan(spark, bookshop_dir):
+    periods = timelines.customer_version_periods(spark, bookshop_dir)
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    # The sorted rows are read once for the windows, and once for what the slices hand on.
+    assert plan.count("Scan ExistingRDD") == 2 and plan.count("BroadcastHashJoin") == 1
