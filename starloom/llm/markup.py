@@ -18,7 +18,14 @@ BLOCKS = frozenset(
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end an open one of the listed kinds, whose end tag is optional.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "a": {"a"}}
+_ENDS = {
+    **dict.fromkeys(BLOCKS - {"br"}, {"p"}),
+    **dict.fromkeys(("dd", "dt"), {"p", "dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
+    "tr": {"p", "td", "th", "tr"},
+    "li": {"p", "li"},
+    "a": {"a"},
+}
 # Elements whose content is never part of an article.
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template "
@@ -31,13 +38,16 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name that begins with one of these, as "no-ads" and "tag-social" do, only mentions furniture.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LANDMARKS = ("article", "main", "h1")
 # An article with no more than this share of the words around it is a teaser.
 _TEASER_SHARE = 0.15
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+    | <(script|style|title(?!\s*+/>)|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
     | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -123,11 +133,18 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str, int
     """All elements, parents first, and each tag or text with the element that it belongs to."""
     elements = [_Element("", None)]
     stack, open_names, events = [elements[0]], Counter(), []
-
-    def close() -> _Element:
-        element = stack.pop()
-        open_names[element.name] -= 1
-        return element
+    # The open elements without mere formatting, which ends with the block that it was left open in.
+    containers = [elements[0]]
+
+    def close(name: str) -> _Element:
+        """End the innermost open element of this name, and all that are open within it."""
+        while True:
+            element = stack.pop()
+            open_names[element.name] -= 1
+            if element is containers[-1]:
+                containers.pop()
+            if element.name == name:
+                return element
 
     def add_text(text: str) -> None:
         if "&" in text:
@@ -146,20 +163,20 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str, int
             continue
         name = name.lower()
         if closing and open_names[name]:
-            while (element := close()).name != name:
-                pass
-            events.append((element, "</", "", 0))
+            events.append((close(name), "</", "", 0))
         elif not closing or name in ("p", "br"):
-            if name in BLOCKS and name != "br" and stack[-1].name == "p":
-                close()
-            if stack[-1].name in _ENDS.get(name, ()):
-                close()
-            element = _Element(name, stack[-1], _is_hinted(name, attributes))
+            while containers[-1].name in _ENDS.get(name, ()):
+                close(containers[-1].name)
+            # In a listing, a class such as "comment" tells how the code is coloured.
+            coloured = name == "span" and (open_names["pre"] or open_names["code"])
+            element = _Element(name, stack[-1], not coloured and _is_hinted(name, attributes))
             elements.append(element)
             events.append((element, "<", "", 0))
             if not (closing or name in _VOID or name == "svg" and attributes.endswith("/")):
                 stack.append(element)
                 open_names[name] += 1
+                if name in _ENDS or element.hinted:
+                    containers.append(element)
     if done < len(html):
         add_text(html[done:])
     return elements, events
@@ -172,13 +189,20 @@ def _is_hinted(name: str, attributes: str) -> bool:
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in ("class", "id", "role"):
-            if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(value))):
-                return True
+            # A heading's id is made from its text, which may well be "Binary search".
+            enough = all if attribute == "id" and name in _HEADINGS else any
+            for words in filter(None, map(_name_words, value.split())):
+                if words[0] not in _QUALIFIERS and enough(w in _FURNITURE_WORDS for w in words):
+                    return True
         elif attribute == "hidden" or attribute == "style" and _NOT_SHOWN.search(value):
             return True
     return False
 
 
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _word_totals(elements: list[_Element]) -> Counter[_Element]:
     """The words in each element and below it, without those in known furniture."""
     totals = Counter({element: element.own_words for element in elements})
@@ -189,7 +213,7 @@ def _word_totals(elements: list[_Element]) -> Counter[_Element]:
 
 
 def _clear_wrappers(elements: list[_Element]) -> None:
-    """Take back the hints on containers such as ``<div class="with-sidebar">`` or a page's form.
+    """Take back the hints on containers such as ``<div class="sidebar-left">`` or a page's form.
 
     They hold the page's ``main`` or its only ``article``, or else its headline and most words.
     """

@@ -53,7 +53,7 @@ def test_furniture_is_left_out_around_and_within_the_article(weights):
     rng = random.Random(3)
     first, second, chatter = prose(rng, 40), prose(rng, 40), prose(rng, 300)
     html = f"""<!DOCTYPE html><html><head><title>Site</title><style>p > a {{}}</style></head>
-        <body class="has-sidebar"><form><div class="with-sidebar">
+        <body class="has-sidebar"><form><div class="with-sidebar sidebar-left">
         <header><h1>Site</h1><nav><a href="/?a>b">Home</a></nav></header>
         <div id="cookieNotice">{chatter}</div>
         <main><article><h1>Fish &amp; chips &amp;amp; &#233;</h1><!-- <p>old</p> -->
@@ -66,13 +66,41 @@ def test_furniture_is_left_out_around_and_within_the_article(weights):
     assert weights.main_text(html) == TokenWeights().main_text(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<p class='ad'><b>Buy<p>Kept", ["Kept"]),
+        ("<p>Kept<span class='ad'><div>Buy</div></span></p>", ["Kept"]),
+        ("<ul><li class='ad'><p><b>Buy<li>Kept</ul>", ["Kept"]),
+        ("<ul><li class='ad'>Buy<ul><li>this<li>or that</ul><li>Kept</ul>", ["Kept"]),
+        ("<table><tr class='ad'><td>Buy<tr><td>One<td>Two</table>", ["One", "Two"]),
+        ("<svg><title/></svg><p>Kept</p>", ["Kept"]),
+        ("<h2 id='binary-search'>Binary search</h2><h2 id='share'>Share</h2>", ["Binary search"]),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", ["x = 1 # one"]),
+    ],
+)
+def test_no_article_text_is_mistaken_for_furniture(weights, markup, lines):
+    rng = random.Random(4)
+    first, last = prose(rng, 40), prose(rng, 40)
+    html = f"<article><p>{first}</p>{markup}<p>{last}</p></article>"
+    assert weights.main_text(html).split("\n") == [first, *lines, last]
+
+
+@pytest.mark.parametrize("names", ["content no-ads", "hasSidebar", "post tag-social category-ads"])
+def test_a_class_that_only_mentions_furniture_is_no_hint(weights, names):
+    rng = random.Random(5)
+    story, chatter = prose(rng, 40), prose(rng, 90)
+    html = f"<div class='{names}'><p>{story}</p><div class='{names} sidebar'>{chatter}</div></div>"
+    assert weights.main_text(html) == story
+
+
 def test_odd_pages(spark, weights):
     cases = {
         None: "",
         "": "",
         "<nav>Home</nav><script>x": "",
         "just  text": "just text",
-        "<div class='post has-comments'><h1>Title</h1>and text</div>": "Title\nand text",
+        "<div class='post comments-open'><h1>Title</h1>and text</div>": "Title\nand text",
         "</div></p><P>cut off<a href='": "cut off",
         "<p>big &#" + "9" * 5000 + ";": "big �",
         "<div>" * 50_000 + "deep": "deep",
