@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.llm.batches import per_row, text_of
 from starloom.llm.frames import filter_by_keys, join_stored, short_lived_shuffles, unwrap, wrap
@@ -77,13 +78,25 @@ def _with_groups(
 ) -> tuple[DataFrame, DataFrame]:
     """The wrapped rows, each with its ``node``, and the table of ``_groups``."""
     spark = docs.sparkSession
-    node = F.xxhash64(id_column, F.isnull(id_column), text_column)
-    wrapped = wrap(docs, node=node, id=F.col(id_column))
+    wrapped = wrap(docs, node=_node(docs, id_column, text_column), id=F.col(id_column))
     texts = wrapped.select("node", "id", text_of(f"row.{text_column}").alias("text"))
     with short_lived_shuffles(spark):
         return wrapped, materialize_result(spark, lambda: _groups(texts, rule))
 
 
+def _node(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """A 64-bit name for each document, which takes in the text only if the ids do not suffice.
+
+    Hashing a single integer is a permutation. Unique ids therefore never share a name, however
+    many there are, and results find their way back to the rows without a text being read.
+    """
+    ids = docs.select(F.col(id_column).alias("id"))
+    ambiguous = ids.groupBy("id").count().where("id IS NULL OR count > 1")
+    if isinstance(ids.schema["id"].dataType, IntegralType) and ambiguous.count() == 0:
+        return F.xxhash64(F.col(id_column).cast("long"))
+    return F.xxhash64(id_column, F.isnull(id_column), text_column)
+
+
 def _groups(texts: DataFrame, rule: MinHash) -> DataFrame:
     """Per ``node``, its ``n_shingles``, its ``class`` and the ``lowest`` id in that.
 

@@ -8,7 +8,8 @@ import pytest
 from starloom.llm import near_duplicates
 from starloom.llm.minhash import MinHash
 from starloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tests.helpers import bag
+from starloom.runtime import materialize
+from tests.helpers import bag, final_plan, frame_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded, words
 
 
@@ -61,6 +62,18 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag([rows[0], *rows[4:]])
 
 
+def test_unique_ids_get_their_groups_without_another_read_of_the_texts(spark):
+    docs = materialize(documents(spark, [(-(2**63), "a b"), (0, "A B"), (2**63 - 1, "c")]))
+    groups = group_near_duplicates(docs).select("doc_id", "component_id")
+    assert by_id(groups, "component_id") == [-(2**63), -(2**63), 2**63 - 1]
+    assert "ReadSchema: struct<doc_id:bigint>" in final_plan(groups)
+
+
+def test_ids_may_be_text(spark):
+    docs = frame_of(spark, [("b", "x y"), ("a", "X Y"), ("c", "z")], doc_id="string", text="string")
+    assert by_id(group_near_duplicates(docs), "component_id") == ["a", "a", "c"]
+
+
 def test_the_match_threshold_follows_from_the_miss_rate():
     assert 64 < MinHash().min_matches < MinHash(miss_rate=0.01).min_matches < 96
     with pytest.raises(ValueError, match="too few coordinates"):
