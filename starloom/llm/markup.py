@@ -31,19 +31,23 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template "
     "video".split()
 )
-# Words in a class, id or role that mark the same.
+# Words in a class, id, role or item property that mark the same.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that may just as well be the topic of a section, as in the id "binary-search".
+_TOPIC_WORDS = frozenset("alert dialog modal search share social".split())
 # A name that begins with one of these, as "no-ads" and "tag-social" do, only mentions furniture.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LANDMARKS = ("article", "main", "h1")
 # An article with no more than this share of the words around it is a teaser.
 _TEASER_SHARE = 0.15
+# With fewer words of its own, an article is only the frame of those within it, as in a live report.
+_FRAME_WORDS = 25
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -87,6 +91,8 @@ class _Element:
     name: str
     parent: _Element | None
     hinted: bool = False
+    header: bool = False
+    silent: bool = False
     own_words: int = 0
     furniture: bool = False
     link: bool = False
@@ -111,19 +117,21 @@ def read_page(html: str) -> list[Token]:
     """The page's tokens in order. A piece of furniture, such as a menu, has only its outer tags."""
     elements, events = _nest(html)
     _clear_wrappers(elements)
-    for element in elements[1:]:
-        element.furniture = element.hinted or element.parent.furniture
-        element.link = element.name == "a" or element.parent.link
+    _inherit_zones(elements)
     if article := _find_article(elements):
         elements[0].marked = False
         for element in elements[1:]:
             element.marked = element is article or element.parent.marked
+        within = [element for element in elements if element.marked]
+        _lift_headline(within)
+        _hint_comments(within)
+        _inherit_zones(within)
 
     tokens = []
     for element, tag, text, words in events:
         if not tag:
             tokens.append(Token(element.zone, text, words, False, element.marked))
-        elif not element.parent.furniture:
+        elif not element.parent.furniture and not element.silent:
             kind = f"{tag}{element.kind}>"
             tokens.append(Token(kind, "", 0, element.name in BLOCKS, element.parent.marked))
     return tokens
@@ -169,7 +177,8 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str, int
                 close(containers[-1].name)
             # In a listing, a class such as "comment" tells how the code is coloured.
             coloured = name == "span" and (open_names["pre"] or open_names["code"])
-            element = _Element(name, stack[-1], not coloured and _is_hinted(name, attributes))
+            hints = set() if coloured else _hints(name, attributes)
+            element = _Element(name, stack[-1], bool(hints), hints == {"header"})
             elements.append(element)
             events.append((element, "<", "", 0))
             if not (closing or name in _VOID or name == "svg" and attributes.endswith("/")):
@@ -182,27 +191,42 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str, int
     return elements, events
 
 
-def _is_hinted(name: str, attributes: str) -> bool:
-    """Whether an element's name or attributes say that it is furniture."""
-    if not attributes or name in _FURNITURE or name in ("html", "body", "main"):
-        return name in _FURNITURE
+def _hints(name: str, attributes: str) -> set[str]:
+    """The words by which an element's name and attributes say that it is furniture."""
+    hints = {name} if name in _FURNITURE else set()
+    if not attributes or name in ("html", "body", "main"):
+        return hints
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
-        if attribute in ("class", "id", "role"):
-            # A heading's id is made from its text, which may well be "Binary search".
-            enough = all if attribute == "id" and name in _HEADINGS else any
+        if attribute in ("class", "id", "role", "itemprop"):
             for words in filter(None, map(_name_words, value.split())):
-                if words[0] not in _QUALIFIERS and enough(w in _FURNITURE_WORDS for w in words):
-                    return True
+                titled = attribute == "id" and _is_title(name, words)
+                if not titled and words[0] not in _QUALIFIERS:
+                    hints |= _FURNITURE_WORDS.intersection(words)
         elif attribute == "hidden" or attribute == "style" and _NOT_SHOWN.search(value):
-            return True
-    return False
+            hints.add("hidden")
+    return hints
+
+
+def _is_title(name: str, words: list[str]) -> bool:
+    """Whether an element's id seems made from a heading, which may well be "Binary search"."""
+    if _FURNITURE_WORDS.issuperset(words):
+        return False
+    if name == "section":
+        return _FURNITURE_WORDS.intersection(words) <= _TOPIC_WORDS
+    return name in _HEADINGS
 
 
 def _name_words(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
+def _inherit_zones(elements: list[_Element]) -> None:
+    for element in elements[1:]:
+        element.furniture = element.hinted or element.parent.furniture
+        element.link = element.name == "a" or element.parent.link
+
+
 def _word_totals(elements: list[_Element]) -> Counter[_Element]:
     """The words in each element and below it, without those in known furniture."""
     totals = Counter({element: element.own_words for element in elements})
@@ -235,3 +259,32 @@ def _find_article(elements: list[_Element]) -> _Element | None:
         named = (element for element in elements if element.name == name and not element.furniture)
         found = max((e for e in named if totals[e] > least), key=totals.get, default=found)
     return found
+
+
+def _hint_comments(within: list[_Element]) -> None:
+    """Take articles within the article, ``within[0]``, for comments on it, as HTML defines them."""
+    outer, *inner = within
+    nested = [element for element in inner if element.name == outer.name == "article"]
+    if not nested:
+        return
+    for element in nested:
+        element.furniture = True
+    if _word_totals(within)[outer] >= _FRAME_WORDS:
+        for element in nested:
+            element.hinted = True
+
+
+def _lift_headline(within: list[_Element]) -> None:
+    """Move the headline out of the article's own header, where date and author stay behind.
+
+    The header becomes ``silent``: it gives no tags, which would part the headline from the text.
+    """
+    headline = next((element for element in within if element.name in _HEADINGS), None)
+    if headline is None or not headline.furniture:
+        return
+    path = [headline]
+    while path[-1].parent.furniture:
+        path.append(path[-1].parent)
+    if all(element.header or not element.hinted for element in path):
+        headline.hinted, headline.parent = False, path[-1].parent
+        path[-1].silent = path[-1] is not headline

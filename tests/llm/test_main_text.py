@@ -76,6 +76,8 @@ def test_furniture_is_left_out_around_and_within_the_article(weights):
         ("<table><tr class='ad'><td>Buy<tr><td>One<td>Two</table>", ["One", "Two"]),
         ("<svg><title/></svg><p>Kept</p>", ["Kept"]),
         ("<h2 id='binary-search'>Binary search</h2><h2 id='share'>Share</h2>", ["Binary search"]),
+        ("<section id='binary-search'><p>Kept</section>", ["Kept"]),
+        ("<section id='social-share'>Post</section><section id='user-comments'>Hi</section>", []),
         ("<pre>x = 1 <span class='token comment'># one</span></pre>", ["x = 1 # one"]),
     ],
 )
@@ -94,6 +96,31 @@ def test_a_class_that_only_mentions_furniture_is_no_hint(weights, names):
     assert weights.main_text(html) == story
 
 
+@pytest.mark.parametrize(
+    ("header", "lines"),
+    [
+        ("<header>Today<h1>The <i>head</i>line</h1><p>By me</p></header>", ["The headline"]),
+        ("<div class='entry-header'><div><h2>Headline</h2><p>By me</div></div>", ["Headline"]),
+        ("<h1 class='post-header'>Headline</h1>", ["Headline"]),
+        ("<header class='promo'><h1>Buy this</h1></header>", []),
+        ("<aside><header><h2>Read on</h2></header></aside>", []),
+    ],
+)
+def test_only_the_headline_is_kept_of_the_header_of_an_article(weights, header, lines):
+    story = prose(random.Random(6), 40)
+    html = f"<header><h1>Site</h1></header><article>{header}<p>{story}</p></article>"
+    assert weights.main_text(html).split("\n") == [*lines, story]
+
+
+def test_articles_within_an_article_are_comments_unless_it_only_frames_them(weights):
+    rng = random.Random(7)
+    story, first, second = (prose(rng, count) for count in (40, 200, 200))
+    inner = f"<article><p>{first}</p></article><article><p>{second}</p></article>"
+    marked = f"<div itemprop='comment'>{first}</div>"
+    assert weights.main_text(f"<article><p>{story}</p>{inner}{marked}</article>") == story
+    assert weights.main_text(f"<article>{inner}</article>") == f"{first}\n{second}"
+
+
 def test_odd_pages(spark, weights):
     cases = {
         None: "",
