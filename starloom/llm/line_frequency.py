@@ -19,14 +19,17 @@ LINES_PER_HOST_LIST = 2000
 class LineLimits:
     """When a line is common, and when its removal depletes a document.
 
-    A line is common on a host if it is in more than ``max_documents`` of the host's documents and
-    also in more than ``max_share`` of them. A document is depleted if less than ``min_kept_share``
-    of its characters remain.
+    A line is common on a host of any size if it is in more than ``max_documents`` of the host's
+    documents. A line of under ``min_chars`` characters, once normalised, also recurs by chance, so
+    its limit rises to ``max_share`` of the documents, but no further than ``max_short_documents``.
+    A document is depleted if less than ``min_kept_share`` of its characters remain.
     """
 
     max_documents: int = 4
     max_share: float = 0.002
     min_kept_share: float = 0.5
+    min_chars: int = 10
+    max_short_documents: int = 20
 
 
 def remove_common_lines(
@@ -52,8 +55,13 @@ def remove_common_lines(
     text = text_of(f"row.{text_column}")
     lines = F.split(text, "\n")
 
+    def keyed(form: Column) -> Column:
+        short = F.length(form) < limits.min_chars
+        return F.struct(F.xxhash64(form).alias("line"), short.alias("short"))
+
     def common_lines() -> DataFrame:
-        keys = F.array_distinct(F.array_compact(F.transform(lines, _line_key)))
+        forms = F.array_distinct(F.array_remove(F.transform(lines, _normalised), ""))
+        keys = F.transform(forms, keyed)
         documents = materialize(wrapped.select("host", "doc", keys.alias("lines")))
         return _common_lines(documents, limits)
 
@@ -75,21 +83,27 @@ def remove_common_lines(
     )
 
 
+def _normalised(line: Column) -> Column:
+    """The form in which lines are compared, which is empty for a blank line."""
+    spaced = F.regexp_replace(F.lower(line), r"[\t-\r]\s*| \s+", " ")
+    return F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
+
+
 def _line_key(line: Column) -> Column:
     """The hash of the normalised line, or null if it is blank."""
-    spaced = F.regexp_replace(F.lower(line), r"[\t-\r]\s*| \s+", " ")
-    return F.when(line.rlike(r"\S"), F.xxhash64(F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))))
+    return F.when(line.rlike(r"\S"), F.xxhash64(_normalised(line)))
 
 
 def _common_lines(documents: DataFrame, limits: LineLimits) -> DataFrame:
     """The ``common`` lines of each ``host`` or, if those lists are long, of each ``doc``."""
     sizes = materialize(documents.groupBy("host").agg(F.count_distinct("doc").alias("size")))
-    uses = documents.select("host", "doc", F.explode("lines").alias("line"))
-    counted = uses.groupBy("host", "line").agg(F.count_distinct("doc").alias("users"))
+    uses = documents.select("host", "doc", F.inline("lines"))
+    counted = uses.groupBy("host", "line", "short").agg(F.count_distinct("doc").alias("users"))
     frequent = materialize(counted.where(F.col("users") > limits.max_documents))
+    by_chance = F.least(limits.max_share * F.col("size"), F.lit(limits.max_short_documents))
     common = materialize(
         join_stored(frequent, sizes, ["host"], spread_by="line")
-        .where(F.col("users") > limits.max_share * F.col("size"))
+        .where(~F.col("short") | (F.col("users") > by_chance))
         .select("host", "line")
     )
     if common.groupBy("host").count().where(F.col("count") > LINES_PER_HOST_LIST).isEmpty():

@@ -23,8 +23,8 @@ lines AS (
 ),
 judged_lines AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, form) AS users,
-           form != '' AND users > 4
-               AND users > 0.002 * count(DISTINCT doc_id) OVER (PARTITION BY source) AS common
+           least(0.002 * count(DISTINCT doc_id) OVER (PARTITION BY source), 20) AS by_chance,
+           form != '' AND users > 4 AND (length(form) >= 10 OR users > by_chance) AS common
     FROM lines
 ),
 by_line AS (

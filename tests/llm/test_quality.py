@@ -4,8 +4,10 @@ import pytest
 
 from starloom.llm import line_frequency
 from starloom.llm.line_frequency import LineLimits, remove_common_lines
+from starloom.llm.queries import document_quality, read_corpus_table
+from starloom.llm.queries_sql import DOCUMENT_QUALITY
 from starloom.llm.text_measures import measure_texts
-from tests.helpers import bag, frame_of
+from tests.helpers import assert_matches_sql, bag, frame_of
 from tests.llm.corpus import by_id, documents
 
 
@@ -51,3 +53,28 @@ def test_the_limit_grows_with_the_host(spark):
     docs = frame_of(spark, rows, doc_id="bigint", source="string", text="string")
     cleaned = remove_common_lines(docs, LineLimits(max_share=0.1))
     assert by_id(cleaned, "clean_text") == ["rare"] * 10 + [""] * 90
+
+
+@pytest.mark.parametrize("list_size", [1000, 0])
+def test_default_limits_hold_on_a_hot_host(spark, like_a_cluster, monkeypatch, tmp_path, list_size):
+    monkeypatch.setattr(line_frequency, "LINES_PER_HOST_LIST", list_size)
+    # All lines are made up for the test.
+    licence = " ".join(f"term{number}" for number in range(50))
+    cases = [
+        (licence, 5, True),
+        ("a line of only four documents", 4, False),
+        ("Contact us", 5, True),
+        ("Log in", 21, True),
+        ("  With   and.  ", 20, False),
+        ("", 12_000, False),
+    ]
+    lines = [(line, goes) for line, users, goes in cases for _ in range(users)]
+    rows = [(key, "hot", line) for key, (line, _) in enumerate(lines)]
+    docs = frame_of(spark, rows, doc_id="bigint", source="string", text="string")
+    folder = str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+
+    cleaned = remove_common_lines(read_corpus_table(spark, folder, "documents"))
+    expected = [(line, "" if goes else line, goes) for line, goes in lines]
+    assert bag(cleaned.select("text", "clean_text", "depleted")) == bag(expected)
+    assert_matches_sql(document_quality(spark, folder), folder, DOCUMENT_QUALITY)
