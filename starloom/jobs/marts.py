@@ -73,7 +73,8 @@ def build_order_history(
     """Load the feed and keep every revision of each order, with the period in which it held."""
     feed = read_table(spark, data_dir, CHANGE_FEED)
     warehouse = store_fact_history(load_feed(new_warehouse(spark, output_dir), feed), feed)
-    members = {item.key: warehouse.read(item.table) for item in (CUSTOMER, PRODUCT)}
+    # Customers come last, so that their addresses do not go through the products' shuffle.
+    members = {item.key: warehouse.read(item.table) for item in (PRODUCT, CUSTOMER)}
     return join_members(warehouse.read(fact_history(ORDER_STAR)), members, "order_number").select(
         *("order_number", "revision", "batch_id", "next_batch_id", "datetime_utc", "amount"),
         *(*CUSTOMER.version, *PRODUCT.version, "valid_from", "valid_to"),

@@ -13,6 +13,9 @@ from starloom.operators.changes import BATCH, MergeRule, changed_rows
 from starloom.operators.joins import narrowed, salted_lookup
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform
+from starloom.runtime import materialize
+
+CODE = "_version_code"
 
 
 def merge_rule(dimension: Dimension) -> MergeRule:
@@ -156,3 +159,22 @@ def version_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     rule = merge_rule(dimension)
     version = (F.expr(f"{rule.compared(column)} AS {column}") for column in dimension.version)
     return members.groupBy(*version).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
+
+
+def version_code(dimension: Dimension) -> Column:
+    """A 64-bit hash of the version. The hash skips nulls, so their places are hashed too."""
+    values = map(merge_rule(dimension).compared, dimension.version)
+    return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})")
+
+
+def coded_keys(members: DataFrame, dimension: Dimension) -> DataFrame | None:
+    """``version_keys`` with a ``CODE`` for each version, or None if two versions share a code."""
+    known = members.where(f"{dimension.natural_id} IS NOT NULL")
+    coded = known.withColumn(CODE, version_code(dimension))
+    lowest, repeated = F.min(dimension.key).alias(dimension.key), F.expr("count(*) > 1 AS _twice")
+    keys = materialize(coded.groupBy(CODE).agg(lowest, repeated))
+    if not (shared := keys.where("_twice").select(CODE)).isEmpty():
+        versions = version_keys(coded.join(materialize(shared), CODE, "left_semi"), dimension)
+        if versions.count() > shared.count():
+            return None
+    return keys.drop("_twice")

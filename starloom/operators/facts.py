@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.keys import or_unknown
 from starloom.model.specs import UNKNOWN_KEY, Dimension, Star
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.dimensions import lookup_versions, named_members, version_keys
+from starloom.operators.dimensions import (
+    CODE,
+    coded_keys,
+    lookup_versions,
+    named_members,
+    project,
+    version_code,
+    version_keys,
+)
 from starloom.operators.joins import narrowed, salted_lookup
+from starloom.operators.shapes import union_all
+from starloom.runtime import fits_broadcast, run_together
 
 # The rows of each dimension, by the name of its key column.
 Members = Mapping[str, DataFrame]
@@ -44,6 +58,46 @@ def resolve(staged: DataFrame, members: Members, star: Star) -> DataFrame:
     )
 
 
+def resolve_batches(
+    staged: DataFrame, members: Members, star: Star, *further: DataFrame
+) -> DataFrame:
+    """``resolve`` for stored rows, one per key and batch, whose members are merged already.
+
+    Whole rows do not go through a shuffle for each large dimension. Only a code of the version
+    does, and the keys that come back meet the measures in one shuffle by the fact's key. That also
+    inner-joins the ``further`` frames, which have at most one row per key and batch.
+    """
+    key = star.fact.key
+    small = tuple(item for item in star.dimensions if fits_broadcast(members[item.key]))
+    large = (item for item in star.dimensions if item not in small)
+    lookups = (partial(_batch_keys, staged, members, item, key) for item in large)
+    parts = [*run_together(staged.sparkSession, *lookups), *further]
+    images = resolve(staged, members, replace(star, dimensions=small))
+    return _side_by_side([images, *parts], key) if parts else images
+
+
+def _batch_keys(staged: DataFrame, members: Members, dimension: Dimension, key: str) -> DataFrame:
+    """Each staged version is stored, so a code that no two stored versions share identifies it."""
+    if (keys := coded_keys(members[dimension.key], dimension)) is None:
+        found = lookup_keys(staged, members, [dimension], key)
+    else:
+        coded = project(staged, dimension, BATCH, f"{key} AS _row").select(
+            BATCH, F.col("_row").alias(key), version_code(dimension).alias(CODE)
+        )
+        found = salted_lookup(coded, keys, CODE, keys_from=coded, spread_by=key)
+    return found.select(BATCH, key, or_unknown(dimension.key).alias(dimension.key))
+
+
+def _side_by_side(parts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Inner-join frames of one row per key and batch, and leave them partitioned by the key."""
+    stacked = union_all(parts).repartition(key)
+    values = [column for column in stacked.columns if column not in (BATCH, key)]
+    joined = stacked.groupBy(BATCH, key).agg(
+        F.count("*").alias("_parts"), *(F.first(c, ignorenulls=True).alias(c) for c in values)
+    )
+    return joined.where(F.col("_parts") == len(parts)).drop("_parts")
+
+
 def fact_changes(facts: DataFrame, staged: DataFrame, members: Members, star: Star) -> DataFrame:
     """The facts that the staged rows insert or restate, given dimensions that are merged already.
 

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import xml_integer
 from starloom.model.side_tables import (
     LOADED_BATCHES,
     SEEN_ROWS,
@@ -15,14 +16,14 @@ from starloom.model.side_tables import (
     fact_history,
     feed_quarantine,
 )
-from starloom.model.specs import BATCH_AUDIT, Dimension, Table
+from starloom.model.specs import BATCH_AUDIT, Dimension, Fact, Table
 from starloom.operators import audit
 from starloom.operators.changes import BATCH, MergeRule, classify
 from starloom.operators.constraints import forbid
 from starloom.operators.dimensions import merge_rule, offers, staged_value, with_derived
-from starloom.operators.facts import fact_rule, resolve
+from starloom.operators.facts import fact_rule, resolve, resolve_batches
 from starloom.operators.joins import lookup, narrowed, salted_lookup
-from starloom.operators.screening import accepted_images, images_for_reuse
+from starloom.operators.screening import images_for_reuse
 from starloom.operators.shapes import conform, empty, union_all
 from starloom.plans.backlog import BATCHES_PER_COMMIT, load_feed
 from starloom.plans.warehouse import Warehouse
@@ -68,9 +69,9 @@ def store_fact_history(warehouse: Warehouse, feed: DataFrame) -> Warehouse:
     # A fact has at most one revision per batch, which bounds this window.
     in_turn = Window.partitionBy(fact.key).orderBy("audit_seq")
     with temporary_scratch(warehouse.spark):
-        images = resolve(materialize(accepted_images(feed, star.stage)), warehouse.members(), star)
-        named = images.withColumn("row_data", audit.payload(fact))
-        periods = named.join(times, [BATCH, "row_data"]).withColumns(
+        sent = images_for_reuse(feed, star.stage)
+        revisions = resolve_batches(sent, warehouse.members(), star, _by_key(times, sent, fact))
+        periods = revisions.withColumns(
             {
                 "revision": F.row_number().over(in_turn),
                 "next_batch_id": F.lead(BATCH).over(in_turn),
@@ -116,6 +117,16 @@ def undo_batches(warehouse: Warehouse, feed: DataFrame, count: int) -> Warehouse
     return warehouse.commit(*edits, {fact_history(star).name: []})
 
 
+def _by_key(entries: DataFrame, sent: DataFrame, fact: Fact) -> DataFrame:
+    """The fact's audit entries with its key for their payload. An integer is read back from it."""
+    if fact.table[fact.key].type == "bigint":
+        keyed = entries.withColumn(fact.key, xml_integer(fact.audit_tag, "row_data"))
+    else:
+        named = sent.select(BATCH, fact.key, audit.payload(fact).alias("row_data"))
+        keyed = entries.join(named, [BATCH, "row_data"])
+    return keyed.drop("row_data")
+
+
 def _with_turn(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The rows of loaded batches, with a ``_turn`` that sorts them as they were loaded."""
     turn = F.struct("warehouse_version", BATCH).alias("_turn")

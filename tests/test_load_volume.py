@@ -8,12 +8,14 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starloom import load_feed, undo_batches
-from starloom.model.orders import CHANGE_FEED, DIM_CUSTOMER, FACT_ORDER
-from starloom.operators import screening
+from starloom.model.orders import CHANGE_FEED, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
+from starloom.operators import dimensions, facts, screening
+from starloom.plans.history import store_fact_history
 from tests import awkward_tables
-from tests.bookshop import ELM, as_feed, order
+from tests.bookshop import BATCHES, ELM, as_feed, order
 from tests.helpers import bag, files_under, frame
 
 
@@ -78,3 +80,27 @@ def test_a_load_and_its_undo_store_no_copy_of_the_feed(new_shop, like_a_cluster,
 def test_rows_marked_by_chance_are_judged_alike(like_a_cluster, awkward_feed, monkeypatch, words):
     monkeypatch.setattr(screening, "_MARK_WORDS", words)
     assert bag(screening.screen_for_reuse(awkward_feed)) == bag(screening.screen(awkward_feed))
+
+
+def test_the_history_is_put_together_without_shuffling_text(new_shop, feed, request, writes):
+    loaded = load_feed(new_shop, feed)
+    request.getfixturevalue("like_a_cluster")
+    store_fact_history(loaded, feed)
+    (history,) = (write for write in writes if "revision" in write.columns)
+    assert history.rows == 201
+    assert not {"row_data", "_version_address_line1"} & set().union(*history.shuffles)
+
+
+@pytest.mark.parametrize("codes_clash", [False, True])
+def test_codes_find_the_keys_that_versions_do(
+    spark, shop, like_a_cluster, monkeypatch, codes_clash
+):
+    if codes_clash:
+        for module in (dimensions, facts):
+            monkeypatch.setattr(module, "version_code", lambda item: F.hash(item.natural_id) % 1)
+    twin = frame(spark, DIM_CUSTOMER, [(9, 101, "Other", *ELM)])
+    members = shop.preview(shop.appended(DIM_CUSTOMER, twin)).members()
+    staged = screening.images_for_reuse(frame(spark, CHANGE_FEED, as_feed(BATCHES)))
+    expected = facts.resolve(staged, members, ORDER_STAR)
+    found = facts.resolve_batches(staged, members, ORDER_STAR)
+    assert bag(found.select(expected.columns)) == bag(expected)
