@@ -10,6 +10,7 @@ from starloom.model.orders import CUSTOMER, DATE, DIM_PRODUCT, FACT_ORDER, PRODU
 from starloom.model.specs import BATCH_AUDIT, Dimension
 from starloom.operators.audit import logs_insert, logs_update
 from starloom.operators.facts import join_members
+from starloom.runtime import fits_broadcast
 from starloom.sources.snapshots import Snapshot
 
 # Undated orders come first. The order number makes the order total, so reports are repeatable.
@@ -17,9 +18,21 @@ REPORT_ORDER = ("datetime_utc", "order_number")
 
 
 def orders_with(tables: Snapshot, *dimensions: Dimension, how: str = "left") -> DataFrame:
-    """The facts with the columns of their members, null where a key has no member."""
+    """The facts with the columns of their members, null where a key has no member.
+
+    What a join adds goes through the shuffles of all later ones. So the dimensions with less text
+    are joined first, and those that are broadcast last.
+    """
     members = {dimension.key: tables.read(dimension.table) for dimension in dimensions}
-    return join_members(tables.read(FACT_ORDER), members, FACT_ORDER.key, how)
+
+    def turn(key: str) -> tuple[bool, int]:
+        rows = members[key]
+        return fits_broadcast(rows), sum(kind == "string" for _, kind in rows.dtypes)
+
+    in_turn = {key: members[key] for key in sorted(members, key=turn)}
+    joined = join_members(tables.read(FACT_ORDER), in_turn, FACT_ORDER.key, how)
+    added = (column for key, rows in members.items() for column in rows.columns if column != key)
+    return joined.select(*FACT_ORDER.columns, *added)
 
 
 def dated_customer_orders(tables: Snapshot) -> DataFrame:

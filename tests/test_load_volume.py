@@ -14,6 +14,7 @@ from starloom import load_feed, undo_batches
 from starloom.model.orders import CHANGE_FEED, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
 from starloom.operators import dimensions, facts, screening
 from starloom.plans.history import store_fact_history
+from starloom.plans.views import order_details
 from tests import awkward_tables
 from tests.bookshop import BATCHES, ELM, as_feed, order
 from tests.helpers import bag, files_under, frame
@@ -104,3 +105,8 @@ def test_codes_find_the_keys_that_versions_do(
     expected = facts.resolve(staged, members, ORDER_STAR)
     found = facts.resolve_batches(staged, members, ORDER_STAR)
     assert bag(found.select(expected.columns)) == bag(expected)
+
+
+def test_names_and_addresses_are_not_shuffled_once_per_order(shop, like_a_cluster):
+    of_orders = [columns for columns in shuffles(order_details(shop)) if "order_number" in columns]
+    assert of_orders and not any("full_name" in columns for columns in of_orders)
