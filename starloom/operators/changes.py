@@ -133,22 +133,32 @@ def _histories(images: DataFrame, rule: MergeRule) -> DataFrame:
     """Reduce each row's images to the first, the ``_batches`` with news, and the ``_last`` news.
 
     A window group has at most one image per batch, however many staged rows stand behind it.
+    Identity columns that compare as they are stay outside the packed image. They are then shuffled
+    once, and Spark can see that the result is still partitioned by them.
     """
     keys = {f"_identity_{column}": rule.compared(column) for column in rule.identity}
     by_batch = f"PARTITION BY {', '.join(keys)} ORDER BY {BATCH}"
     all_batches = f"{by_batch} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    plain = [column for column in rule.identity if column not in rule.folded]
+    carried = [column for column in rule.columns if column not in plain]
     packed = images.selectExpr(
         BATCH,
         *(f"{value} AS {name}" for name, value in keys.items()),
-        f"struct({', '.join(rule.columns)}) AS _image",
+        f"struct({', '.join(carried or plain)}) AS _image",
     )
     news = packed.selectExpr("*", f"lag(_image) OVER ({by_batch}) AS _before").where(
         f"_before IS NULL OR {rule.is_update('_before', '_image')}"
     )
     summed_up = news.selectExpr(
         BATCH,
+        *keys,
         "_image",
         f"collect_list({BATCH}) OVER ({all_batches}) AS _batches",
         f"last(_image) OVER ({all_batches}) AS _last",
     )
-    return summed_up.where(f"{BATCH} = _batches[0]").selectExpr("_image.*", "_batches", "_last")
+    return summed_up.where(f"{BATCH} = _batches[0]").selectExpr(
+        *(f"_identity_{column} AS {column}" for column in plain),
+        *(f"_image.{column}" for column in carried),
+        "_batches",
+        "_last",
+    )

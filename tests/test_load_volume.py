@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom import load_feed, undo_batches
 from starloom.model.orders import CHANGE_FEED, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
 from starloom.operators import dimensions, facts, screening
+from starloom.operators.changes import changed_rows
 from starloom.plans.history import store_fact_history
 from starloom.plans.views import order_details
 from tests import awkward_tables
@@ -110,3 +111,9 @@ def test_codes_find_the_keys_that_versions_do(
 def test_names_and_addresses_are_not_shuffled_once_per_order(shop, like_a_cluster):
     of_orders = [columns for columns in shuffles(order_details(shop)) if "order_number" in columns]
     assert of_orders and not any("full_name" in columns for columns in of_orders)
+
+
+def test_images_meet_the_stored_facts_without_a_second_shuffle(shop, like_a_cluster):
+    stored = shop.read(FACT_ORDER)
+    images = stored.withColumn("batch_id", F.col("date_key"))
+    assert len(shuffles(changed_rows(stored, images, facts.fact_rule(ORDER_STAR)))) == 2
