@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import unknown_key
 from starloom.model.specs import UNKNOWN_KEY, Dimension
 from starloom.operators.changes import BATCH, MergeRule, changed_rows
-from starloom.operators.joins import narrowed, salted_lookup
+from starloom.operators.joins import has_hot_key, narrowed, salted_lookup
 from starloom.operators.ordered import Numbered, number_rows
 from starloom.operators.shapes import conform
-from starloom.runtime import materialize
+from starloom.runtime import fits_broadcast, materialize
 
 CODE = "_version_code"
 
@@ -87,6 +87,28 @@ def offers(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return reduced.selectExpr(*batch, *dimension.attributes)
 
 
+def backlog_offers(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ``offers`` of stored rows, by a shuffle that also brings a version's batches together.
+
+    Only hot versions are combined before it. The other rows are sorted within their tasks, so
+    that the shuffle's compression takes out their repeats.
+    """
+    rule = merge_rule(dimension)
+    if BATCH not in staged.columns or rule.folded or not rule.overwrite or fits_broadcast(staged):
+        return offers(staged, dimension)
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        # This equals min, below which Spark would drop the sort as needless.
+        least = (F.min_by(column, column).alias(column) for column in rule.overwrite)
+        return rows.groupBy(*dimension.version, BATCH).agg(*least)
+
+    rows = identified(staged, dimension, BATCH)
+    hot = has_hot_key(rows, dimension.version)
+    ordinary = rows.where(~hot).sortWithinPartitions(*dimension.version, BATCH)
+    together = ordinary.unionByName(reduced(rows.where(hot))).repartition(*dimension.version)
+    return reduced(together).select(BATCH, *dimension.attributes)
+
+
 def named_members(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """The members whose natural id is staged, and any others that are not cheaply ruled out."""
     if dimension.natural_id in merge_rule(dimension).folded:
@@ -94,13 +116,17 @@ def named_members(members: DataFrame, staged: DataFrame, dimension: Dimension) -
     return narrowed(members, project(staged, dimension), dimension.natural_id)
 
 
-def member_changes(members: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+def member_changes(
+    members: DataFrame, staged: DataFrame, dimension: Dimension, *, from_storage: bool = False
+) -> DataFrame:
     """The members that the staged rows add or overwrite. New ones have no key yet.
 
     See ``changes.classify`` for the columns. An overwrite reaches only the matched version: the
-    same customer's other addresses keep the name they had.
+    same customer's other addresses keep the name they had. Staged rows that come ``from_storage``
+    are read several times, which saves a shuffle.
     """
-    changes = changed_rows(members, offers(staged, dimension), merge_rule(dimension))
+    offered = backlog_offers(staged, dimension) if from_storage else offers(staged, dimension)
+    changes = changed_rows(members, offered, merge_rule(dimension))
     return with_derived(changes, dimension)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.runtime import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
@@ -77,6 +77,12 @@ def salted_lookup(
     return lookup(salted, copied, on, [*null_safe, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row's key is among the few that a sketch of the stored ``rows`` finds hot."""
+    key = f"xxhash64({', '.join(columns)})"
+    return F.expr(key).isin(list(_frequent_shares(rows, key)))
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, key: str, clustered: bool = False) -> DataFrame:
     """Ahead of a join, drop those ``stored`` rows that can be ruled out without shuffling them.
 

@@ -144,7 +144,7 @@ def _merge_dimension(
 ) -> tuple[Numbered, Edit]:
     table = dimension.table
     members = named_members(warehouse.read(table, with_file=True), staged, dimension)
-    changes = member_changes(members, staged, dimension)
+    changes = member_changes(members, staged, dimension, from_storage=True)
     keyed = assign_keys(changes, dimension, after=warehouse.last_key(table))
     return keyed, warehouse.upserted(table, keyed.rows)
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import load_feed, undo_batches
-from starloom.model.orders import CHANGE_FEED, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
+from starloom.model.orders import CHANGE_FEED, CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
 from starloom.operators import dimensions, facts, screening
 from starloom.operators.changes import changed_rows
+from starloom.operators.shapes import empty
 from starloom.plans.history import store_fact_history
 from starloom.plans.views import order_details
 from tests import awkward_tables
@@ -117,3 +118,19 @@ def test_images_meet_the_stored_facts_without_a_second_shuffle(shop, like_a_clus
     stored = shop.read(FACT_ORDER)
     images = stored.withColumn("batch_id", F.col("date_key"))
     assert len(shuffles(changed_rows(stored, images, facts.fact_rule(ORDER_STAR)))) == 2
+
+
+def test_versions_that_are_not_hot_are_shuffled_once(spark, like_a_cluster, feed):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(2000)))
+    staged = feed.where("order_number = 3").withColumn("customer_id", ids)
+    members = empty(spark, DIM_CUSTOMER)
+    changes = dimensions.member_changes(members, staged, CUSTOMER, from_storage=True)
+    assert len(shuffles(changes)) == 1
+    assert changes.where("full_name = 'Name B' AND changed_in = array(1L, 2L)").count() == 2000
+
+
+def test_hot_and_other_versions_get_the_same_offers_either_way(like_a_cluster, awkward_feed):
+    ids = F.explode(F.sequence(F.lit(-20), F.lit(-1)))
+    staged = awkward_feed.unionByName(awkward_feed.withColumn("customer_id", ids))
+    for item in ORDER_STAR.dimensions:
+        assert bag(dimensions.backlog_offers(staged, item)) == bag(dimensions.offers(staged, item))
