@@ -71,6 +71,7 @@ FACT_ORDER = Table(
     "fact_order",
     key="order_number",
     sorted_by="order_number",
+    bulky=True,
     fields=(
         Field("order_number", "bigint"),
         Field("customer_key", "bigint", required=True, default=UNKNOWN_KEY),

@@ -42,7 +42,7 @@ def fact_history(star: Star) -> Table:
         *(Field(name, "bigint") for name in ("revision", "batch_id", "next_batch_id")),
         *(Field(name, "timestamp_ntz") for name in ("valid_from", "valid_to")),
     )
-    return Table(f"{star.fact.table.name}_history", (*star.fact.table.fields, *period))
+    return Table(f"{star.fact.table.name}_history", (*star.fact.table.fields, *period), bulky=True)
 
 
 def removed_members(dimension: Dimension) -> Table:

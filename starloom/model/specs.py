@@ -32,12 +32,14 @@ class Table:
 
     A table that is ``sorted_by`` a column is written in files that each hold one range of it. Rows
     that change together then share files, and Parquet's statistics let a scan skip the others.
+    A ``bulky`` table has a row or more for each fact, and is compressed harder.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
     sorted_by: str | None = None
+    bulky: bool = False
 
     def __post_init__(self) -> None:
         if len(set(self.columns)) != len(self.columns):
@@ -194,6 +196,7 @@ class Fact:
 CHANGE_AUDIT = Table(
     "change_audit",
     key="audit_seq",
+    bulky=True,
     fields=(
         Field("audit_seq", "bigint"),
         Field("audit_time", "timestamp_ntz", required=True),

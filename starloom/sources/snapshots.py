@@ -31,6 +31,7 @@ from starloom.runtime import estimated_bytes
 from starloom.sources import files
 
 FILE = "_file"
+BULK_COMPRESSION = "zstd"
 
 # A sorted table's files hold at most this many rows, unless the session sets another limit.
 _ROWS_PER_FILE = 2_000_000
@@ -201,13 +202,15 @@ class Snapshot:
 
 
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    options = {"compression": BULK_COMPRESSION} if table.bulky else {}
     if table.sorted_by is None:
-        return rows.write
+        return rows.write.options(**options)
     # A range sort cannot cut between equal values, so a hash parts those that may repeat.
     tie_break = [] if table.sorted_by == table.key else [F.hash(*table.columns)]
     limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    per_file = limit if limit > 0 else _ROWS_PER_FILE
     ordered = rows.orderBy(table.sorted_by, *tie_break)
-    return ordered.write.option("maxRecordsPerFile", limit if limit > 0 else _ROWS_PER_FILE)
+    return ordered.write.options(**options, maxRecordsPerFile=per_file)
 
 
 def _commit_path(root: str, version: int) -> str:

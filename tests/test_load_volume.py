@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom import load_feed, undo_batches
 from starloom.model.orders import CHANGE_FEED, CUSTOMER, DIM_CUSTOMER, FACT_ORDER, ORDER_STAR
+from starloom.model.specs import CHANGE_AUDIT
 from starloom.operators import dimensions, facts, screening
 from starloom.operators.changes import changed_rows
 from starloom.operators.shapes import empty
@@ -41,6 +42,11 @@ def footers(folder) -> list[pq.FileMetaData]:
     return [pq.read_metadata(path) for path in paths if path.suffix == ".parquet"]
 
 
+def codecs(*folders) -> set[str]:
+    filled = (footer for folder in folders for footer in footers(folder) if footer.num_rows)
+    return {footer.row_group(0).column(0).compression for footer in filled}
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """The Parquet writes of the test, scratch included."""
@@ -134,3 +140,9 @@ def test_hot_and_other_versions_get_the_same_offers_either_way(like_a_cluster, a
     staged = awkward_feed.unionByName(awkward_feed.withColumn("customer_id", ids))
     for item in ORDER_STAR.dimensions:
         assert bag(dimensions.backlog_offers(staged, item)) == bag(dimensions.offers(staged, item))
+
+
+def test_the_fact_and_the_log_are_compressed_harder_than_members(new_shop, feed):
+    loaded = load_feed(new_shop, feed)
+    assert codecs(*loaded.paths(FACT_ORDER), *loaded.paths(CHANGE_AUDIT)) == {"ZSTD"}
+    assert codecs(*loaded.paths(DIM_CUSTOMER)) == {"SNAPPY"}
