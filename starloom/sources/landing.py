@@ -30,17 +30,26 @@ _DIALECT = {
 
 # A file whose values may span lines cannot be split among tasks, so files are kept moderate.
 _RECORDS_PER_FILE = 250_000
+# Files of fewer records than this, about a megabyte, are not worth a task each.
+_SMALL_FILE_RECORDS = 5_000
 
 _BATCH_FOLDER = re.compile(r"batch_id=(-?[0-9]+)")
 _MALFORMED = "malformed_record"
 
 
 def land(feed: DataFrame, landing_dir: str, table: Table) -> None:
-    """Add the feed's rows to the landing area, in one folder per batch."""
+    """Add the feed's rows to the landing area, in one folder per batch.
+
+    Each task writes a file for each batch that it holds. The rows are shuffled by batch first only
+    if those files would be small.
+    """
+    rows = feed.select(*table.columns)
+    pieces = rows.select(F.spark_partition_id().alias("_task"), "batch_id")
+    usual = pieces.groupBy(*pieces.columns).count().agg(F.avg("count")).first()[0]
+    if (usual or 0) < _SMALL_FILE_RECORDS:
+        rows = rows.hint("rebalance", "batch_id")
     (
-        feed.select(*table.columns)
-        .hint("rebalance", "batch_id")
-        .write.mode("append")
+        rows.write.mode("append")
         .options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
         .partitionBy("batch_id")
         .csv(landing_dir)

@@ -15,9 +15,10 @@ from starloom.model.orders import CHANGE_FEED, CUSTOMER, DIM_CUSTOMER, FACT_ORDE
 from starloom.model.specs import CHANGE_AUDIT
 from starloom.operators import dimensions, facts, screening
 from starloom.operators.changes import changed_rows
-from starloom.operators.shapes import empty
+from starloom.operators.shapes import conform, empty
 from starloom.plans.history import store_fact_history
 from starloom.plans.views import order_details
+from starloom.sources import landing
 from tests import awkward_tables
 from tests.bookshop import BATCHES, ELM, as_feed, order
 from tests.helpers import bag, files_under, frame
@@ -146,3 +147,12 @@ def test_the_fact_and_the_log_are_compressed_harder_than_members(new_shop, feed)
     loaded = load_feed(new_shop, feed)
     assert codecs(*loaded.paths(FACT_ORDER), *loaded.paths(CHANGE_AUDIT)) == {"ZSTD"}
     assert codecs(*loaded.paths(DIM_CUSTOMER)) == {"SNAPPY"}
+
+
+@pytest.mark.parametrize(("batch", "shuffled"), [("id DIV 20000", 0), ("id % 10", 1)])
+def test_only_scattered_batches_are_shuffled_to_land(spark, tmp_path, monkeypatch, batch, shuffled):
+    landed = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, _: landed.append(writer._df))
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id AS feed_seq", f"{batch} AS batch_id")
+    landing.land(conform(rows, CHANGE_FEED), str(tmp_path), CHANGE_FEED)
+    assert len(shuffles(*landed)) == shuffled
