@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model.specs import Table
 from starloom.operators.shapes import conform
 from starloom.sources import files
+from starloom.sources.snapshots import BULK_COMPRESSION
 
 
 def deliver(feed: DataFrame, inbox_dir: str, table: Table) -> None:
@@ -18,7 +19,8 @@ def deliver(feed: DataFrame, inbox_dir: str, table: Table) -> None:
     load that and quarantine the other half.
     """
     name = f"delivery-{uuid.uuid4().hex}"
-    conform(feed, table).write.parquet(f"{inbox_dir}/_{name}")
+    writer = conform(feed, table).write.option("compression", BULK_COMPRESSION)
+    writer.parquet(f"{inbox_dir}/_{name}")
     files.rename(feed.sparkSession, f"{inbox_dir}/_{name}", f"{inbox_dir}/{name}")
 
 

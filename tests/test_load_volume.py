@@ -18,7 +18,7 @@ from starloom.operators.changes import changed_rows
 from starloom.operators.shapes import conform, empty
 from starloom.plans.history import store_fact_history
 from starloom.plans.views import order_details
-from starloom.sources import landing
+from starloom.sources import inbox, landing
 from tests import awkward_tables
 from tests.bookshop import BATCHES, ELM, as_feed, order
 from tests.helpers import bag, files_under, frame
@@ -156,3 +156,8 @@ def test_only_scattered_batches_are_shuffled_to_land(spark, tmp_path, monkeypatc
     rows = spark.range(0, 40_000, 1, 4).selectExpr("id AS feed_seq", f"{batch} AS batch_id")
     landing.land(conform(rows, CHANGE_FEED), str(tmp_path), CHANGE_FEED)
     assert len(shuffles(*landed)) == shuffled
+
+
+def test_deliveries_are_compressed_like_bulky_tables(feed, tmp_path):
+    inbox.deliver(feed, str(tmp_path), CHANGE_FEED)
+    assert codecs(tmp_path) == {"ZSTD"}
