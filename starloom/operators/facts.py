@@ -116,7 +116,8 @@ def changes_to_resent(
     resent: DataFrame, staged: DataFrame, members: Members, star: Star
 ) -> DataFrame:
     named = {item.key: named_members(members[item.key], staged, item) for item in star.dimensions}
-    return changed_rows(resent, resolve(staged, named, star), fact_rule(star))
+    to_images = resolve_batches if BATCH in staged.columns else resolve
+    return changed_rows(resent, to_images(staged, named, star), fact_rule(star))
 
 
 def join_members(facts: DataFrame, members: Members, row_id: str, how: str = "left") -> DataFrame:

@@ -161,3 +161,10 @@ def test_only_scattered_batches_are_shuffled_to_land(spark, tmp_path, monkeypatc
 def test_deliveries_are_compressed_like_bulky_tables(feed, tmp_path):
     inbox.deliver(feed, str(tmp_path), CHANGE_FEED)
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_measures_of_a_backlog_are_shuffled_once(spark, shop, like_a_cluster):
+    staged = frame(spark, CHANGE_FEED, as_feed(BATCHES))
+    changes = facts.fact_changes(empty(spark, FACT_ORDER), staged, shop.members(), ORDER_STAR)
+    measures = {"order_amount", "amount", "_image"}
+    assert sum(bool(measures & columns) for columns in shuffles(changes)) == 1
