@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import BATCH
 from starloom.operators.joins import lookup
+from starloom.operators.shapes import union_all
 from starloom.runtime import materialize
 
 _BLOCK = "shiftright(feed_seq, 6)"
@@ -31,3 +34,11 @@ def unseen(feed: DataFrame, seen: DataFrame) -> DataFrame:
     rows = feed.withColumn("_block", F.expr(_BLOCK))
     found = lookup(rows, materialize(news), [BATCH, "_block"], how="inner")
     return found.where(f"_new & {_BIT} != 0").select(*feed.columns)
+
+
+def first_arrivals(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Stack stored deliveries, each without the rows that an earlier one has brought."""
+    first, *later = deliveries
+    seen = [materialize(receipts(delivery)) for delivery in deliveries[:-1]]
+    news = (unseen(delivery, union_all(seen[:count])) for count, delivery in enumerate(later, 1))
+    return union_all([first, *news])

@@ -22,7 +22,8 @@ from starloom.operators.changes import BATCH, MergeRule, classify
 from starloom.operators.constraints import forbid
 from starloom.operators.dimensions import merge_rule, offers, staged_value, with_derived
 from starloom.operators.facts import fact_rule, resolve, resolve_batches
-from starloom.operators.joins import lookup, narrowed, salted_lookup
+from starloom.operators.joins import has_hot_key, lookup, narrowed, salted_lookup
+from starloom.operators.receipts import first_arrivals
 from starloom.operators.screening import images_for_reuse
 from starloom.operators.shapes import conform, empty, union_all
 from starloom.plans.backlog import BATCHES_PER_COMMIT, load_feed
@@ -33,7 +34,7 @@ from starloom.sources.snapshots import FILE, Edit
 
 def load_and_account(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Load deliveries of a feed one after the other, and ``account_for_rows`` of them all."""
-    return account_for_rows(reduce(load_feed, deliveries, warehouse), union_all(deliveries))
+    return account_for_rows(reduce(load_feed, deliveries, warehouse), first_arrivals(deliveries))
 
 
 def account_for_rows(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -42,20 +43,32 @@ def account_for_rows(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     It is the reason for which the row is in quarantine. A loaded row is ``superseded`` if a batch
     that was loaded later holds its key too, and otherwise ``current``. Current rows come with the
     columns of their stored fact.
+
+    One shuffle by key brings a row together with its copies, its reason, its key's other batches
+    and its fact. The feed is read several times, so it should come from storage.
     """
     star, key = warehouse.star, warehouse.star.fact.key
-    reasons = warehouse.read(feed_quarantine(star)).select("feed_seq", "reason")
-    sent = feed.select("feed_seq", BATCH, key).distinct()
-    sent = materialize(sent.join(reasons, "feed_seq", "left"))
-    refused = sent.dropna(subset="reason").withColumnRenamed("reason", "outcome")
+    row, refused = (key, "feed_seq", BATCH), F.col("reason").isNotNull()
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        noted = (F.max(column).alias(column) for column in ("_sent", "reason"))
+        merged = rows.groupBy(*row, "_turn").agg(*noted)
+        return merged.where(F.col("_sent") & (refused | F.col("_turn").isNotNull()))
+
+    reasons = warehouse.read(feed_quarantine(star)).select(*row, "reason")
+    stacked = union_all([feed.select(*row, F.lit(True).alias("_sent")), reasons])
+    rows, hot = _with_turn(warehouse, stacked, how="left"), has_hot_key(stacked, [key])
+    # Of a hot key only the loaded rows come together, and it has at most one per batch.
+    crowded = materialize(once_each(rows.where(hot)))
+    together = once_each(rows.where(~hot).unionByName(crowded.where(~refused)).repartition(key))
 
-    # A key has at most one loaded row per batch, which bounds this window.
-    loaded = _with_turn(warehouse, sent.where("reason IS NULL").drop("reason"))
-    is_last = F.col("_turn") == F.max("_turn").over(Window.partitionBy(key))
-    loaded = loaded.withColumn("outcome", F.when(is_last, "current").otherwise("superseded"))
-    facts = warehouse.read(star.fact.table).withColumn("outcome", F.lit("current"))
-    booked = loaded.drop("_turn").join(facts, [key, "outcome"], "left")
-    return booked.unionByName(refused, allowMissingColumns=True)
+    last_turn = F.max(F.when(~refused, F.col("_turn"))).over(Window.partitionBy(key))
+    standing = F.when(F.col("_turn") == last_turn, "current").otherwise("superseded")
+    judged = together.select(key, F.coalesce("reason", standing).alias("outcome"), *row[1:])
+    facts = warehouse.read(star.fact.table).withColumnRenamed(key, "_booked")
+    booked = judged.join(facts, F.expr(f"{key} = _booked AND outcome = 'current'"), "left")
+    set_aside = crowded.where(refused).select(*row, F.col("reason").alias("outcome"))
+    return union_all([booked.drop("_booked"), set_aside])
 
 
 def store_fact_history(warehouse: Warehouse, feed: DataFrame) -> Warehouse:
@@ -127,11 +140,11 @@ def _by_key(entries: DataFrame, sent: DataFrame, fact: Fact) -> DataFrame:
     return keyed.drop("row_data")
 
 
-def _with_turn(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows of loaded batches, with a ``_turn`` that sorts them as they were loaded."""
+def _with_turn(warehouse: Warehouse, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to the loaded batches, for a ``_turn`` that sorts them as they were loaded."""
     turn = F.struct("warehouse_version", BATCH).alias("_turn")
     turns = warehouse.read(LOADED_BATCHES).select(BATCH, turn)
-    return salted_lookup(rows, turns, BATCH, how="inner", keys_from=rows, spread_by="feed_seq")
+    return salted_lookup(rows, turns, BATCH, how=how, keys_from=rows, spread_by="feed_seq")
 
 
 def _touched(entries: DataFrame, audit_name: str, column: str) -> DataFrame:

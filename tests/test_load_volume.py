@@ -16,12 +16,12 @@ from starloom.model.specs import CHANGE_AUDIT
 from starloom.operators import dimensions, facts, screening
 from starloom.operators.changes import changed_rows
 from starloom.operators.shapes import conform, empty
-from starloom.plans.history import store_fact_history
+from starloom.plans.history import account_for_rows, load_and_account, store_fact_history
 from starloom.plans.views import order_details
 from starloom.sources import inbox, landing
 from tests import awkward_tables
 from tests.bookshop import BATCHES, ELM, as_feed, order
-from tests.helpers import bag, files_under, frame
+from tests.helpers import bag, files_under, frame, tuples
 
 
 class Write(NamedTuple):
@@ -74,6 +74,13 @@ def feed(spark):
     return frame(spark, CHANGE_FEED, as_feed(batches))
 
 
+@pytest.fixture
+def long_feed(spark):
+    """Made up: 1,000 orders, so that none is hot, and a batch that restates the first ten."""
+    values = "id DIV 1000 AS batch_id", "id % 1000 AS order_number", "id AS order_amount"
+    return conform(spark.range(1010).selectExpr("id AS feed_seq", *values), CHANGE_FEED)
+
+
 @pytest.fixture
 def awkward_feed(spark):
     return frame(spark, CHANGE_FEED, awkward_tables.generate(seed=1)[CHANGE_FEED])
@@ -168,3 +175,46 @@ def test_the_measures_of_a_backlog_are_shuffled_once(spark, shop, like_a_cluster
     changes = facts.fact_changes(empty(spark, FACT_ORDER), staged, shop.members(), ORDER_STAR)
     measures = {"order_amount", "amount", "_image"}
     assert sum(bool(measures & columns) for columns in shuffles(changes)) == 1
+
+
+def test_rows_meet_their_reasons_and_facts_in_one_shuffle(new_shop, long_feed, request):
+    loaded = load_feed(new_shop, long_feed)
+    request.getfixturevalue("like_a_cluster")
+    writes = request.getfixturevalue("writes")
+    outcomes = account_for_rows(loaded, long_feed).select("feed_seq", "outcome", "amount")
+    assert sum(write.rows for write in writes) == 0
+    # The other is for the list of loaded batches, which this session may not broadcast.
+    assert sum("feed_seq" in columns for columns in shuffles(outcomes)) == 2
+    expected = [(n, "superseded", None) if n < 10 else (n, "current", n) for n in range(1010)]
+    assert bag(outcomes) == bag(expected)
+
+
+def test_a_row_of_several_deliveries_is_passed_on_once(new_shop, long_feed, monkeypatch):
+    monkeypatch.setattr("starloom.plans.history.account_for_rows", lambda _, feed: feed)
+    pieces = "feed_seq < 500", "feed_seq BETWEEN 400 AND 700", "feed_seq >= 100"
+    passed_on = load_and_account(new_shop, [long_feed.where(piece) for piece in pieces])
+    assert bag(passed_on) == bag(long_feed)
+
+
+def test_hot_orders_are_accounted_for_without_crowding_a_task(spark, new_shop, long_feed, request):
+    def sent(numbers, batch_id, order_number):
+        values = {"batch_id": batch_id, "order_number": order_number}
+        return frame(spark, CHANGE_FEED, [{"feed_seq": n, **values} for n in numbers])
+
+    rivals, keyless = sent(range(2000, 3000), 1, 20), sent(range(3000, 4000), 1, None)
+    feed = long_feed.union(rivals).union(keyless).union(sent([4000] * 1000, 1, 30))
+    late, pending = sent([4001], 1, 40), sent([4002], 2, 50)
+    loaded = load_feed(load_feed(new_shop, feed), late)
+    request.getfixturevalue("like_a_cluster")
+    outcomes = account_for_rows(loaded, feed.union(late).union(pending).where("feed_seq != 3999"))
+    found = tuples(outcomes.select("feed_seq", "outcome", "amount", F.spark_partition_id()))
+    superseded = [*range(10), 20, 30]
+    expected = [
+        *((n, "superseded", None) if n in superseded else (n, "current", n) for n in range(1010)),
+        *((n, "current", 0) for n in (2000, 4000)),
+        *((n, "duplicate_order", None) for n in range(2001, 3000)),
+        *((n, "missing_order_number", None) for n in range(3000, 3999)),
+        (4001, "batch_closed", None),
+    ]
+    assert bag([row[:3] for row in found]) == bag(expected)
+    assert max(bag([row[3] for row in found]).values()) < 999
